@@ -1,18 +1,18 @@
 """Sources, sinks and the start and end of streams."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wreckon.schemas import TABLES
-from wreckon.sources.paths import child
+from wreckon.sources.paths import child, qualified
 from wreckon.sources.stored import KeyedTable
 
-STATE_SETTINGS = {
+_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -20,6 +20,16 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# On a mounted disk, Hadoop starts several shell commands for each checkpoint file that Spark
+# writes in its default way. Such a disk renames atomically, and Hadoop checksums it already.
+_MOUNTED_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -60,18 +70,17 @@ class AppendSink:
     """Appends a stream's rows to the Parquet table `<folder>/table`, each exactly once."""
 
     def __init__(self, rows: DataFrame, folder: str):
+        self.folder = folder
         self._rows = rows
-        self._folder = folder
+        self._path = child(folder, "table")
 
     def writer(self) -> DataStreamWriter:
-        """The stream, ready to start."""
-        writer = self._rows.writeStream.format("parquet").option("path", child(self._folder, "table"))
-        return writer.option("checkpointLocation", child(self._folder, "checkpoint"))
+        """The stream, bound to its table."""
+        return self._rows.writeStream.format("parquet").option("path", self._path)
 
     def read(self) -> DataFrame:
         """The rows of all committed batches."""
-        reader = self._rows.sparkSession.read.schema(self._rows.schema)
-        return reader.parquet(child(self._folder, "table"))
+        return self._rows.sparkSession.read.schema(self._rows.schema).parquet(self._path)
 
 
 class UpsertSink:
@@ -81,14 +90,13 @@ class UpsertSink:
     """
 
     def __init__(self, rows: DataFrame, folder: str, keys: Sequence[str]):
+        self.folder = folder
         self._rows = rows
-        self._folder = folder
         self._table = KeyedTable(rows.sparkSession, child(folder, "table"), rows.schema, keys)
 
     def writer(self) -> DataStreamWriter:
-        """The stream, ready to start."""
-        writer = self._rows.writeStream.outputMode("update").foreachBatch(self._table.upsert)
-        return writer.option("checkpointLocation", child(self._folder, "checkpoint"))
+        """The stream, bound to its table."""
+        return self._rows.writeStream.outputMode("update").foreachBatch(self._table.upsert)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -97,19 +105,25 @@ class UpsertSink:
 
 def run_streams(spark: SparkSession, pace: Pace, *sinks: AppendSink | UpsertSink) -> None:
     """Run the sinks' streams side by side until all have ended. If one fails, all are stopped."""
-    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     with ExitStack() as stops:
         running = []
-        with _defaults(spark, STATE_SETTINGS):
-            for sink in sinks:
-                running.append(sink.writer().trigger(**trigger).start())
-                stops.callback(running[-1].stop)
+        for sink in sinks:
+            running.append(_start(spark, pace, sink))
+            stops.callback(running[-1].stop)
         while running:
             running = [stream for stream in running if not stream.awaitTermination(1)]
 
 
+def _start(spark: SparkSession, pace: Pace, sink: AppendSink | UpsertSink) -> StreamingQuery:
+    checkpoint = qualified(spark, child(sink.folder, "checkpoint"))
+    on_disk = _MOUNTED_DISK_SETTINGS if checkpoint.startswith("file:") else {}
+    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
+    with _defaults(spark, _STATE_SETTINGS | on_disk):
+        return sink.writer().trigger(**trigger).start(checkpointLocation=checkpoint)
+
+
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in the settings that the session leaves open. A stream copies them as it starts."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
