@@ -5,10 +5,10 @@ from wreckon.models import charge_classes, damage_topics, forecast, unit_risks,
 from wreckon.plans.estimates import audit_sample, sketched
 from wreckon.plans.listings import records
 from wreckon.plans.networks import hotspots, linkage, rings
-from wreckon.plans.quality import identities, keys, profile
+from wreckon.plans.quality import cleaning, drift, identities, keys, profile
 from wreckon.plans.report import answers, background
-from wreckon.plans.statistics import casualties, patterns, vehicles
-from wreckon.plans.timelines import histories, trends
+from wreckon.plans.statistics import casualties, patterns, risks, vehicles
+from wreckon.plans.timelines import backlog, histories, trends
 from wreckon.streaming import bursts, counts, ingest, matches
 
 _ALL = (
@@ -53,6 +53,9 @@ _ALL = (
     casualties.county_alcohol_rates,
     patterns.charge_pair_lift,
     patterns.frequent_injury_patterns,
+    risks.belt_risk_ratios,
+    risks.fault_ratio_by_age,
+    risks.road_injury_screening,
     profile.column_profile,
     keys.orphan_key_audit,
     keys.conflicting_unit_records,
@@ -60,8 +63,11 @@ _ALL = (
     identities.vin_validity_audit,
     identities.vin_identity_conflicts,
     identities.make_spelling_map,
+    cleaning.report_changes_after_cleaning,
+    drift.delivery_code_drift,
     trends.monthly_casualty_trend,
     trends.county_rolling_crashes,
+    backlog.report_backlog_nowcast,
     histories.vin_crash_history,
     histories.secondary_crashes,
     rings.vehicle_crash_components,

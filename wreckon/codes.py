@@ -20,7 +20,8 @@ INJURIES = (KILLED, INCAPACITATING, NON_INCAPACITATING, POSSIBLE_INJURY)
 MALE = "MALE"
 FEMALE = "FEMALE"
 
-# The restraint of a person who wore no belt.
+# The restraints of a person who wore a full belt and of one who wore none.
+BELTED = "BELTED"
 NO_RESTRAINT = "NONE"
 
 # Results of an alcohol test.

@@ -18,6 +18,11 @@ def is_injured() -> Column:
     return F.col("prsn_injry_sev_id").isin(*codes.INJURIES)
 
 
+def is_unhurt() -> Column:
+    """The person is known to have come to no harm."""
+    return F.col("prsn_injry_sev_id") == codes.NOT_INJURED
+
+
 def is_killed() -> Column:
     """The person was killed."""
     return F.col("prsn_injry_sev_id") == codes.KILLED
@@ -33,6 +38,11 @@ def is_woman() -> Column:
     return F.col("prsn_gndr_id") == codes.FEMALE
 
 
+def is_at_wheel() -> Column:
+    """The person drove the unit, and so is listed first in it."""
+    return F.col("prsn_nbr") == 1
+
+
 def tested_positive() -> Column:
     """The person's alcohol test was positive."""
     return F.col("prsn_alc_rslt_id") == codes.ALCOHOL_POSITIVE

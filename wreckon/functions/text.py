@@ -9,6 +9,11 @@ def tidy_code(column: str) -> Column:
     return F.upper(F.trim(column))
 
 
+def tidy_zip(column: str) -> Column:
+    """A zip as five digits, with lost leading zeros put back and no suffix; null if it is none."""
+    return F.lpad(F.regexp_substr(F.trim(column), F.lit(r"\A[0-9]{3,5}(?=-|\z)")), 5, "0")
+
+
 def tidy_text(column: str) -> Column:
     """A text in upper case, with one space for each run of white space and none around it."""
     return F.trim(F.regexp_replace(F.upper(column), r"[ \t\r\n]+", " "))

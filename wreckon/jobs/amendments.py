@@ -69,7 +69,6 @@ def units_merge_amendments(
         came_early = F.col("received_ts") <= clock.clock_time(midway)
         store.apply(amendments.where(came_early))
         store.apply(amendments.where(~came_early))
-        store.compact()
     return store.units()
 
 

@@ -26,7 +26,7 @@ class ReportConfig:
 
     inputs: Mapping[str, str]
     outputs: Mapping[int, str]
-    files_per_output: int = 1
+    files_per_output: int | None = 1
     multi_line: bool = True
 
     @classmethod
@@ -50,8 +50,9 @@ class ReportConfig:
             files_per_output=settings.get("FILES_PER_OUTPUT", cls.files_per_output),
             multi_line=settings.get("MULTI_LINE", cls.multi_line),
         )
-        if not isinstance(config.files_per_output, int) or config.files_per_output < 1:
-            raise ValueError("FILES_PER_OUTPUT must be a whole number of at least 1")
+        files = config.files_per_output
+        if files is not None and (not isinstance(files, int) or files < 1):
+            raise ValueError("FILES_PER_OUTPUT must be null or a whole number of at least 1")
         if not isinstance(config.multi_line, bool):
             raise ValueError("MULTI_LINE must be true or false")
         return config

@@ -19,11 +19,9 @@ def charges_csv_export(
 ) -> DataFrame:
     """Export the distinct charges as CSV files, and return what the files read back as.
 
-    Unless `files` is given there is one per core of the cluster, so all of them share the work.
+    Unless `files` limits their number, it grows with the table, and no extra shuffle is needed.
     """
     path = output_folder(spark, output_dir, "charges_csv")
-    if files is None:
-        files = spark.sparkContext.defaultParallelism
     write_csv(read_table(spark, data_dir, "charges").distinct(), path, files=files)
     return read_csv(spark, path, TABLES["charges"])
 

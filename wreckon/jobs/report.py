@@ -80,7 +80,10 @@ def transform(
 
 
 def load(
-    spark: SparkSession, results: Mapping[int, DataFrame], outputs: Mapping[int, str], files: int = 1
+    spark: SparkSession,
+    results: Mapping[int, DataFrame],
+    outputs: Mapping[int, str],
+    files: int | None = None,
 ) -> None:
     """Replace each output folder by the result with its number, as CSV with a header."""
     for number, path in outputs.items():

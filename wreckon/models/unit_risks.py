@@ -43,10 +43,9 @@ def _verdict(yes: Column, no: Column) -> Column:
 
 def injury_chances(persons: DataFrame, units: DataFrame) -> DataFrame:
     """For each unit whose outcome is known, the estimated chance that somebody in it is hurt."""
-    unhurt = F.col("prsn_injry_sev_id") == codes.NOT_INJURED
     occupants = _occupants(
         persons,
-        injured=_verdict(crash.is_injured(), unhurt),
+        injured=_verdict(crash.is_injured(), crash.is_unhurt()),
         alcohol=any_row(crash.tested_positive()),
     )
     cases = occupants.dropna(subset="injured").join(_vehicles(units), UNIT_KEY)

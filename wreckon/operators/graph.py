@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from wreckon.operators.counting import stack
 from wreckon.operators.joins import lookup
 from wreckon.operators.overlap import keep_frequent
-from wreckon.sources.scratch import materialize
+from wreckon.sources.scratch import materialize, new_folder
+from wreckon.sources.stored import BatchTable
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -88,14 +89,21 @@ def hops_from(members: DataFrame, sources: DataFrame) -> DataFrame:
     bridges = materialize(keep_frequent(members, "item", 2))
     nearest = F.min("source").alias("source")
 
-    levels = [materialize(lookup(members.join(sources, "item"), ["group"], nearest))]
-    while not levels[-1].isEmpty():
-        carriers = lookup(bridges.join(levels[-1], "group"), ["item"], nearest)
+    # The groups reached with each number of hops are the batch with that number.
+    spark = members.sparkSession
+    first = members.join(sources, "item").groupBy("group").agg(nearest)
+    levels = BatchTable(spark, new_folder(spark, "levels"), first.schema)
+    hops = 1
+    levels.write(first, hops)
+    while not (frontier := levels.read([hops])).isEmpty():
+        carriers = lookup(bridges.join(frontier, "group"), ["item"], nearest)
         touched = bridges.join(carriers, "item").groupBy("group").agg(nearest)
         # Links go both ways, so a step can only fall back into the last two levels.
-        levels.append(materialize(touched.join(stack(levels[-2:]), "group", "left_anti")))
+        recent = levels.read(range(max(hops - 1, 1), hops + 1))
+        hops += 1
+        levels.write(touched.join(recent, "group", "left_anti"), hops)
 
-    groups = stack(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels, 1))
+    groups = levels.read(levels.batches()).withColumn("hops", F.col("batch").cast("int"))
     routes = stack([sources.withColumn("hops", F.lit(0)), members.join(groups, "group")])
     best = routes.groupBy("item").agg(F.min(F.struct("hops", "source")).alias("route"))
     return best.select("item", "route.*")

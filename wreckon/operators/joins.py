@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wreckon.functions.predicates import all_of, all_present
-from wreckon.operators.counting import stack
 
 
 def lookup(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -49,23 +48,3 @@ def without_equals(df: DataFrame, others: DataFrame, columns: Sequence[str]) ->
     renamed = others.select(*columns).toDF(*[f"_other_{name}" for name in columns])
     equal = all_of(F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in columns)
     return df.join(renamed, equal, "left_anti")
-
-
-def full_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    left_only: str = "left_only",
-    right_only: str = "right_only",
-) -> DataFrame:
-    """A full outer join whose column `side` is 'both', `left_only` or `right_only`.
-
-    Spark cannot split a hot key of a full outer join, not even the null key. It can split those
-    of the inner join and the two anti joins that give the same rows.
-    """
-    parts = {
-        "both": left.join(right, list(keys)),
-        left_only: anti_join(left, right, keys),
-        right_only: anti_join(right, left, keys),
-    }
-    return stack(rows.withColumn("side", F.lit(side)) for side, rows in parts.items())

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wreckon.operators.joins import lookup
+from wreckon.operators.tiling import Tiling
 from wreckon.sources.scratch import materialize
 
 
@@ -22,7 +23,7 @@ def keep_frequent(members: DataFrame, column: str, at_least: int) -> DataFrame:
 def overlapping_pairs(members: DataFrame, at_least: int) -> DataFrame:
     """The pairs `item` < `other` that share at least `at_least` groups, counted in `shared`."""
     members = _candidates(members, at_least)
-    seekers = _largest_groups(members, at_least)
+    seekers = materialize(_largest_groups(members, at_least))
     return _partners(members, seekers, at_least, F.col("item") < F.col("other"))
 
 
@@ -65,10 +66,10 @@ def _partners(members: DataFrame, seekers: DataFrame, at_least: int, wanted: Col
     """For each seeker, the `wanted` other items that share at least `at_least` groups with it."""
     seekers = seekers.select("item", F.slice("largest", 1, at_least - 1).alias("aside"))
     others = members.select(F.col("item").alias("other"), "group")
+    searches = members.join(seekers, "item").where(~F.array_contains("aside", F.col("group")))
     met = (
-        members.join(seekers, "item")
-        .where(~F.array_contains("aside", F.col("group")))
-        .join(others, "group")
+        Tiling.of([searches, others], ["group"])
+        .join(searches, others)
         .where(wanted)
         .groupBy("item", "other", "aside")
         .agg(F.count("*").alias("shared"))

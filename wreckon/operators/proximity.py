@@ -6,29 +6,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wreckon.functions.predicates import all_of
+from wreckon.operators.counting import count_rows_by
+from wreckon.operators.tiling import STRIP_ROWS, Tiling
 
 
 def nearby_pairs(
-    df: DataFrame, keys: Sequence[str], reach: Mapping[str, tuple[int, int]]
+    these: DataFrame,
+    others: DataFrame,
+    keys: Sequence[str],
+    reach: Mapping[str, tuple[int, int]],
+    strip_rows: int = STRIP_ROWS,
 ) -> DataFrame:
     """Pairs of rows, as structs `this` and `other`, that share `keys` and are within reach.
 
     `reach` gives, for whole-number columns, the least and the greatest value of `other - this`.
-    A row pairs with itself if every reach includes 0.
+    `others` is read twice.
 
     Each such column is cut into cells twice as wide as its reach, and a row looks only into the
-    one or two cells that its reach touches. The cells are part of the join key, so a hot key is
-    spread over many tasks and rows that lie far apart never meet.
+    one or two cells that its reach touches. The cells are part of the join key, so rows that lie
+    far apart never meet. A cell that is crowded with `others` is shared out among many tasks.
     """
-    this = df.select(*keys, F.struct("*").alias("this"))
-    other = df.select(*keys, F.struct("*").alias("other"))
-    cells, within_reach = [], []
+    these = these.select(*keys, F.struct("*").alias("this"))
+    others = others.select(*keys, F.struct("*").alias("other"))
+    cell_key, within_reach = list(keys), []
     for name, (least, greatest) in reach.items():
         cell, width = f"_{name}_cell", max(2 * (greatest - least), 1)
-        own, others = F.col(f"this.{name}").cast("long"), F.col(f"other.{name}").cast("long")
-        touched = F.sequence(F.floor((own + least) / width), F.floor((own + greatest) / width))
-        this = this.withColumn(cell, F.explode(touched))
-        other = other.withColumn(cell, F.floor(others / width))
-        cells.append(cell)
-        within_reach.append((others - own).between(least, greatest))
-    return this.join(other, [*keys, *cells]).where(all_of(within_reach)).select("this", "other")
+        here, there = F.col(f"this.{name}").cast("long"), F.col(f"other.{name}").cast("long")
+        touched = F.sequence(F.floor((here + least) / width), F.floor((here + greatest) / width))
+        these = these.withColumn(cell, F.explode(touched))
+        others = others.withColumn(cell, F.floor(there / width))
+        cell_key.append(cell)
+        within_reach.append((there - here).between(least, greatest))
+    tiling = Tiling(count_rows_by(others, cell_key, "_rows"), cell_key, ["_rows"] * 2, strip_rows)
+    return tiling.join(these, others).where(all_of(within_reach)).select("this", "other")

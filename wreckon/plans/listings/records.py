@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wreckon.functions import crash
 from wreckon.operators.counting import count_rows_by
-from wreckon.operators.joins import full_join
+from wreckon.operators.tiling import Tiling
 from wreckon.plans.report.analyses import units_with_injury
 from wreckon.schemas import CRASH_KEY, UNIT_KEY
 from wreckon.sources.parquet import read_table, read_tables
@@ -24,7 +24,8 @@ def persons_beside_units(persons: DataFrame, units: DataFrame) -> DataFrame:
     """Each person with each row of their unit; `side` marks those of either kind left alone."""
     of_person = ["prsn_nbr", "prsn_injry_sev_id", "prsn_ethnicity_id"]
     of_unit = ["vin", "veh_body_styl_id"]
-    paired = full_join(persons.distinct(), units.distinct(), UNIT_KEY, "person_only", "unit_only")
+    tiling = Tiling.of([persons, units], UNIT_KEY)
+    paired = tiling.full_join(persons.distinct(), units.distinct(), "person_only", "unit_only")
     return paired.select(*UNIT_KEY, "side", *of_person, *of_unit)
 
 
@@ -35,8 +36,8 @@ def person_unit_full_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wrecks_with_notes(units: DataFrame, damages: DataFrame) -> DataFrame:
     """Each heavily damaged unit row with each property note of its crash."""
-    wrecks = units.where(crash.is_heavily_damaged()).distinct()
-    noted = wrecks.join(damages.distinct(), CRASH_KEY)
+    wrecks = units.where(crash.is_heavily_damaged())
+    noted = Tiling.of([wrecks, damages], CRASH_KEY).join(wrecks.distinct(), damages.distinct())
     return noted.select(*UNIT_KEY, "vin", "fin_resp_type_id", "damaged_property")
 
 
@@ -47,7 +48,8 @@ def unit_damage_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def charges_in_context(persons: DataFrame, units: DataFrame, charges: DataFrame) -> DataFrame:
     """Every combination of a charge, a person and a unit row that belong to one unit."""
-    joined = charges.distinct().join(persons.distinct(), UNIT_KEY).join(units.distinct(), UNIT_KEY)
+    tables = [charges, persons, units]
+    joined = Tiling.of(tables, UNIT_KEY).join(*[table.distinct() for table in tables])
     return joined.select(*UNIT_KEY, "prsn_nbr", "drvr_lic_type_id", "vin", "veh_make_id", "charge")
 
 

@@ -1,8 +1,8 @@
 """Recognising one person in the reports of different crashes. The reports carry no names.
 
-Two records match if they agree on gender, on a possible year of birth and on all fields of one
-of the rules below. Matches chain, so a person is followed through a move and a misread vehicle
-number in turn. Records are grouped by their match keys and never compared in pairs.
+Records that agree on all fields of a match rule are taken for one person, unless something among
+them shows that they are several. Matches chain, so a person is followed through a move and a
+misread vehicle number in turn. Records are grouped by their match keys, never compared in pairs.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from wreckon.codes import NOT_AVAILABLE, UNKNOWN
 from wreckon.functions import clock, crash
 from wreckon.functions.aggregates import any_row
-from wreckon.functions.predicates import all_present
-from wreckon.functions.text import tidy_code
-from wreckon.functions.vin import identifies_vehicle
+from wreckon.functions.predicates import all_of
+from wreckon.functions.text import tidy_code, tidy_zip
+from wreckon.functions.vin import identifies_vehicle, vin_status
 from wreckon.operators.graph import item_components
-from wreckon.operators.joins import lookup
+from wreckon.operators.joins import lookup, semi_join
+from wreckon.operators.overlap import keep_frequent
 from wreckon.plans.timelines.histories import crash_times
 from wreckon.schemas import CRASH_KEY, UNIT_KEY
 from wreckon.sources.parquet import read_tables
@@ -27,10 +28,13 @@ _LOOKS = ("veh_make_id", "veh_body_styl_id", "veh_color_id")
 
 _MATCH_RULES = {
     "same vehicle and home": ("vin", "home_zip"),
-    "same vehicle and licence": ("vin", *_LICENSE),
-    "same home and kind of vehicle": ("home_zip", "veh_mod_year", *_LOOKS),
+    "moved house": ("vin", "prsn_gndr_id", "birth_year", *_LICENSE),
+    "vehicle number unread": ("home_zip", "prsn_gndr_id", "birth_year", "veh_mod_year", *_LOOKS),
 }
 
+# A key that has been seen at more homes than this belongs to the users of a fleet vehicle.
+_MOST_HOMES = 3
+
 
 def link_persons(persons: DataFrame, units: DataFrame, crashes: DataFrame) -> DataFrame:
     """Each person record with the `driver_id` that it shares with the records linked to it.
@@ -38,19 +42,18 @@ def link_persons(persons: DataFrame, units: DataFrame, crashes: DataFrame) -> Da
     The id is 'crash-unit-person' of the first of them. `driver_crashes` and `alcohol_crashes`
     count that person's crashes, and a `repeat_offender` has more than one.
     """
-    keyed = persons.dropna(subset=UNIT_KEY).withColumn("item", F.struct(*_PERSON_KEY))
-    records = keyed.groupBy("item").agg(any_row(crash.tested_positive()).alias("alcohol"))
-    components = item_components(_shared_keys(_evidence(keyed, units, crashes)))
-    labelled = materialize(records.join(components, "item", "left"))
-    linked = lookup(
-        labelled,
+    evidence = materialize(_evidence(persons, units, crashes))
+    records = evidence.groupBy("item").agg(any_row(F.col("alcohol")).alias("alcohol"))
+    linked = materialize(item_components(_shared_keys(evidence)).join(records, "item"))
+    drivers = lookup(
+        linked,
         ["component"],
         F.min("item").alias("first"),
         F.count_distinct("item.crash_id").alias("crashes"),
         F.count_distinct(F.when(F.col("alcohol"), F.col("item.crash_id"))).alias("with_alcohol"),
     )
     first = F.coalesce("first", "item")
-    return labelled.join(linked, "component", "left").select(
+    return records.join(linked.drop("alcohol").join(drivers, "component"), "item", "left").select(
         "item.*",
         F.concat_ws("-", *[first[name] for name in _PERSON_KEY]).alias("driver_id"),
         F.coalesce("crashes", F.lit(1)).alias("driver_crashes"),
@@ -65,45 +68,76 @@ def _known_code(column: str) -> Column:
 
 
 def _evidence(persons: DataFrame, units: DataFrame, crashes: DataFrame) -> DataFrame:
-    """Each record's fields in comparable form, once for each year it could have been born in."""
-    zip_digits = F.regexp_substr(F.trim("drvr_zip"), F.lit(r"^[0-9]{3,5}(?=-|$)"))
-    people = persons.select(
-        "item",
+    """Each person row with its fields in comparable form; those that say nothing are null.
+
+    A unit is described by one of its rows, one with a vehicle number if it has any. The true year
+    of birth is `birth_year` or the year before.
+    """
+    people = persons.dropna(subset=UNIT_KEY).select(
         *UNIT_KEY,
+        F.struct(*_PERSON_KEY).alias("item"),
         *map(_known_code, ("prsn_gndr_id", *_LICENSE)),
-        F.lpad(zip_digits, 5, "0").alias("home_zip"),
+        tidy_zip("drvr_zip").alias("home_zip"),
         crash.known_age().alias("age"),
+        crash.tested_positive().alias("alcohol"),
     )
-    vehicles = units.select(
-        *UNIT_KEY, *map(_known_code, ("vin", *_LOOKS)), crash.known_model_year().alias("veh_mod_year")
-    ).withColumn("vin", F.when(identifies_vehicle(), F.col("vin")))
-    latest_birth = F.year(clock.day_of("crash_ts")) - F.col("age")
+    vehicle = F.struct(
+        F.when(identifies_vehicle(), F.col("vin")).alias("vin"),
+        crash.known_model_year().alias("veh_mod_year"),
+        *map(_known_code, _LOOKS),
+    )
+    tidied = units.withColumn("vin", tidy_code("vin"))
+    vehicles = lookup(tidied, UNIT_KEY, F.max(vehicle).alias("vehicle"))
     return (
-        people.distinct()
-        .join(vehicles.distinct(), UNIT_KEY)
-        .join(crash_times(crashes), CRASH_KEY)
-        .withColumn("birth_year", F.explode(F.array(latest_birth - 1, latest_birth)))
+        people.join(vehicles.select(*UNIT_KEY, "vehicle.*"), UNIT_KEY, "left")
+        .join(crash_times(crashes), CRASH_KEY, "left")
+        .withColumn("birth_year", F.year(clock.day_of("crash_ts")) - F.col("age"))
+        .drop(*UNIT_KEY, "age", "crash_ts")
     )
 
 
+def _match_keys() -> Column:
+    """A record's key under each rule that it can fill: two where the year of birth is a field."""
+    keys = []
+    for rule, fields in _MATCH_RULES.items():
+        for years_earlier in (0, 1) if "birth_year" in fields else (0,):
+            birth_year = F.col("birth_year") - years_earlier
+            values = [birth_year if name == "birth_year" else F.col(name) for name in fields]
+            filled = all_of(value.isNotNull() for value in values)
+            keys.append(F.when(filled, F.xxhash64(F.lit(rule), *values)))
+    return F.array(*keys)
+
+
 def _shared_keys(evidence: DataFrame) -> DataFrame:
-    """The records (`item`) under each match key (`group`) that several crashes have in common.
+    """The records (`item`) under each match key (`group`) that fits one person in several crashes.
 
-    A key that fits two persons of a single crash plainly doesn't identify one, and links nobody.
+    As the data grows, strangers come to share the weaker keys. They then contradict each other,
+    and the key links nobody.
     """
-    match_keys = []
-    for rule, fields in _MATCH_RULES.items():
-        columns = ["prsn_gndr_id", "birth_year", *fields]
-        match_keys.append(F.when(all_present(columns), F.xxhash64(F.lit(rule), *columns)))
-    members = evidence.select("item", F.explode(F.array(*match_keys)).alias("group")).dropna()
-    members = materialize(members)
-    shared = lookup(members, ["group"], (F.min("item.crash_id") < F.max("item.crash_id")).alias("ok"))
-    members = materialize(members.join(shared.where("ok"), "group", "left_semi").distinct())
-    per_crash = members.groupBy("group", "item.crash_id").count()
-    ambiguous = lookup(per_crash.where(F.col("count") > 1), ["group"])
-    return materialize(members.join(ambiguous, "group", "left_anti"))
+    keyed = evidence.withColumn("group", F.explode(_match_keys()))
+    keyed = keyed.select("item", "group", "vin", "prsn_gndr_id", "birth_year", "home_zip")
+    repeated = materialize(keep_frequent(keyed, "group", 2))
+
+    def agree(value: Column) -> Column:
+        return F.min(value).eqNullSafe(F.max(value))
+
+    crashes = F.count_distinct("item.crash_id")
+    is_one_person = (
+        (F.count_distinct("item") == crashes)
+        & (F.count_distinct("home_zip") <= _MOST_HOMES)
+        & (F.coalesce(F.max("birth_year") - F.min("birth_year"), F.lit(0)) <= 1)
+        & agree(F.col("prsn_gndr_id"))
+        & agree(F.col("sure_vin"))
+    )
+    telling = (
+        repeated.withColumn("sure_vin", F.when(vin_status() == "valid", F.col("vin")))
+        .groupBy("group")
+        .agg((is_one_person & (crashes > 1)).alias("links"))
+        .where("links")
+    )
+    return materialize(semi_join(repeated, telling, ["group"]).select("item", "group").distinct())
 
 
 def driver_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Person records that probably describe one motorist, tied together to find repeat offenders."""
+    """Person records that probably describe one motorist, tied together to find repeaters."""
     return link_persons(*read_tables(spark, data_dir, "primary_person", "units", "crashes"))

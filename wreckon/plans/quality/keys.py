@@ -15,6 +15,7 @@ from wreckon.operators.proximity import nearby_pairs
 from wreckon.plans.timelines.histories import timed_vin_crashes
 from wreckon.schemas import CRASH_KEY, FEEDS, UNIT_KEY, VEHICLE_FIELDS
 from wreckon.sources.parquet import read_table, read_tables
+from wreckon.sources.scratch import materialize
 
 # The (child, parent) pairs of tables that the analyses join, by unit and by crash.
 _UNIT_LINKS = (
@@ -91,10 +92,10 @@ def crashes_reported_twice(
 ) -> DataFrame:
     """Pairs of crashes that share a vehicle and lie at most `within` microseconds apart."""
     involved = timed_vin_crashes(units.where(identifies_vehicle()), crashes)
-    timed = involved.select("vin", "crash_id", clock.micros("crash_ts").alias("time"))
+    timed = materialize(involved.select("vin", "crash_id", clock.micros("crash_ts").alias("time")))
     apart = clock.whole(F.abs(F.col("this.time") - F.col("other.time")), clock.SECOND)
     return (
-        nearby_pairs(timed, ["vin"], {"time": (-within, within)})
+        nearby_pairs(timed, timed, ["vin"], {"time": (-within, within)})
         .where("this.crash_id < other.crash_id")
         .groupBy(
             F.col("this.crash_id").alias("crash_id_a"), F.col("other.crash_id").alias("crash_id_b")

@@ -24,8 +24,8 @@ class Sheet:
         """The result's columns that are reported."""
         return [title.lower() for title in self.header]
 
-    def write(self, result: DataFrame, path: str, files: int = 1) -> None:
-        """Write `result` as a CSV folder, replacing earlier output."""
+    def write(self, result: DataFrame, path: str, files: int | None = None) -> None:
+        """Replace the folder `path` by `result`, in `files` files or as many as its size takes."""
         write_csv(result, path, files=files, order_by=self.order_by, columns=self.header)
 
 

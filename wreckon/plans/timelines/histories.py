@@ -8,6 +8,7 @@ from wreckon.operators.proximity import nearby_pairs
 from wreckon.operators.sequences import number_in_order
 from wreckon.schemas import CRASH_KEY
 from wreckon.sources.parquet import read_table, read_tables
+from wreckon.sources.scratch import materialize
 
 _SPOT = ["road_id", "time", "east_m", "north_m"]
 
@@ -51,9 +52,9 @@ def crashes_with_forerunner(
 ) -> DataFrame:
     """The crashes that followed others on their road, with how many and which was nearest.
 
-    A forerunner is at most `radius_m` away, and earlier by at most `within` microseconds. Crashes
-    with the same road, time and place are searched for and counted as one spot, so a heap of
-    them adds no comparisons.
+    A forerunner is at most `radius_m` away, and earlier by at most `within` microseconds.
+    Forerunners with the same road, time and place are met as one spot, so a heap of them adds no
+    comparisons.
     """
     located = (
         crashes.where(crash.is_located())
@@ -62,32 +63,51 @@ def crashes_with_forerunner(
         .select("crash_id", *_SPOT)
         .distinct()
     )
-    spots = located.groupBy(*_SPOT).agg(
-        F.count("*").alias("crashes"), F.min("crash_id").alias("first_crash_id")
-    )
+    heap = [F.count("*").alias("crashes"), F.min("crash_id").alias("crash_id")]
+    spots = materialize(located.groupBy(*_SPOT).agg(*heap))
     around = (-radius_m, radius_m)
     reach = {"time": (-within, -1), "east_m": around, "north_m": around}
     east, north, lead = (
         F.col(f"this.{axis}").cast("long") - F.col(f"other.{axis}")
         for axis in ("east_m", "north_m", "time")
     )
-    forerunner = F.struct("squared_m", "other.first_crash_id", lead.alias("lead"))
-    followers = (
-        nearby_pairs(spots, ["road_id"], reach)
-        .withColumn("squared_m", east * east + north * north)
-        .where(F.col("squared_m") <= radius_m**2)
-        .groupBy(*[f"this.{name}" for name in _SPOT])
-        .agg(F.sum("other.crashes").alias("forerunners"), F.min(forerunner).alias("nearest"))
+    meetings = nearby_pairs(located, spots, ["road_id"], reach).select(
+        "this.crash_id",
+        F.col("other.crash_id").alias("primary_crash_id"),
+        F.col("other.crashes").alias("forerunners"),
+        (east * east + north * north).alias("squared_m"),
+        lead.alias("lead"),
     )
-    return located.join(followers, _SPOT).select(
+    return _nearest_within(meetings, radius_m).select(
         "crash_id",
-        F.col("nearest.first_crash_id").alias("primary_crash_id"),
+        "nearest.primary_crash_id",
         "forerunners",
         clock.whole(F.col("nearest.lead"), clock.SECOND).alias("seconds_after"),
         F.sqrt("nearest.squared_m").alias("distance_m"),
     )
 
 
+def _nearest_within(meetings: DataFrame, radius_m: int) -> DataFrame:
+    """Per crash, its `forerunners` within the radius and the `nearest`; ties go to the smaller id.
+
+    To take the minimum of a struct, Spark would sort all meetings, whereas numbers are folded as
+    they come. So distance and the id's low bits are packed into one number. Ids that differ in
+    their high bits are kept apart until the second step, which sees only the winners.
+    """
+    low_bits = 62 - (radius_m**2).bit_length()
+    low_id = F.pmod("primary_crash_id", F.lit(2**low_bits))
+    order = F.shiftleft("squared_m", low_bits) + low_id
+    nearest = ["squared_m", "primary_crash_id", "lead"]
+    forerunners = F.sum("forerunners").alias("forerunners")
+    return (
+        meetings.where(F.col("squared_m") <= radius_m**2)
+        .groupBy("crash_id", F.shiftright("primary_crash_id", low_bits))
+        .agg(forerunners, *[F.min_by(name, order).alias(name) for name in nearest])
+        .groupBy("crash_id")
+        .agg(forerunners, F.min(F.struct(*nearest)).alias("nearest"))
+    )
+
+
 def secondary_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crashes that may have been caused by one within a kilometre and the hour before."""
     return crashes_with_forerunner(read_table(spark, data_dir, "crashes"))

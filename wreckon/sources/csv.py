@@ -50,7 +50,7 @@ def write_csv(
     df: DataFrame,
     path: str,
     *,
-    files: int = 1,
+    files: int | None = 1,
     header: bool = True,
     order_by: Sequence[str] = (),
     columns: Sequence[str] = ("*",),
@@ -59,19 +59,15 @@ def write_csv(
     """Write `columns` of `df` as a folder of at most `files` files, replacing earlier output.
 
     With `order_by`, the files in name order hold the rows in that order. `trim` strips blanks and
-    control characters around each value. Rows reach the files through a shuffle: merging
-    partitions instead would squeeze the work before the write into as few tasks as there are files.
+    control characters around each value. With `files=None` every task writes a file of its own,
+    which is the choice for tables that grow with the data.
     """
     require_path(path)
     if df is None:
         raise ValueError(f"there is no table to write to {path}")
-    if files < 1:
+    if files is not None and files < 1:
         raise ValueError(f"files must be at least 1, got {files}")
-    if order_by:
-        rows = df.repartitionByRange(files, *order_by).sortWithinPartitions(*order_by)
-    else:
-        rows = df.repartition(files)
-    rows = rows.select(*columns)
+    rows = _into_files(df, files, order_by).select(*columns)
     rows.write.options(
         **_DIALECT,
         header=header,
@@ -81,3 +77,12 @@ def write_csv(
         # A lone null would make an empty line, which readers skip.
         nullValue='""' if len(rows.columns) == 1 else "",
     ).csv(path, mode="overwrite")
+
+
+def _into_files(df: DataFrame, files: int | None, order_by: Sequence[str]) -> DataFrame:
+    """Partition by a shuffle: merging would squeeze the work before it into `files` tasks too."""
+    if files is None:
+        return df.orderBy(*order_by) if order_by else df
+    if order_by:
+        return df.repartitionByRange(files, *order_by).sortWithinPartitions(*order_by)
+    return df.repartition(files)

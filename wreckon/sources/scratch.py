@@ -19,10 +19,11 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    context = spark.sparkContext
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if spark.sparkContext.master.split("[")[0] == "local":
+    if context.master.split("[")[0] == "local":
         return tempfile.gettempdir()
     raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
 

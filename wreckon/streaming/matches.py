@@ -1,6 +1,7 @@
 """Joins of two streams. Either side waits in state for the other, however long that takes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wreckon.functions import clock, crash
 from wreckon.schemas import CRASH_KEY, UNIT_KEY
@@ -10,6 +11,20 @@ from wreckon.streaming.runtime import AppendSink, Pace, first_arrivals, read_str
 FILING_WINDOW = 30 * clock.DAY
 
 _REPORT = ["crash_id", "crash_ts", "county"]
+_SALTS = 4_096
+
+
+def with_report(rows: DataFrame, reports: DataFrame) -> DataFrame:
+    """Join the distinct rows of a stream, any number per crash, to a stream of one report each.
+
+    A join of streams keeps all rows of a key in one task, and Spark never splits it. So the rows
+    are salted. A first join copies each report to just the salts that its crash has used, which
+    for an ordinary crash is one or two, and the second matches on crash and salt.
+    """
+    salted_key = [*CRASH_KEY, "_salt"]
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))
+    copies = first_arrivals(salted.select(*salted_key)).join(reports, CRASH_KEY)
+    return first_arrivals(salted).join(copies, salted_key).drop("_salt")
 
 
 def stream_male_fatality_alerts(
@@ -30,11 +45,11 @@ def stream_speeding_charge_match(
 ) -> DataFrame:
     """Speeding charges filed within 30 days of their crash, each stored once with the delay."""
     charges = read_stream(spark, data_dir, "charges", pace).dropna(subset=["crash_id", "filed_ts"])
-    filings = first_arrivals(charges.where(crash.is_speeding_charge()).select(*UNIT_KEY, "filed_ts"))
+    filings = charges.where(crash.is_speeding_charge()).select(*UNIT_KEY, "filed_ts")
     crashes = read_stream(spark, data_dir, "crashes", pace).dropna(subset="crash_ts")
     delay = clock.elapsed("crash_ts", "filed_ts")
     timely = (
-        filings.join(first_arrivals(crashes.select(*_REPORT)), CRASH_KEY)
+        with_report(filings, first_arrivals(crashes.select(*_REPORT)))
         .where(delay.between(0, FILING_WINDOW))
         .withColumn("hours_to_file", clock.whole(delay, clock.HOUR).cast("int"))
         .drop("crash_ts")
