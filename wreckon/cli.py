@@ -87,7 +87,8 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if arguments.every and not ("pace" in accepted and arguments.output):
         raise ValueError("--every is for streams, and needs --output to keep their results")
     options = {"output_dir": arguments.output, "pace": Pace(every=arguments.every)}
-    result = query(spark, arguments.data, **{key: options[key] for key in options if key in accepted})
+    options = {name: value for name, value in options.items() if name in accepted}
+    result = query(spark, arguments.data, **options)
     if arguments.output is None:
         result.show(truncate=False)
     else:

@@ -45,17 +45,23 @@ class DeliveryStore:
         return self._tables[name].read(self._files.batches()).drop("batch")
 
     def load(self, lines: DataFrame, until: datetime | None = None) -> None:
-        """Add the files that aren't loaded yet and whose first line had come by `until`."""
-        new_lines = lines.join(self.loaded_files(), _FILE_KEY, "left_anti")
-        files = new_lines.groupBy(*_FILE_KEY).agg(F.min("received_ts").alias("arrived_ts"))
+        """Add the files that aren't loaded yet and whose first line had come by `until`.
+
+        Files of unknown feeds are left alone.
+        """
+        lines = lines.where(F.col("feed").isin(*FEEDS))
+        files = lines.groupBy(*_FILE_KEY).agg(F.min("received_ts").alias("arrived_ts"))
         if until is not None:
             files = files.where(F.col("arrived_ts") <= clock.clock_time(until))
-        files = materialize(files)
-        if files.isEmpty():
+        files = materialize(files.join(self.loaded_files(), _FILE_KEY, "left_anti"))
+        earliest = files.agg(F.min("arrived_ts")).first()[0]
+        if earliest is None:
             return
 
         batch = max(self._files.batches(), default=0) + 1
-        checked = materialize(check_lines(lines.join(files, _FILE_KEY)), ["feed"])
+        # The plain lower bound lets the scan skip the text of older deliveries.
+        recent = lines.where(F.col("received_ts") >= clock.clock_time(earliest))
+        checked = materialize(check_lines(recent.join(files, _FILE_KEY)), ["feed"])
         additions = {feed: self._new_records(checked, feed) for feed in FEEDS}
         additions["quarantine"] = bad_lines(checked)
         run_together(

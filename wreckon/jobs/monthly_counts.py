@@ -14,6 +14,11 @@ from wreckon.sources.scratch import materialize, output_folder
 _SCHEMA = "county string, crashes bigint, crash_month date"
 
 
+def _counts_by_folder(crashes: DataFrame) -> DataFrame:
+    """The counts with each month's rows together, so that its folder gets few files."""
+    return crashes_per_month(crashes).hint("rebalance", "crash_month")
+
+
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
     """The counts as they are stored now."""
     return spark.read.schema(_SCHEMA).parquet(path)
@@ -21,7 +26,7 @@ def read_counts(spark: SparkSession, path: str) -> DataFrame:
 
 def build_counts(crashes: DataFrame, path: str) -> None:
     """Count all of `crashes`, replacing whatever is stored."""
-    write_parquet(crashes_per_month(crashes).hint("rebalance", "crash_month"), path, ["crash_month"])
+    write_parquet(_counts_by_folder(crashes), path, ["crash_month"])
 
 
 def refresh_counts(crashes: DataFrame, path: str, reported_since: datetime) -> list[date]:
@@ -36,7 +41,7 @@ def refresh_counts(crashes: DataFrame, path: str, reported_since: datetime) -> l
     if months:
         # The plain lower bound lets the scan skip the row groups of older months.
         recent = crashes.where(F.col("crash_ts") >= clock.clock_time(months[0]))
-        counts = crashes_per_month(recent.where(month.isin(months))).hint("rebalance", "crash_month")
+        counts = _counts_by_folder(recent.where(month.isin(months)))
         writer = counts.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(path, mode="overwrite", partitionBy="crash_month")
     return months

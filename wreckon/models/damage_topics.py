@@ -5,7 +5,7 @@ taken as topics, and each note goes to the topic that it contains most completel
 compared by their runs of three letters, and neither a word list nor a number of topics is given.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wreckon.functions.text import letter_runs, words_only
@@ -30,38 +30,51 @@ def notes_with_topic(damages: DataFrame, min_share: float = 0.003) -> DataFrame:
     """
     notes = damages.dropna(subset="damaged_property").distinct()
     notes = materialize(notes.withColumn("wording", words_only("damaged_property")))
-    wordings = materialize(count_rows_by(notes.where(F.col("wording") != ""), ["wording"], "uses"))
+    wordings = count_rows_by(notes.where(F.col("wording") != ""), ["wording"], "uses")
+    wordings = materialize(wordings.withColumn("id", F.md5("wording")))
 
     common = wordings.where(F.col("uses") >= min_share * notes.count())
-    is_variant = (F.col("coverage") == 1) | (F.col("similarity") >= _MISSPELLING_SIMILARITY)
-    variants = _resemblances(common, common).where(is_variant & (F.col("topic_uses") > F.col("uses")))
-    topics = common.join(variants, "wording", "left_anti")
+    variants = _resemblances(common, common).where(_is_variant())
+    topics = materialize(common.join(variants, "wording", "left_anti"))
 
     best = F.max(F.struct("coverage", "similarity", "topic"))["topic"].alias("topic")
-    likely = _resemblances(wordings, topics).where(F.col("coverage") >= _LEAST_COVERAGE)
-    assigned = notes.join(lookup(likely, ["wording"], best), "wording", "left")
-    return assigned.fillna({"topic": NO_TOPIC}).drop("wording")
+    chosen = lookup(_resemblances(wordings, topics), ["wording"], best)
+    return notes.join(chosen, "wording", "left").fillna({"topic": NO_TOPIC}).drop("wording")
+
+
+def _is_variant() -> Column:
+    """The wording is a commoner one with remarks added, with a single typo, or misspelt."""
+    one_typo = F.greatest("runs", "topic_runs") - F.col("shared") <= _RUN_LENGTH
+    misspelt = F.col("similarity") >= _MISSPELLING_SIMILARITY
+    return (F.col("topic_uses") > F.col("uses")) & ((F.col("coverage") == 1) | one_typo | misspelt)
 
 
 def _resemblances(wordings: DataFrame, topics: DataFrame) -> DataFrame:
-    """For wordings and topics that share a run: the topic's `coverage`, and their `similarity`."""
-    topic_runs = _runs(topics).toDF("topic", "topic_uses", "topic_runs", "run")
+    """Wordings with each topic that they hold enough of: its `coverage`, and their `similarity`.
+
+    Runs travel with a hash of their text, as a long text would otherwise be copied for each.
+    """
+    named = topics.select("id", "wording", "uses").toDF("topic_id", "topic", "topic_uses")
+    topic_runs = _runs(topics).toDF("topic_id", "topic_runs", "run")
     shared = F.count("*")
     return (
         _runs(wordings)
         .join(topic_runs, "run")
-        .groupBy("wording", "uses", "runs", "topic", "topic_uses", "topic_runs")
+        .groupBy("id", "runs", "topic_id", "topic_runs")
         .agg(
+            shared.alias("shared"),
             (shared / F.col("topic_runs")).alias("coverage"),
             (shared / (F.col("runs") + F.col("topic_runs") - shared)).alias("similarity"),
         )
+        .where(F.col("coverage") >= _LEAST_COVERAGE)
+        .join(named, "topic_id")
+        .join(wordings, "id")
     )
 
 
 def _runs(wordings: DataFrame) -> DataFrame:
     listed = wordings.withColumn("listed", letter_runs("wording", _RUN_LENGTH))
-    runs = F.size("listed").alias("runs")
-    return listed.select("wording", "uses", runs, F.explode("listed").alias("run"))
+    return listed.select("id", F.size("listed").alias("runs"), F.explode("listed").alias("run"))
 
 
 def damage_text_topics(spark: SparkSession, data_dir: str) -> DataFrame:

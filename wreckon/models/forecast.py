@@ -69,7 +69,8 @@ def _expected_total(totals: DataFrame) -> Column:
     examples = assembler.transform(covered.withColumns({**terms, "label": F.log("crashes")}))
     model = LinearRegression(weightCol="crashes", regParam=1e-6).fit(examples)
     weights = model.coefficients.toArray().tolist()
-    return F.exp(sum(term * weight for term, weight in zip(terms.values(), weights)) + model.intercept)
+    effects = [term * weight for term, weight in zip(terms.values(), weights)]
+    return F.exp(sum(effects) + model.intercept)
 
 
 def county_crash_forecast(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:

@@ -15,7 +15,12 @@ from wreckon.plans.timelines.histories import crash_times
 from wreckon.schemas import CRASH_KEY, UNIT_KEY
 from wreckon.sources.parquet import read_tables
 
-_VEHICLE_FEATURES = ["veh_body_styl_id", "veh_dmag_scl_1_id", "veh_dmag_scl_2_id", "contrib_factr_id"]
+_VEHICLE_FEATURES = [
+    "veh_body_styl_id",
+    "veh_dmag_scl_1_id",
+    "veh_dmag_scl_2_id",
+    "contrib_factr_id",
+]
 _OCCUPANT_FEATURES = ["unbelted", "decade_of_age", "several_occupants"]
 
 
@@ -49,7 +54,8 @@ def injury_chances(persons: DataFrame, units: DataFrame) -> DataFrame:
         alcohol=any_row(crash.tested_positive()),
     )
     cases = occupants.dropna(subset="injured").join(_vehicles(units), UNIT_KEY)
-    scored = with_probability(cases, "injured", [*_VEHICLE_FEATURES, *_OCCUPANT_FEATURES, "alcohol"])
+    features = [*_VEHICLE_FEATURES, *_OCCUPANT_FEATURES, "alcohol"]
+    scored = with_probability(cases, "injured", features)
     return scored.select(*UNIT_KEY, "injured", "held_out", "probability")
 
 

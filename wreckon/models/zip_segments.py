@@ -42,9 +42,9 @@ def segment_zips(profiles: DataFrame, segments: int = 5) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=SHARES, outputCol="features").transform(profiles)
-    starts = [
-        KMeans(k=segments, seed=seed, maxIter=_MOST_STEPS, predictionCol="segment") for seed in _SEEDS
-    ]
+    # Spark's block solver fails if there are fewer distinct points than segments.
+    settings = {"k": segments, "maxIter": _MOST_STEPS, "solver": "row", "predictionCol": "segment"}
+    starts = [KMeans(seed=seed, **settings) for seed in _SEEDS]
     models = run_together(profiles.sparkSession, lambda start: start.fit(points), starts)
     best = min(models.values(), key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

@@ -74,7 +74,8 @@ def item_components(members: DataFrame) -> DataFrame:
     single group thus adds no edge.
     """
     homes = materialize(members.groupBy("item").agg(F.min("group").alias("node")))
-    labels = connected_components(members.join(homes, "item").select("group", "node").toDF("a", "b"))
+    edges = members.join(homes, "item").select("group", "node").toDF("a", "b")
+    labels = connected_components(edges)
     sized = labels.join(lookup(labels, ["component"], F.count("*").alias("groups")), "component")
     return with_component(homes, sized).fillna({"groups": 1}).drop("node")
 

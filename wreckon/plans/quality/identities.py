@@ -52,9 +52,8 @@ def usual_makes(units: DataFrame, dominance: int = 10) -> DataFrame:
     That is the spelling tidied, unless a make one edit away is `dominance` times as common.
     """
     known = units.where(crash.is_known("veh_make_id"))
-    spellings = materialize(
-        count_rows_by(known, ["veh_make_id"], "unit_rows").withColumn("word", tidy_code("veh_make_id"))
-    )
+    counts = count_rows_by(known, ["veh_make_id"], "unit_rows")
+    spellings = materialize(counts.withColumn("word", tidy_code("veh_make_id")))
     words = spellings.groupBy("word").agg(F.sum("unit_rows").alias("weight"))
     return spellings.join(corrections(words, dominance), "word", "left").select(
         "veh_make_id", F.coalesce("correction", "word").alias("usual_make"), "unit_rows"

@@ -2,7 +2,8 @@ WITH speeders AS (
     SELECT
         veh_make_id,
         (crash_id, unit_nbr) AS unit,
-        drvr_lic_type_id IN ('COMMERCIAL DRIVER LIC.', 'OCCUPATIONAL', 'DRIVER LICENSE') AS licensed,
+        drvr_lic_type_id IN ('COMMERCIAL DRIVER LIC.', 'OCCUPATIONAL', 'DRIVER LICENSE')
+            AS licensed,
         veh_color_id IN (SELECT veh_color_id FROM ${top_vehicle_colors}) AS color,
         veh_lic_state_id IN (SELECT veh_lic_state_id FROM ${top_plate_states}) AS state
     FROM units

@@ -105,9 +105,8 @@ def screen_roads(crashes: DataFrame, persons: DataFrame) -> DataFrame:
     mean = F.sum("injury_crashes") / F.sum(size)
     chance = mean * (1 - mean)
     between_roads = F.sum(size * share**2) / F.sum(size) - mean**2 - chance / F.avg(size)
-    overall = F.struct(
-        mean.alias("mean"), chance.alias("chance"), F.greatest(between_roads, F.lit(0)).alias("real")
-    )
+    real = F.greatest(between_roads, F.lit(0))
+    overall = F.struct(mean.alias("mean"), chance.alias("chance"), real.alias("real"))
 
     mean, chance, real = (F.col("overall")[name] for name in ("mean", "chance", "real"))
     trust = F.coalesce(F.try_divide(real, real + chance / size), F.lit(0))

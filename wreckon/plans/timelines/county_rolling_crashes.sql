@@ -5,7 +5,8 @@ WITH dated AS (
 ),
 days AS (
     SELECT
-        unnest(generate_series(min(crash_date), max(crash_date), INTERVAL 1 DAY))::DATE AS crash_date
+        unnest(generate_series(min(crash_date), max(crash_date), INTERVAL 1 DAY))::DATE
+            AS crash_date
     FROM dated
 ),
 daily AS (
@@ -19,4 +20,6 @@ SELECT
     if(count(*) OVER earlier = 28, sum(crashes) OVER earlier, NULL)::BIGINT AS previous_28,
     coalesce(crashes >= 3 AND 28 * crashes > 3 * previous_28, false) AS spike
 FROM daily
-WINDOW earlier AS (PARTITION BY county ORDER BY crash_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
+WINDOW earlier AS (
+    PARTITION BY county ORDER BY crash_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING
+)

@@ -81,7 +81,15 @@ class KeyedTable:
         self._snapshots.write(rows, 0)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Let `rows`, one per key, replace whatever their keys hold. Fits `foreachBatch`."""
+        """Let `rows`, one per key, replace whatever their keys hold.
+
+        The newest batch may be offered again and is then left as it is. An older one is refused.
+        """
+        last_batch = self.last_batch()
+        if batch == last_batch:
+            return
+        if last_batch is not None and batch < last_batch:
+            raise ValueError(f"{self._changes.folder} is at batch {last_batch}, past {batch}")
         self._changes.write(rows, batch)
         _, changes = self._current_batches()
         if len(changes) >= self._snapshot_every:

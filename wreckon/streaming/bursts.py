@@ -19,7 +19,7 @@ _SLOT_KEY = ["road_id", "slot"]
 
 
 def road_slots(crashes: DataFrame) -> DataFrame:
-    """The first and last time and the number of crashes per road and slot, from distinct crashes."""
+    """Per road and slot, the first and last time and the number of the given distinct crashes."""
     return (
         crashes.withColumn("slot", clock.whole(clock.micros("crash_ts"), LONGEST_GAP))
         .groupBy(*_SLOT_KEY)

@@ -96,12 +96,19 @@ class UpsertSink:
 
     def writer(self) -> DataStreamWriter:
         """The stream, bound to its table."""
-        return self._rows.writeStream.outputMode("update").foreachBatch(self._table.upsert)
+        return self._rows.writeStream.outputMode("update").foreachBatch(self._store)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         return self._table.read()
 
+    def _store(self, totals: DataFrame, batch: int) -> None:
+        if batch == self._table.last_batch():
+            # The table has this batch, but Spark restores its state only by computing it again.
+            totals.write.format("noop").mode("overwrite").save()
+        else:
+            self._table.upsert(totals, batch)
+
 
 def run_streams(spark: SparkSession, pace: Pace, *sinks: AppendSink | UpsertSink) -> None:
     """Run the sinks' streams side by side until all have ended. If one fails, all are stopped."""
