@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_as_in_sql, rows, table, write_tables
 from wreckon.jobs.amendments import UnitStore, unit_version_history
-from wreckon.operators.sequences import CROWDED_ROWS
+from wreckon.operators.counting import CROWDED_ROWS
 from wreckon.plain_sql import statement
 from wreckon.schemas import VEHICLE_FIELDS
 from wreckon.sources.parquet import read_tables

@@ -10,6 +10,7 @@ from tests.support import data_files, file_contents, rows
 from wreckon import cli
 from wreckon.jobs import report
 from wreckon.jobs.config import ReportConfig
+from wreckon.plans.report.answers import headline_counts
 from wreckon.plans.report.layout import SHEETS, Sheet
 from wreckon.schemas import FEEDS
 
@@ -156,6 +157,12 @@ def test_the_extract_accounts_for_every_row(spark, settings):
     assert ("damages", 3 * 9 + 2 * 5) in rows(account, "table_name", "text_chars")
 
 
+def test_extracted_tables_serve_the_other_queries(spark, tmp_path, settings):
+    data_dir = str(tmp_path / "tables")
+    run_command(spark, tmp_path, settings, "extract", "--output", data_dir)
+    assert rows(headline_counts(spark, data_dir)) == [(2, 1, 1)]
+
+
 def test_further_columns_tell_rows_apart(spark, tmp_path, settings):
     lines = "OWNER NO.,DAMAGED_PROPERTY,CRASH_ID\n1,FENCE,9\n1,FENCE,9\n2,FENCE,9\n"
     (tmp_path / "in" / "damages").write_text(lines)

@@ -15,6 +15,11 @@ def test_rows_are_counted_with_null_as_a_key(visits):
     assert rows(counting.count_rows_by(visits, ["key"], "n")) == [(None, 1), ("a", 4), ("b", 1)]
 
 
+def test_a_key_is_crowded_only_above_the_limit(visits):
+    assert counting.has_crowded_key(visits, ["key"], rows=3)
+    assert not counting.has_crowded_key(visits, ["key"], rows=4)
+
+
 def test_a_null_entity_counts_only_on_request(visits):
     without = counting.count_distinct_by(visits, ["key"], ["entity"], "n")
     including = counting.count_distinct_by(visits, ["key"], ["entity"], "n", count_null=True)

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, in_order, rows, values
+from wreckon.operators.counting import stack
 from wreckon.operators.proximity import nearby_pairs
-from wreckon.operators.tiling import STRIP_ROWS, Tiling
+from wreckon.operators.tiling import STRIP_ROWS, tiled_full_join, tiled_join
 
 WITH_AND_WITHOUT_TILES = pytest.mark.parametrize("strip_rows", [3, STRIP_ROWS])
 
@@ -26,7 +27,7 @@ def test_every_combination_of_three_sides_comes_exactly_once(spark, strip_rows):
         for third_key, third in side(2)
         if key is not None and key == second_key == third_key
     ]
-    assert rows(Tiling.of(sides, ["key"], strip_rows).join(*sides)) == in_order(expected)
+    assert rows(tiled_join(sides, ["key"], stack(sides), strip_rows)) == in_order(expected)
 
 
 @WITH_AND_WITHOUT_TILES
@@ -34,18 +35,18 @@ def test_full_join_keeps_unmatched_rows_and_null_keys(spark, strip_rows):
     left, right = side(0), side(1)
     shared = {key for key, _ in left} & {key for key, _ in right} - {None}
     expected = [
-        *[(key, a, b, "both") for key, a in left if key in shared for k, b in right if k == key],
-        *[(key, a, None, "left_only") for key, a in left if key not in shared],
-        *[(key, None, b, "right_only") for key, b in right if key not in shared],
+        *[(k, a, True, b, True) for key, a in left if key in shared for k, b in right if k == key],
+        *[(key, a, True, None, False) for key, a in left if key not in shared],
+        *[(key, None, False, b, True) for key, b in right if key not in shared],
     ]
     sides = frame(spark, left, "key int, a int"), frame(spark, right, "key int, b int")
-    assert rows(Tiling.of(sides, ["key"], strip_rows).full_join(*sides)) == in_order(expected)
+    assert rows(tiled_full_join(*sides, ["key"], stack(sides), strip_rows)) == in_order(expected)
 
 
 def test_the_pairs_of_one_key_are_shared_by_all_tasks(spark, configure):
     configure({"spark.sql.shuffle.partitions": "8"})
     sides = [spark.range(300).toDF(name).withColumn("key", F.lit(0)) for name in "ab"]
-    pairs = Tiling.of(sides, ["key"], strip_rows=20).join(*sides)
+    pairs = tiled_join(sides, ["key"], stack(sides), strip_rows=20)
     per_task = values(pairs.groupBy(F.spark_partition_id()).count(), "count")
     assert sum(per_task) == 300**2
     assert max(per_task) < sum(per_task) / 4

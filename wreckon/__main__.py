@@ -1,4 +1,4 @@
-"""Entry point for `python -m wreckon` and for spark-submit."""
+"""Entry point for `python -m wreckon`."""
 
 from wreckon.cli import main
 

@@ -12,8 +12,7 @@ from wreckon.jobs import report
 from wreckon.jobs.config import ReportConfig
 from wreckon.plans.report.layout import SHEETS
 from wreckon.session import start_session
-from wreckon.sources.parquet import write_parquet
-from wreckon.sources.paths import child
+from wreckon.sources.parquet import table_path, write_parquet
 from wreckon.streaming.runtime import Pace
 
 
@@ -51,6 +50,7 @@ def _parser() -> argparse.ArgumentParser:
 
     extract = commands.add_parser("extract", help="load the four CSV inputs and print their sizes")
     extract.add_argument("--config", required=True, help="JSON file with input paths")
+    extract.add_argument("--output", help="folder to keep them in as Parquet, for `query --data`")
     extract.set_defaults(run=_extract)
 
     query = commands.add_parser("query", help="run one query on a folder of Parquet tables")
@@ -78,7 +78,8 @@ def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _extract(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    report.extract(spark, ReportConfig.read(spark, arguments.config, only=())).account().show()
+    config = ReportConfig.read(spark, arguments.config, only=())
+    report.extract(spark, config, arguments.output).account().show()
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -92,4 +93,4 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if arguments.output is None:
         result.show(truncate=False)
     else:
-        write_parquet(result, child(arguments.output, f"{arguments.name}.parquet"))
+        write_parquet(result, table_path(arguments.output, arguments.name))

@@ -1,5 +1,7 @@
 """Vehicle identification numbers."""
 
+from string import digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,8 +35,10 @@ def vin_status(column: str = "vin") -> Column:
 
 
 def _check_character(vin: Column) -> Column:
+    worth = dict(zip(digits + _LETTERS, map(int, digits + _LETTER_VALUES)))
+    worth_by_code = F.lit([worth.get(chr(code), 0) for code in range(ord("Z") + 1)])
     total = sum(
-        F.translate(vin.substr(position, 1), _LETTERS, _LETTER_VALUES).try_cast("int") * weight
+        F.get(worth_by_code, F.ascii(vin.substr(position, 1))) * weight
         for position, weight in enumerate(_WEIGHTS, start=1)
     )
     return F.substring(F.lit(_CHECK_CHARACTERS), total % len(_CHECK_CHARACTERS) + 1, 1)

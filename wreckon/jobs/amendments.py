@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wreckon.functions import clock, crash
-from wreckon.operators.counting import count_distinct_where, stack
+from wreckon.operators.counting import count_distinct_where, has_crowded_key, stack
 from wreckon.operators.joins import flag_matches, semi_join
 from wreckon.operators.ranking import last_per_key, with_dense_rank
-from wreckon.operators.sequences import has_crowded_key, number_in_order
+from wreckon.operators.sequences import number_in_order
 from wreckon.operators.sketches import median_time
 from wreckon.plans.report.analyses import units_with_injury
 from wreckon.schemas import AMENDMENT_ORDER, CRASH_KEY, TABLES, UNIT_KEY, VEHICLE_FIELDS
@@ -110,7 +110,8 @@ def rank_shifts(persons: DataFrame, units: DataFrame, amendments: DataFrame) ->
 
     Every row is marked with the states in which it exists, so both are counted in one pass.
     """
-    original = flag_matches(units, amendments, UNIT_KEY, "amended")
+    unit_makes = units.select(*UNIT_KEY, "veh_make_id").distinct()
+    original = flag_matches(unit_makes, amendments, UNIT_KEY, "amended")
     original = original.withColumns({"before": F.lit(True), "after": ~F.col("amended")})
     amended = amendments_in_force(amendments).withColumn("after", ~crash.is_deletion())
     rows = stack([original, amended.where("after")]).where(crash.has_make())

@@ -5,6 +5,7 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 from wreckon.plans.report.layout import SHEETS, require_analyses
@@ -31,9 +32,11 @@ class ReportConfig:
 
     @classmethod
     def read(cls, spark: SparkSession, path: str, only: Collection[int] = SHEETS) -> "ReportConfig":
-        """Read a JSON file from the machine that starts the job, or else from shared storage."""
+        """Read a JSON file that is local, sent along by `--files`, or in shared storage."""
         if Path(require_path(path, "the configuration")).is_file():
             content = Path(path).read_bytes()
+        elif (sent_along := Path(SparkFiles.get(path))).is_file():
+            content = sent_along.read_bytes()
         elif matching(spark, path):
             content = spark.read.format("binaryFile").load(path).first()["content"]
         else:
@@ -57,20 +60,21 @@ class ReportConfig:
             raise ValueError("MULTI_LINE must be true or false")
         return config
 
-    def check_paths(self, spark: SparkSession) -> None:
+    def check_paths(self, spark: SparkSession, further_outputs: Mapping[str, str]) -> None:
         """Raise if an input is absent, or if replacing an output would touch any other path."""
+        outputs = {OUTPUT_KEYS[number]: path for number, path in self.outputs.items()}
         taken = {}
         for table, path in self.inputs.items():
             found = matching(spark, path)
             if not found:
                 raise FileNotFoundError(f"{INPUT_KEYS[table]}: nothing found at {path}")
             taken.update(dict.fromkeys(found, INPUT_KEYS[table]))
-        for number, path in self.outputs.items():
+        for name, path in {**outputs, **further_outputs}.items():
             output = qualified(spark, path)
             for other, key in taken.items():
                 if _is_within(output, other) or _is_within(other, output):
-                    raise ValueError(f"{OUTPUT_KEYS[number]} ({path}) overlaps {key}")
-            taken[output] = OUTPUT_KEYS[number]
+                    raise ValueError(f"{name} ({path}) overlaps {key}")
+            taken[output] = name
 
 
 def _paths(settings: Mapping, section: str, keys: Mapping) -> dict:

@@ -19,8 +19,9 @@ from wreckon.plans.report.layout import HEADLINES, SHEETS, analyze
 from wreckon.schemas import FEEDS, TABLES
 from wreckon.session import run_together
 from wreckon.sources.csv import read_csv
+from wreckon.sources.parquet import table_path, write_parquet
 from wreckon.sources.paths import require_path
-from wreckon.sources.scratch import materialize
+from wreckon.sources.scratch import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -54,19 +55,22 @@ class Extract:
         return stack(totals(name, rows) for name, rows in self.counted.items()).fillna(0)
 
 
-def extract(spark: SparkSession, config: ReportConfig) -> Extract:
-    """Parse the four inputs, drop repeated rows and keep the rest as Parquet in scratch space.
+def extract(spark: SparkSession, config: ReportConfig, data_dir: str | None = None) -> Extract:
+    """Parse the four inputs, drop repeated rows and keep the rest as Parquet tables.
 
-    Files may have more columns than the report needs. Those count in telling rows apart.
+    The tables replace those in `data_dir`, or go to scratch space without one. Files may have more
+    columns than the report needs. Those count in telling rows apart.
     """
-    config.check_paths(spark)
+    data_dir = new_folder(spark, "extract") if data_dir is None else data_dir
+    config.check_paths(spark, {f"table {name}": table_path(data_dir, name) for name in FEEDS})
 
     def load_table(name: str) -> DataFrame:
         rows = read_csv(spark, config.inputs[name], TABLES[name], multi_line=config.multi_line)
         missing = [column.upper() for column in FEEDS[name].names if column not in rows.columns]
         if missing:
             raise ValueError(f"{INPUT_KEYS[name]}: the header lacks {', '.join(missing)}")
-        return materialize(count_rows_by(rows, [f"`{column}`" for column in rows.columns], _COPIES))
+        counted = count_rows_by(rows, [f"`{column}`" for column in rows.columns], _COPIES)
+        return write_parquet(counted, table_path(data_dir, name))
 
     return Extract(run_together(spark, load_table, FEEDS))
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +25,8 @@ def with_probability(cases: DataFrame, outcome: str, features: Sequence[str]) ->
     """Add `held_out` and the `probability` that the boolean `outcome` is true.
 
     A logistic regression learns from the cases that have an outcome and are not held out. Each
-    feature is a category; a null or unseen value simply has no say. Equal cases are merged into
-    weighted cells first, so the solver's passes don't grow with the data.
+    value of a feature, null included, is a category, and one never seen has no say. Equal cases are
+    merged into weighted cells first, so the solver's passes don't grow with the data.
     """
     cases = materialize(cases.withColumn("held_out", is_held_out()))
     training = cases.where(~F.col("held_out")).dropna(subset=outcome)
@@ -38,16 +38,17 @@ def with_probability(cases: DataFrame, outcome: str, features: Sequence[str]) ->
         # There is nothing to tell apart, so every case gets the rule of succession.
         return cases.withColumn("probability", F.lit((true + 1) / (true + false + 2)))
 
-    hasher = FeatureHasher(
-        inputCols=list(features),
-        categoricalCols=list(features),
-        outputCol="features",
-        numFeatures=_FEATURE_SLOTS,
-    )
     # This penalty is a standard normal prior on each coefficient, which reins in rare values.
     regression = LogisticRegression(
         weightCol="weight", regParam=1 / (true + false), standardization=False, tol=1e-4
     )
-    model = regression.fit(hasher.transform(cells.withColumn("label", F.col(outcome).cast("int"))))
-    scored = model.transform(hasher.transform(cases))
+    model = regression.fit(_encode(cells, features).withColumn("label", F.col(outcome).cast("int")))
+    scored = model.transform(_encode(cases, features))
     return scored.select(*cases.columns, vector_to_array("probability")[1].alias("probability"))
+
+
+def _encode(cases: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the vector `features`, in which each category has a slot chosen by hash."""
+    categories = F.array(*[F.xxhash64(F.lit(name), name) for name in features])
+    hasher = HashingTF(inputCol="categories", outputCol="features", numFeatures=_FEATURE_SLOTS)
+    return hasher.transform(cases.withColumn("categories", categories))

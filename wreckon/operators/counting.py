@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from wreckon.functions.predicates import all_present
 
+CROWDED_ROWS = 20_000
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
@@ -19,6 +21,11 @@ def count_rows_by(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.count("*").alias(name))
 
 
+def has_crowded_key(df: DataFrame, keys: Sequence[str], rows: int = CROWDED_ROWS) -> bool:
+    """Whether any key has more than `rows` rows. Runs one job over the key columns."""
+    return not count_rows_by(df, keys, "_rows").where(F.col("_rows") > rows).isEmpty()
+
+
 def count_distinct_by(
     df: DataFrame, keys: Sequence[str], entity: Sequence[str], name: str, count_null: bool = False
 ) -> DataFrame:

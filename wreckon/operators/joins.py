@@ -43,6 +43,14 @@ def flag_matches(df: DataFrame, others: DataFrame, keys: Sequence[str], flag: st
     return df.join(matches, list(keys), "left").fillna({flag: False})
 
 
+def distinct_after_join(joined: DataFrame) -> DataFrame:
+    """The distinct rows of a join's result, leaving Spark free to split the join's hot keys.
+
+    A plain `distinct()` would build on the join's partitioning, which Spark must then keep whole.
+    """
+    return joined.select(F.struct("*").alias("row")).distinct().select("row.*")
+
+
 def without_equals(df: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows of `df` that equal no row of `others` in `columns`. Here null equals null."""
     renamed = others.select(*columns).toDF(*[f"_other_{name}" for name in columns])

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wreckon.operators.joins import lookup
-from wreckon.operators.tiling import Tiling
+from wreckon.operators.tiling import tiled_join
 from wreckon.sources.scratch import materialize
 
 
@@ -68,8 +68,7 @@ def _partners(members: DataFrame, seekers: DataFrame, at_least: int, wanted: Col
     others = members.select(F.col("item").alias("other"), "group")
     searches = members.join(seekers, "item").where(~F.array_contains("aside", F.col("group")))
     met = (
-        Tiling.of([searches, others], ["group"])
-        .join(searches, others)
+        tiled_join([searches, others], ["group"], screen=members)
         .where(wanted)
         .groupBy("item", "other", "aside")
         .agg(F.count("*").alias("shared"))

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wreckon.functions.predicates import all_of
-from wreckon.operators.counting import count_rows_by
-from wreckon.operators.tiling import STRIP_ROWS, Tiling
+from wreckon.operators.tiling import STRIP_ROWS, tiled_join
 
 
 def nearby_pairs(
@@ -20,7 +19,7 @@ def nearby_pairs(
     """Pairs of rows, as structs `this` and `other`, that share `keys` and are within reach.
 
     `reach` gives, for whole-number columns, the least and the greatest value of `other - this`.
-    `others` is read twice.
+    `others` is read more than once.
 
     Each such column is cut into cells twice as wide as its reach, and a row looks only into the
     one or two cells that its reach touches. The cells are part of the join key, so rows that lie
@@ -37,5 +36,5 @@ def nearby_pairs(
         others = others.withColumn(cell, F.floor(there / width))
         cell_key.append(cell)
         within_reach.append((there - here).between(least, greatest))
-    tiling = Tiling(count_rows_by(others, cell_key, "_rows"), cell_key, ["_rows"] * 2, strip_rows)
-    return tiling.join(these, others).where(all_of(within_reach)).select("this", "other")
+    pairs = tiled_join([these, others], cell_key, screen=others, strip_rows=strip_rows)
+    return pairs.where(all_of(within_reach)).select("this", "other")

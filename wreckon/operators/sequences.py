@@ -7,13 +7,6 @@ from pyspark.sql import functions as F
 
 from wreckon.sources.scratch import materialize
 
-CROWDED_ROWS = 20_000
-
-
-def has_crowded_key(df: DataFrame, keys: Sequence[str], rows: int = CROWDED_ROWS) -> bool:
-    """Whether any key has more than `rows` rows. Runs one job over the key columns."""
-    return not df.groupBy(*keys).count().where(F.col("count") > rows).isEmpty()
-
 
 def number_in_order(
     df: DataFrame,

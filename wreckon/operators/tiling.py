@@ -1,19 +1,24 @@
 """Many-to-many joins whose work on one key is shared by many tasks.
 
 Adaptive execution splits a join by the bytes that go in. A key with m rows on one side and n on
-the other costs m times n, though, and can stall a task long before its bytes stand out. So rows
-are first counted per key. A crowded key's rows are dealt into strips on each side, and every
-combination of strips, a tile, is joined on its own. All other keys are joined as usual.
+the other costs m times n, though, and can stall a task long before its bytes stand out. Here a
+crowded key's rows are dealt into strips on each side, and every combination of strips, a tile, is
+joined on its own.
+
+Each join first runs one job over the keys of a `screen`: any frame that is cheap to count and in
+which a key is crowded whenever it is in the sides. If none is, the join is a plain one. Counts
+only steer the spreading of work; the rows returned are always the same.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from math import prod
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wreckon.operators.counting import count_each, stack
+from wreckon.functions.predicates import all_present
+from wreckon.operators.counting import count_each, has_crowded_key, stack
 from wreckon.operators.joins import anti_join
 from wreckon.sources.scratch import materialize
 
@@ -23,83 +28,68 @@ STRIP_ROWS = 2_000
 _MOST_STRIPS = 1_024
 
 
-class Tiling:
-    """How to join some sides on `keys`. Making one runs a job over the key counts.
+def tiled_join(
+    sides: Sequence[DataFrame], keys: Sequence[str], screen: DataFrame, strip_rows: int = STRIP_ROWS
+) -> DataFrame:
+    """The inner join of all `sides` on `keys`."""
+    if has_crowded_key(screen.where(all_present(keys)), keys, strip_rows):
+        return _join_in_tiles(sides, keys, strip_rows)
+    return _join_all(sides, keys)
 
-    `counts` has the keys and, in the columns `sides`, each side's rows. The counts only steer the
-    spreading of work: however wrong they are, the joins return the same rows.
-    """
 
-    def __init__(
-        self,
-        counts: DataFrame,
-        keys: Sequence[str],
-        sides: Sequence[str],
-        strip_rows: int = STRIP_ROWS,
-    ):
-        rows = [F.greatest(F.col(side).cast("double"), F.lit(1)) for side in sides]
-        strips = [F.least(F.ceil(count / strip_rows), F.lit(_MOST_STRIPS)) for count in rows]
-        crowded = counts.where(prod(rows) > strip_rows**2)
-        crowded = crowded.select(*keys, F.array(*strips).alias("_strips"))
-        self._keys = list(keys)
-        self._tile = [f"_strip_{side}" for side in range(len(sides))]
-        self._crowded = None if crowded.isEmpty() else materialize(crowded)
-
-    @classmethod
-    def of(
-        cls, sides: Sequence[DataFrame], keys: Sequence[str], strip_rows: int = STRIP_ROWS
-    ) -> "Tiling":
-        """The tiling for `sides`, or for any subsets of their rows. Reads only the key columns."""
-        named = {f"_rows_{number}": side for number, side in enumerate(sides)}
-        return cls(count_each(named, keys), keys, list(named), strip_rows)
-
-    def join(self, *sides: DataFrame) -> DataFrame:
-        """The inner join of all sides, given in the order in which they were counted."""
-        if self._crowded is None:
-            return reduce(lambda left, right: left.join(right, self._keys), sides)
-        dealt = [self._deal(side, own) for side, own in zip(sides, self._tile, strict=True)]
-        joined = reduce(lambda left, right: left.join(right, self._keys + self._tile), dealt)
-        return joined.drop(*self._tile)
-
-    def full_join(
-        self,
-        left: DataFrame,
-        right: DataFrame,
-        left_only: str = "left_only",
-        right_only: str = "right_only",
-    ) -> DataFrame:
-        """The full outer join, whose column `side` is 'both', `left_only` or `right_only`.
-
-        Spark cannot split any key of a full outer join, not even the null key. If one is crowded,
-        the same rows come from the inner join and two anti joins.
-        """
-        if self._crowded is None:
-            side = F.when(F.isnull("_right"), left_only).when(F.isnull("_left"), right_only)
-            return (
-                left.withColumn("_left", F.lit(True))
-                .join(right.withColumn("_right", F.lit(True)), self._keys, "full")
-                .withColumn("side", side.otherwise("both"))
-                .drop("_left", "_right")
-            )
-        parts = {
-            "both": self.join(left, right),
-            left_only: anti_join(left, right, self._keys),
-            right_only: anti_join(right, left, self._keys),
-        }
-        return stack(rows.withColumn("side", F.lit(side)) for side, rows in parts.items())
-
-    def _deal(self, side: DataFrame, own: str) -> DataFrame:
-        """Put each row into one strip of its `own` side, and into all strips of the others."""
-
-        def strip(position: int, name: str) -> Column:
-            strips = F.coalesce(F.col("_strips")[position], F.lit(1))
-            if name == own:
-                return F.pmod(F.xxhash64(*side.columns), strips)
-            return F.explode(F.sequence(F.lit(0), strips - 1))
-
-        dealt = side.dropna(subset=self._keys).join(self._crowded, self._keys, "left")
-        for position, name in enumerate(self._tile):
-            dealt = dealt.withColumn(name, strip(position, name))
-        # With the number given, Spark doesn't merge tiles again for being small in bytes.
-        tasks = int(side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return dealt.drop("_strips").repartition(tasks, *self._keys, *self._tile)
+def tiled_full_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    screen: DataFrame,
+    strip_rows: int = STRIP_ROWS,
+) -> DataFrame:
+    """The full outer join, with `has_left` and `has_right` telling which sides a row has.
+
+    Spark cannot split any key of a full outer join. Rows with a null key are therefore scattered,
+    and if another key is crowded, the rows come from an inner join and two anti joins instead.
+    """
+    left = left.withColumn("has_left", F.lit(True))
+    right = right.withColumn("has_right", F.lit(True))
+
+    def scattered(side: DataFrame) -> DataFrame:
+        scatter = F.when(all_present(keys), 0).otherwise(F.hash(*side.columns))
+        return side.withColumn("_scatter", scatter)
+
+    if has_crowded_key(screen.where(all_present(keys)), keys, strip_rows):
+        matched = _join_in_tiles([left, right], keys, strip_rows)
+        joined = stack([matched, anti_join(left, right, keys), anti_join(right, left, keys)])
+    else:
+        joined = scattered(left).join(scattered(right), [*keys, "_scatter"], "full")
+    return joined.drop("_scatter").fillna({"has_left": False, "has_right": False})
+
+
+def _join_all(sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    return reduce(lambda left, right: left.join(right, list(keys)), sides)
+
+
+def _join_in_tiles(sides: Sequence[DataFrame], keys: Sequence[str], strip_rows: int) -> DataFrame:
+    """Put each row into one strip of its own side and into all strips of the others, and join."""
+    named = {f"_strip_{number}": side.where(all_present(keys)) for number, side in enumerate(sides)}
+    crowded = materialize(_strips_per_side(named, keys, strip_rows))
+    # With the number of tasks given, Spark doesn't merge tiles again for being small in bytes.
+    tasks = int(crowded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def deal(own: str) -> DataFrame:
+        rows = named[own].join(crowded, list(keys), "left").fillna(dict.fromkeys(named, 1))
+        for name in named:
+            one_strip = F.pmod(F.xxhash64(*named[own].columns), name) + 1
+            all_strips = F.explode(F.sequence(F.lit(1), name))
+            rows = rows.withColumn(name, one_strip if name == own else all_strips)
+        return rows.repartition(tasks, *keys, *named)
+
+    return _join_all([deal(own) for own in named], [*keys, *named]).drop(*named)
+
+
+def _strips_per_side(
+    sides: Mapping[str, DataFrame], keys: Sequence[str], strip_rows: int
+) -> DataFrame:
+    """The keys that need more than one tile, with each side's number of strips under its name."""
+    rows = {name: F.greatest(F.col(name).cast("double"), F.lit(1)) for name in sides}
+    strips = {name: F.least(F.ceil(rows[name] / strip_rows), F.lit(_MOST_STRIPS)) for name in sides}
+    return count_each(sides, keys).withColumns(strips).where(prod(map(F.col, sides)) > 1)

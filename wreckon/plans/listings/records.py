@@ -5,10 +5,12 @@ differ only in a column that isn't shown all stay.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wreckon.functions import crash
-from wreckon.operators.counting import count_rows_by
-from wreckon.operators.tiling import Tiling
+from wreckon.operators.counting import count_rows_by, stack
+from wreckon.operators.joins import distinct_after_join
+from wreckon.operators.tiling import tiled_full_join, tiled_join
 from wreckon.plans.report.analyses import units_with_injury
 from wreckon.schemas import CRASH_KEY, UNIT_KEY
 from wreckon.sources.parquet import read_table, read_tables
@@ -24,9 +26,14 @@ def persons_beside_units(persons: DataFrame, units: DataFrame) -> DataFrame:
     """Each person with each row of their unit; `side` marks those of either kind left alone."""
     of_person = ["prsn_nbr", "prsn_injry_sev_id", "prsn_ethnicity_id"]
     of_unit = ["vin", "veh_body_styl_id"]
-    tiling = Tiling.of([persons, units], UNIT_KEY)
-    paired = tiling.full_join(persons.distinct(), units.distinct(), "person_only", "unit_only")
-    return paired.select(*UNIT_KEY, "side", *of_person, *of_unit)
+    paired = tiled_full_join(
+        persons.distinct().select(*UNIT_KEY, *of_person),
+        units.distinct().select(*UNIT_KEY, *of_unit),
+        UNIT_KEY,
+        screen=stack([persons, units]),
+    )
+    alone = F.when(~F.col("has_right"), "person_only").when(~F.col("has_left"), "unit_only")
+    return paired.select(*UNIT_KEY, alone.otherwise("both").alias("side"), *of_person, *of_unit)
 
 
 def person_unit_full_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +44,8 @@ def person_unit_full_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def wrecks_with_notes(units: DataFrame, damages: DataFrame) -> DataFrame:
     """Each heavily damaged unit row with each property note of its crash."""
     wrecks = units.where(crash.is_heavily_damaged())
-    noted = Tiling.of([wrecks, damages], CRASH_KEY).join(wrecks.distinct(), damages.distinct())
-    return noted.select(*UNIT_KEY, "vin", "fin_resp_type_id", "damaged_property")
+    sides = [wrecks.distinct().select(*UNIT_KEY, "vin", "fin_resp_type_id"), damages.distinct()]
+    return tiled_join(sides, CRASH_KEY, screen=stack([wrecks, damages]))
 
 
 def unit_damage_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +55,12 @@ def unit_damage_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def charges_in_context(persons: DataFrame, units: DataFrame, charges: DataFrame) -> DataFrame:
     """Every combination of a charge, a person and a unit row that belong to one unit."""
-    tables = [charges, persons, units]
-    joined = Tiling.of(tables, UNIT_KEY).join(*[table.distinct() for table in tables])
-    return joined.select(*UNIT_KEY, "prsn_nbr", "drvr_lic_type_id", "vin", "veh_make_id", "charge")
+    sides = [
+        persons.distinct().select(*UNIT_KEY, "prsn_nbr", "drvr_lic_type_id"),
+        units.distinct().select(*UNIT_KEY, "vin", "veh_make_id"),
+        charges.distinct().select(*UNIT_KEY, "charge"),
+    ]
+    return tiled_join(sides, UNIT_KEY, screen=stack([persons, units, charges]))
 
 
 def charged_person_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,4 +71,4 @@ def charged_person_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
 def units_with_injured_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicles in which somebody was hurt or killed, each once."""
     hurt = units_with_injury(*read_tables(spark, data_dir, "primary_person", "units"))
-    return hurt.select(*UNIT_KEY, "vin", "veh_make_id").distinct()
+    return distinct_after_join(hurt.select(*UNIT_KEY, "vin", "veh_make_id"))

@@ -15,7 +15,7 @@ from wreckon.functions.predicates import all_of
 from wreckon.functions.text import tidy_code, tidy_zip
 from wreckon.functions.vin import identifies_vehicle, vin_status
 from wreckon.operators.graph import item_components
-from wreckon.operators.joins import lookup, semi_join
+from wreckon.operators.joins import distinct_after_join, lookup
 from wreckon.operators.overlap import keep_frequent
 from wreckon.plans.timelines.histories import crash_times
 from wreckon.schemas import CRASH_KEY, UNIT_KEY
@@ -117,25 +117,35 @@ def _shared_keys(evidence: DataFrame) -> DataFrame:
     keyed = evidence.withColumn("group", F.explode(_match_keys()))
     keyed = keyed.select("item", "group", "vin", "prsn_gndr_id", "birth_year", "home_zip")
     repeated = materialize(keep_frequent(keyed, "group", 2))
+    members = repeated.select("item", "group").join(_keys_of_one_person(repeated), "group")
+    return materialize(distinct_after_join(members))
 
-    def agree(value: Column) -> Column:
-        return F.min(value).eqNullSafe(F.max(value))
 
-    crashes = F.count_distinct("item.crash_id")
-    is_one_person = (
-        (F.count_distinct("item") == crashes)
-        & (F.count_distinct("home_zip") <= _MOST_HOMES)
-        & (F.coalesce(F.max("birth_year") - F.min("birth_year"), F.lit(0)) <= 1)
-        & agree(F.col("prsn_gndr_id"))
-        & agree(F.col("sure_vin"))
+def _keys_of_one_person(keyed: DataFrame) -> DataFrame:
+    """The keys (`group`) whose records span several crashes and don't contradict each other.
+
+    Texts are compared by their hash, as Spark aggregates numbers without sorting the rows.
+    """
+    gender = F.col("prsn_gndr_id")
+    traits = {
+        "gender": F.when(gender.isNotNull(), F.xxhash64(gender)),
+        "vehicle": F.when(vin_status() == "valid", F.xxhash64("vin")),
+        "birth_year": F.col("birth_year"),
+        "home": F.col("home_zip").cast("int"),
+    }
+    sightings = keyed.groupBy("group", "item.crash_id").agg(
+        (F.min(F.xxhash64("item")) == F.max(F.xxhash64("item"))).alias("alone"),
+        *[F.max(trait).alias(name) for name, trait in traits.items()],
     )
-    telling = (
-        repeated.withColumn("sure_vin", F.when(vin_status() == "valid", F.col("vin")))
-        .groupBy("group")
-        .agg((is_one_person & (crashes > 1)).alias("links"))
-        .where("links")
+    fits = (
+        (F.count("*") > 1)
+        & F.bool_and("alone")
+        & F.min("gender").eqNullSafe(F.max("gender"))
+        & F.min("vehicle").eqNullSafe(F.max("vehicle"))
+        & (F.coalesce(F.max("birth_year") - F.min("birth_year"), F.lit(0)) <= 1)
+        & (F.count_distinct("home") <= _MOST_HOMES)
     )
-    return materialize(semi_join(repeated, telling, ["group"]).select("item", "group").distinct())
+    return lookup(sightings, ["group"], fits.alias("fits")).where("fits").drop("fits")
 
 
 def driver_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wreckon.functions.vin import identifies_vehicle
 from wreckon.operators.counting import count_each
 from wreckon.operators.graph import hops_from, item_components, mutual_core
-from wreckon.operators.joins import lookup, semi_join
+from wreckon.operators.joins import lookup
 from wreckon.operators.overlap import overlapping_items
 from wreckon.sources.parquet import read_table
 from wreckon.sources.scratch import materialize
@@ -65,9 +65,9 @@ def vehicle_hops_from_repeat_pairs(spark: SparkSession, data_dir: str) -> DataFr
 def ring_members(units: DataFrame, min_crashes: int = 3) -> DataFrame:
     """The largest set of vehicles in which each had `min_crashes` crashes with other members."""
     involvements = _involvements(units)
-    core = mutual_core(involvements, min_crashes)
-    crashes = {"core_crashes": core, "all_crashes": semi_join(involvements, core, ["item"])}
-    return count_each(crashes, ["item"]).withColumnRenamed("item", "vin")
+    crashes = {"core_crashes": mutual_core(involvements, min_crashes), "all_crashes": involvements}
+    counts = count_each(crashes, ["item"]).withColumnRenamed("item", "vin")
+    return counts.where(F.col("core_crashes") > 0)
 
 
 def collision_ring_core(spark: SparkSession, data_dir: str) -> DataFrame:

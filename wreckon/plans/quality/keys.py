@@ -9,8 +9,8 @@ from wreckon.functions import clock
 from wreckon.functions.aggregates import sum_where
 from wreckon.functions.predicates import all_present
 from wreckon.functions.vin import identifies_vehicle
-from wreckon.operators.counting import count_each
-from wreckon.operators.joins import lookup
+from wreckon.operators.counting import count_each, count_rows_by
+from wreckon.operators.joins import distinct_after_join
 from wreckon.operators.proximity import nearby_pairs
 from wreckon.plans.timelines.histories import timed_vin_crashes
 from wreckon.schemas import CRASH_KEY, FEEDS, UNIT_KEY, VEHICLE_FIELDS
@@ -71,11 +71,11 @@ def units_in_conflict(units: DataFrame) -> DataFrame:
         partly_null = F.count(field).between(1, F.count("*") - 1)
         return F.when(partly_null | (F.min(field) != F.max(field)), F.lit(field))
 
-    repeated = lookup(units, UNIT_KEY, F.count("*").alias("rows")).where(F.col("rows") > 1)
+    rows_per_key = count_rows_by(units.dropna(subset=UNIT_KEY), UNIT_KEY, "rows")
+    repeated = materialize(rows_per_key.where(F.col("rows") > 1))
     differing = F.concat_ws(",", *map(name_if_differing, VEHICLE_FIELDS))
     return (
-        units.join(repeated, UNIT_KEY, "left_semi")
-        .distinct()
+        distinct_after_join(units.join(repeated, UNIT_KEY, "left_semi"))
         .groupBy(*UNIT_KEY)
         .agg(F.count("*").alias("versions"), differing.alias("differing_columns"))
         .where(F.col("versions") > 1)

@@ -7,7 +7,7 @@ from wreckon.codes import NOT_AVAILABLE
 from wreckon.functions import crash
 from wreckon.functions.predicates import other_than
 from wreckon.operators.counting import count_distinct_by, count_rows_by
-from wreckon.operators.joins import lookup, semi_join
+from wreckon.operators.joins import distinct_after_join, lookup, semi_join
 from wreckon.operators.ranking import keep_listed, rank_band, top_k, top_per_group
 from wreckon.schemas import CRASH_KEY, UNIT_KEY
 
@@ -118,5 +118,6 @@ def makes_by_speeding_units(
     """
     listed = keep_listed(keep_listed(units, colors, "veh_color_id"), states, "veh_lic_state_id")
     charged = listed.join(speeding_units(persons, charges).where("licensed"), UNIT_KEY, "left_semi")
-    counts = count_distinct_by(charged, ["veh_make_id"], UNIT_KEY, "unit_count")
+    each_once = distinct_after_join(charged.select(*UNIT_KEY, "veh_make_id"))
+    counts = count_rows_by(each_once, ["veh_make_id"], "unit_count")
     return top_k(counts, "unit_count", k, tie_break="veh_make_id")

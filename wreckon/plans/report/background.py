@@ -8,7 +8,7 @@ from wreckon.functions import crash
 from wreckon.functions.aggregates import any_row
 from wreckon.functions.predicates import contains_keyword
 from wreckon.operators.counting import count_distinct_where, count_rows_by
-from wreckon.operators.joins import lookup
+from wreckon.operators.joins import distinct_after_join, lookup
 from wreckon.operators.ranking import flag_listed, with_dense_rank
 from wreckon.plans.report import analyses
 from wreckon.schemas import CRASH_KEY, UNIT_KEY
@@ -64,7 +64,9 @@ def injury_make_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def speeding_funnel(persons: DataFrame, units: DataFrame, charges: DataFrame) -> DataFrame:
     """Per make: its speeding units, and how many are left after each further condition."""
-    speeders = units.join(analyses.speeding_units(persons, charges), UNIT_KEY)
+    vehicles = units.select(*UNIT_KEY, "veh_make_id", "veh_color_id", "veh_lic_state_id")
+    charged = analyses.speeding_units(persons, charges)
+    speeders = distinct_after_join(vehicles.join(charged, UNIT_KEY))
     colors, states = analyses.common_colors(units.distinct()), analyses.leading_plate_states(units)
     speeders = flag_listed(speeders, colors, "veh_color_id", "common_color")
     speeders = flag_listed(speeders, states, "veh_lic_state_id", "leading_state")

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from wreckon import codes
 from wreckon.functions import crash
 from wreckon.functions.aggregates import any_row
-from wreckon.operators.counting import count_distinct_where
 from wreckon.operators.joins import flag_matches, lookup
 from wreckon.schemas import CRASH_KEY, UNIT_KEY
 from wreckon.sources.parquet import read_tables
@@ -96,10 +95,12 @@ def screen_roads(crashes: DataFrame, persons: DataFrame) -> DataFrame:
     the more crashes it has (empirical Bayes; Marshall, 1991). `excess_injury_crashes` is how many
     would be spared if the road were an average one.
     """
-    on_roads = crashes.dropna(subset="road_id")
-    judged = flag_matches(on_roads, persons.where(crash.is_injured()), CRASH_KEY, "hurt")
-    measures = {"crashes": F.lit(True), "injury_crashes": F.col("hurt")}
-    roads = materialize(count_distinct_where(judged, ["road_id"], CRASH_KEY, measures))
+    on_roads = crashes.select("crash_id", "road_id").dropna().distinct()
+    roads = materialize(
+        flag_matches(on_roads, persons.where(crash.is_injured()), CRASH_KEY, "hurt")
+        .groupBy("road_id")
+        .agg(F.count("*").alias("crashes"), F.count_if("hurt").alias("injury_crashes"))
+    )
 
     size, share = F.col("crashes"), F.col("injury_crashes") / F.col("crashes")
     mean = F.sum("injury_crashes") / F.sum(size)

@@ -20,8 +20,7 @@ def crash_times(crashes: DataFrame) -> DataFrame:
 
 def timed_vin_crashes(units: DataFrame, crashes: DataFrame) -> DataFrame:
     """The distinct pairs of vehicle number and crash, with `crash_ts`, where there is one."""
-    timed = units.dropna(subset="vin").join(crash_times(crashes), CRASH_KEY)
-    return timed.select("vin", "crash_id", "crash_ts").distinct()
+    return units.select("vin", "crash_id").dropna().distinct().join(crash_times(crashes), CRASH_KEY)
 
 
 def vin_histories(units: DataFrame, crashes: DataFrame) -> DataFrame:

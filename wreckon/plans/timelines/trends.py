@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wreckon.functions import clock, crash
-from wreckon.operators.counting import count_distinct_by, count_distinct_where
+from wreckon.operators.counting import count_distinct_by
 from wreckon.operators.joins import flag_matches
 from wreckon.schemas import CRASH_KEY
 from wreckon.sources.parquet import read_table, read_tables
@@ -26,9 +26,12 @@ def crashes_per_month(crashes: DataFrame) -> DataFrame:
 def monthly_trend(crashes: DataFrame, persons: DataFrame) -> DataFrame:
     """Per county and month: crashes, fatal ones, the year so far and the change on a year ago."""
     dated = crashes.dropna(subset="crash_ts").withColumn("crash_month", clock.month_of("crash_ts"))
-    judged = flag_matches(dated, persons.where(crash.is_killed()), CRASH_KEY, "fatal")
-    measures = {"crashes": F.lit(True), "fatal_crashes": F.col("fatal")}
-    months = count_distinct_where(judged, ["county", "crash_month"], CRASH_KEY, measures)
+    each_once = dated.select("crash_id", "county", "crash_month").distinct()
+    months = (
+        flag_matches(each_once, persons.where(crash.is_killed()), CRASH_KEY, "fatal")
+        .groupBy("county", "crash_month")
+        .agg(F.count("*").alias("crashes"), F.count_if("fatal").alias("fatal_crashes"))
+    )
 
     year = F.year("crash_month")
     year_so_far = Window.partitionBy("county", year).orderBy("crash_month")

@@ -31,6 +31,11 @@ def start_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process, without executors of its own."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def run_together(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

@@ -8,9 +8,14 @@ from wreckon.schemas import TABLES
 from wreckon.sources.paths import child, require_path
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where the table `name` lies in a folder of tables."""
+    return child(data_dir, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table with its declared schema. No Spark job runs until the result is used."""
-    return spark.read.schema(TABLES[name]).parquet(child(data_dir, f"{name}.parquet"))
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

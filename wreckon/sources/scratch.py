@@ -11,6 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wreckon.session import is_local
 from wreckon.sources.parquet import write_parquet
 from wreckon.sources.paths import child, make_temporary, require_path
 
@@ -19,11 +20,10 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
-    context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master.split("[")[0] == "local":
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if is_local(spark):
         return tempfile.gettempdir()
     raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
 

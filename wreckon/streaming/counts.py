@@ -8,8 +8,16 @@ from wreckon.operators.counting import count_rows_by
 from wreckon.plans.report.analyses import drinkers_with_zip
 from wreckon.schemas import UNIT_KEY
 from wreckon.sources.parquet import read_table
-from wreckon.sources.scratch import materialize, output_folder
-from wreckon.streaming.runtime import Pace, UpsertSink, first_arrivals, read_stream, run_streams
+from wreckon.sources.scratch import output_folder
+from wreckon.streaming.runtime import (
+    Pace,
+    UpsertSink,
+    first_arrivals,
+    read_stream,
+    run_streams,
+    standing_keys,
+    with_fewer_copies,
+)
 
 LATE_AFTER = 30 * clock.DAY
 
@@ -36,13 +44,13 @@ def stream_alcohol_zip_counts(
 
     The units are read once at the start, and only the keys of cars are kept for the batches.
     """
-    units = read_table(spark, data_dir, "units")
-    cars = materialize(units.where(crash.is_car()).select(*UNIT_KEY).distinct())
+    cars = read_table(spark, data_dir, "units").where(crash.is_car())
     drinkers = drinkers_with_zip(read_stream(spark, data_dir, "primary_person", pace))
-    in_cars = drinkers.join(cars, UNIT_KEY, "left_semi")
     folder = output_folder(spark, output_dir, "alcohol_crashes_by_zip")
-    counts = UpsertSink(_crashes_by(in_cars, "drvr_zip"), folder, ["drvr_zip"])
-    run_streams(spark, pace, counts)
+    with standing_keys(cars, UNIT_KEY) as car_keys:
+        in_cars = with_fewer_copies(drinkers).join(car_keys, UNIT_KEY, "left_semi")
+        counts = UpsertSink(_crashes_by(in_cars, "drvr_zip"), folder, ["drvr_zip"])
+        run_streams(spark, pace, counts)
     return counts.read()
 
 

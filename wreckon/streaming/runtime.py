@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wreckon.schemas import TABLES
+from wreckon.session import is_local
 from wreckon.sources.paths import child, qualified
 from wreckon.sources.stored import KeyedTable
 
@@ -51,11 +52,11 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> Da
     return reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(pattern)
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, however far apart its copies come.
+def with_fewer_copies(stream: DataFrame) -> DataFrame:
+    """The stream with equal rows merged where they are read together. This keeps no state.
 
-    On a stream, Spark sends every copy to the task that holds the row's state. Copies are
-    therefore merged where they are read, so that a flood of one row doesn't stall that task.
+    Spark sends every copy of a streamed row to the task that joins it or holds its state, so a
+    flood of one row would stall that task.
     """
 
     def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,7 +64,26 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
             groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
             yield from groups.aggregate([]).to_batches()
 
-    return stream.mapInArrow(merge_copies, stream.schema).dropDuplicates()
+    return stream.mapInArrow(merge_copies, stream.schema)
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, however far apart its copies come."""
+    return with_fewer_copies(stream).dropDuplicates()
+
+
+@contextmanager
+def standing_keys(table: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+    """A table's distinct keys, kept partitioned and sorted so that no batch shuffles them again.
+
+    They keep their lineage, so the part held by a lost executor is computed anew.
+    """
+    kept = table.select(*keys).distinct().sortWithinPartitions(*keys).persist()
+    try:
+        kept.count()
+        yield kept
+    finally:
+        kept.unpersist()
 
 
 class AppendSink:
@@ -123,9 +143,12 @@ def run_streams(spark: SparkSession, pace: Pace, *sinks: AppendSink | UpsertSink
 
 def _start(spark: SparkSession, pace: Pace, sink: AppendSink | UpsertSink) -> StreamingQuery:
     checkpoint = qualified(spark, child(sink.folder, "checkpoint"))
-    on_disk = _MOUNTED_DISK_SETTINGS if checkpoint.startswith("file:") else {}
+    settings = _STATE_SETTINGS | (_MOUNTED_DISK_SETTINGS if checkpoint.startswith("file:") else {})
+    if is_local(spark):
+        # Every batch commits a store per partition; a single machine gains nothing from 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    with _defaults(spark, _STATE_SETTINGS | on_disk):
+    with _defaults(spark, settings):
         return sink.writer().trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
