@@ -11,8 +11,13 @@ from wreckon.session import start_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        "spark.buffer.pageSize": "1m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # Thousands of tiny jobs spend more time in the optimising compiler than it wins back.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "3",
         # A zone with daylight saving, on which no result may depend.
         "spark.sql.session.timeZone": "America/Chicago",

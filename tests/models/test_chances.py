@@ -1,47 +1,32 @@
 """The injury and alcohol models: their cases, their held-out accuracy and what they may not see."""
 
+from datetime import datetime
 from random import Random
 
 import pytest
 
-from tests.support import assert_as_in_sql, frame, rows, values
+from tests.odd_tables import odd_tables
+from tests.support import assert_as_in_sql, frame, rows, values, write_tables
 from wreckon.models import unit_risks
 from wreckon.models.training import with_probability
 from wreckon.plain_sql import statement
 from wreckon.sources.parquet import read_tables
 
-INJURY_CASES = f"""
-WITH judged AS (
-    SELECT *, true AS hurt FROM ({statement("injured_persons")})
-    UNION ALL SELECT *, false FROM primary_person WHERE prsn_injry_sev_id = 'NOT INJURED'
-)
-SELECT crash_id, unit_nbr, bool_or(hurt) AS injured, crash_id % 5 = 0 AS held_out
-FROM judged JOIN units USING (crash_id, unit_nbr) GROUP BY crash_id, unit_nbr
-"""
-ALCOHOL_CASES = """
-SELECT
-    crash_id,
-    unit_nbr,
-    max(CASE prsn_alc_rslt_id WHEN 'Positive' THEN true WHEN 'Negative' THEN false END)
-        AS tested_positive,
-    crash_id % 5 = 0 AS held_out
-FROM primary_person WHERE crash_id IS NOT NULL AND unit_nbr IS NOT NULL GROUP BY crash_id, unit_nbr
-"""
 CASE_COLUMNS = "crash_id long, kind string, outcome boolean"
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
 @pytest.mark.parametrize(
-    ("query", "sql"),
+    ("query", "cases"),
     [
-        pytest.param(unit_risks.injury_risk_model, INJURY_CASES, id="injury"),
-        pytest.param(unit_risks.alcohol_result_imputation, ALCOHOL_CASES, id="alcohol"),
+        (unit_risks.injury_risk_model, "injury_cases"),
+        (unit_risks.alcohol_result_imputation, "alcohol_cases"),
     ],
 )
-def test_every_case_gets_a_probability(spark, request, tables, query, sql):
+def test_every_case_gets_a_probability(spark, request, tables, query, cases):
     data_dir = request.getfixturevalue(tables)
     scored = query(spark, data_dir)
-    assert_as_in_sql(scored.drop("probability"), data_dir, sql)
+    assert_as_in_sql(scored.drop("probability"), data_dir, statement(cases))
     assert all(0 < chance < 1 for chance in values(scored, "probability"))
 
 
@@ -63,6 +48,27 @@ def test_held_out_cases_are_ranked_well_and_calibrated(
     assert chances.mean() == pytest.approx(is_true.mean(), abs=most_bias)
 
 
+def test_planted_causes_are_learned_from_among_odd_rows(spark, tmp_path):
+    tables = odd_tables()
+    for crash_id in range(1_000, 3_000):
+        key, wrecked, at_night = {"crash_id": crash_id}, crash_id % 2 == 0, crash_id % 3 == 0
+        person = {
+            "prsn_injry_sev_id": "KILLED" if wrecked else "NOT INJURED",
+            "prsn_alc_rslt_id": "Positive" if at_night else "Negative",
+        }
+        damage = "DAMAGED 6" if wrecked else "DAMAGED 1"
+        tables["primary_person"].append(key | person | {"unit_nbr": 1})
+        tables["units"].append(key | {"unit_nbr": 1, "veh_dmag_scl_1_id": damage})
+        tables["crashes"].append(key | {"crash_ts": datetime(2024, 1, 1, 2 if at_night else 14)})
+
+    data_dir = write_tables(tmp_path, tables)
+    true_of_every = {unit_risks.injury_risk_model: 2, unit_risks.alcohol_result_imputation: 3}
+    for query, every in true_of_every.items():
+        held_out = query(spark, data_dir).where("held_out AND crash_id BETWEEN 1000 AND 2999")
+        likely = values(held_out.where("probability > 0.5"), "crash_id")
+        assert likely == [crash_id for crash_id in range(1_000, 3_000, 5) if crash_id % every == 0]
+
+
 def test_true_chances_are_recovered_and_held_out_cases_teach_nothing(spark):
     random, chances = Random(0), {"safe": 0.1, "risky": 0.7}
     taught = [

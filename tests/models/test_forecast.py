@@ -5,29 +5,12 @@ import pytest
 
 from tests.support import assert_as_in_sql, rows, table, values
 from wreckon.models.forecast import county_crash_forecast, forecast_crashes
-
-ACTUALS_AND_BASELINES = """
-WITH dated AS (
-    SELECT DISTINCT crash_id, county, date_trunc('month', crash_ts)::DATE AS crash_month
-    FROM crashes WHERE county IS NOT NULL
-),
-past AS (FROM dated WHERE year(crash_month) < 2024),
-months AS (
-    SELECT
-        county,
-        make_date(2024, unnest(range(1, 13)), 1) AS crash_month,
-        count(*) / (SELECT date_diff('month', min(crash_month), DATE '2024-01-01') FROM past)
-            AS baseline
-    FROM past GROUP BY county
-)
-SELECT county, crash_month, count(crash_id) AS actual, baseline
-FROM months LEFT JOIN dated USING (county, crash_month) GROUP BY ALL
-"""
+from wreckon.plain_sql import statement
 
 
 def test_actuals_and_baselines_are_exact_and_forecasts_finite(spark, any_dir):
     forecast = county_crash_forecast(spark, any_dir)
-    assert_as_in_sql(forecast.drop("forecast"), any_dir, ACTUALS_AND_BASELINES)
+    assert_as_in_sql(forecast.drop("forecast"), any_dir, statement("forecast_baselines"))
     assert all(0 <= crashes < math.inf for crashes in values(forecast, "forecast"))
 
 

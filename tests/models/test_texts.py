@@ -5,27 +5,21 @@ from random import Random
 from tests.support import assert_as_in_sql, duck, rows, table, values, write_tables
 from wreckon.models.charge_classes import charge_class_model, classify_charges
 from wreckon.models.damage_topics import NO_TOPIC, damage_text_topics, notes_with_topic
-
-TEXTS = """
-SELECT charge, count(offense_class) FILTER (crash_id % 5 <> 0) > 0 AS seen_in_training
-FROM charges WHERE charge IS NOT NULL GROUP BY charge
-"""
-HELD_OUT_LABELS = """
-SELECT charge, offense_class FROM (SELECT DISTINCT * FROM charges)
-WHERE crash_id % 5 = 0 AND charge IS NOT NULL AND offense_class IS NOT NULL
-"""
+from wreckon.plain_sql import statement
 
 
 def test_every_text_gets_a_class_known_from_training(spark, any_dir):
     classified = charge_class_model(spark, any_dir)
-    assert_as_in_sql(classified.drop("predicted_class"), any_dir, TEXTS)
-    taught = duck(any_dir, "SELECT offense_class FROM charges WHERE crash_id % 5 <> 0").fetchall()
-    assert set(rows(classified, "predicted_class")) <= set(taught) - {(None,)}
+    assert_as_in_sql(classified.drop("predicted_class"), any_dir, statement("charge_texts"))
+    labelled = duck(any_dir, statement("labelled_charges")).fetchall()
+    taught = {label for _, label, held_out in labelled if not held_out}
+    assert set(values(classified, "predicted_class")) <= taught
 
 
 def test_held_out_charges_are_classified_well_even_if_unseen(spark, large_sample_dir):
     found = {row.charge: row for row in charge_class_model(spark, large_sample_dir).collect()}
-    labels = duck(large_sample_dir, HELD_OUT_LABELS).fetchall()
+    labelled = duck(large_sample_dir, statement("labelled_charges")).fetchall()
+    labels = [(text, label) for text, label, held_out in labelled if held_out]
     unseen = [(text, label) for text, label in labels if not found[text].seen_in_training]
     for cases, least_accuracy in [(labels, 0.9), (unseen, 0.8)]:
         hits = sum(found[text].predicted_class == label for text, label in cases)
@@ -70,6 +64,5 @@ def test_topics_count_distinct_crashes_and_keep_the_rest_apart(spark, tmp_path):
 
 
 def test_every_note_has_exactly_one_topic(spark, any_dir):
-    sql = "SELECT count(damaged_property) FROM (SELECT DISTINCT * FROM damages)"
-    (notes,) = duck(any_dir, sql).fetchone()
+    (notes,) = duck(any_dir, statement("property_note_count")).fetchone()
     assert sum(values(damage_text_topics(spark, any_dir), "notes")) == notes

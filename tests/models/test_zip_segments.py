@@ -4,25 +4,12 @@ import numpy as np
 
 from tests.support import assert_as_in_sql, frame, rows
 from wreckon.models.zip_segments import SHARES, segment_zips, zip_profile_clusters
-
-PROFILES = """
-SELECT
-    zip_code,
-    count(*) AS persons,
-    count(*) FILTER (regexp_matches(prsn_injry_sev_id,
-        '^(KILLED|(POSSIBLE|INCAPACITATING|NON-INCAPACITATING) INJURY)$'
-    )) / persons AS injured_share,
-    count(*) FILTER (prsn_alc_rslt_id = 'Positive') / persons AS alcohol_share,
-    count(*) FILTER (drvr_lic_type_id = 'UNLICENSED') / persons AS unlicensed_share,
-    count(*) FILTER (prsn_age < 25) / persons AS young_share
-FROM (SELECT DISTINCT * FROM primary_person) JOIN zip_areas ON drvr_zip = zip_code
-GROUP BY zip_code HAVING persons >= 10
-"""
+from wreckon.plain_sql import statement
 
 
 def test_profiles_are_exact_and_all_get_a_segment(spark, any_dir):
     segmented = zip_profile_clusters(spark, any_dir)
-    assert_as_in_sql(segmented.drop("segment"), any_dir, PROFILES)
+    assert_as_in_sql(segmented.drop("segment"), any_dir, statement("zip_profiles"))
     assert {segment for (segment,) in rows(segmented, "segment")} <= set(range(5))
 
 

@@ -6,20 +6,17 @@ from math import ceil
 
 import pytest
 
-from tests.support import duck, frame, rows, values
+from tests.support import assert_as_in_sql, duck, frame, rows, values
 from wreckon.plain_sql import statement
 from wreckon.plans.estimates import audit_sample, sketched
 from wreckon.sources.parquet import read_table
 
 
 def test_crashes_per_make_are_close(spark, any_dir):
-    sql = """
-        SELECT (veh_make_id, veh_lic_state_id), count(DISTINCT crash_id)
-        FROM units WHERE crash_id IS NOT NULL GROUP BY ALL
-    """
+    exact = duck(any_dir, statement("exact_crashes_per_make")).fetchall()
+    close = pytest.approx({row[:2]: row[2] for row in exact}, rel=0.05, abs=2)
     estimates = rows(sketched.approx_crashes_per_make(spark, any_dir))
-    exact = pytest.approx(dict(duck(any_dir, sql).fetchall()), rel=0.05, abs=2)
-    assert {(make, state): estimate for make, state, estimate in estimates} == exact
+    assert {row[:2]: row[2] for row in estimates} == close
 
 
 def test_repeats_and_row_order_do_not_move_an_estimate(spark, large_sample_dir):
@@ -29,12 +26,7 @@ def test_repeats_and_row_order_do_not_move_an_estimate(spark, large_sample_dir):
 
 
 def test_vehicles_per_period_are_close_and_come_from_small_sketches(spark, any_dir, tmp_path):
-    sql = """
-        SELECT period, count(DISTINCT vin)
-        FROM units JOIN crashes USING (crash_id),
-            unnest([strftime(crash_ts, '%Y-%m'), strftime(crash_ts, '%Y'), 'ALL']) AS named (period)
-        WHERE vin IS NOT NULL AND crash_ts IS NOT NULL GROUP BY period
-    """
+    sql = statement("exact_vins_by_period")
     exact = dict(duck(any_dir, sql).fetchall())
     estimates = rows(sketched.approx_vins_by_period(spark, any_dir, str(tmp_path)))
     assert dict(estimates) == pytest.approx(exact, rel=0.05, abs=3)
@@ -46,10 +38,7 @@ def test_vehicles_per_period_are_close_and_come_from_small_sketches(spark, any_d
 
 
 def assert_quantiles_fit(spark, data_dir: str) -> None:
-    sql = """
-        SELECT county, list_sort(list(floor((epoch_us(reported_ts) - epoch_us(crash_ts)) / 1e6)))
-        FROM (SELECT DISTINCT * FROM crashes) WHERE crash_ts IS NOT NULL GROUP BY county
-    """
+    sql = statement("sorted_report_delays")
     delays_of = dict(duck(data_dir, sql).fetchall())
     found = rows(sketched.approx_report_delay_quantiles(spark, data_dir))
     assert len(found) == len(delays_of)
@@ -71,13 +60,8 @@ def test_delay_quantiles_hold_where_the_summary_is_compressed(spark, large_sampl
 
 
 def test_frequent_charges_are_found_with_their_counts(spark, any_dir):
-    sql = f"""
-        SELECT charge_text, count(*) FROM ({statement("upper_case_charges")})
-        WHERE charge IS NOT NULL GROUP BY charge_text
-        QUALIFY count(*) * 200 >= sum(count(*)) OVER ()
-    """
-    found = rows(sketched.approx_frequent_charges(spark, any_dir))
-    assert dict(found) == dict(duck(any_dir, sql).fetchall())
+    found = sketched.approx_frequent_charges(spark, any_dir).toDF("charge_text", "row_count")
+    assert_as_in_sql(found, any_dir, statement("exact_frequent_charges"))
 
 
 def test_a_text_on_the_threshold_is_found_among_thousands_of_rare_ones(spark):
@@ -87,13 +71,7 @@ def test_a_text_on_the_threshold_is_found_among_thousands_of_rare_ones(spark):
 
 
 def test_the_sample_has_exact_sizes_and_weights(spark, any_dir):
-    sql = f"""
-        SELECT crash_id, CASE
-            WHEN bool_or(prsn_injry_sev_id = 'KILLED') THEN 'fatal'
-            WHEN crash_id IN (SELECT crash_id FROM ({statement("injured_persons")})) THEN 'injury'
-            ELSE 'other' END
-        FROM primary_person WHERE crash_id IS NOT NULL GROUP BY crash_id
-    """
+    sql = statement("crash_strata")
     strata = dict(duck(any_dir, sql).fetchall())
     sizes = Counter(strata.values())
     wanted = {name: ceil(size / audit_sample.ONE_IN[name]) for name, size in sizes.items()}

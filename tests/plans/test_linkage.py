@@ -7,8 +7,9 @@ from random import Random
 
 from pyspark.sql import functions as F
 
-from tests.support import duck, rows, table
+from tests.support import assert_as_in_sql, rows, table
 from wreckon.codes import STAND_IN_VIN, UNKNOWN_AGE
+from wreckon.plain_sql import statement
 from wreckon.plans.networks.linkage import driver_record_linkage, link_persons
 from wreckon.schemas import TABLES
 
@@ -97,12 +98,8 @@ def test_people_who_share_a_vehicle_or_a_street_stay_apart(spark):
 
 
 def test_every_record_is_listed_once(spark, any_dir):
-    sql = """
-        SELECT DISTINCT crash_id, unit_nbr, prsn_nbr FROM primary_person
-        WHERE crash_id IS NOT NULL AND unit_nbr IS NOT NULL ORDER BY ALL NULLS FIRST
-    """
-    linked = driver_record_linkage(spark, any_dir)
-    assert rows(linked, "crash_id", "unit_nbr", "prsn_nbr") == duck(any_dir, sql).fetchall()
+    linked = driver_record_linkage(spark, any_dir).select("crash_id", "unit_nbr", "prsn_nbr")
+    assert_as_in_sql(linked, any_dir, statement("person_records"))
 
 
 def test_persons_and_vehicle_rows_of_one_unit_are_not_paired(spark):

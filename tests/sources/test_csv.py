@@ -53,6 +53,18 @@ def test_columns_are_found_by_name_in_a_spreadsheet_export(spark, tmp_path, mult
     assert rows(found, "id", "zip", "Remark") == [(None, None, "x"), (1, "07801", "NA")]
 
 
+@pytest.mark.parametrize(("last_text", "is_split"), [('a ""b""', True), ("a\nb", False)])
+def test_a_large_file_is_split_unless_a_record_spans_lines(
+    spark, tmp_path, configure, monkeypatch, last_text, is_split
+):
+    monkeypatch.setattr("wreckon.sources.csv.LARGE_FILE_BYTES", 1_000)
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    (tmp_path / "large.csv").write_text("id,text\n" + '1,"a, b"\n' * 999 + f'2,"{last_text}"\n')
+    found = read_csv(spark, str(tmp_path), StructType.fromDDL("id int, text string"))
+    assert rows(found) == [(1, "a, b")] * 999 + [(2, last_text.replace('""', '"'))]
+    assert (found.rdd.getNumPartitions() > 1) == is_split
+
+
 def test_types_can_be_inferred_and_the_header_left_out(spark, tmp_path):
     df = frame(spark, [(1, 0.5, "x")], "a int, b double, c string")
     write_csv(df, str(tmp_path), header=False)

@@ -1,6 +1,9 @@
 """Streams must end at the batch answer, however their input is cut up and wherever they stop."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import partial
 
 import pytest
 
@@ -46,10 +49,7 @@ def test_a_stream_resumes_without_losing_or_repeating_anything(spark, tmp_path,
 def test_bad_person_lines_are_set_aside(spark, odd_dir, tmp_path):
     ingest.stream_person_ingest(spark, odd_dir, str(tmp_path))
     rejected = spark.read.parquet(str(tmp_path / "person_quarantine" / "table"))
-    expected = f"""
-        SELECT line_id, reason, line_text FROM ({statement("split_delivery_lines")})
-        WHERE feed = 'primary_person' AND reason IS NOT NULL
-    """
+    expected = statement("bad_person_lines")
     assert not rejected.isEmpty()
     assert_as_in_sql(rejected.select("line_id", "reason", "line_text"), odd_dir, expected)
 
@@ -82,6 +82,27 @@ def test_an_alert_waits_for_whichever_side_comes_last(spark, tmp_path):
     assert deliver(deaths=[1, 2], reports=[1, 2, 3]) == [(1,), (2,)]
 
 
+def test_a_running_stream_picks_up_new_files_and_can_be_read_meanwhile(spark, tmp_path):
+    query = partial(counts.stream_female_crashes_by_state, spark, f"{tmp_path}/in", str(tmp_path))
+    write_tables(tmp_path / "in", {})
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(query, Pace(every="100 milliseconds"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (stream,) = spark.streams.active
+        try:
+            for crashes in (1, 2):
+                woman = {"crash_id": crashes, "prsn_gndr_id": "FEMALE"}
+                write_tables(tmp_path / "in", {"primary_person": [woman]})
+                # The first wait may end with a batch that had listed the folder just before.
+                stream.processAllAvailable()
+                stream.processAllAvailable()
+                assert rows(query(Pace(peek=True))) == [(None, crashes)]
+        finally:
+            stream.stop()
+    assert rows(running.result()) == [(None, 2)]
+
+
 def test_a_stream_leaves_the_session_as_it_found_it(spark, odd_dir):
     before = spark.conf.getAll
     counts.stream_female_crashes_by_state(spark, odd_dir)

@@ -32,7 +32,8 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
     for name, schema in TABLES.items():
         target = folder / f"{name}.parquet"
         target.mkdir(parents=True, exist_ok=True)
-        pq.write_table(_to_arrow(tables.get(name, []), schema), target / f"{uuid4()}.parquet")
+        pq.write_table(_to_arrow(tables.get(name, []), schema), target / "_unfinished")
+        (target / "_unfinished").rename(target / f"{uuid4()}.parquet")
     return str(folder)
 
 

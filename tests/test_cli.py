@@ -31,7 +31,7 @@ def test_a_query_keeps_its_files_and_its_result_in_the_output_folder(spark, odd_
 
 
 def test_only_streams_can_be_kept_running(spark, odd_dir):
-    with pytest.raises(ValueError, match="--every is for streams"):
+    with pytest.raises(ValueError, match="are for streams"):
         cli.main(["query", "casualty_cube", "--data", odd_dir, "--every", "1 minute"], spark)
 
 

@@ -57,7 +57,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name", help="a query from `list`")
     query.add_argument("--data", required=True, help="folder that holds <table>.parquet")
     query.add_argument("--output", help="folder to write to; without it the first rows are printed")
-    query.add_argument("--every", help="keep a stream running, with a batch every, say, '1 minute'")
+    pace = query.add_mutually_exclusive_group()
+    pace.add_argument("--every", help="keep a stream running, with a batch every, say, '1 minute'")
+    pace.add_argument("--peek", action="store_true", help="print what a stream has stored so far")
     query.set_defaults(run=_query)
     return parser
 
@@ -85,12 +87,13 @@ def _extract(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     query = QUERIES[arguments.name]
     accepted = inspect.signature(query).parameters
-    if arguments.every and not ("pace" in accepted and arguments.output):
-        raise ValueError("--every is for streams, and needs --output to keep their results")
-    options = {"output_dir": arguments.output, "pace": Pace(every=arguments.every)}
+    pace = Pace(every=arguments.every, peek=arguments.peek)
+    if pace != Pace() and not ("pace" in accepted and arguments.output):
+        raise ValueError("--every and --peek are for streams, and need their --output folder")
+    options = {"output_dir": arguments.output, "pace": pace}
     options = {name: value for name, value in options.items() if name in accepted}
     result = query(spark, arguments.data, **options)
-    if arguments.output is None:
+    if arguments.output is None or pace.peek:
         result.show(truncate=False)
     else:
         write_parquet(result, table_path(arguments.output, arguments.name))

@@ -28,7 +28,7 @@ class ReportConfig:
     inputs: Mapping[str, str]
     outputs: Mapping[int, str]
     files_per_output: int | None = 1
-    multi_line: bool = True
+    multi_line: bool | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, path: str, only: Collection[int] = SHEETS) -> "ReportConfig":
@@ -56,8 +56,8 @@ class ReportConfig:
         files = config.files_per_output
         if files is not None and (not isinstance(files, int) or files < 1):
             raise ValueError("FILES_PER_OUTPUT must be null or a whole number of at least 1")
-        if not isinstance(config.multi_line, bool):
-            raise ValueError("MULTI_LINE must be true or false")
+        if not isinstance(config.multi_line, bool | None):
+            raise ValueError("MULTI_LINE must be true, false or null")
         return config
 
     def check_paths(self, spark: SparkSession, further_outputs: Mapping[str, str]) -> None:

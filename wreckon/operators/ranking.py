@@ -11,9 +11,11 @@ def top_k(df: DataFrame, by: str, k: int, tie_break: str) -> DataFrame:
 
     Ties go to the smaller `tie_break`, null first, so that every run gives the same list.
     """
-    order = [F.desc(by), F.asc_nulls_first(tie_break)]
-    leaders = df.orderBy(*order).limit(k)
-    return leaders.withColumn("place", F.row_number().over(Window.orderBy(*order)))
+    leaders = df.orderBy(F.desc(by), F.asc_nulls_first(tie_break)).limit(k)
+    entry = F.struct(-F.col(by), tie_break, F.struct(*df.columns).alias("row"))
+    in_order = leaders.agg(F.sort_array(F.collect_list(entry))["row"].alias("rows"))
+    numbered = in_order.select(F.posexplode("rows").alias("index", "row"))
+    return numbered.select("row.*", (F.col("index") + 1).alias("place"))
 
 
 def keep_listed(df: DataFrame, top_list: DataFrame, column: str) -> DataFrame:
@@ -27,23 +29,21 @@ def flag_listed(df: DataFrame, top_list: DataFrame, column: str, flag: str) -> D
     return df.join(F.broadcast(listed), column, "left").fillna({flag: False})
 
 
-def with_dense_rank(counts: DataFrame, by: str, name: str, last: int | None = None) -> DataFrame:
+def with_dense_rank(counts: DataFrame, by: str, name: str) -> DataFrame:
     """Rank rows by the falling count `by`; ties share a rank and no rank is skipped.
 
-    Only the distinct counts are ranked and broadcast. Counts that add up to n take at most
-    sqrt(2n) + 1 different values: 1.4 million for a trillion rows. With `last`, rows ranked
-    lower than that are left out.
+    Only the distinct counts are gathered, ranked and broadcast. Counts that add up to n take at
+    most sqrt(2n) + 1 different values: 1.4 million for a trillion rows.
     """
-    levels = counts.select(by).distinct()
-    if last is not None:
-        levels = levels.orderBy(F.desc(by)).limit(last)
-    ranks = levels.withColumn(name, F.row_number().over(Window.orderBy(F.desc(by))))
-    return counts.join(F.broadcast(ranks), by).select(*counts.columns, name)
+    levels = counts.agg(F.sort_array(F.collect_set(by), asc=False).alias("levels"))
+    ranks = levels.select(F.posexplode("levels").alias("_index", by))
+    ranked = counts.join(F.broadcast(ranks), by)
+    return ranked.select(*counts.columns, (F.col("_index") + 1).alias(name))
 
 
 def rank_band(counts: DataFrame, by: str, first: int, last: int) -> DataFrame:
     """The rows whose dense rank by the count `by`, given as `place`, is `first` to `last`."""
-    return with_dense_rank(counts, by, "place", last).where(F.col("place") >= first)
+    return with_dense_rank(counts, by, "place").where(F.col("place").between(first, last))
 
 
 def top_per_group(df: DataFrame, group: Sequence[str], by: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 A statement is the `.sql` file with the query's name, next to the query's code. It reads the
 tables under their own names, and `${name}` in it stands for another statement as a subquery.
+For estimates and models, statements under other names give the truth to measure them against.
 """
 
 import re

@@ -1,12 +1,18 @@
 """CSV source and sink in the dialect of RFC 4180, so that any text reads back as written."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wreckon.sources.paths import require_path
 
+log = logging.getLogger(__name__)
+
+LARGE_FILE_BYTES = 256 * 2**20
+
 # A quote is escaped by doubling it, so a backslash is an ordinary character.
 _DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 _TO_THE_MICROSECOND = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -18,7 +24,7 @@ def read_csv(
     schema: StructType | None = None,
     *,
     header: bool = True,
-    multi_line: bool = True,
+    multi_line: bool | None = None,
     drop_repeats: bool = False,
 ) -> DataFrame:
     """Read a CSV file, folder or glob. Empty fields and values that don't fit their type are null.
@@ -27,10 +33,12 @@ def read_csv(
     columns are kept as text; a file whose header differs from the others fails the read. Without
     `schema`, types are inferred at the price of a second pass.
 
-    `multi_line` allows line breaks inside quotes, but then each file is read by one task. Turn it
-    off for very large files that have none, and Spark splits them.
+    `multi_line` allows line breaks inside quotes, but then each file is read by one task. If it is
+    left open, large files are searched for such breaks first, and are split if there are none.
     """
     require_path(path)
+    if multi_line is None:
+        multi_line = not _is_worth_splitting(spark, path)
     reader = spark.read.options(**_DIALECT, header=header, multiLine=multi_line)
     if schema is None:
         rows = reader.csv(path, inferSchema=True)
@@ -40,6 +48,17 @@ def read_csv(
     return rows.distinct() if drop_repeats else rows
 
 
+def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
+    """Some file is too large for one task, and no line of any file ends inside quotes."""
+    lines = spark.read.text(path)
+    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
+        return False
+    if lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty():
+        return True
+    log.warning("%s has line breaks inside quotes, so its large files cannot be split", path)
+    return False
+
+
 def _in_file_order(schema: StructType, names: Sequence[str]) -> StructType:
     declared = {field.name.lower(): field for field in schema}
     fields = [declared.get(name.lower(), StructField(name, StringType())) for name in names]

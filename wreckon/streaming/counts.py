@@ -15,7 +15,6 @@ from wreckon.streaming.runtime import (
     first_arrivals,
     read_stream,
     run_streams,
-    standing_keys,
     with_fewer_copies,
 )
 
@@ -45,12 +44,12 @@ def stream_alcohol_zip_counts(
     The units are read once at the start, and only the keys of cars are kept for the batches.
     """
     cars = read_table(spark, data_dir, "units").where(crash.is_car())
+    car_keys = cars.select(*UNIT_KEY).distinct().sortWithinPartitions(*UNIT_KEY)
     drinkers = drinkers_with_zip(read_stream(spark, data_dir, "primary_person", pace))
+    in_cars = with_fewer_copies(drinkers).join(car_keys, UNIT_KEY, "left_semi")
     folder = output_folder(spark, output_dir, "alcohol_crashes_by_zip")
-    with standing_keys(cars, UNIT_KEY) as car_keys:
-        in_cars = with_fewer_copies(drinkers).join(car_keys, UNIT_KEY, "left_semi")
-        counts = UpsertSink(_crashes_by(in_cars, "drvr_zip"), folder, ["drvr_zip"])
-        run_streams(spark, pace, counts)
+    counts = UpsertSink(_crashes_by(in_cars, "drvr_zip"), folder, ["drvr_zip"])
+    run_streams(spark, pace, counts, standing=[car_keys])
     return counts.read()
 
 

@@ -37,11 +37,13 @@ class Pace:
     """How a stream takes its input.
 
     With `every`, an interval such as '1 minute', it keeps running and looks for new files that
-    often. Without, it works off the files that are there and ends.
+    often. Without, it works off the files that are there and ends. With `peek` it isn't started at
+    all, which lets one process read the result that another is keeping current.
     """
 
     every: str | None = None
     files_per_batch: int = 1_000
+    peek: bool = False
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
@@ -72,20 +74,6 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     return with_fewer_copies(stream).dropDuplicates()
 
 
-@contextmanager
-def standing_keys(table: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
-    """A table's distinct keys, kept partitioned and sorted so that no batch shuffles them again.
-
-    They keep their lineage, so the part held by a lost executor is computed anew.
-    """
-    kept = table.select(*keys).distinct().sortWithinPartitions(*keys).persist()
-    try:
-        kept.count()
-        yield kept
-    finally:
-        kept.unpersist()
-
-
 class AppendSink:
     """Appends a stream's rows to the Parquet table `<folder>/table`, each exactly once."""
 
@@ -130,9 +118,23 @@ class UpsertSink:
             self._table.upsert(totals, batch)
 
 
-def run_streams(spark: SparkSession, pace: Pace, *sinks: AppendSink | UpsertSink) -> None:
-    """Run the sinks' streams side by side until all have ended. If one fails, all are stopped."""
+def run_streams(
+    spark: SparkSession,
+    pace: Pace,
+    *sinks: AppendSink | UpsertSink,
+    standing: Sequence[DataFrame] = (),
+) -> None:
+    """Run the sinks' streams side by side until all have ended. If one fails, all are stopped.
+
+    The `standing` tables that they join are cached meanwhile, so no batch shuffles them again.
+    They keep their lineage, and the part held by a lost executor is computed anew.
+    """
+    if pace.peek:
+        return
     with ExitStack() as stops:
+        for table in standing:
+            stops.callback(table.persist().unpersist)
+            table.count()
         running = []
         for sink in sinks:
             running.append(_start(spark, pace, sink))
