@@ -13,8 +13,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.buffer.pageSize": "1m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        # Thousands of tiny jobs spend more time in the optimising compiler than it wins back.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.driver.memory": "4g",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
@@ -24,7 +23,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
-    with start_session("wreckon-tests", "local[4]", settings) as session:
+    with start_session("wreckon-tests", "local[*]", settings) as session:
         session.sparkContext.setLogLevel("ERROR")
         yield session
 

@@ -46,6 +46,15 @@ def test_a_stream_resumes_without_losing_or_repeating_anything(spark, tmp_path,
     assert_as_in_sql(final, data_dir, statement(name))
 
 
+def test_many_small_batches_are_folded_into_a_snapshot(spark, tmp_path):
+    persons = odd_tables()["primary_person"]
+    for part in range(18):
+        data_dir = write_tables(tmp_path / "in", {"primary_person": persons[part::18]})
+    result = counts.stream_female_crashes_by_state(spark, data_dir, str(tmp_path), FILE_BY_FILE)
+    assert_as_in_sql(result, data_dir, statement("stream_female_crashes_by_state"))
+    assert list(tmp_path.glob("*/table/snapshots/*/_SUCCESS"))
+
+
 def test_bad_person_lines_are_set_aside(spark, odd_dir, tmp_path):
     ingest.stream_person_ingest(spark, odd_dir, str(tmp_path))
     rejected = spark.read.parquet(str(tmp_path / "person_quarantine" / "table"))

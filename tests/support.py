@@ -78,8 +78,8 @@ def assert_as_in_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     actual, expected = rows(result), in_order(answer.fetchall())
     for actual_row, expected_row in zip(actual, expected):
         if actual_row != expected_row:
-            assert actual_row == tuple(map(_with_tolerance, expected_row))
-    assert len(actual) == len(expected)
+            assert actual_row == tuple(map(_with_tolerance, expected_row)), data_dir
+    assert len(actual) == len(expected), data_dir
 
 
 def _with_tolerance(value: object) -> object:

@@ -5,13 +5,17 @@ import pytest
 from tests.support import assert_as_in_sql, duck
 from wreckon.catalog import QUERIES
 from wreckon.plain_sql import has_statement, statement
+from wreckon.session import run_together
 
 EXACT_QUERIES = [name for name in QUERIES if has_statement(name)]
 
 
 @pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_query_equals_its_sql(spark, any_dir, name):
-    assert_as_in_sql(QUERIES[name](spark, any_dir), any_dir, statement(name))
+def test_query_equals_its_sql(spark, sample_dir, odd_dir, empty_dir, name):
+    def compare(data_dir: str) -> None:
+        assert_as_in_sql(QUERIES[name](spark, data_dir), data_dir, statement(name))
+
+    run_together(spark, compare, [sample_dir, odd_dir, empty_dir])
 
 
 @pytest.mark.parametrize("name", EXACT_QUERIES)

@@ -23,7 +23,7 @@ def charges_csv_export(
     """
     path = output_folder(spark, output_dir, "charges_csv")
     write_csv(read_table(spark, data_dir, "charges").distinct(), path, files=files)
-    return read_csv(spark, path, TABLES["charges"])
+    return read_csv(spark, path, TABLES["charges"], multi_line=True)
 
 
 def summarize_crashes(

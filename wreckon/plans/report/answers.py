@@ -7,19 +7,19 @@ output, and return the reported columns.
 from pyspark.sql import DataFrame, SparkSession
 
 from wreckon.plans.report.layout import HEADLINES, SHEETS, analyze, row_totals
-from wreckon.schemas import FEEDS
 from wreckon.sources.parquet import read_table
 from wreckon.sources.scratch import materialize, output_folder
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name) for name in FEEDS}
+def _results(spark: SparkSession, data_dir: str, *numbers: int) -> dict[int, DataFrame]:
+    names = {name for number in numbers for name in SHEETS[number].inputs}
+    return analyze({name: read_table(spark, data_dir, name) for name in names}, numbers)
 
 
 def _publish(number: int, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
     sheet = SHEETS[number]
     path = output_folder(spark, output_dir, sheet.name)
-    result = materialize(analyze(_inputs(spark, data_dir), [number])[number])
+    result = materialize(_results(spark, data_dir, number)[number])
     sheet.write(result, path)
     return result.select(*sheet.columns)
 
@@ -82,4 +82,4 @@ def top_speeding_makes(
 
 def headline_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's three totals in one row: the sizes of analyses 1, 2 and 7."""
-    return row_totals(analyze(_inputs(spark, data_dir), HEADLINES))
+    return row_totals(_results(spark, data_dir, *HEADLINES))

@@ -13,9 +13,10 @@ from wreckon.sources.csv import write_csv
 
 @dataclass(frozen=True)
 class Sheet:
-    """The file of one analysis. Its header names the result's columns, whatever their case."""
+    """One analysis: the tables it reads and its file, whose header names columns in any case."""
 
     name: str
+    inputs: tuple[str, ...]
     header: tuple[str, ...]
     order_by: tuple[str, ...] = ()
 
@@ -30,18 +31,38 @@ class Sheet:
 
 
 SHEETS = {
-    1: Sheet("male_fatality_crashes", ("CRASH_ID",)),
-    2: Sheet("two_wheeler_vins", ("VIN",)),
-    3: Sheet("top_state_female_crashes", ("DRVR_LIC_STATE_ID", "count"), ("place",)),
-    4: Sheet("injury_makes_rank_5_to_15", ("VEH_MAKE_ID",), ("place", "veh_make_id")),
+    1: Sheet("male_fatality_crashes", inputs=("primary_person",), header=("CRASH_ID",)),
+    2: Sheet("two_wheeler_vins", inputs=("units",), header=("VIN",)),
+    3: Sheet(
+        "top_state_female_crashes",
+        inputs=("primary_person",),
+        header=("DRVR_LIC_STATE_ID", "count"),
+    ),
+    4: Sheet(
+        "injury_makes_rank_5_to_15",
+        inputs=("primary_person", "units"),
+        header=("VEH_MAKE_ID",),
+        order_by=("place", "veh_make_id"),
+    ),
     5: Sheet(
         "top_ethnicity_per_body_style",
-        ("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID"),
-        ("veh_body_styl_id", "prsn_ethnicity_id"),
+        inputs=("primary_person", "units"),
+        header=("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID"),
+        order_by=("veh_body_styl_id", "prsn_ethnicity_id"),
+    ),
+    6: Sheet(
+        "top_alcohol_zips",
+        inputs=("primary_person", "units"),
+        header=("DRVR_ZIP", "crash_count"),
+        order_by=("place",),
+    ),
+    7: Sheet("insured_heavy_damage_crashes", inputs=("units", "damages"), header=("CRASH_ID",)),
+    8: Sheet(
+        "top_speeding_makes",
+        inputs=("primary_person", "units", "charges"),
+        header=("VEH_MAKE_ID",),
+        order_by=("place",),
     ),
-    6: Sheet("top_alcohol_zips", ("DRVR_ZIP", "crash_count"), ("place",)),
-    7: Sheet("insured_heavy_damage_crashes", ("CRASH_ID",)),
-    8: Sheet("top_speeding_makes", ("VEH_MAKE_ID",), ("place",)),
 }
 
 # The analyses whose answer is their number of rows.
@@ -51,29 +72,31 @@ HEADLINES = (1, 2, 7)
 def analyze(
     tables: Mapping[str, DataFrame], only: Collection[int] = SHEETS, *, has_repeats: bool = True
 ) -> dict[int, DataFrame]:
-    """The lazy results of the analyses `only`, by number, from the four inputs by name.
+    """The lazy results of the analyses `only`, by number, from their inputs by name.
 
     Only the colour list of analysis 8 has to drop repeated rows, which shuffles all unit columns.
     `has_repeats=False` saves that for inputs that are distinct already.
     """
-    persons, units = tables["primary_person"], tables["units"]
 
-    def speeding_makes() -> DataFrame:
+    def speeding_makes(persons: DataFrame, units: DataFrame, charges: DataFrame) -> DataFrame:
         colors = analyses.common_colors(units.distinct() if has_repeats else units)
         states = analyses.leading_plate_states(units)
-        return analyses.makes_by_speeding_units(persons, units, tables["charges"], colors, states)
+        return analyses.makes_by_speeding_units(persons, units, charges, colors, states)
 
     plans = {
-        1: lambda: analyses.crashes_with_man_killed(persons),
-        2: lambda: analyses.crashed_two_wheelers(units),
-        3: lambda: analyses.states_by_female_crashes(persons),
-        4: lambda: analyses.makes_by_injury_crashes(persons, units),
-        5: lambda: analyses.leading_ethnicities(persons, units),
-        6: lambda: analyses.zips_by_alcohol_crashes(persons, units),
-        7: lambda: analyses.insured_wrecks_noted_harmless(units, tables["damages"]),
+        1: analyses.crashes_with_man_killed,
+        2: analyses.crashed_two_wheelers,
+        3: analyses.states_by_female_crashes,
+        4: analyses.makes_by_injury_crashes,
+        5: analyses.leading_ethnicities,
+        6: analyses.zips_by_alcohol_crashes,
+        7: analyses.insured_wrecks_noted_harmless,
         8: speeding_makes,
     }
-    return {number: plans[number]() for number in require_analyses(only)}
+    return {
+        number: plans[number](*[tables[name] for name in SHEETS[number].inputs])
+        for number in require_analyses(only)
+    }
 
 
 def require_analyses(numbers: Collection[int]) -> list[int]:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from wreckon.functions import crash
 from wreckon.functions.text import tidy_text
 from wreckon.operators.counting import count_rows_by
-from wreckon.operators.joins import semi_join
-from wreckon.operators.overlap import keep_frequent, overlapping_pairs
+from wreckon.operators.joins import distinct_after_join, semi_join
+from wreckon.operators.overlap import overlapping_pairs
 from wreckon.schemas import UNIT_KEY
 from wreckon.sources.parquet import read_table, read_tables
 from wreckon.sources.scratch import materialize
@@ -55,13 +55,16 @@ def injury_patterns(persons: DataFrame, units: DataFrame, min_percent: int = 2)
     its basket is then no longer than the list of frequent circumstances.
     """
     injured = persons.where(crash.is_injured())
-    of_vehicles = _circumstances(semi_join(units, injured, UNIT_KEY), _VEHICLE_CIRCUMSTANCES)
-    of_persons = _circumstances(semi_join(injured, units, UNIT_KEY), _PERSON_CIRCUMSTANCES)
-    items = materialize(of_vehicles.union(of_persons).distinct())
-    cases = items.select(*UNIT_KEY).distinct().count()
+    vehicles = units.select(*UNIT_KEY, *_VEHICLE_CIRCUMSTANCES)
+    vehicles = materialize(semi_join(vehicles, injured, UNIT_KEY))
+    cases = vehicles.select(*UNIT_KEY).distinct().count()
     min_cases = -(-cases * min_percent // 100)
 
-    frequent = keep_frequent(items, "item", min_cases)
+    of_vehicles = _circumstances(vehicles, _VEHICLE_CIRCUMSTANCES)
+    of_persons = _circumstances(semi_join(injured, vehicles, UNIT_KEY), _PERSON_CIRCUMSTANCES)
+    items = materialize(distinct_after_join(of_vehicles.union(of_persons).dropna()))
+    common = materialize(count_rows_by(items, ["item"], "cases").where(F.col("cases") >= min_cases))
+    frequent = items.join(common, "item", "left_semi")
     baskets = materialize(frequent.groupBy(*UNIT_KEY).agg(F.collect_list("item").alias("items")))
     # FP-growth takes a share of the baskets and rounds it up. Half a case of slack keeps
     # floating-point error from moving the threshold.

@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,9 @@ _MOUNTED_DISK_SETTINGS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
+# A stream borrows the session's settings while it starts, so only one may start at a time.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -150,7 +154,7 @@ def _start(spark: SparkSession, pace: Pace, sink: AppendSink | UpsertSink) -> St
         # Every batch commits a store per partition; a single machine gains nothing from 200.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    with _defaults(spark, settings):
+    with _STARTING, _defaults(spark, settings):
         return sink.writer().trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
