@@ -1,4 +1,4 @@
-"""The graph and overlap operators against brute force on sets."""
+"""The graph, search and overlap operators against brute force on sets."""
 
 from collections import defaultdict
 from itertools import combinations
@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from tests.support import frame, rows, values
-from wreckon.operators import graph, overlap
+from wreckon.operators import graph, overlap, search
 from wreckon.sources.scratch import materialize
 
 
@@ -52,19 +52,34 @@ def test_components_hold_exactly_what_can_be_reached(spark):
         assert groups == len(set().union(*map(groups_of.get, reachable)))
 
 
-def test_hops_are_fewest_and_ties_go_to_the_smaller_source(spark):
-    chain = {item: {item, item + 1} for item in range(1_000, 1_025)}
+@pytest.mark.parametrize(
+    "options",
+    [
+        pytest.param({"cut_every": 100}, id="by passes"),
+        pytest.param({"cut_every": 1}, id="in tasks"),
+        pytest.param({"cut_every": 6, "task_rows": 20}, id="by both"),
+    ],
+)
+def test_hops_are_fewest_and_ties_go_to_the_smaller_source(spark, options):
+    chain = {item: {item, item + 1} for item in [*range(1_000, 1_025), *range(2_000, 2_012)]}
     groups_of = random_groups(2, items=90, groups=50) | chain
-    sources = [*sorted(groups_of)[:4], 1_000, 1_024]
+    sources = [*sorted(groups_of)[:4], 1_000, 1_024, 2_000]
     routes = defaultdict(list)
     for source in sources:
         for item, hops in distances(groups_of, source).items():
             routes[item].append((hops, source))
 
-    found = graph.hops_from(as_members(spark, groups_of), frame(spark, zip(sources), "item long"))
+    starts = frame(spark, zip(sources), "item long")
+    found = search.hops_from(as_members(spark, groups_of), starts, **options)
     assert rows(found) == sorted((item, *min(routes[item])) for item in routes)
 
 
+def test_a_very_long_chain_is_searched_to_its_end(spark):
+    chain = as_members(spark, {item: {item, item + 1} for item in range(5_000)})
+    found = search.hops_from(chain, spark.range(1).toDF("item"))
+    assert rows(found) == [(item, item, 0) for item in range(5_000)]
+
+
 def test_the_core_is_what_remains_after_peeling(spark):
     ladder = {item: {item, item + 1, -(item // 2)} for item in range(1_000, 1_008)}
     groups_of = random_groups(3, items=40, groups=70) | ladder

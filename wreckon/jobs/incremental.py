@@ -74,11 +74,17 @@ class DeliveryStore:
         self._files.write(files.join(counts, _FILE_KEY, "left").fillna(0), batch)
 
     def _new_records(self, checked: DataFrame, feed: str) -> DataFrame:
-        """The records that the table lacks, each credited to the earliest file that has it."""
+        """The records that the table lacks, each credited to the earliest file that has it.
+
+        Only stored records in the range of the new crash ids are shuffled for the comparison.
+        """
         columns = FEEDS[feed].names
         earliest = F.min(F.struct("arrived_ts", "file_name"))["file_name"].alias("file_name")
         records = good_records(checked, feed, "arrived_ts", "file_name")
-        return without_equals(records.groupBy(*columns).agg(earliest), self.table(feed), columns)
+        lowest, highest = records.agg(F.min("crash_id"), F.max("crash_id")).first()
+        crash_id = F.col("crash_id")
+        stored = self.table(feed).where(crash_id.isNull() | crash_id.between(lowest, highest))
+        return without_equals(records.groupBy(*columns).agg(earliest), stored, columns)
 
 
 def incremental_delivery_load(

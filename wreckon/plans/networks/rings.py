@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from wreckon.functions.vin import identifies_vehicle
 from wreckon.operators.counting import count_each
-from wreckon.operators.graph import hops_from, item_components, mutual_core
+from wreckon.operators.graph import item_components, mutual_core
 from wreckon.operators.joins import lookup
 from wreckon.operators.overlap import overlapping_items
+from wreckon.operators.search import hops_from
 from wreckon.sources.parquet import read_table
 from wreckon.sources.scratch import materialize
 
