@@ -13,9 +13,7 @@ import pyarrow as pa
 from wreckon.llm.arrays import GOLDEN, bounds_of, changes, mix, numbered, owner_at, ranges
 from wreckon.llm.documents import ROW_KEY
 from wreckon.llm.suffixes import common_prefixes, suffix_array
-from wreckon.llm.texts import as_bytes, in_chunks, slices
-
-Batches = Iterator[pa.RecordBatch]
+from wreckon.llm.texts import Batches, as_bytes, in_chunks, slices
 
 # Texts are read in sections of this many windows, which also bounds pieces and stretches.
 SECTION = 1 << 16

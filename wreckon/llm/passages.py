@@ -16,8 +16,6 @@ Within a shard, bytes are compared. Between shards, windows count as equal if th
 slice and a 64-bit fingerprint agree.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +23,7 @@ from wreckon.llm import passage_shards as shards
 from wreckon.llm import spans
 from wreckon.llm.documents import ROW_KEY, attach, row_key, text_bytes
 from wreckon.llm.suffixes import MAX_SYMBOLS
+from wreckon.llm.texts import map_batches
 from wreckon.sources.scratch import materialize
 
 # One anchor in so many starts a new stretch. Near copies are thus cut at the same places.
@@ -48,10 +47,10 @@ def remove_repeated_passages(
     if length < 1 or not 0 < shard_bytes <= MAX_SYMBOLS - shards.SECTION - length:
         raise ValueError("length and shard_bytes must be positive and fit into one suffix array")
     texts = docs.select(*row_key(), text_bytes().alias("text"))
-    pieces = materialize(texts.mapInArrow(partial(shards.cut_pieces, length=length), shards.PIECES))
+    pieces = materialize(map_batches(texts, shards.cut_pieces, shards.PIECES, length=length))
     stretches = _dealt(_stretches(_suspects(pieces)), texts, length, shard_bytes)
-    search = partial(shards.search_shards, length=length, shard_bytes=shard_bytes)
-    findings = materialize(stretches.mapInArrow(search, shards.FINDINGS))
+    settings = {"length": length, "shard_bytes": shard_bytes}
+    findings = materialize(map_batches(stretches, shards.search_shards, shards.FINDINGS, **settings))
 
     within = findings.where(F.col("start").isNotNull()).select(*ROW_KEY, "start", "end")
     repeats = within.unionByName(_between_shards(findings, length))
@@ -113,4 +112,4 @@ def _between_shards(findings: DataFrame, length: int) -> DataFrame:
     runs = findings.select("anchor", "slice", "run", "settled")
     runs = runs.where("settled").distinct().union(runs.where("NOT settled")).drop("settled")
     grouped = runs.repartition("anchor", "slice").sortWithinPartitions("anchor", "slice")
-    return grouped.mapInArrow(partial(shards.merge_runs, length=length), shards.REPEATS)
+    return map_batches(grouped, shards.merge_runs, shards.REPEATS, length=length)

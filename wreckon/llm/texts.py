@@ -1,20 +1,25 @@
 """Handing texts to numpy inside tasks: in chunks of bounded size, as bytes and as words."""
 
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from pathlib import Path
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 from wreckon.llm.arrays import bounds_of
+from wreckon.session import is_local
 
 Item = TypeVar("Item")
+Batches = Iterator[pa.RecordBatch]
 Measure = Callable[[list[bytes]], Mapping[str, Sequence]]
 
 BLANKS = b" \t\n\v\f\r"
@@ -44,6 +49,20 @@ def as_bytes(texts: pa.Array) -> Iterator[bytes]:
     return (text.as_py() or b"" for text in texts.cast(pa.large_binary()))
 
 
+def share_library(spark: SparkSession) -> None:
+    """Let a local session's workers import this library. A cluster gets it from `--py-files`."""
+    environment, root = spark.sparkContext.environment, str(Path(__file__).parents[2])
+    folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
+    if is_local(spark) and root not in folders:
+        environment["PYTHONPATH"] = os.pathsep.join([*folders, root])
+
+
+def map_batches(df: DataFrame, step: Callable[..., Batches], columns: str, **settings) -> DataFrame:
+    """The rows that `step(batches, **settings)` makes of each partition."""
+    share_library(df.sparkSession)
+    return df.mapInArrow(partial(step, **settings), columns)
+
+
 def with_measures(
     docs: DataFrame, measure: Measure, columns: str, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
@@ -51,6 +70,7 @@ def with_measures(
 
     Only `text` travels to Python and only the results travel back. There is no shuffle.
     """
+    share_library(docs.sparkSession)
     schema = StructType.fromDDL(columns)
     fields = list(to_arrow_type(schema))
 

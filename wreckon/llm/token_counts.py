@@ -6,9 +6,8 @@ lengths come from a broadcast table of frequent ones, then from a cache in each
 then from the tokenizer. The tables change the speed, never the counts.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +18,16 @@ from tokenizers import Tokenizer
 
 from wreckon.llm.arrays import bounds_of, numbered
 from wreckon.llm.documents import text_bytes
-from wreckon.llm.texts import BLANKS, as_bytes, content_hashes, in_chunks, slices, with_measures
+from wreckon.llm.texts import (
+    BLANKS,
+    Batches,
+    as_bytes,
+    content_hashes,
+    in_chunks,
+    map_batches,
+    slices,
+    with_measures,
+)
 
 _CACHE_SLOTS = 1 << 21
 _CHUNK_BYTES = 1 << 21
@@ -146,17 +154,15 @@ def _frequent_lengths(
     """A fixed number of tasks each report at most `table_size` pre-tokens of the sample."""
     share = min(1.0, sample_docs / max(docs.count(), 1))
     sample = docs.select(text_bytes().alias("text")).sample(share, seed=0)
-    survey = partial(_survey, table_size=table_size)
-    reports = sample.repartition(_SURVEY_TASKS).mapInArrow(survey, "word binary, uses long")
+    dealt = sample.repartition(_SURVEY_TASKS)
+    reports = map_batches(dealt, _survey, "word binary, uses long", table_size=table_size)
     commonest = _commonest(reports.toArrow(), table_size)["word"].combine_chunks()
     table = _LengthTable.empty(4 * table_size + 1)
     table.put(content_hashes(commonest), _encoded_lengths(_tokenizer(definition), commonest))
     return table
 
 
-def _survey(
-    batches: Iterator[pa.RecordBatch], table_size: int, max_word_bytes: int = 64
-) -> Iterator[pa.RecordBatch]:
+def _survey(batches: Batches, table_size: int, max_word_bytes: int = 64) -> Batches:
     leaders = pa.schema({"word": pa.binary(), "uses": pa.int64()}).empty_table()
     texts = (text for batch in batches for text in as_bytes(batch["text"]))
     for chunk in in_chunks(texts, _CHUNK_BYTES):
