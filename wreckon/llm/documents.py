@@ -1,18 +1,36 @@
-"""Reading the text tables, and bringing results from a shuffle back to their documents."""
+"""Reading and storing text tables, and bringing results from a shuffle back to their documents."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wreckon.sources.parquet import table_path
+from wreckon.sources.scratch import materialize
 
 ROW_KEY = ["row_id", "row_hash"]
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """The table `documents`, `benchmark` or `conversations` of a folder of Parquet tables."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def store(df: DataFrame) -> DataFrame:
+    """Write `df` to the shared folder, and have Spark release the shuffles that led to it.
+
+    They would otherwise stay on disk until some later garbage collection, and may each be as large
+    as the corpus. Recovery needs only the written table.
+    """
+    settings = df.sparkSession.conf
+    earlier = settings.get(_RELEASE_SHUFFLES)
+    settings.set(_RELEASE_SHUFFLES, True)
+    try:
+        return materialize(df)
+    finally:
+        settings.set(_RELEASE_SHUFFLES, earlier)
+
+
 def row_key() -> list[Column]:
     """The columns `ROW_KEY`. They tell documents apart even where ids are null or used twice."""
     doc_id = F.col("doc_id").cast("long")
@@ -22,14 +40,19 @@ def row_key() -> list[Column]:
     ]
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """Each row as the struct `document` beside its `ROW_KEY`, so that no names can clash."""
+    return docs.select(F.struct("*").alias("document"), *row_key())
+
+
 def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     """Add `results`, at most one row per `ROW_KEY`, to the documents. Others get nulls.
 
     Only the narrow results are held in hash tables; the texts stream past without being sorted.
     """
     added = [name for name in results.columns if name not in ROW_KEY]
-    keyed = docs.drop(*added).select(F.struct("*").alias("document"), *row_key())
-    return keyed.join(results.hint("shuffle_hash"), ROW_KEY, "left").select("document.*", *added)
+    joined = keyed(docs.drop(*added)).join(results.hint("shuffle_hash"), ROW_KEY, "left")
+    return joined.select("document.*", *added)
 
 
 def text_bytes() -> Column:
