@@ -2,13 +2,19 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wreckon.llm import spans
 from wreckon.llm.decontamination import decontaminate
 from wreckon.llm.documents import read_text_table, text_bytes
+from wreckon.llm.language import fit_languages, identify_languages
+from wreckon.llm.licenses import scan_licenses
+from wreckon.llm.mixing import mix_sources, tempered_weights
+from wreckon.llm.near_duplicates import near_duplicate_groups
 from wreckon.llm.passages import remove_repeated_passages
+from wreckon.llm.pii import find_personal_data
+from wreckon.llm.pii_rules import KINDS
 from wreckon.llm.repetition import judge_repetition
 from wreckon.llm.token_counts import count_tokens
 
@@ -48,6 +54,48 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's matches of the fixed patterns, counted and digested, and all its spans."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("rule_spans", lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(column: str) -> Column:
+        written = F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(written, ",")
+
+    return find_personal_data(_texts(spark, data_dir)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed("rule_spans"), 256).alias("base_sha256"),
+        listed("pii_spans").alias("spans"),
+    )
+
+
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at five words a shingle and a similarity of 0.75."""
+    return near_duplicate_groups(_texts(spark, data_dir))
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known licence that each document is, and those whose text or notice it holds."""
+    return scan_licenses(_texts(spark, data_dir))
+
+
+def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned without the third of them that is `held_out`."""
+    third = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
+    docs = read_text_table(spark, data_dir).withColumn("held_out", third.eqNullSafe(1))
+    identified = identify_languages(docs, fit_languages(docs.where("NOT held_out")))
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "cross_entropy", "rejected")
+
+
+def mixing_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stream as long as the corpus, with each source weighted by the root of its size."""
+    docs = read_text_table(spark, data_dir).select("doc_id", "source")
+    return mix_sources(docs, tempered_weights(docs))
+
+
 def token_count_report(
     spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, limit: int = 2048
 ) -> DataFrame:
