@@ -21,10 +21,9 @@ from pyspark.sql import functions as F
 
 from wreckon.llm import passage_shards as shards
 from wreckon.llm import spans
-from wreckon.llm.documents import ROW_KEY, attach, row_key, text_bytes
+from wreckon.llm.documents import ROW_KEY, attach, row_key, store, text_bytes
 from wreckon.llm.suffixes import MAX_SYMBOLS
 from wreckon.llm.texts import map_batches
-from wreckon.sources.scratch import materialize
 
 # One anchor in so many starts a new stretch. Near copies are thus cut at the same places.
 _PIECES_PER_STRETCH = 23
@@ -47,10 +46,10 @@ def remove_repeated_passages(
     if length < 1 or not 0 < shard_bytes <= MAX_SYMBOLS - shards.SECTION - length:
         raise ValueError("length and shard_bytes must be positive and fit into one suffix array")
     texts = docs.select(*row_key(), text_bytes().alias("text"))
-    pieces = materialize(map_batches(texts, shards.cut_pieces, shards.PIECES, length=length))
+    pieces = store(map_batches(texts, shards.cut_pieces, shards.PIECES, length=length))
     stretches = _dealt(_stretches(_suspects(pieces)), texts, length, shard_bytes)
     settings = {"length": length, "shard_bytes": shard_bytes}
-    findings = materialize(map_batches(stretches, shards.search_shards, shards.FINDINGS, **settings))
+    findings = store(map_batches(stretches, shards.search_shards, shards.FINDINGS, **settings))
 
     within = findings.where(F.col("start").isNotNull()).select(*ROW_KEY, "start", "end")
     repeats = within.unionByName(_between_shards(findings, length))
