@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_k(df: DataFrame, by: str, k: int, tie_break: str) -> DataFrame:
-    """The `k` rows with the highest `by`, numbered from 1 in `place`.
+def top_k(df: DataFrame, by: str, k: int, tie_break: str, per: Sequence[str] = ()) -> DataFrame:
+    """The `k` rows with the highest `by`, overall or `per` group, numbered from 1 in `place`.
 
     Ties go to the smaller `tie_break`, null first, so that every run gives the same list.
     """
+    if per:
+        place = F.row_number().over(Window.partitionBy(*per).orderBy(F.desc(by), tie_break))
+        return df.withColumn("place", place).where(F.col("place") <= k)
     leaders = df.orderBy(F.desc(by), F.asc_nulls_first(tie_break)).limit(k)
     entry = F.struct(-F.col(by), tie_break, F.struct(*df.columns).alias("row"))
     in_order = leaders.agg(F.sort_array(F.collect_list(entry))["row"].alias("rows"))
@@ -18,9 +21,14 @@ def top_k(df: DataFrame, by: str, k: int, tie_break: str) -> DataFrame:
     return numbered.select("row.*", (F.col("index") + 1).alias("place"))
 
 
-def keep_listed(df: DataFrame, top_list: DataFrame, column: str) -> DataFrame:
-    """The rows whose `column` is on a list from `top_k`. A null on the list matches nothing."""
-    return df.join(F.broadcast(top_list.select(column)), column, "left_semi")
+def keep_listed(
+    df: DataFrame, top_list: DataFrame, column: str, per: Sequence[str] = ()
+) -> DataFrame:
+    """The rows whose `column` is on a list from `top_k`. A null on the list matches nothing.
+
+    The lists are broadcast, so the groups of `per` must be few.
+    """
+    return df.join(F.broadcast(top_list.select(*per, column)), [*per, column], "left_semi")
 
 
 def flag_listed(df: DataFrame, top_list: DataFrame, column: str, flag: str) -> DataFrame:
@@ -41,9 +49,13 @@ def with_dense_rank(counts: DataFrame, by: str, name: str) -> DataFrame:
     return ranked.select(*counts.columns, (F.col("_index") + 1).alias(name))
 
 
-def rank_band(counts: DataFrame, by: str, first: int, last: int) -> DataFrame:
+def rank_band(
+    counts: DataFrame, by: str, first: int, last: int, per: Sequence[str] = ()
+) -> DataFrame:
     """The rows whose dense rank by the count `by`, given as `place`, is `first` to `last`."""
-    return with_dense_rank(counts, by, "place").where(F.col("place").between(first, last))
+    in_group = F.dense_rank().over(Window.partitionBy(*per).orderBy(F.desc(by)))
+    ranked = counts.withColumn("place", in_group) if per else with_dense_rank(counts, by, "place")
+    return ranked.where(F.col("place").between(first, last))
 
 
 def top_per_group(df: DataFrame, group: Sequence[str], by: str) -> DataFrame:

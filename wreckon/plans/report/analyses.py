@@ -1,4 +1,9 @@
-"""The eight analyses as lazy functions of DataFrames. Repeated input rows change none of them."""
+"""The eight analyses as lazy functions of DataFrames. Repeated input rows change none of them.
+
+With `per`, columns without nulls that all inputs have, each is answered for every group apart.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,113 +16,152 @@ from wreckon.operators.joins import distinct_after_join, lookup, semi_join
 from wreckon.operators.ranking import keep_listed, rank_band, top_k, top_per_group
 from wreckon.schemas import CRASH_KEY, UNIT_KEY
 
+Per = Sequence[str]
+
+INJURY_PLACES = (5, 15)
+TOP_PLACES = 5
 
-def crashes_with_man_killed(persons: DataFrame) -> DataFrame:
+
+def crashes_with_man_killed(persons: DataFrame, per: Per = ()) -> DataFrame:
     """Analysis 1. Deaths without a crash id show as one null row."""
-    return persons.where(crash.is_killed_man()).select("crash_id").distinct()
+    return persons.where(crash.is_killed_man()).select(*per, "crash_id").distinct()
 
 
-def crashed_two_wheelers(units: DataFrame) -> DataFrame:
+def crashed_two_wheelers(units: DataFrame, per: Per = ()) -> DataFrame:
     """Analysis 2. Vehicle numbers are taken as stored, valid or not."""
-    return units.where(crash.is_two_wheeler()).select("vin").dropna().distinct()
+    return units.where(crash.is_two_wheeler()).select(*per, "vin").dropna().distinct()
 
 
-def states_by_female_crashes(persons: DataFrame, k: int = 1) -> DataFrame:
+def states_by_female_crashes(persons: DataFrame, k: int = 1, per: Per = ()) -> DataFrame:
     """Analysis 3. The licence state stands in for the place; null and 'NA' compete too."""
-    women = persons.where(crash.is_woman())
-    counts = count_distinct_by(women, ["drvr_lic_state_id"], CRASH_KEY, "count", count_null=True)
-    return top_k(counts, "count", k, tie_break="drvr_lic_state_id")
+    women, state = persons.where(crash.is_woman()), "drvr_lic_state_id"
+    counts = count_distinct_by(women, [*per, state], CRASH_KEY, "count", count_null=True)
+    return top_k(counts, "count", k, tie_break=state, per=per)
 
 
-def units_with_injury(persons: DataFrame, units: DataFrame) -> DataFrame:
+def units_with_injury(persons: DataFrame, units: DataFrame, per: Per = ()) -> DataFrame:
     """The unit rows in which anyone was injured or killed."""
-    return semi_join(units, persons.where(crash.is_injured()), UNIT_KEY)
+    return semi_join(units, persons.where(crash.is_injured()), [*per, *UNIT_KEY])
 
 
 def makes_by_injury_crashes(
-    persons: DataFrame, units: DataFrame, first: int = 5, last: int = 15
+    persons: DataFrame,
+    units: DataFrame,
+    first: int = INJURY_PLACES[0],
+    last: int = INJURY_PLACES[1],
+    per: Per = (),
 ) -> DataFrame:
     """Analysis 4. Makes with equal counts share a place, so the band has no fixed length."""
-    hurt = units_with_injury(persons, units.where(crash.has_make()))
-    counts = count_distinct_by(hurt, ["veh_make_id"], CRASH_KEY, "crash_count")
-    return rank_band(counts, "crash_count", first, last)
+    hurt = units_with_injury(persons, units.where(crash.has_make()), per)
+    counts = count_distinct_by(hurt, [*per, "veh_make_id"], CRASH_KEY, "crash_count")
+    return rank_band(counts, "crash_count", first, last, per)
+
+
+def occupied_styles(persons: DataFrame, units: DataFrame, per: Per = ()) -> DataFrame:
+    """The unit rows of a known body style, with each ethnic group in them or else with null."""
+    key = [*per, *UNIT_KEY]
+    occupants = persons.select(*key, "prsn_ethnicity_id").distinct()
+    return units.where(crash.is_known("veh_body_styl_id")).join(occupants, key, "left")
 
 
-def leading_ethnicities(persons: DataFrame, units: DataFrame) -> DataFrame:
+def leading_ethnicities(persons: DataFrame, units: DataFrame, per: Per = ()) -> DataFrame:
     """Analysis 5. Units without a person count as the null group, which can win. Ties all stay."""
-    occupants = persons.select(*UNIT_KEY, "prsn_ethnicity_id").distinct()
-    occupied = units.where(crash.is_known("veh_body_styl_id")).join(occupants, UNIT_KEY, "left")
-    groups = ["veh_body_styl_id", "prsn_ethnicity_id"]
-    counts = count_distinct_by(occupied, groups, CRASH_KEY, "crash_count")
-    return top_per_group(counts, ["veh_body_styl_id"], "crash_count")
+    style = [*per, "veh_body_styl_id"]
+    occupied = occupied_styles(persons, units, per)
+    counts = count_distinct_by(occupied, [*style, "prsn_ethnicity_id"], CRASH_KEY, "crash_count")
+    return top_per_group(counts, style, "crash_count")
 
 
-def drinkers_with_zip(persons: DataFrame) -> DataFrame:
+def drinkers_with_zip(persons: DataFrame, per: Per = ()) -> DataFrame:
     """Unit and home zip of the persons who tested positive for alcohol."""
-    return persons.where(crash.tested_positive()).select(*UNIT_KEY, "drvr_zip").dropna()
+    return persons.where(crash.tested_positive()).select(*per, *UNIT_KEY, "drvr_zip").dropna()
+
+
+def drinkers_in_cars(persons: DataFrame, units: DataFrame, per: Per = ()) -> DataFrame:
+    """Those of `drinkers_with_zip` whose unit is a car."""
+    cars = units.where(crash.is_car())
+    return semi_join(drinkers_with_zip(persons, per), cars, [*per, *UNIT_KEY])
 
 
-def zips_by_alcohol_crashes(persons: DataFrame, units: DataFrame, k: int = 5) -> DataFrame:
+def zips_by_alcohol_crashes(
+    persons: DataFrame, units: DataFrame, k: int = TOP_PLACES, per: Per = ()
+) -> DataFrame:
     """Analysis 6. Only persons in cars count, and zips are taken as stored."""
-    in_cars = semi_join(drinkers_with_zip(persons), units.where(crash.is_car()), UNIT_KEY)
-    counts = count_distinct_by(in_cars, ["drvr_zip"], CRASH_KEY, "crash_count")
-    return top_k(counts, "crash_count", k, tie_break="drvr_zip")
+    in_cars = drinkers_in_cars(persons, units, per)
+    counts = count_distinct_by(in_cars, [*per, "drvr_zip"], CRASH_KEY, "crash_count")
+    return top_k(counts, "crash_count", k, tie_break="drvr_zip", per=per)
 
 
-def crashes_with_insured_wreck(units: DataFrame) -> DataFrame:
+def crashes_with_insured_wreck(units: DataFrame, per: Per = ()) -> DataFrame:
     """The crashes in which one and the same unit is a car, heavily damaged and insured."""
     wrecks = units.where(crash.is_car() & crash.is_heavily_damaged() & crash.is_insured())
-    return wrecks.select("crash_id").dropna().distinct()
+    return wrecks.select(*per, "crash_id").dropna().distinct()
 
 
-def insured_wrecks_noted_harmless(units: DataFrame, damages: DataFrame) -> DataFrame:
+def insured_wrecks_noted_harmless(units: DataFrame, damages: DataFrame, per: Per = ()) -> DataFrame:
     """Analysis 7. One note of no damage is enough, whatever the crash's other notes say."""
-    noted = damages.where(crash.says_no_damage()).select("crash_id").distinct()
-    return crashes_with_insured_wreck(units).join(noted, CRASH_KEY, "left_semi")
+    noted = damages.where(crash.says_no_damage()).select(*per, "crash_id").distinct()
+    return crashes_with_insured_wreck(units, per).join(noted, [*per, *CRASH_KEY], "left_semi")
 
 
-def common_colors(distinct_units: DataFrame, k: int = 10) -> DataFrame:
+def common_colors(distinct_units: DataFrame, k: int = 10, per: Per = ()) -> DataFrame:
     """The `k` colours with most unit rows. Rows are counted, so repeats must be gone already."""
     colored = distinct_units.where(other_than("veh_color_id", NOT_AVAILABLE))
-    counts = count_rows_by(colored, ["veh_color_id"], "unit_rows")
-    return top_k(counts, "unit_rows", k, tie_break="veh_color_id")
+    counts = count_rows_by(colored, [*per, "veh_color_id"], "unit_rows")
+    return top_k(counts, "unit_rows", k, tie_break="veh_color_id", per=per)
 
 
-def leading_plate_states(units: DataFrame, k: int = 25) -> DataFrame:
+def leading_plate_states(units: DataFrame, k: int = 25, per: Per = ()) -> DataFrame:
     """The `k` plate states with most car crashes. Null and 'NA' can take a place."""
     cars = units.where(crash.is_car())
     state = "veh_lic_state_id"
-    counts = count_distinct_by(cars, [state], CRASH_KEY, "crash_count", count_null=True)
-    return top_k(counts, "crash_count", k, tie_break=state)
+    counts = count_distinct_by(cars, [*per, state], CRASH_KEY, "crash_count", count_null=True)
+    return top_k(counts, "crash_count", k, tie_break=state, per=per)
 
 
-def speeding_units(persons: DataFrame, charges: DataFrame) -> DataFrame:
+def speeding_units(persons: DataFrame, charges: DataFrame, per: Per = ()) -> DataFrame:
     """One row per unit charged with speeding, telling whether anyone in it was `licensed`."""
-    speeding = charges.where(crash.is_speeding_charge()).select(*UNIT_KEY, F.lit(True))
-    licensed = persons.where(crash.is_licensed()).select(*UNIT_KEY, F.lit(False))
+    key = [*per, *UNIT_KEY]
+    speeding = charges.where(crash.is_speeding_charge()).select(*key, F.lit(True))
+    licensed = persons.where(crash.is_licensed()).select(*key, F.lit(False))
     findings = lookup(
-        speeding.union(licensed).toDF(*UNIT_KEY, "is_charge"),
-        UNIT_KEY,
+        speeding.union(licensed).toDF(*key, "is_charge"),
+        key,
         F.bool_or("is_charge").alias("speeding"),
         F.bool_or(~F.col("is_charge")).alias("licensed"),
     )
     return findings.where("speeding").drop("speeding")
 
 
+def listed_speeders(
+    persons: DataFrame,
+    units: DataFrame,
+    charges: DataFrame,
+    colors: DataFrame,
+    states: DataFrame,
+    per: Per = (),
+) -> DataFrame:
+    """The distinct units and makes of licensed speeders that have a listed colour and state."""
+    key = [*per, *UNIT_KEY]
+    listed = keep_listed(units, colors, "veh_color_id", per)
+    listed = keep_listed(listed, states, "veh_lic_state_id", per)
+    charged = listed.join(speeding_units(persons, charges, per).where("licensed"), key, "left_semi")
+    return distinct_after_join(charged.select(*key, "veh_make_id"))
+
+
 def makes_by_speeding_units(
     persons: DataFrame,
     units: DataFrame,
     charges: DataFrame,
     colors: DataFrame,
     states: DataFrame,
-    k: int = 5,
+    k: int = TOP_PLACES,
+    per: Per = (),
 ) -> DataFrame:
     """Analysis 8, for the lists from `common_colors` and `leading_plate_states`.
 
     Units of every body style count, and null and 'NA' are makes here.
     """
-    listed = keep_listed(keep_listed(units, colors, "veh_color_id"), states, "veh_lic_state_id")
-    charged = listed.join(speeding_units(persons, charges).where("licensed"), UNIT_KEY, "left_semi")
-    each_once = distinct_after_join(charged.select(*UNIT_KEY, "veh_make_id"))
-    counts = count_rows_by(each_once, ["veh_make_id"], "unit_count")
-    return top_k(counts, "unit_count", k, tie_break="veh_make_id")
+    speeders = listed_speeders(persons, units, charges, colors, states, per)
+    counts = count_rows_by(speeders, [*per, "veh_make_id"], "unit_count")
+    return top_k(counts, "unit_count", k, tie_break="veh_make_id", per=per)

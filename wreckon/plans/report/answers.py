@@ -6,14 +6,14 @@ output, and return the reported columns.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wreckon.plans.report.layout import HEADLINES, SHEETS, analyze, row_totals
+from wreckon.plans.report.layout import HEADLINES, SHEETS, analyze, inputs_of, row_totals
 from wreckon.sources.parquet import read_table
 from wreckon.sources.scratch import materialize, output_folder
 
 
 def _results(spark: SparkSession, data_dir: str, *numbers: int) -> dict[int, DataFrame]:
-    names = {name for number in numbers for name in SHEETS[number].inputs}
-    return analyze({name: read_table(spark, data_dir, name) for name in names}, numbers)
+    tables = {name: read_table(spark, data_dir, name) for name in inputs_of(numbers)}
+    return analyze(tables, numbers)
 
 
 def _publish(number: int, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:

@@ -1,6 +1,6 @@
 """The crash report as a whole: which analysis fills which file, and how each file is laid out."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -70,18 +70,24 @@ HEADLINES = (1, 2, 7)
 
 
 def analyze(
-    tables: Mapping[str, DataFrame], only: Collection[int] = SHEETS, *, has_repeats: bool = True
+    tables: Mapping[str, DataFrame],
+    only: Collection[int] = SHEETS,
+    *,
+    has_repeats: bool = True,
+    per: Sequence[str] = (),
 ) -> dict[int, DataFrame]:
     """The lazy results of the analyses `only`, by number, from their inputs by name.
 
     Only the colour list of analysis 8 has to drop repeated rows, which shuffles all unit columns.
-    `has_repeats=False` saves that for inputs that are distinct already.
+    `has_repeats=False` saves that for inputs that are distinct already. `per` is as in `analyses`.
     """
 
-    def speeding_makes(persons: DataFrame, units: DataFrame, charges: DataFrame) -> DataFrame:
-        colors = analyses.common_colors(units.distinct() if has_repeats else units)
-        states = analyses.leading_plate_states(units)
-        return analyses.makes_by_speeding_units(persons, units, charges, colors, states)
+    def speeding_makes(
+        persons: DataFrame, units: DataFrame, charges: DataFrame, per: Sequence[str]
+    ) -> DataFrame:
+        colors = analyses.common_colors(units.distinct() if has_repeats else units, per=per)
+        states = analyses.leading_plate_states(units, per=per)
+        return analyses.makes_by_speeding_units(persons, units, charges, colors, states, per=per)
 
     plans = {
         1: analyses.crashes_with_man_killed,
@@ -94,7 +100,7 @@ def analyze(
         8: speeding_makes,
     }
     return {
-        number: plans[number](*[tables[name] for name in SHEETS[number].inputs])
+        number: plans[number](*[tables[name] for name in SHEETS[number].inputs], per=per)
         for number in require_analyses(only)
     }
 
@@ -107,17 +113,22 @@ def require_analyses(numbers: Collection[int]) -> list[int]:
     return sorted(set(numbers))
 
 
+def inputs_of(numbers: Collection[int]) -> list[str]:
+    """The tables that these analyses read."""
+    return sorted({name for number in numbers for name in SHEETS[number].inputs})
+
+
 def row_totals(results: Mapping[int, DataFrame]) -> DataFrame:
     """One row with each result's number of rows, under the name of its sheet."""
     return count_each({SHEETS[number].name: result for number, result in results.items()})
 
 
-def as_one_table(results: Mapping[int, DataFrame]) -> DataFrame:
-    """All results as rows of (`analysis`, `value_1`, `value_2`), the values as text."""
+def as_one_table(results: Mapping[int, DataFrame], per: Sequence[str] = ()) -> DataFrame:
+    """All results as rows of `per`, `analysis`, `value_1` and `value_2`, the values as text."""
 
     def as_text(number: int, result: DataFrame) -> DataFrame:
         columns = enumerate(SHEETS[number].columns, start=1)
         values = [F.col(name).cast("string").alias(f"value_{place}") for place, name in columns]
-        return result.select(F.lit(number).alias("analysis"), *values)
+        return result.select(*per, F.lit(number).alias("analysis"), *values)
 
     return stack(as_text(number, result) for number, result in results.items())
