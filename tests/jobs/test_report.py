@@ -141,6 +141,7 @@ def test_a_second_run_clears_up_after_a_stop(spark, tmp_path, settings, monkeypa
 
 def test_some_analyses_can_be_run_and_shown_alone(spark, tmp_path, settings, capsys):
     del settings["OUTPUT_FILE_PATH"]["ANALYSIS_1"]
+    (tmp_path / "in" / "charges").write_text("not needed, so never read")
     run_command(spark, tmp_path, settings, "report", "--only", "2", "6", "--show")
     assert written(tmp_path) == {2: ANSWERS[2], 6: ANSWERS[6]}
     assert "07801" in capsys.readouterr().out
@@ -157,6 +158,24 @@ def test_the_extract_accounts_for_every_row(spark, settings):
     assert ("damages", 3 * 9 + 2 * 5) in rows(account, "table_name", "text_chars")
 
 
+def test_bad_records_stop_the_job_unless_they_have_a_quarantine(spark, tmp_path, settings):
+    # Broken on purpose.
+    bad = ["x1,1,SPEED", "x1,1,SPEED", '3.0,1,"A\nB"', "101,one,SPEED", "101,1,SPEED,extra"]
+    with (tmp_path / "in" / "charges").open("a") as charges:
+        charges.write("\n".join(bad))
+    with pytest.raises(ValueError, match="(?s)in/charges: bad .*QUARANTINE_PATH"):
+        run_command(spark, tmp_path, settings, "report")
+    assert not (tmp_path / "out").exists()
+
+    settings["QUARANTINE_PATH"] = str(tmp_path / "bad")
+    account = report.extract(spark, ReportConfig.from_dict(settings), names=["charges"]).account()
+    assert rows(account.drop("text_chars")) == [("charges", 10, 1, 3, 2, 1, 5, 0, 4, 0)]
+    run_command(spark, tmp_path, settings, "report")
+    assert written(tmp_path) == ANSWERS
+    quarantine = rows(spark.read.parquet(f"{tmp_path}/bad/charges.parquet"), "record", "copies")
+    assert quarantine == sorted((record, bad.count(record)) for record in set(bad))
+
+
 def test_extracted_tables_serve_the_other_queries(spark, tmp_path, settings):
     data_dir = str(tmp_path / "tables")
     run_command(spark, tmp_path, settings, "extract", "--output", data_dir)
@@ -195,7 +214,7 @@ def test_a_bad_path_is_named(spark, tmp_path, settings, section, key, path, comp
 
 
 @pytest.mark.parametrize(
-    ("key", "value"), [("FILES_PER_OUTPUT", 0), ("MULTI_LINE", "no"), ("INPUT_FILE_PATH", [])]
+    ("key", "value"), [("FILES_PER_OUTPUT", 0), ("QUARANTINE_PATH", ""), ("INPUT_FILE_PATH", [])]
 )
 def test_a_bad_setting_is_named(settings, key, value):
     with pytest.raises(ValueError, match=key):

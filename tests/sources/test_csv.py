@@ -1,14 +1,15 @@
 from datetime import datetime
-from itertools import product
+from itertools import cycle, product
 
 import pytest
 from pyspark.sql.types import StructType
 
 from tests.support import data_files, frame, rows, values
-from wreckon.sources.csv import read_csv, write_csv
+from wreckon.sources.csv import REJECT, UNREADABLE, parse_csv, read_csv, write_csv
 
 # Garbled on purpose: every short mix of the characters that CSV dialects treat specially.
 AWKWARD = ["".join(chars) for size in (1, 2, 3) for chars in product('",\\\n\r #é\0', repeat=size)]
+NOTES = "id long, text string"
 
 
 @pytest.mark.parametrize("columns", [("text", "ts"), ("ts", "text"), ("text",)])
@@ -44,25 +45,62 @@ def test_an_empty_table_still_gets_its_header(spark, tmp_path, files):
     assert [path.read_text() for path in data_files(tmp_path)] == ["id\n"]
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_columns_are_found_by_name_in_a_spreadsheet_export(spark, tmp_path, multi_line):
+def test_columns_are_found_by_name_in_a_spreadsheet_export(spark, tmp_path):
     path = tmp_path / "export.csv"
-    path.write_bytes("\ufeffZIP,Remark,ID\r\n07801,NA,1\r\n07801,NA,1\r\n,x,NA\r\n".encode())
+    path.write_bytes("\ufeffZIP,Remark,ID,\r\n07801,NA,1,\r\n07801,NA,1,\r\n,x,,\r\n".encode())
     schema = StructType.fromDDL("id long, zip string")
-    found = read_csv(spark, str(path), schema, multi_line=multi_line, drop_repeats=True)
+    found = read_csv(spark, str(path), schema, drop_repeats=True)
     assert rows(found, "id", "zip", "Remark") == [(None, None, "x"), (1, "07801", "NA")]
 
 
-@pytest.mark.parametrize(("last_text", "is_split"), [('a ""b""', True), ("a\nb", False)])
-def test_a_large_file_is_split_unless_a_record_spans_lines(
-    spark, tmp_path, configure, monkeypatch, last_text, is_split
+@pytest.mark.parametrize("text", ['a ""b""', 'a\n\n3,b\r\n""c""\r', "line\n" * 700], ids=len)
+def test_one_file_is_read_by_many_tasks_wherever_its_records_are_cut(
+    spark, tmp_path, configure, text
 ):
-    monkeypatch.setattr("wreckon.sources.csv.LARGE_FILE_BYTES", 1_000)
-    configure({"spark.sql.files.maxPartitionBytes": "1000"})
-    (tmp_path / "large.csv").write_text("id,text\n" + '1,"a, b"\n' * 999 + f'2,"{last_text}"\n')
-    found = read_csv(spark, str(tmp_path), StructType.fromDDL("id int, text string"))
-    assert rows(found) == [(1, "a, b")] * 999 + [(2, last_text.replace('""', '"'))]
-    assert (found.rdd.getNumPartitions() > 1) == is_split
+    configure({"spark.sql.files.maxPartitionBytes": "997"})
+    numbers = range(20_000 // len(text))
+    ends = cycle(["\n", "\r\n"])
+    content = "id,text\n" + "".join(f'{number},"{text}"{next(ends)}' for number in numbers)
+    (tmp_path / "large.csv").write_bytes(content.encode())
+    assert spark.read.text(str(tmp_path), lineSep="\n").rdd.getNumPartitions() > 10
+    found = read_csv(spark, str(tmp_path), StructType.fromDDL(NOTES))
+    assert rows(found) == [(number, text.replace('""', '"')) for number in numbers]
+
+
+@pytest.mark.parametrize("header", ["ID,TEXT\r\n", "ID,TEXT\n"])
+@pytest.mark.parametrize("last", ["POLE", '"PO\nLE"'])
+def test_every_record_is_either_typed_or_rejected(spark, tmp_path, header, last):
+    # Broken on purpose, with both kinds of line end.
+    bad = {"  ": "field_count", "4,GATE,extra": "field_count", "5": "field_count", "ID,TEXT": "id"}
+    bad |= {"x1,A": "id", "3.0,A": "id", " 7,A": "id", f"{'9' * 19},A": "id", '6,a""b': "quoting"}
+    content = f"{header}1,FENCE\n+2,GATE\r\n\r\n\n" + "\r\n".join(bad) + f"\n3,{last}"
+    (tmp_path / "mixed.csv").write_bytes(content.encode())
+    parsed = parse_csv(spark, str(tmp_path), StructType.fromDDL(NOTES)).collect()
+    good = sorted((row.id, row.text) for row in parsed if not row[REJECT])
+    assert good == [(1, "FENCE"), (2, "GATE"), (3, last.strip('"'))]
+    rejects = [row[REJECT] for row in parsed if row[REJECT]]
+    assert sorted((reject.record, reject.reason) for reject in rejects) == sorted(bad.items())
+    assert all(reject.file.endswith("mixed.csv") for reject in rejects)
+
+
+@pytest.mark.parametrize(
+    ("lines", "problem"),
+    [
+        ('1,"FENCE\n2,GATE\n3,POLE\n', "a quote is not closed"),
+        ('1,12" PIPE\n2,GATE\n3,6" POLE\n', "a quote is not closed"),
+        ("1,FENCE\nx2,GATE\n", "bad id in the record 'x2,GATE'"),
+    ],
+)
+def test_a_broken_file_fails_a_strict_read_by_name(spark, tmp_path, lines, problem):
+    (tmp_path / "broken.csv").write_text(f"id,text\n{lines}")
+    with pytest.raises(Exception, match=f"broken.csv: {problem}"):
+        read_csv(spark, str(tmp_path), StructType.fromDDL(NOTES)).count()
+
+
+def test_a_lenient_column_keeps_the_text_that_it_cannot_read(spark, tmp_path):
+    (tmp_path / "ages.csv").write_text("id,text\nNA,a\n1,b\n")
+    parsed = parse_csv(spark, str(tmp_path), StructType.fromDDL(NOTES), lenient=["id"])
+    assert rows(parsed, "id", UNREADABLE, REJECT) == [(None, "id=NA", None), (1, None, None)]
 
 
 def test_types_can_be_inferred_and_the_header_left_out(spark, tmp_path):
@@ -74,7 +112,7 @@ def test_types_can_be_inferred_and_the_header_left_out(spark, tmp_path):
 def test_a_file_with_its_columns_swapped_fails_the_read(spark, tmp_path):
     (tmp_path / "1.csv").write_text("a,b\n1,2\n")
     (tmp_path / "2.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Exception, match="header does not conform"):
+    with pytest.raises(Exception, match=r"[12].csv: the header differs"):
         read_csv(spark, str(tmp_path), StructType.fromDDL("a int, b int")).collect()
 
 

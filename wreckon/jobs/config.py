@@ -14,6 +14,7 @@ from wreckon.sources.paths import matching, qualified, require_path
 
 INPUT_SECTION = "INPUT_FILE_PATH"
 OUTPUT_SECTION = "OUTPUT_FILE_PATH"
+QUARANTINE_KEY = "QUARANTINE_PATH"
 INPUT_KEYS = {table: f"{table.upper()}_DATA_PATH" for table in FEEDS}
 OUTPUT_KEYS = {number: f"ANALYSIS_{number}" for number in SHEETS}
 
@@ -22,13 +23,14 @@ OUTPUT_KEYS = {number: f"ANALYSIS_{number}" for number in SHEETS}
 class ReportConfig:
     """Input paths by table name and output paths by analysis number.
 
-    `files_per_output` and `multi_line` are as in `write_csv` and `read_csv`.
+    `files_per_output` is as in `write_csv`. Bad input records are set aside below `quarantine`;
+    without that folder they stop the job.
     """
 
     inputs: Mapping[str, str]
     outputs: Mapping[int, str]
     files_per_output: int | None = 1
-    multi_line: bool | None = None
+    quarantine: str | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, path: str, only: Collection[int] = SHEETS) -> "ReportConfig":
@@ -51,13 +53,13 @@ class ReportConfig:
             inputs=_paths(settings, INPUT_SECTION, INPUT_KEYS),
             outputs=_paths(settings, OUTPUT_SECTION, output_keys),
             files_per_output=settings.get("FILES_PER_OUTPUT", cls.files_per_output),
-            multi_line=settings.get("MULTI_LINE", cls.multi_line),
+            quarantine=settings.get(QUARANTINE_KEY),
         )
         files = config.files_per_output
         if files is not None and (not isinstance(files, int) or files < 1):
             raise ValueError("FILES_PER_OUTPUT must be null or a whole number of at least 1")
-        if not isinstance(config.multi_line, bool | None):
-            raise ValueError("MULTI_LINE must be true, false or null")
+        if config.quarantine is not None:
+            require_path(config.quarantine, QUARANTINE_KEY)
         return config
 
     def check_paths(self, spark: SparkSession, further_outputs: Mapping[str, str]) -> None:

@@ -13,15 +13,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wreckon.jobs.config import INPUT_KEYS, OUTPUT_KEYS, ReportConfig
+from wreckon.functions.aggregates import sum_where
+from wreckon.jobs.config import INPUT_KEYS, OUTPUT_KEYS, QUARANTINE_KEY, ReportConfig
 from wreckon.operators.counting import count_rows_by, stack
-from wreckon.plans.report.layout import HEADLINES, SHEETS, analyze
-from wreckon.schemas import FEEDS, TABLES
+from wreckon.plans.report.layout import HEADLINES, SHEETS, analyze, inputs_of
+from wreckon.schemas import FEEDS, TABLES, UNIT_KEY
 from wreckon.session import run_together
-from wreckon.sources.csv import read_csv
+from wreckon.sources.csv import REJECT, UNREADABLE, complaint, parse_csv
 from wreckon.sources.parquet import table_path, write_parquet
 from wreckon.sources.paths import require_path
-from wreckon.sources.scratch import materialize, new_folder
+from wreckon.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -30,49 +31,100 @@ _COPIES = "_copies"
 
 @dataclass(frozen=True)
 class Extract:
-    """The four inputs by name, each different row once with the number of its copies."""
+    """The inputs by name: each different record, good or bad, with the number of its copies."""
 
     counted: Mapping[str, DataFrame]
 
     @property
     def tables(self) -> dict[str, DataFrame]:
-        """The typed tables without repeated rows."""
-        return {name: rows.drop(_COPIES) for name, rows in self.counted.items()}
+        """The typed tables without bad or repeated records."""
+        return {name: _good_rows(records) for name, records in self.counted.items()}
 
     def account(self) -> DataFrame:
-        """Per table, the figures to reconcile with its sender: rows, crashes and amount of text."""
-
-        def totals(name: str, rows: DataFrame) -> DataFrame:
-            texts = [f"`{column}`" for column, data_type in rows.dtypes if data_type == "string"]
-            return rows.agg(
+        """Per table, the figures to reconcile with its sender.
+
+        `rows_read` is the sum of `rows_kept`, `repeated_rows` and the three kinds of bad records:
+        `wrong_field_rows`, `bad_id_rows` (with `bad_ids` different texts) and `other_bad_rows`.
+        `crashes`, `text_chars` and `partly_read_rows` describe the rows kept.
+        """
+        reason = F.col(REJECT)["reason"]
+        is_good = reason.isNull()
+
+        def totals(name: str, records: DataFrame) -> DataFrame:
+            columns = _good_rows(records).dtypes
+            texts = [f"`{column}`" for column, data_type in columns if data_type == "string"]
+            bad_id = F.when(reason == "crash_id", F.col(REJECT)["value"])
+            return records.agg(
                 F.lit(name).alias("table_name"),
                 F.sum(_COPIES).alias("rows_read"),
-                F.count("*").alias("rows_kept"),
+                sum_where(_COPIES, reason == "field_count").alias("wrong_field_rows"),
+                sum_where(_COPIES, reason == "crash_id").alias("bad_id_rows"),
+                F.count_distinct(bad_id).alias("bad_ids"),
+                sum_where(_COPIES, ~reason.isin("field_count", "crash_id")).alias("other_bad_rows"),
+                F.count_if(is_good).alias("rows_kept"),
+                (sum_where(_COPIES, is_good) - F.count_if(is_good)).alias("repeated_rows"),
                 F.count_distinct("crash_id").alias("crashes"),
                 F.sum(F.length(F.concat_ws("", *texts))).alias("text_chars"),
+                F.count(UNREADABLE).alias("partly_read_rows"),
             )
 
-        return stack(totals(name, rows) for name, rows in self.counted.items()).fillna(0)
+        return stack(totals(name, records) for name, records in self.counted.items()).fillna(0)
+
 
+def _good_rows(counted: DataFrame) -> DataFrame:
+    return counted.where(F.col(REJECT)["reason"].isNull()).drop(REJECT, UNREADABLE, _COPIES)
 
-def extract(spark: SparkSession, config: ReportConfig, data_dir: str | None = None) -> Extract:
-    """Parse the four inputs, drop repeated rows and keep the rest as Parquet tables.
 
-    The tables replace those in `data_dir`, or go to scratch space without one. Files may have more
-    columns than the report needs. Those count in telling rows apart.
+def extract(
+    spark: SparkSession,
+    config: ReportConfig,
+    data_dir: str | None = None,
+    names: Collection[str] = FEEDS,
+) -> Extract:
+    """Parse the inputs `names` and drop repeated rows. With `data_dir`, replace its tables by them.
+
+    A record is bad if its quoting, its number of fields or one of its keys is wrong. Those of each
+    input replace its Parquet table in the quarantine folder: `file`, `reason`, the offending
+    `value`, the unchanged `record` and its `copies`. Without that folder, the first stops the job.
+
+    Another number or time that can't be read, such as an age of 'NA', becomes null. Its text still
+    tells rows apart, as do any columns beyond those that the report needs.
     """
-    data_dir = new_folder(spark, "extract") if data_dir is None else data_dir
-    config.check_paths(spark, {f"table {name}": table_path(data_dir, name) for name in FEEDS})
+    folders = {"table": data_dir, QUARANTINE_KEY: config.quarantine}
+    given = {kind: folder for kind, folder in folders.items() if folder is not None}
+    targets = {f"{kind} {name}": table_path(given[kind], name) for kind in given for name in names}
+    config.check_paths(spark, targets)
 
     def load_table(name: str) -> DataFrame:
-        rows = read_csv(spark, config.inputs[name], TABLES[name], multi_line=config.multi_line)
-        missing = [column.upper() for column in FEEDS[name].names if column not in rows.columns]
+        lenient = set(TABLES[name].names) - set(UNIT_KEY)
+        records = parse_csv(spark, config.inputs[name], TABLES[name], lenient=lenient)
+        missing = [column.upper() for column in FEEDS[name].names if column not in records.columns]
         if missing:
             raise ValueError(f"{INPUT_KEYS[name]}: the header lacks {', '.join(missing)}")
-        counted = count_rows_by(rows, [f"`{column}`" for column in rows.columns], _COPIES)
-        return write_parquet(counted, table_path(data_dir, name))
-
-    return Extract(run_together(spark, load_table, FEEDS))
+        columns = [f"`{column}`" for column in records.columns]
+        counted = materialize(count_rows_by(records, columns, _COPIES))
+        _set_aside(counted.where(F.col(REJECT)["reason"].isNotNull()), name, config.quarantine)
+        return counted
+
+    extracted = Extract(run_together(spark, load_table, names))
+    if data_dir is not None:
+        tables = extracted.tables
+        run_together(
+            spark, lambda name: write_parquet(tables[name], targets[f"table {name}"]), names
+        )
+    return extracted
+
+
+def _set_aside(bad: DataFrame, name: str, quarantine: str | None) -> None:
+    example = bad.select(complaint()).first()
+    if quarantine is not None:
+        rejects = bad.select(f"{REJECT}.*", F.col(_COPIES).alias("copies"))
+        stored = write_parquet(rejects, table_path(quarantine, name))
+        if example:
+            (count,) = stored.agg(F.sum("copies")).first()
+            log.warning("%d records of %s were set aside, such as %s", count, name, example[0])
+    elif example:
+        raise ValueError(f"{example[0]}; give a {QUARANTINE_KEY} to set such records aside")
 
 
 def transform(
@@ -105,7 +157,7 @@ def load(
 def run(spark: SparkSession, config: ReportConfig) -> dict[int, DataFrame]:
     """Extract, transform and load. Returns the results by analysis number."""
     with _stage("extract"):
-        tables = extract(spark, config).tables
+        tables = extract(spark, config, names=inputs_of(config.outputs)).tables
     with _stage("transform"):
         results = transform(spark, tables, config.outputs)
         for number in sorted(results.keys() & HEADLINES):

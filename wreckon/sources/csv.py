@@ -1,68 +1,136 @@
 """CSV source and sink in the dialect of RFC 4180, so that any text reads back as written."""
 
-import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DoubleType,
+    IntegerType,
+    IntegralType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+from wreckon.functions.csv_lines import split_fields
+from wreckon.sources.csv_records import read_records
 from wreckon.sources.paths import require_path
 
-log = logging.getLogger(__name__)
-
-LARGE_FILE_BYTES = 256 * 2**20
+REJECT = "_reject"
+UNREADABLE = "_unreadable"
 
 # A quote is escaped by doubling it, so a backslash is an ordinary character.
 _DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 _TO_THE_MICROSECOND = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_INTEGER = r"\A[+-]?[0-9]+\z"
+_INFERRED_TYPES = (IntegerType(), LongType(), DoubleType(), BooleanType(), TimestampNTZType())
 
 
-def read_csv(
+def parse_csv(
     spark: SparkSession,
     path: str,
     schema: StructType | None = None,
     *,
     header: bool = True,
-    multi_line: bool | None = None,
-    drop_repeats: bool = False,
+    lenient: Collection[str] = (),
 ) -> DataFrame:
-    """Read a CSV file, folder or glob. Empty fields and values that don't fit their type are null.
+    """One typed row for every record of a CSV file, folder or glob. Empty fields are null.
 
     With a header, the columns of `schema` are found by name in any case and order, and further
-    columns are kept as text; a file whose header differs from the others fails the read. Without
-    `schema`, types are inferred at the price of a second pass.
+    columns are kept as text. Without `schema`, types are inferred at the price of another pass.
 
-    `multi_line` allows line breaks inside quotes, but then each file is read by one task. If it is
-    left open, large files are searched for such breaks first, and are split if there are none.
+    A bad record has only nulls and the struct `REJECT`: its `file`, its unchanged `record`, and the
+    `reason`, which is 'quoting', 'field_count' or the first column whose `value` doesn't fit its
+    type. In the columns `lenient`, such a value becomes null instead and is kept in `UNREADABLE`.
     """
-    require_path(path)
-    if multi_line is None:
-        multi_line = not _is_worth_splitting(spark, path)
-    reader = spark.read.options(**_DIALECT, header=header, multiLine=multi_line)
-    if schema is None:
-        rows = reader.csv(path, inferSchema=True)
-    else:
-        names = reader.csv(path).columns if header else []
-        rows = reader.csv(path, schema=_in_file_order(schema, names), enforceSchema=False)
+    names, records = read_records(spark, require_path(path), header)
+    # As a generator's output, the fields are split once and not again for every column.
+    records = records.withColumn("fields", F.explode(F.array(split_fields("record"))))
+    if not header or not names:
+        names = [""] * len(names) if schema is None else schema.names
+    layout = _in_file_order(schema or StructType(), names)
+    layout = _inferred(records, layout) if schema is None else layout
+
+    texts = {field.name: _field(index) for index, field in enumerate(layout)}
+    values = {field.name: _typed(texts[field.name], field.dataType) for field in layout}
+    typed = [f.name for f in schema or layout if f.name in texts and f.dataType != StringType()]
+    misfits = {name: texts[name].isNotNull() & values[name].isNull() for name in typed}
+    reason = F.when(F.col("fields").isNull(), "quoting")
+    reason = reason.when(F.size("fields") != len(layout), "field_count")
+    for name in (name for name in typed if name not in lenient):
+        reason = reason.when(misfits[name], name)
+    notes = [F.when(misfits[n], F.concat(F.lit(f"{n}="), texts[n])) for n in typed if n in lenient]
+    values[UNREADABLE] = F.nullif(F.concat_ws("; ", *notes), F.lit(""))
+
+    is_good = F.col("reason").isNull()
+    position = F.array_position(F.lit(layout.names).cast("array<string>"), F.col("reason"))
+    culprit = F.get("fields", position.cast("int") - 1).alias("value")
+    return records.withColumn("reason", reason).select(
+        *[F.when(is_good, value).alias(name) for name, value in values.items()],
+        F.when(~is_good, F.struct("file", "reason", culprit, "record")).alias(REJECT),
+    )
+
+
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    *,
+    header: bool = True,
+    drop_repeats: bool = False,
+) -> DataFrame:
+    """The rows of `parse_csv`, for files that must be flawless: a bad record fails the read."""
+    parsed = parse_csv(spark, path, schema, header=header)
+    checked = parsed.where(
+        F.when(F.col(REJECT).isNull(), True).otherwise(F.raise_error(complaint()))
+    )
+    rows = checked.drop(REJECT, UNREADABLE)
     return rows.distinct() if drop_repeats else rows
 
 
-def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
-    """Some file is too large for one task, and no line of any file ends inside quotes."""
-    lines = spark.read.text(path)
-    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
-        return False
-    if lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty():
-        return True
-    log.warning("%s has line breaks inside quotes, so its large files cannot be split", path)
-    return False
+def complaint() -> Column:
+    """A message on a rejected record that names its file."""
+    file, reason, record = (F.col(REJECT)[name] for name in ("file", "reason", "record"))
+    return F.format_string("%s: bad %s in the record '%.200s'", file, reason, record)
+
+
+def _field(index: int) -> Column:
+    return F.nullif(F.get("fields", index), F.lit(""))
+
+
+def _typed(text: Column, kind: DataType) -> Column:
+    """The value, or null if the text isn't one. A cast alone would accept padded integers."""
+    value = text.try_cast(kind)
+    return F.when(text.rlike(_INTEGER), value) if isinstance(kind, IntegralType) else value
 
 
 def _in_file_order(schema: StructType, names: Sequence[str]) -> StructType:
-    declared = {field.name.lower(): field for field in schema}
-    fields = [declared.get(name.lower(), StructField(name, StringType())) for name in names]
-    return StructType(fields) if fields else schema
+    """A field for each name. An empty or repeated name is replaced by `_c` and its position."""
+    declared, fields = {field.name.lower(): field for field in schema}, {}
+    for index, name in enumerate(names):
+        name = name if name and name.lower() not in fields else f"_c{index}"
+        fields[name.lower()] = declared.get(name.lower(), StructField(name, StringType()))
+    return StructType(list(fields.values()))
+
+
+def _inferred(records: DataFrame, layout: StructType) -> StructType:
+    """For each column, the first type that all its values fit, or else text."""
+
+    def fits(index: int, kind: DataType) -> Column:
+        return F.count(_typed(_field(index), kind)) == F.greatest(F.count(_field(index)), F.lit(1))
+
+    checks = [
+        F.array(*[fits(index, kind) for kind in _INFERRED_TYPES]) for index in range(len(layout))
+    ]
+    (found,) = records.where(F.size("fields") == len(layout)).agg(F.array(*checks)).first()
+    types = [*_INFERRED_TYPES, StringType()]
+    chosen = [types[[*fitting, True].index(True)] for fitting in found]
+    return StructType([StructField(*column) for column in zip(layout.names, chosen)])
 
 
 def write_csv(
@@ -74,19 +142,25 @@ def write_csv(
     order_by: Sequence[str] = (),
     columns: Sequence[str] = ("*",),
     trim: bool = True,
+    folder_per: str | None = None,
+    keep_other_folders: bool = False,
 ) -> None:
     """Write `columns` of `df` as a folder of at most `files` files, replacing earlier output.
 
     With `order_by`, the files in name order hold the rows in that order. `trim` strips blanks and
     control characters around each value. With `files=None` every task writes a file of its own,
     which is the choice for tables that grow with the data.
+
+    With `folder_per`, each value of that column gets a subfolder `<column>=<value>`. Those of
+    other values are replaced too, unless `keep_other_folders` is set.
     """
     require_path(path)
     if df is None:
         raise ValueError(f"there is no table to write to {path}")
     if files is not None and files < 1:
         raise ValueError(f"files must be at least 1, got {files}")
-    rows = _into_files(df, files, order_by).select(*columns)
+    folders = [folder_per] if folder_per else []
+    rows = _into_files(df, files, order_by and [*folders, *order_by]).select(*folders, *columns)
     rows.write.options(
         **_DIALECT,
         header=header,
@@ -94,8 +168,9 @@ def write_csv(
         ignoreTrailingWhiteSpace=trim,
         timestampNTZFormat=_TO_THE_MICROSECOND,
         # A lone null would make an empty line, which readers skip.
-        nullValue='""' if len(rows.columns) == 1 else "",
-    ).csv(path, mode="overwrite")
+        nullValue='""' if len(rows.columns) == len(folders) + 1 else "",
+        partitionOverwriteMode="dynamic" if keep_other_folders else "static",
+    ).partitionBy(folders).csv(path, mode="overwrite")
 
 
 def _into_files(df: DataFrame, files: int | None, order_by: Sequence[str]) -> DataFrame:
