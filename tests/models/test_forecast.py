@@ -6,6 +6,7 @@ import pytest
 from tests.support import assert_as_in_sql, rows, table, values
 from wreckon.models.forecast import county_crash_forecast, forecast_crashes
 from wreckon.plain_sql import statement
+from wreckon.sources.parquet import read_table
 
 
 def test_actuals_and_baselines_are_exact_and_forecasts_finite(spark, any_dir):
@@ -14,10 +15,22 @@ def test_actuals_and_baselines_are_exact_and_forecasts_finite(spark, any_dir):
     assert all(0 <= crashes < math.inf for crashes in values(forecast, "forecast"))
 
 
-def test_the_forecast_beats_the_plain_mean(spark, large_sample_dir):
+@pytest.mark.parametrize("percent", [0, 15, 33])
+@pytest.mark.parametrize("county", ["county", "'Ash'"])
+def test_the_forecast_beats_the_plain_mean_with_many_crashes_in_one_minute(
+    spark, large_sample_dir, percent, county
+):
+    misdated = f"pmod(hash(crash_id), 100) < {percent}"
+    crashes = read_table(spark, large_sample_dir, "crashes").selectExpr(
+        "crash_id",
+        f"if({misdated}, TIMESTAMP_NTZ '2023-05-05 12:00', crash_ts) AS crash_ts",
+        f"if({misdated}, {county}, county) AS county",
+    )
     errors = [f"sum(pow({name} - actual, 2))" for name in ("forecast", "baseline")]
-    forecast, baseline = county_crash_forecast(spark, large_sample_dir).selectExpr(*errors).first()
+    found = forecast_crashes(crashes, 2024).selectExpr(*errors, "sum(forecast) / sum(actual)")
+    forecast, baseline, total = found.first()
     assert forecast <= 0.8 * baseline
+    assert total == pytest.approx(1, abs=0.05)
 
 
 def test_trend_and_season_are_continued_despite_a_stray_date_and_without_peeking(spark):

@@ -2,13 +2,15 @@
 
 Small counties have too few crashes to show a season of their own. Trend and season are therefore
 learned from all counties together, and each county gets its usual share of that forecast.
+
+Every month counts, but under a robust loss: a month swollen by misdated reports, or a stray date
+a century ago, moves neither the curve nor the counties' shares.
 """
 
 import math
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +19,12 @@ from wreckon.sources.parquet import read_table
 from wreckon.sources.scratch import materialize
 
 _WAVES_PER_YEAR = (1, 2)
-_MONTHS_FOR_SEASON = 12
-_MONTHS_FOR_TREND = 18
-# A month with less than this share of the busiest one holds stray dates, not a month's reports.
-_LEAST_COVERAGE = 0.1
+_REWEIGHTINGS = 30
+# On the log scale: the usual size of a yearly trend or a wave, and the least scatter of months.
+_USUAL_EFFECT = 0.2
+_LEAST_SCATTER = 0.01
+# A month this many times the usual scatter off the curve keeps a quarter of its say.
+_TOLERANCE = 4
 
 
 def forecast_crashes(crashes: DataFrame, year: int) -> DataFrame:
@@ -33,44 +37,59 @@ def forecast_crashes(crashes: DataFrame, year: int) -> DataFrame:
     # Months are numbered so that January of `year` is 0.
     month_nbr = (F.year("crash_month") - year) * 12 + F.month("crash_month") - 1
     past = counts.withColumn("month_nbr", month_nbr).where(F.col("month_nbr") < 0)
-    first_month, all_crashes = past.agg(F.min("month_nbr"), F.sum("crashes")).first()
+    totals = past.groupBy("month_nbr").sum("crashes").orderBy("month_nbr").collect()
+    months, sizes = np.array(totals or [(-1, 1)]).T
+    curve, say = _fit_curve(months, np.log(sizes))
 
-    totals = past.groupBy("month_nbr").agg(F.sum("crashes").alias("crashes"))
-    share = F.col("past_crashes") / F.lit(all_crashes)
+    # A month adds to the shares as if it had the size that the curve expects, or less.
+    scaled = say * np.minimum(np.exp(_terms(months) @ curve), sizes)
+    part = F.col("crashes") * _by_month(months, scaled / scaled.sum() / sizes)
+    ahead = np.arange(12)
     return (
         past.groupBy("county")
-        .agg(F.sum("crashes").alias("past_crashes"))
-        .withColumn("month_nbr", F.explode(F.sequence(F.lit(0), F.lit(11))))
+        .agg(F.sum("crashes").alias("past_crashes"), F.sum(part).alias("share"))
+        .withColumn("month_nbr", F.explode(F.lit(ahead.tolist())))
         .withColumn("crash_month", F.add_months(F.lit(date(year, 1, 1)), "month_nbr"))
         .join(counts, ["county", "crash_month"], "left")
         .select(
             "county",
             "crash_month",
             F.coalesce("crashes", F.lit(0)).alias("actual"),
-            (F.col("past_crashes") / -F.lit(first_month)).alias("baseline"),
-            (share * _expected_total(totals)).alias("forecast"),
+            (F.col("past_crashes") / -int(months[0])).alias("baseline"),
+            (F.col("share") * _by_month(ahead, np.exp(_terms(ahead) @ curve))).alias("forecast"),
         )
     )
 
 
-def _expected_total(totals: DataFrame) -> Column:
-    """Fit the logarithm of the monthly totals, and return the total expected for a `month_nbr`."""
-    busiest = totals.select(F.max("crashes")).scalar()
-    covered = totals.where(F.col("crashes") >= busiest * _LEAST_COVERAGE)
-    months, mean = covered.agg(F.count("*"), F.avg("crashes")).first()
-    if months < _MONTHS_FOR_SEASON:
-        return F.lit(mean)
-
-    terms = {"trend": F.col("month_nbr") / 12} if months >= _MONTHS_FOR_TREND else {}
-    for waves in _WAVES_PER_YEAR:
-        angle = F.col("month_nbr") * (math.tau * waves / 12)
-        terms |= {f"sin_{waves}": F.sin(angle), f"cos_{waves}": F.cos(angle)}
-    assembler = VectorAssembler(inputCols=list(terms), outputCol="features")
-    examples = assembler.transform(covered.withColumns({**terms, "label": F.log("crashes")}))
-    model = LinearRegression(weightCol="crashes", regParam=1e-6).fit(examples)
-    weights = model.coefficients.toArray().tolist()
-    effects = [term * weight for term, weight in zip(terms.values(), weights)]
-    return F.exp(sum(effects) + model.intercept)
+def _by_month(months: np.ndarray, values: np.ndarray) -> Column:
+    return F.map_from_arrays(F.lit(months.tolist()), F.lit(values.tolist()))[F.col("month_nbr")]
+
+
+def _terms(months: np.ndarray) -> np.ndarray:
+    """A row for each month: 1, the time in years, and the waves of the season."""
+    angles = np.outer(months, _WAVES_PER_YEAR) * math.tau / 12
+    return np.column_stack([np.ones(len(months)), months / 12, np.sin(angles), np.cos(angles)])
+
+
+def _fit_curve(months: np.ndarray, logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The weights of `_terms` under the loss of Geman and McClure, and each month's say in them.
+
+    The fit starts from the median change on the same month a year before, which no outlier can
+    tilt. A weak pull towards 0 keeps trend and season sensible where the months are few.
+    """
+    _, later, earlier = np.intersect1d(months, months + 12, return_indices=True)
+    terms = _terms(months)
+    curve = np.zeros(terms.shape[1])
+    curve[1] = np.median([0, *(logs[later] - logs[earlier])])
+    curve[0] = np.median(logs - terms @ curve)
+    pull = np.diag(np.arange(len(curve)) > 0) / _USUAL_EFFECT**2
+    for _ in range(_REWEIGHTINGS):
+        errors = logs - terms @ curve
+        scatter = max(1.48 * np.median(np.abs(errors)), _LEAST_SCATTER, 1 / len(months) ** 2)
+        say = (1 + (errors / (_TOLERANCE * scatter)) ** 2) ** -2
+        weighted = terms.T * say / scatter**2
+        curve = np.linalg.solve(weighted @ terms + pull, weighted @ logs)
+    return curve, say
 
 
 def county_crash_forecast(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
