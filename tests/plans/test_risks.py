@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.support import rows, table
+from tests.support import duck, rows, table
 from wreckon.plans.statistics import risks
 from wreckon.plans.timelines.backlog import nowcast_crashes, report_backlog_nowcast
 
@@ -35,6 +35,22 @@ def test_adjusting_for_damage_removes_the_bias_of_harder_crashes(spark):
     assert (found.adjusted_ratio, found.crude_ratio) == pytest.approx((2, 82 / 14))
 
 
+def test_blame_is_counted_only_against_a_unit_recorded_as_blameless(spark):
+    young, old = {"prsn_age": 19}, {"prsn_age": 55}
+    collisions = [(young, old, "NA")] * 6 + [(old, young, "NA")] * 2
+    collisions += [(old, young, factor) for factor in (None, "UNKNOWN", "DROWSY")]
+    persons, units = [], []
+    for crash_id, (first, second, factor) in enumerate(collisions):
+        for unit_nbr, (person, own_factor) in enumerate([(first, "TOO FAST"), (second, factor)]):
+            key = {"crash_id": crash_id, "unit_nbr": unit_nbr}
+            persons.append(key | person | {"prsn_nbr": 1})
+            units.append(key | {"contrib_factr_id": own_factor})
+    found = risks.fault_ratios(
+        table(spark, "primary_person", persons), table(spark, "units", units)
+    )
+    assert rows(found) == [(None, 10, 6, 2, 3), (None, 50, 2, 6, 1 / 3)]
+
+
 def test_a_long_record_outweighs_two_unlucky_crashes(spark):
     roads = {1: (2, 2), 2: (200, 100), **{road: (200, 50 + road) for road in range(3, 9)}}
     cases = [(road, n < hurt) for road, (size, hurt) in roads.items() for n in range(size)]
@@ -58,7 +74,31 @@ def test_a_steady_pattern_of_delays_is_extrapolated_exactly(spark):
     ]
 
 
-def test_the_nowcast_closes_most_of_the_gap_to_the_final_count(spark, large_sample_dir):
-    latest = report_backlog_nowcast(spark, large_sample_dir).where("crash_month = '2024-06-01'")
+def test_a_county_that_has_sent_nothing_yet_gets_its_usual_part(spark):
+    crashes = [
+        {
+            "county": county,
+            "crash_ts": datetime(2024, month, 9),
+            "reported_ts": datetime(2024, sent, 9),
+        }
+        for month in range(1, 4)
+        for county, sent in [("Ash", month), ("Ash", month + 1), ("Birch", month + 1)] * 5
+        if sent < 4
+    ]
+    found = nowcast_crashes(numbered(spark, "crashes", crashes))
+    (march,) = found.where("county = 'Birch' AND crash_month = '2024-03-01'").collect()
+    assert (march.reported, march.expected) == (0, pytest.approx(10 * 10 / 35))
+
+
+@pytest.mark.parametrize(
+    ("given", "month"), [(date(2024, 6, 1), "2024-06-01"), (None, "2024-12-01")]
+)
+def test_the_nowcast_closes_most_of_the_gap_and_loses_no_crash(
+    spark, large_sample_dir, given, month
+):
+    found = report_backlog_nowcast(spark, large_sample_dir, given)
+    latest = found.where(f"crash_month = '{month}'")
     reported, expected, eventual = latest.groupBy().sum("reported", "expected", "eventual").first()
     assert abs(expected - eventual) < (eventual - reported) / 2
+    crashes = duck(large_sample_dir, "SELECT count(DISTINCT crash_id) FROM crashes").fetchone()
+    assert rows(found.groupBy().sum("eventual")) == [crashes]

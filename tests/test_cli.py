@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_as_in_sql, data_files
+from tests.support import assert_as_in_sql, data_files, values
 from wreckon import cli
 from wreckon.catalog import QUERIES
 from wreckon.jobs.config import ReportConfig
@@ -30,6 +30,15 @@ def test_a_query_keeps_its_files_and_its_result_in_the_output_folder(spark, odd_
     assert data_files(tmp_path / name)[0].read_text().startswith("DRVR_ZIP,crash_count\n")
 
 
+def test_parameters_of_a_query_can_be_set(spark, odd_dir, tmp_path):
+    command = ["query", "report_backlog_nowcast", "--data", odd_dir, "--output", str(tmp_path)]
+    cli.main([*command, "--set", "last_month=2023-12-01"], spark)
+    stored = spark.read.parquet(str(tmp_path / "report_backlog_nowcast.parquet")).dropna()
+    assert str(max(values(stored, "crash_month"))) == "2023-12-01"
+    with pytest.raises(ValueError, match="no parameter year"):
+        cli.main([*command, "--set", "year=2023"], spark)
+
+
 def test_only_streams_can_be_kept_running(spark, odd_dir):
     with pytest.raises(ValueError, match="are for streams"):
         cli.main(["query", "casualty_cube", "--data", odd_dir, "--every", "1 minute"], spark)

@@ -4,7 +4,9 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import SparkSession
 
 from wreckon.catalog import QUERIES
@@ -30,7 +32,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         with start_session(master=arguments.master) as session:
             try:
                 arguments.run(session, arguments)
-            except (ValueError, FileNotFoundError) as error:
+            except (ValueError, FileNotFoundError, SparkRuntimeException) as error:
                 parser.exit(2, f"{parser.prog}: error: {error}\n")
 
 
@@ -57,6 +59,14 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name", help="a query from `list`")
     query.add_argument("--data", required=True, help="folder that holds <table>.parquet")
     query.add_argument("--output", help="folder to write to; without it the first rows are printed")
+    query.add_argument(
+        "--set",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a parameter of the query: a whole number, a date, or dates with commas between them",
+    )
     pace = query.add_mutually_exclusive_group()
     pace.add_argument("--every", help="keep a stream running, with a batch every, say, '1 minute'")
     pace.add_argument("--peek", action="store_true", help="print what a stream has stored so far")
@@ -64,6 +74,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _setting(text: str) -> tuple[str, int | date | list[date]]:
+    name, value = text.split("=")
+    if value.isdigit():
+        return name, int(value)
+    days = [date.fromisoformat(part) for part in value.split(",")]
+    return name, days if len(days) > 1 else days[0]
+
+
 def _list_queries() -> None:
     for name, query in QUERIES.items():
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
@@ -92,6 +110,11 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
         raise ValueError("--every and --peek are for streams, and need their --output folder")
     options = {"output_dir": arguments.output, "pace": pace}
     options = {name: value for name, value in options.items() if name in accepted}
+    settable = [name for name in list(accepted)[2:] if name not in options]
+    for name, value in arguments.set:
+        if name not in settable:
+            raise ValueError(f"{arguments.name} has no parameter {name}; it takes {settable}")
+        options[name] = value
     result = query(spark, arguments.data, **options)
     if arguments.output is None or pace.peek:
         result.show(truncate=False)

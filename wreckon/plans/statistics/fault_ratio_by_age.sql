@@ -2,7 +2,10 @@ WITH verdicts AS (
     SELECT
         crash_id,
         unit_nbr,
-        count(*) FILTER (contrib_factr_id NOT IN ('NA', 'UNKNOWN')) > 0 AS at_fault
+        CASE
+            WHEN bool_or(contrib_factr_id NOT IN ('NA', 'UNKNOWN')) THEN true
+            WHEN bool_or(contrib_factr_id = 'NA') THEN false
+        END AS at_fault
     FROM units
     WHERE crash_id IS NOT NULL AND unit_nbr IS NOT NULL
     GROUP BY crash_id, unit_nbr

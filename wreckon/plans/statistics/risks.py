@@ -53,20 +53,20 @@ def belt_risk_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 def fault_ratios(persons: DataFrame, units: DataFrame) -> DataFrame:
     """Per gender and decade of age, the motorists `blamed` for a collision and the `blameless`.
 
-    Only collisions of two units count in which just one has a contributing factor. The other was
-    merely there, so the blameless show how much of the traffic a group makes up (quasi-induced
-    exposure). A `fault_ratio` above 1 marks a group that causes more than its share.
+    Only collisions of two units count in which one has a contributing factor and the other is
+    recorded as having none, by 'NA'. That one was merely there, so the blameless show how much of
+    the traffic a group makes up (quasi-induced exposure). A `fault_ratio` above 1 marks a group
+    that causes more than its share.
     """
     blamed, unit = F.col("blamed"), F.col("unit_nbr")
-    verdicts = (
-        units.dropna(subset=UNIT_KEY)
-        .groupBy(*UNIT_KEY)
-        .agg(any_row(crash.is_known("contrib_factr_id")).alias("blamed"))
-    )
+    cleared = any_row(F.col("contrib_factr_id") == codes.NOT_AVAILABLE)
+    verdict = F.when(any_row(crash.is_known("contrib_factr_id")), True).when(cleared, False)
+    verdicts = units.dropna(subset=UNIT_KEY).groupBy(*UNIT_KEY).agg(verdict.alias("blamed"))
+    one_of_each = (F.count_if(blamed) == 1) & (F.count_if(~blamed) == 1)
     collisions = lookup(
         verdicts,
         CRASH_KEY,
-        ((F.count("*") == 2) & (F.count_if(blamed) == 1)).alias("clear_cut"),
+        ((F.count("*") == 2) & one_of_each).alias("clear_cut"),
         F.max(F.when(blamed, unit)).alias("blamed_unit"),
         F.max(F.when(~blamed, unit)).alias("blameless_unit"),
     )

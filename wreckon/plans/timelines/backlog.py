@@ -7,62 +7,91 @@ from pyspark.sql import functions as F
 
 from wreckon.functions import clock
 from wreckon.functions.aggregates import sum_where
-from wreckon.operators.counting import count_distinct_by
+from wreckon.operators.counting import count_distinct_by, stack
 from wreckon.schemas import CRASH_KEY
 from wreckon.sources.parquet import read_table
 from wreckon.sources.scratch import materialize
 
 
-def nowcast_crashes(crashes: DataFrame, last_month: date) -> DataFrame:
+def nowcast_crashes(crashes: DataFrame, last_month: date | None = None) -> DataFrame:
     """Each county's months as they looked at the end of `last_month`, and as they will look.
 
-    `reported` is what had come by then, `completeness` the share that this is likely to be of
-    all, and `expected` the resulting total. `eventual` is the total in the table, for comparison.
+    `reported` is what had come by then, and `completeness` the share that this is likely to be of
+    all. `expected` adds the county's usual part of the month's missing reports (Bornhuetter and
+    Ferguson, 1972), so a county that has sent none yet has an estimate too. `eventual` is the total
+    in the table, for comparison; later and undated crashes have nothing but that.
+
+    By default, `last_month` is the latest that both the crashes and their reports have reached.
     """
+    months = {name: clock.month_of(f"{name}_ts") for name in ("crash", "reported")}
+    timed = crashes.withColumns({f"{name}_month": month for name, month in months.items()})
+    keys = ["county", "crash_month", "reported_month"]
+    counts = materialize(count_distinct_by(timed, keys, CRASH_KEY, "crashes"))
+    if last_month is None:
+        (last_month,) = counts.agg(F.least(F.max("crash_month"), F.max("reported_month"))).first()
+    now = F.trunc(F.lit(last_month).cast("date"), "month")
 
-    def months_since_crash(day: Column) -> Column:
-        return F.months_between(F.trunc(day, "month"), "crash_month").cast("int")
+    def months_since_crash(month: Column) -> Column:
+        return F.months_between(month, "crash_month").cast("int")
 
-    timed = crashes.withColumn("crash_month", clock.month_of("crash_ts")).withColumns(
-        {
-            "age": months_since_crash(F.lit(last_month)),
-            "delay": F.greatest(months_since_crash(clock.day_of("reported_ts")), F.lit(0)),
-        }
+    delay = F.greatest(months_since_crash(F.col("reported_month")), F.lit(0))
+    cells = _with_empty_months(counts, now).withColumns(
+        {"age": months_since_crash(now), "delay": delay}
     )
-    month = ["county", "crash_month", "age"]
-    past = timed.where(F.col("age") >= 0)
-    counts = materialize(count_distinct_by(past, [*month, "delay"], CRASH_KEY, "crashes"))
     has_come = F.col("delay") <= F.col("age")
+    all_reported = cells.agg(sum_where("crashes", has_come)).scalar()
+    share = F.try_divide(F.sum("reported").over(Window.partitionBy("county")), all_reported)
     return (
-        counts.groupBy(*month)
+        cells.groupBy("county", "crash_month", "age")
         .agg(sum_where("crashes", has_come).alias("reported"), F.sum("crashes").alias("eventual"))
-        .where(F.col("reported") > 0)
-        .join(_completeness(counts.where(has_come)), "age")
-        .withColumn("expected", F.col("reported") / F.col("completeness"))
+        .withColumn("share", F.coalesce(share, F.lit(0)))
+        .join(_outlook(cells.where(has_come)), "age", "left")
+        .withColumn("expected", F.col("reported") + F.col("share") * F.col("missing"))
         .select("county", "crash_month", "reported", "completeness", "expected", "eventual")
     )
 
 
-def _completeness(counts: DataFrame) -> DataFrame:
-    """The share of a month's reports that have come at each `age`, by the chain-ladder method.
+def _with_empty_months(counts: DataFrame, now: Column) -> DataFrame:
+    """Add a count of 0 for each county in `now` and in every earlier month that has crashes."""
+    earlier = counts.where(F.col("crash_month") < now)
+    months = earlier.agg(F.array_append(F.collect_set("crash_month"), now)).scalar()
+    grid = counts.select("county").distinct().withColumn("months", months)
+    zeros = grid.select(
+        "county", F.explode("months").alias("crash_month"), F.lit(0).alias("crashes")
+    )
+    return stack([counts, zeros])
+
 
-    The months that have reached an age show by what factor the count grew at that age. A younger
-    month still has all later factors ahead of it. The window holds one row per month of age.
+def _outlook(counts: DataFrame) -> DataFrame:
+    """For the month of each `age`, its `completeness` and the number of reports still `missing`.
+
+    This is the chain-ladder method. The months that have reached an age show by what factor the
+    count grew at that age, and a younger month still has all later factors ahead of it. A month
+    without any report is taken to be like the last one with some. The windows hold a row per month.
     """
     delays = counts.groupBy("age", "delay").agg(F.sum("crashes").alias("crashes"))
-    before = sum_where("crashes", F.col("delay") < F.col("age"))
-    growth = (
-        delays.withColumn("age", F.explode(F.sequence("delay", "age")))
-        .groupBy("age")
-        .agg(F.log(F.try_divide(F.sum("crashes"), before)).alias("log_growth"))
+    before = sum_where("crashes", F.col("delay") < F.col("step"))
+    steps = (
+        delays.withColumn("step", F.explode(F.sequence("delay", "age")))
+        .groupBy("step")
+        .agg(
+            F.log(F.try_divide(F.sum("crashes"), before)).alias("log_growth"),
+            sum_where("crashes", F.col("age") == F.col("step")).alias("so_far"),
+        )
+    )
+    oldest_first = Window.orderBy(F.desc("step"))
+    ahead = F.sum("log_growth").over(oldest_first.rowsBetween(Window.unboundedPreceding, -1))
+    completeness = F.col("completeness")
+    total = F.last(F.nullif("so_far", F.lit(0)) / completeness, True).over(oldest_first)
+    return steps.withColumn("completeness", F.exp(-F.coalesce(ahead, F.lit(0)))).select(
+        F.col("step").alias("age"),
+        completeness,
+        (F.coalesce(total, F.lit(0)) * (1 - completeness)).alias("missing"),
     )
-    later = Window.orderBy(F.desc("age")).rowsBetween(Window.unboundedPreceding, -1)
-    ahead = F.coalesce(F.sum("log_growth").over(later), F.lit(0))
-    return growth.select("age", F.exp(-ahead).alias("completeness"))
 
 
 def report_backlog_nowcast(
-    spark: SparkSession, data_dir: str, last_month: date = date(2024, 6, 1)
+    spark: SparkSession, data_dir: str, last_month: date | None = None
 ) -> DataFrame:
-    """Monthly crashes per county, corrected for the reports that were still to come."""
+    """Monthly crashes per county, corrected for the reports that are still to come."""
     return nowcast_crashes(read_table(spark, data_dir, "crashes"), last_month)
