@@ -89,7 +89,7 @@ def test_people_who_share_a_vehicle_or_a_street_stay_apart(spark):
         *[twin | {"crash_id": 99, "prsn_nbr": seat} for seat in (1, 2)],
     ]
     linked = link(spark, reports)
-    repeaters = linked.where("repeat_offender")
+    repeaters = linked.where("driver_crashes > 1")
     assert rows(repeaters, "crash_id", "driver_id", "driver_crashes", "alcohol_crashes") == [
         (0, "0-1-1", 2, 1),
         (1, "0-1-1", 2, 1),
@@ -97,6 +97,36 @@ def test_people_who_share_a_vehicle_or_a_street_stay_apart(spark):
     assert linked.select("driver_id").distinct().count() == len(reports) - 1
 
 
+def test_moves_and_one_bad_row_keep_a_driver_whole_but_fleet_users_stay_apart(spark):
+    def in_month(report: dict, month: int, **changes) -> dict:
+        return report | {
+            "crash_ts": datetime(2022, month, 1),
+            "drvr_zip": f"300{month:02}",
+        } | changes
+
+    mover, mistyped, renter = (motorist(number) | {"prsn_age": 40} for number in range(3))
+    reports = [in_month(mover, month) for month in range(1, 7)]
+    reports += [mistyped] * 3 + [mistyped | {"prsn_age": 4}]
+    reports += [in_month(renter, month) for month in (1, 2)]
+    reports += [in_month(renter, month, prsn_age=month * 9) for month in range(5, 10)]
+    found = pairs_within(rows(link(spark, reports), "crash_id", "driver_id"))
+    assert found == {*combinations(range(6), 2), *combinations(range(6, 9), 2)}
+
+
+def test_only_repeated_offences_at_the_wheel_make_a_repeat_offender(spark):
+    drunk, blamed = {"prsn_alc_rslt_id": "Positive"}, {"contrib_factr_id": "TOO FAST"}
+    histories = [
+        (drunk, blamed),
+        (blamed, {"contrib_factr_id": "NA"}),
+        [drunk | {"prsn_nbr": 2}] * 2,
+    ]
+    reports = [motorist(n) | crash for n, history in enumerate(histories) for crash in history]
+    found = rows(
+        link(spark, reports), "crash_id", "driver_crashes", "offence_crashes", "repeat_offender"
+    )
+    assert [row[1:] for row in found[::2]] == [(2, 2, True), (2, 1, False), (2, 0, False)]
+
+
 def test_every_record_is_listed_once(spark, any_dir):
     linked = driver_record_linkage(spark, any_dir).select("crash_id", "unit_nbr", "prsn_nbr")
     assert_as_in_sql(linked, any_dir, statement("person_records"))

@@ -1,8 +1,9 @@
 """Recognising one person in the reports of different crashes. The reports carry no names.
 
-Records that agree on all fields of a match rule are taken for one person, unless something among
-them shows that they are several. Matches chain, so a person is followed through a move and a
-misread vehicle number in turn. Records are grouped by their match keys, never compared in pairs.
+Records that agree on all fields of a match rule are taken for one person. Where something among
+them shows that they are several, they are split by it. Matches chain, so a person is followed
+through a move and a misread vehicle number in turn. Records are grouped by their match keys, never
+compared in pairs.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,7 @@ from wreckon.functions.predicates import all_of
 from wreckon.functions.text import tidy_code, tidy_zip
 from wreckon.functions.vin import identifies_vehicle, vin_status
 from wreckon.operators.graph import item_components
-from wreckon.operators.joins import distinct_after_join, lookup
+from wreckon.operators.joins import flag_matches, lookup
 from wreckon.operators.overlap import keep_frequent
 from wreckon.plans.timelines.histories import crash_times
 from wreckon.schemas import CRASH_KEY, UNIT_KEY
@@ -32,33 +33,36 @@ _MATCH_RULES = {
     "vehicle number unread": ("home_zip", "prsn_gndr_id", "birth_year", "veh_mod_year", *_LOOKS),
 }
 
-# A key that has been seen at more homes than this belongs to the users of a fleet vehicle.
-_MOST_HOMES = 3
-
 
 def link_persons(persons: DataFrame, units: DataFrame, crashes: DataFrame) -> DataFrame:
     """Each person record with the `driver_id` that it shares with the records linked to it.
 
     The id is 'crash-unit-person' of the first of them. `driver_crashes` and `alcohol_crashes`
-    count that person's crashes, and a `repeat_offender` has more than one.
+    count that person's crashes. `offence_crashes` are those in which they drove, and either tested
+    positive or had a contributing factor. A `repeat_offender` has more than one of these.
     """
     evidence = materialize(_evidence(persons, units, crashes))
-    records = evidence.groupBy("item").agg(any_row(F.col("alcohol")).alias("alcohol"))
+    kinds = ["alcohol", "offence"]
+    records = evidence.groupBy("item").agg(*[any_row(F.col(kind)).alias(kind) for kind in kinds])
     linked = materialize(item_components(_shared_keys(evidence)).join(records, "item"))
+    per_crash = linked.groupBy("component", "item.crash_id").agg(
+        F.min("item").alias("first"), *[F.bool_or(kind).alias(kind) for kind in kinds]
+    )
     drivers = lookup(
-        linked,
+        per_crash,
         ["component"],
-        F.min("item").alias("first"),
-        F.count_distinct("item.crash_id").alias("crashes"),
-        F.count_distinct(F.when(F.col("alcohol"), F.col("item.crash_id"))).alias("with_alcohol"),
+        F.min("first").alias("first"),
+        F.count("*").alias("crashes"),
+        *[F.count_if(kind).alias(f"with_{kind}") for kind in kinds],
     )
     first = F.coalesce("first", "item")
-    return records.join(linked.drop("alcohol").join(drivers, "component"), "item", "left").select(
+    counts = {kind: F.coalesce(f"with_{kind}", F.col(kind).cast("long")) for kind in kinds}
+    return records.join(linked.drop(*kinds).join(drivers, "component"), "item", "left").select(
         "item.*",
         F.concat_ws("-", *[first[name] for name in _PERSON_KEY]).alias("driver_id"),
         F.coalesce("crashes", F.lit(1)).alias("driver_crashes"),
-        F.coalesce("with_alcohol", F.col("alcohol").cast("long")).alias("alcohol_crashes"),
-        F.col("crashes").isNotNull().alias("repeat_offender"),
+        *[count.alias(f"{kind}_crashes") for kind, count in counts.items()],
+        (counts["offence"] > 1).alias("repeat_offender"),
     )
 
 
@@ -80,6 +84,7 @@ def _evidence(persons: DataFrame, units: DataFrame, crashes: DataFrame) -> DataF
         tidy_zip("drvr_zip").alias("home_zip"),
         crash.known_age().alias("age"),
         crash.tested_positive().alias("alcohol"),
+        crash.is_at_wheel().alias("drove"),
     )
     vehicle = F.struct(
         F.when(identifies_vehicle(), F.col("vin")).alias("vin"),
@@ -87,12 +92,15 @@ def _evidence(persons: DataFrame, units: DataFrame, crashes: DataFrame) -> DataF
         *map(_known_code, _LOOKS),
     )
     tidied = units.withColumn("vin", tidy_code("vin"))
-    vehicles = lookup(tidied, UNIT_KEY, F.max(vehicle).alias("vehicle"))
+    blamed = any_row(crash.is_known("contrib_factr_id")).alias("blamed")
+    vehicles = lookup(tidied, UNIT_KEY, F.max(vehicle).alias("vehicle"), blamed)
     return (
-        people.join(vehicles.select(*UNIT_KEY, "vehicle.*"), UNIT_KEY, "left")
+        people.join(vehicles.select(*UNIT_KEY, "vehicle.*", "blamed"), UNIT_KEY, "left")
         .join(crash_times(crashes), CRASH_KEY, "left")
-        .withColumn("birth_year", F.year(clock.day_of("crash_ts")) - F.col("age"))
-        .drop(*UNIT_KEY, "age", "crash_ts")
+        .withColumn("day", clock.day_of("crash_ts"))
+        .withColumn("birth_year", F.year("day") - F.col("age"))
+        .withColumn("offence", F.col("drove") & (F.col("alcohol") | F.col("blamed")))
+        .drop(*UNIT_KEY, "age", "crash_ts", "drove", "blamed")
     )
 
 
@@ -111,41 +119,52 @@ def _match_keys() -> Column:
 def _shared_keys(evidence: DataFrame) -> DataFrame:
     """The records (`item`) under each match key (`group`) that fits one person in several crashes.
 
-    As the data grows, strangers come to share the weaker keys. They then contradict each other,
-    and the key links nobody.
+    Nobody is in one crash twice, so records that share a key and a crash don't count under it.
     """
     keyed = evidence.withColumn("group", F.explode(_match_keys()))
-    keyed = keyed.select("item", "group", "vin", "prsn_gndr_id", "birth_year", "home_zip")
+    keyed = keyed.select("item", "group", "vin", "prsn_gndr_id", "birth_year", "home_zip", "day")
     repeated = materialize(keep_frequent(keyed, "group", 2))
-    members = repeated.select("item", "group").join(_keys_of_one_person(repeated), "group")
-    return materialize(distinct_after_join(members))
-
+    parted = repeated.join(_doubts(repeated, evidence), "group")
+    telling = [F.when(F.col(f"{name}_differs"), trait) for name, trait in _traits().items()]
+    group = F.xxhash64("group", *[F.coalesce(trait, F.lit(0)) for trait in telling])
+    sightings = parted.groupBy(group.alias("group"), "item.crash_id").agg(
+        F.min("item").alias("item"), F.max("item").alias("last")
+    )
+    alone = materialize(sightings.where("item = last").select("item", "group"))
+    return materialize(keep_frequent(alone, "group", 2))
 
-def _keys_of_one_person(keyed: DataFrame) -> DataFrame:
-    """The keys (`group`) whose records span several crashes and don't contradict each other.
 
-    Texts are compared by their hash, as Spark aggregates numbers without sorting the rows.
-    """
+def _traits() -> dict[str, Column]:
+    """What can tell persons apart, as numbers, which Spark aggregates without sorting the rows."""
     gender = F.col("prsn_gndr_id")
-    traits = {
+    return {
         "gender": F.when(gender.isNotNull(), F.xxhash64(gender)),
         "vehicle": F.when(vin_status() == "valid", F.xxhash64("vin")),
-        "birth_year": F.col("birth_year"),
+        "birth": F.col("birth_year"),
         "home": F.col("home_zip").cast("int"),
     }
-    sightings = keyed.groupBy("group", "item.crash_id").agg(
-        (F.min(F.xxhash64("item")) == F.max(F.xxhash64("item"))).alias("alone"),
-        *[F.max(trait).alias(name) for name, trait in traits.items()],
-    )
-    fits = (
-        (F.count("*") > 1)
-        & F.bool_and("alone")
-        & F.min("gender").eqNullSafe(F.max("gender"))
-        & F.min("vehicle").eqNullSafe(F.max("vehicle"))
-        & (F.coalesce(F.max("birth_year") - F.min("birth_year"), F.lit(0)) <= 1)
-        & (F.count_distinct("home") <= _MOST_HOMES)
+
+
+def _doubts(keyed: DataFrame, evidence: DataFrame) -> DataFrame:
+    """For each key (`group`) and trait, whether it `<trait>_differs` more than one person's can.
+
+    A person may move any number of times. Homes do show several persons if two are seen on one
+    day, or if most homes of the vehicle belong to yet other people, as those of a fleet car do.
+    """
+    traits = _traits()
+    home = traits.pop("home")
+    homes = F.count_distinct(home)
+    of_vehicle = lookup(evidence, ["vin"], homes.alias("vehicle_homes")).where("vehicle_homes > 2")
+    by_day = keyed.dropna(subset="day").groupBy("group", "day").agg(homes.alias("homes"))
+
+    differs = {name: F.min(trait) != F.max(trait) for name, trait in traits.items()}
+    differs["birth"] = F.max("birth_year") - F.min("birth_year") > 1
+    differs["home"] = any_row(F.col("clash")) | ((homes > 1) & (F.max("vehicle_homes") > 2 * homes))
+    known = keyed.join(of_vehicle, "vin", "left")
+    known = flag_matches(known, by_day.where("homes > 1"), ["group"], "clash")
+    return lookup(
+        known, ["group"], *[doubt.alias(f"{name}_differs") for name, doubt in differs.items()]
     )
-    return lookup(sightings, ["group"], fits.alias("fits")).where("fits").drop("fits")
 
 
 def driver_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
