@@ -8,6 +8,9 @@ joined on its own.
 Each join first runs one job over the keys of a `screen`: any frame that is cheap to count and in
 which a key is crowded whenever it is in the sides. If none is, the join is a plain one. Counts
 only steer the spreading of work; the rows returned are always the same.
+
+Rows are dealt by a hash of all their columns, so pass them in before dropping the columns that
+tell them apart. Those that the result doesn't use are still pruned before the shuffle.
 """
 
 from collections.abc import Mapping, Sequence
@@ -76,14 +79,20 @@ def _join_in_tiles(sides: Sequence[DataFrame], keys: Sequence[str], strip_rows:
     tasks = int(crowded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def deal(own: str) -> DataFrame:
-        rows = named[own].join(crowded, list(keys), "left").fillna(dict.fromkeys(named, 1))
+        rows = named[own].withColumn("_lot", F.xxhash64(*named[own].columns))
+        rows = rows.join(crowded, list(keys), "left").fillna(dict.fromkeys(named, 1))
+        rows = rows.withColumn("_tile", F.lit(0))
         for name in named:
-            one_strip = F.pmod(F.xxhash64(*named[own].columns), name) + 1
-            all_strips = F.explode(F.sequence(F.lit(1), name))
-            rows = rows.withColumn(name, one_strip if name == own else all_strips)
-        return rows.repartition(tasks, *keys, *named)
-
-    return _join_all([deal(own) for own in named], [*keys, *named]).drop(*named)
+            first, strips = F.col("_tile") * F.col(name), F.col(name)
+            every = F.explode(F.sequence(first, first + strips - 1))
+            rows = rows.withColumn(
+                "_tile", first + F.pmod("_lot", strips) if name == own else every
+            )
+        # A key's tiles go to the tasks in turn; hashing them would give some tasks several more.
+        task = F.pmod(F.hash(*keys) + F.col("_tile"), F.lit(tasks)).cast("int")
+        return rows.drop("_lot", *named).withColumn("_task", task).repartitionById(tasks, "_task")
+
+    return _join_all([deal(own) for own in named], ["_task", *keys, "_tile"]).drop("_task", "_tile")
 
 
 def _strips_per_side(

@@ -26,12 +26,8 @@ def persons_beside_units(persons: DataFrame, units: DataFrame) -> DataFrame:
     """Each person with each row of their unit; `side` marks those of either kind left alone."""
     of_person = ["prsn_nbr", "prsn_injry_sev_id", "prsn_ethnicity_id"]
     of_unit = ["vin", "veh_body_styl_id"]
-    paired = tiled_full_join(
-        persons.distinct().select(*UNIT_KEY, *of_person),
-        units.distinct().select(*UNIT_KEY, *of_unit),
-        UNIT_KEY,
-        screen=stack([persons, units]),
-    )
+    screen = stack([persons, units])
+    paired = tiled_full_join(persons.distinct(), units.distinct(), UNIT_KEY, screen)
     alone = F.when(~F.col("has_right"), "person_only").when(~F.col("has_left"), "unit_only")
     return paired.select(*UNIT_KEY, alone.otherwise("both").alias("side"), *of_person, *of_unit)
 
@@ -44,8 +40,8 @@ def person_unit_full_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def wrecks_with_notes(units: DataFrame, damages: DataFrame) -> DataFrame:
     """Each heavily damaged unit row with each property note of its crash."""
     wrecks = units.where(crash.is_heavily_damaged())
-    sides = [wrecks.distinct().select(*UNIT_KEY, "vin", "fin_resp_type_id"), damages.distinct()]
-    return tiled_join(sides, CRASH_KEY, screen=stack([wrecks, damages]))
+    pairs = tiled_join([wrecks.distinct(), damages.distinct()], CRASH_KEY, stack([wrecks, damages]))
+    return pairs.select(*UNIT_KEY, "vin", "fin_resp_type_id", "damaged_property")
 
 
 def unit_damage_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,12 +51,9 @@ def unit_damage_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def charges_in_context(persons: DataFrame, units: DataFrame, charges: DataFrame) -> DataFrame:
     """Every combination of a charge, a person and a unit row that belong to one unit."""
-    sides = [
-        persons.distinct().select(*UNIT_KEY, "prsn_nbr", "drvr_lic_type_id"),
-        units.distinct().select(*UNIT_KEY, "vin", "veh_make_id"),
-        charges.distinct().select(*UNIT_KEY, "charge"),
-    ]
-    return tiled_join(sides, UNIT_KEY, screen=stack([persons, units, charges]))
+    sides = [persons, units, charges]
+    joined = tiled_join([side.distinct() for side in sides], UNIT_KEY, screen=stack(sides))
+    return joined.select(*UNIT_KEY, "prsn_nbr", "drvr_lic_type_id", "vin", "veh_make_id", "charge")
 
 
 def charged_person_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
