@@ -11,9 +11,9 @@ def keyed_table(spark, folder, **options) -> KeyedTable:
     return KeyedTable(spark, str(folder), StructType.fromDDL(COLUMNS), ["key"], **options)
 
 
-@pytest.mark.parametrize("snapshot_every", [2, 16])
-def test_the_newest_batch_decides_each_key(spark, tmp_path, snapshot_every):
-    stored = keyed_table(spark, tmp_path, snapshot_every=snapshot_every)
+@pytest.mark.parametrize("most_layers", [1, 2, 16])
+def test_the_newest_batch_decides_each_key(spark, tmp_path, most_layers):
+    stored = keyed_table(spark, tmp_path, most_layers=most_layers)
     stored.create(frame(spark, [("a", 0), ("a", 1), ("b", 0), ("b", 1), (None, 0)], COLUMNS))
     for batch, changes in enumerate([[("a", 2), (None, 2)], [("a", 3)], [("c", 4)]], start=1):
         stored.upsert(frame(spark, changes, COLUMNS), batch)
@@ -21,6 +21,28 @@ def test_the_newest_batch_decides_each_key(spark, tmp_path, snapshot_every):
     assert stored.last_batch() == 3
 
 
+def test_folders_stay_few_and_small_changes_leave_a_large_snapshot_alone(spark, tmp_path):
+    stored = keyed_table(spark, tmp_path)
+    stored.create(spark.range(50_000).selectExpr("md5(string(id)) AS key", "-1 AS value"))
+    snapshot, folders = file_contents(tmp_path / "snapshots"), []
+    for batch in range(1, 101):
+        stored.upsert(frame(spark, [(str(batch % 7), batch)], COLUMNS), batch)
+        folders.append(len(list(tmp_path.glob("*/batch=*"))))
+    assert max(folders) <= 24
+    assert file_contents(tmp_path / "snapshots") == snapshot
+    assert rows(stored.read().where("value > 0"), "value") == [(n,) for n in range(94, 101)]
+    assert stored.read().count() == 50_007
+
+
+def test_layers_of_an_earlier_run_are_merged_but_never_removed(spark, tmp_path):
+    keyed_table(spark, tmp_path).upsert(frame(spark, [("a", 0), ("b", 0)], COLUMNS), 0)
+    earlier, stored = file_contents(tmp_path), keyed_table(spark, tmp_path, most_layers=1)
+    for batch in range(1, 4):
+        stored.upsert(frame(spark, [("a", batch)], COLUMNS), batch)
+    assert rows(stored.read()) == [("a", 3), ("b", 0)]
+    assert earlier.items() <= file_contents(tmp_path).items()
+
+
 def test_a_batch_cut_short_is_unseen_until_it_is_written_again(spark, tmp_path):
     stored = keyed_table(spark, tmp_path)
     stored.upsert(frame(spark, [("a", 1)], COLUMNS), 0)

@@ -40,3 +40,30 @@ def make_temporary(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files below `folder`."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+class OwnFolders:
+    """The folders that one writer has newly made in this run. It can remove no others."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def claim(self, folder: str) -> None:
+        """Note that `folder` is about to be written. If it exists already, it stays foreign."""
+        file_system, location = _locate(self._spark, folder)
+        if not file_system.exists(location):
+            self._made.add(folder)
+
+    def retire(self, folder: str) -> None:
+        """Remove `folder` if it was claimed here, and else leave it."""
+        if folder in self._made:
+            self._made.remove(folder)
+            file_system, location = _locate(self._spark, folder)
+            file_system.delete(location, True)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wreckon.session import is_local
 from wreckon.sources.parquet import write_parquet
-from wreckon.sources.paths import child, make_temporary, require_path
+from wreckon.sources.paths import OwnFolders, child, make_temporary, require_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -54,3 +54,19 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     need, and Spark chooses between broadcast and shuffle from the table's true size.
     """
     return write_parquet(df, new_folder(df.sparkSession, "step"), partition_by)
+
+
+class Revisions:
+    """A table that a loop replaces again and again. Only its latest version stays on disk."""
+
+    def __init__(self, spark: SparkSession):
+        self._own = OwnFolders(spark)
+        self._latest = ""
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Like `materialize`. The table returned before may be read by `df`, but not afterwards."""
+        earlier, self._latest = self._latest, new_folder(df.sparkSession, "step")
+        self._own.claim(self._latest)
+        stored = write_parquet(df, self._latest)
+        self._own.retire(earlier)
+        return stored

@@ -7,17 +7,24 @@ A table has one writer at a time.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from wreckon.operators.counting import stack
 from wreckon.operators.joins import without_equals
 from wreckon.operators.ranking import last_per_key
-from wreckon.sources.paths import child, matching
+from wreckon.sources.paths import OwnFolders, child, matching, size_of
 
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
+def _write(rows: DataFrame, schema: StructType, path: str) -> None:
+    rows.select(*schema.names).write.options(**_MARK_SUCCESS).parquet(path, mode="overwrite")
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """A table made of numbered batches."""
@@ -33,8 +40,7 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store `rows` as batch `batch`, in place of an earlier attempt at it."""
-        writer = rows.select(*self.schema.names).write.options(**_MARK_SUCCESS)
-        writer.parquet(self._path(batch), mode="overwrite")
+        _write(rows, self.schema, self._path(batch))
 
     def read(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches, each with its `batch` number."""
@@ -48,12 +54,33 @@ class BatchTable:
         return child(self.folder, f"batch={batch}")
 
 
+class _Layer(NamedTuple):
+    """The outcome of the batches `first` to `last`. A snapshot starts before all batches, at -1."""
+
+    first: int
+    last: int
+
+    @classmethod
+    def at(cls, kind: str, name: str) -> "_Layer":
+        numbers = [int(number) for number in name.partition("=")[2].split("-")]
+        return cls(-1 if kind == "snapshots" else numbers[0], numbers[-1])
+
+    @property
+    def path(self) -> str:
+        if self.first < 0:
+            return f"snapshots/batch={self.last}"
+        return f"changes/batch={'-'.join(map(str, sorted(set(self))))}"
+
+
 class KeyedTable:
-    """A table whose rows are replaced by key: a snapshot and the batches of changes after it.
+    """A table whose rows are replaced by key: a snapshot and layers of changes on top of it.
+
+    An upsert writes only the changed rows. Beyond `most_layers`, the newest layers are merged, and
+    an older one is taken in only if it isn't much larger than they are. A large snapshot is thus
+    rewritten only when the changes have grown to about its size.
 
-    An upsert writes only the changed rows. Every `snapshot_every` batches they are folded into a
-    new snapshot, which keeps reads short. Folders older than the newest snapshot are no longer
-    read, and are left to the storage's own retention rules.
+    Merged layers are removed one merge later, which gives readers time to finish. Only those that
+    this object wrote are; the few that an earlier run left are ignored from then on.
     """
 
     def __init__(
@@ -62,57 +89,84 @@ class KeyedTable:
         folder: str,
         schema: StructType,
         keys: Sequence[str],
-        snapshot_every: int = 16,
+        most_layers: int = 12,
     ):
-        self._snapshots = BatchTable(spark, child(folder, "snapshots"), schema)
-        self._changes = BatchTable(spark, child(folder, "changes"), schema)
+        self._spark, self._folder, self._schema = spark, folder, schema
         self._keys = list(keys)
-        self._snapshot_every = snapshot_every
+        self._most_layers = most_layers
+        self._own = OwnFolders(spark)
+        self._superseded: list[_Layer] = []
 
     def last_batch(self) -> int | None:
         """The number of the newest complete batch, or None if nothing is stored yet."""
-        snapshot, changes = self._current_batches()
-        return max(snapshot + changes, default=None)
+        return max((layer.last for layer in self._live_layers()), default=None)
 
     def create(self, rows: DataFrame) -> None:
         """Store the first content as batch 0. Unlike changes, it may repeat a key."""
-        if self.last_batch() is not None:
-            raise FileExistsError(f"{self._snapshots.folder} already belongs to a table")
-        self._snapshots.write(rows, 0)
+        if self._live_layers():
+            raise FileExistsError(f"{self._folder} already belongs to a table")
+        self._store(rows, _Layer(-1, 0))
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Let `rows`, one per key, replace whatever their keys hold.
 
         The newest batch may be offered again and is then left as it is. An older one is refused.
         """
-        last_batch = self.last_batch()
-        if batch == last_batch:
+        layers = self._live_layers()
+        if layers and batch == layers[-1].last:
             return
-        if last_batch is not None and batch < last_batch:
-            raise ValueError(f"{self._changes.folder} is at batch {last_batch}, past {batch}")
-        self._changes.write(rows, batch)
-        _, changes = self._current_batches()
-        if len(changes) >= self._snapshot_every:
-            self.compact()
+        if layers and batch < layers[-1].last:
+            raise ValueError(f"{self._folder} is at batch {layers[-1].last}, past {batch}")
+        layers.append(_Layer(batch, batch))
+        self._store(rows, layers[-1])
+        if len(layers) > self._most_layers:
+            sizes = [size_of(self._spark, self._path(layer)) for layer in layers]
+            kept = max(len(layers) - 2, 0)
+            while kept and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
+                kept -= 1
+            self._merge(layers[kept:], _Layer(layers[kept].first if kept else -1, batch))
 
     def compact(self) -> None:
-        """Fold the changes into a new snapshot. Until that is complete, the old one is read."""
-        _, changes = self._current_batches()
-        if changes:
-            self._snapshots.write(self.read(), changes[-1])
+        """Fold all changes into a new snapshot. Until that is complete, the old layers are read."""
+        layers = self._live_layers()
+        if layers and layers[-1].first >= 0:
+            self._merge(layers, _Layer(-1, layers[-1].last))
 
     def read(self) -> DataFrame:
         """The table as of its newest complete batch."""
-        snapshot, changes = self._current_batches()
-        rows = self._snapshots.read(snapshot)
-        if changes:
-            changed = self._changes.read(changes)
-            newest = last_per_key(changed, self._keys, ["batch"]) if changes[1:] else changed
-            rows = without_equals(rows, changed, self._keys).unionByName(newest)
-        return rows.drop("batch")
-
-    def _current_batches(self) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if there is one, and the changes that came after it."""
-        snapshot = self._snapshots.batches()[-1:]
-        covered = max(snapshot, default=-1)
-        return snapshot, [batch for batch in self._changes.batches() if batch > covered]
+        return self._combined(self._live_layers())
+
+    def _live_layers(self) -> list[_Layer]:
+        """The complete layers that no larger one covers, oldest first."""
+        marks = matching(self._spark, child(self._folder, "{snapshots,changes}", "*", "_SUCCESS"))
+        complete = [_Layer.at(*mark.split("/")[-3:-1]) for mark in marks]
+        live = []
+        for layer in sorted(complete, key=lambda layer: (layer.first, -layer.last)):
+            if not live or layer.last > live[-1].last:
+                live.append(layer)
+        return live
+
+    def _combined(self, layers: Sequence[_Layer]) -> DataFrame:
+        def scan(*some: _Layer) -> DataFrame:
+            return self._spark.read.schema(self._schema).parquet(*map(self._path, some))
+
+        rows = scan(*[layer for layer in layers if layer.first < 0])
+        changes = [layer for layer in layers if layer.first >= 0]
+        if not changes:
+            return rows
+        changed = stack(scan(layer).withColumn("_batch", F.lit(layer.last)) for layer in changes)
+        newest = last_per_key(changed, self._keys, ["_batch"]) if changes[1:] else changed
+        return without_equals(rows, changed, self._keys).unionByName(newest.drop("_batch"))
+
+    def _merge(self, layers: Sequence[_Layer], merged: _Layer) -> None:
+        self._store(self._combined(layers), merged)
+        for layer in self._superseded:
+            self._own.retire(self._path(layer))
+        self._superseded = list(layers)
+
+    def _store(self, rows: DataFrame, layer: _Layer) -> None:
+        self._own.claim(self._path(layer))
+        _write(rows, self._schema, self._path(layer))
+
+    def _path(self, layer: _Layer) -> str:
+        return child(self._folder, layer.path)
