@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import frame, rows, values
 from wreckon.operators import graph, overlap, search
-from wreckon.sources.scratch import materialize
+from wreckon.sources.scratch import Revisions, materialize
 
 
 def random_groups(seed: int, items: int, groups: int) -> dict[int, set[int]]:
@@ -52,25 +52,22 @@ def test_components_hold_exactly_what_can_be_reached(spark):
         assert groups == len(set().union(*map(groups_of.get, reachable)))
 
 
-@pytest.mark.parametrize(
-    "options",
-    [
-        pytest.param({"cut_every": 100}, id="by passes"),
-        pytest.param({"cut_every": 1}, id="in tasks"),
-        pytest.param({"cut_every": 6, "task_rows": 20}, id="by both"),
-    ],
-)
-def test_hops_are_fewest_and_ties_go_to_the_smaller_source(spark, options):
+@pytest.mark.parametrize("seed", [2, 5])
+def test_hops_are_fewest_and_ties_go_to_the_smaller_source(spark, seed):
     chain = {item: {item, item + 1} for item in [*range(1_000, 1_025), *range(2_000, 2_012)]}
-    groups_of = random_groups(2, items=90, groups=50) | chain
-    sources = [*sorted(groups_of)[:4], 1_000, 1_024, 2_000]
+    rings = {base + n: {base + n, base + (n + 1) % 9} for base in (3_000, 4_000) for n in range(9)}
+    # A long chain is one link, so it reaches its end sooner than a shorter way through hubs.
+    shortcut = {5_000: {2_000, 5_000, -1}, 5_001: {5_000, 5_001, -2}, 5_002: {5_001, 2_011, -3}}
+    groups_of = random_groups(seed, items=90, groups=50) | chain | rings | shortcut
+    groups_of[6_000] = groups_of[1_005]
+    sources = [*sorted(groups_of)[:4], 1_000, 1_024, 2_000, 3_000]
     routes = defaultdict(list)
     for source in sources:
         for item, hops in distances(groups_of, source).items():
             routes[item].append((hops, source))
 
     starts = frame(spark, zip(sources), "item long")
-    found = search.hops_from(as_members(spark, groups_of), starts, **options)
+    found = search.hops_from(as_members(spark, groups_of), starts)
     assert rows(found) == sorted((item, *min(routes[item])) for item in routes)
 
 
@@ -95,6 +92,22 @@ def test_the_core_is_what_remains_after_peeling(spark):
     assert rows(graph.mutual_core(as_members(spark, groups_of), 3), "item", "group") == expected
 
 
+def test_peeling_a_long_tail_does_not_rewrite_the_core(spark, monkeypatch):
+    core = {item: {1, 2, 3} for item in range(2_000)}
+    tail = {item: {item, item + 1, 1} for item in range(5_000, 5_010)}
+    written, replace = [], Revisions.replace
+
+    def counting(self, df):
+        stored = replace(self, df)
+        written.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(Revisions, "replace", counting)
+    found = graph.mutual_core(as_members(spark, core | tail), 3)
+    assert set(values(found, "item")) == core.keys()
+    assert len(written) > 10 and sum(written) < 1.1 * 3 * len(core)
+
+
 @pytest.mark.parametrize("at_least", [1, 2, 3])
 def test_overlaps_are_those_of_a_full_comparison(spark, at_least):
     groups_of = random_groups(4, items=18, groups=120)

@@ -7,12 +7,16 @@ Where the input is `members`, distinct rows (`item`, `group`), two items are lin
 a group. The links themselves are never built, so a group of n items costs n rows and not n².
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wreckon.operators.joins import lookup
-from wreckon.operators.overlap import keep_frequent
-from wreckon.sources.scratch import materialize
+from wreckon.sources.scratch import Revisions, materialize
+
+# Handling a lost row takes about this many times the work of rewriting one that stays.
+_LOSSES_PER_REWRITE = 2
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,15 +26,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Brand and Todor, 2020): neighbours merge into a leader chosen by hash. The graph shrinks by a
     constant factor in each pass, so even one long chain takes only logarithmically many.
     """
-    merges = []
-    remaining = _simplified(edges)
+    merges, versions = [], Revisions(edges.sparkSession)
+    remaining = versions.replace(_simplified(edges))
     while not remaining.isEmpty():
         leaders = materialize(_leaders(remaining, seed=len(merges)))
         merges.append(leaders)
         for end in ("a", "b"):
             led = remaining.join(leaders.withColumnRenamed("node", end), end)
             remaining = led.drop(end).withColumnRenamed("component", end)
-        remaining = _simplified(remaining)
+        remaining = versions.replace(_simplified(remaining))
 
     labels = merges.pop() if merges else remaining.toDF("node", "component")
     for leaders in reversed(merges):
@@ -46,7 +50,7 @@ def with_component(df: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _simplified(edges: DataFrame) -> DataFrame:
     ends = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b"))
-    return materialize(ends.toDF("a", "b").distinct())
+    return ends.toDF("a", "b").distinct()
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -79,9 +83,40 @@ def item_components(members: DataFrame) -> DataFrame:
 
 
 def mutual_core(members: DataFrame, at_least: int) -> DataFrame:
-    """The largest set of rows in which each item has `at_least` groups and each group two items."""
-    rows_before, rows = None, members.count()
-    while rows and rows != rows_before:
-        members = materialize(keep_frequent(keep_frequent(members, "item", at_least), "group", 2))
-        rows_before, rows = rows, members.count()
+    """The largest set of rows in which each item has `at_least` groups and each group two items.
+
+    Each stored row carries the *slack* of its item and of its group: how many rows they can lose.
+    A pass shuffles and writes only the rows that are lost. The others are written anew only when
+    the passes have cost as much as that does, so a long tail doesn't rewrite a large core.
+    """
+    needs = {"item": at_least, "group": 2}
+    cores, losses = Revisions(members.sparkSession), Revisions(members.sparkSession)
+    while True:
+        members = cores.replace(_with_slack(members, needs))
+        lost = losses.replace(members.where("group_slack < 0"))
+        budget, lost_before, lost_rows = members.count() // _LOSSES_PER_REWRITE, 0, lost.count()
+        while lost_before < lost_rows <= budget:
+            budget -= lost_rows
+            lost = losses.replace(_with_fate(members, lost).where("doomed").drop("doomed"))
+            lost_before, lost_rows = lost_rows, lost.count()
+        members = _with_fate(members, lost).where("NOT doomed").select(*needs)
+        if lost_before == lost_rows:
+            return members
+
+
+def _with_slack(members: DataFrame, needs: Mapping[str, int]) -> DataFrame:
+    """The rows of the items that have enough groups, with `item_slack` and `group_slack`."""
+    for end, needed in needs.items():
+        slack = lookup(members, [end], (F.count("*") - needed).alias(f"{end}_slack"))
+        members = members.join(slack, end).where("item_slack >= 0")
     return members
+
+
+def _with_fate(members: DataFrame, lost: DataFrame) -> DataFrame:
+    """Mark as `doomed` the rows of the items and groups that have lost more than their slack."""
+    marked = members
+    for end in ("item", "group"):
+        spent = lookup(lost, [end], (F.count("*") > F.max(f"{end}_slack")).alias(f"{end}_spent"))
+        marked = marked.join(spent.where(f"{end}_spent"), end, "left")
+    doomed = F.coalesce("item_spent", "group_spent", F.lit(False))
+    return marked.select(*members.columns, doomed.alias("doomed"))

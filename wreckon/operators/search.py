@@ -1,98 +1,119 @@
 """Shortest distances over `members`: distinct rows (`item`, `group`) that link a group's items.
 
-The search goes breadth first from group to group, with one pass over the table per hop. A long
-chain would take very many, so now and then the graph still ahead is cut into its components. Those
-that are small enough are searched to their end in a task each, and only the others carry on.
+The search goes from group to group. Chains of groups without a branch are first contracted into
+single links by pointer doubling (Wyllie, 1979), so a chain of n groups costs log n passes and not
+n. Each pass of the search then shuffles and writes only what its frontier touches.
 """
 
-from collections import defaultdict
+from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wreckon.operators.counting import stack
-from wreckon.operators.graph import item_components
-from wreckon.operators.overlap import keep_frequent
-from wreckon.sources.scratch import materialize, new_folder
-from wreckon.sources.stored import BatchTable
+from wreckon.operators.joins import lookup
+from wreckon.sources.scratch import materialize
 
-_ROUTE = ["group", "source", "hops"]
+_ROUTE = ["hops", "source"]
+_TABLES_PER_FOLD = 8
 
 
-def hops_from(
-    members: DataFrame, sources: DataFrame, cut_every: int = 16, task_rows: int = 200_000
-) -> DataFrame:
+@dataclass(frozen=True)
+class _Network:
+    """`links` from a `group` `to` another with their `length`, and the rows of the `hubs`.
+
+    A hub is an item with three groups or more. Its groups are never paired.
+    """
+
+    links: DataFrame
+    hubs: DataFrame
+
+    def offers(self, routes: DataFrame) -> DataFrame:
+        """The best route to each group that lies one link or one hub beyond `routes`."""
+        carriers = _best(self.hubs.join(routes, "group"), "item")
+        carriers = materialize(carriers.withColumn("hops", F.col("hops") + 1))
+        return _best(stack([_along(self.links, routes), self.hubs.join(carriers, "item")]), "group")
+
+
+def hops_from(members: DataFrame, sources: DataFrame) -> DataFrame:
     """Each `item` that can be reached from the items in `sources`, with the fewest `hops`.
 
-    `source` is the smallest of the sources at that distance. The graph is cut after `cut_every`
-    passes, and a task takes components of up to `task_rows` rows. Neither changes the result.
+    `source` is the smallest of the sources at that distance.
     """
     sources = materialize(sources.select("item", F.col("item").alias("source")))
-    reached = _reach_groups(members, sources, cut_every, task_rows)
+    starts = materialize(_best(members.join(sources, "item").withColumn("hops", F.lit(1)), "group"))
+    network = _network(members)
+    passages = _passages(network, starts)
+    walks = _walks(network.links, passages)
+
+    junctions = _search(_Network(materialize(walks.where("NOT inner")), network.hubs), starts)
+    inwards = walks.where("inner").select("to", "group", "length").toDF("group", "to", "length")
+    reached = stack([junctions, _along(inwards, junctions)])
     routes = stack([sources.withColumn("hops", F.lit(0)), members.join(reached, "group")])
-    best = routes.groupBy("item").agg(F.min(F.struct("hops", "source")).alias("route"))
-    return best.select("item", "route.*")
-
-
-def _reach_groups(
-    members: DataFrame, sources: DataFrame, cut_every: int, task_rows: int
-) -> DataFrame:
-    """Each `group` within reach, with the `source` and the `hops` that it gives its items."""
-
-    def pass_on(rows: DataFrame, senders: DataFrame, sender: str, receiver: str) -> DataFrame:
-        return rows.join(senders, sender).groupBy(receiver).agg(F.min("source").alias("source"))
-
-    # Items with a single group lead nowhere.
-    bridges = materialize(keep_frequent(members, "item", 2))
-    hops, finished = 1, []
-    first = pass_on(members, sources, "item", "group").withColumn("hops", F.lit(hops))
-    levels = BatchTable(first.sparkSession, new_folder(first.sparkSession, "levels"), first.schema)
-    levels.write(first, hops)
-    while not (frontier := levels.read([hops]).select(*_ROUTE)).isEmpty():
-        if hops % cut_every == 0:
-            ahead = materialize(bridges.join(levels.read(range(1, hops)), "group", "left_anti"))
-            small, bridges = _cut(ahead, frontier, task_rows)
-            finished.append(materialize(_search_in_tasks(small).where(F.col("hops") > hops)))
-        # Stored, so that Spark sees when the carriers are few and leaves the bridges unshuffled.
-        carriers = materialize(pass_on(bridges, frontier, "group", "item"))
-        # Links go both ways, so a step can only fall back into the last two levels.
-        recent = levels.read(range(max(hops - 1, 1), hops + 1))
-        hops += 1
-        new = pass_on(bridges, carriers, "item", "group").join(recent, "group", "left_anti")
-        levels.write(new.withColumn("hops", F.lit(hops)), hops)
-    return stack([levels.read(levels.batches()).select(*_ROUTE), *finished])
-
-
-def _cut(ahead: DataFrame, frontier: DataFrame, task_rows: int) -> tuple[DataFrame, DataFrame]:
-    """The rows of the small and of the large components that the frontier touches."""
-    labelled = ahead.join(item_components(ahead).select("item", "component"), "item")
-    labelled = materialize(labelled.join(frontier, "group", "left"))
-    is_small, is_touched = F.count("*") <= task_rows, F.count("hops") > 0
-    kinds = labelled.groupBy("component").agg(is_small.alias("small"), is_touched.alias("touched"))
-    touched = labelled.join(materialize(kinds.where("touched")), "component")
-    return touched.where("small"), materialize(touched.where("NOT small").select("item", "group"))
-
-
-def _search_in_tasks(rows: DataFrame) -> DataFrame:
-    """A route to each group of each `component`, starting from the groups that have one."""
-
-    def search(component: pa.Table) -> pa.Table:
-        groups_of, items_of, routes = defaultdict(list), defaultdict(list), {}
-        for row in component.to_pylist():
-            groups_of[row["item"]].append(row["group"])
-            items_of[row["group"]].append(row["item"])
-            if row["hops"] is not None:
-                routes[row["group"]] = (row["source"], row["hops"])
-        # Starting in the order of the sources makes the smallest one arrive first everywhere.
-        queue = sorted(routes, key=routes.get)
-        for group in queue:
-            source, hops = routes[group]
-            for item in items_of[group]:
-                unseen = [other for other in groups_of.pop(item, ()) if other not in routes]
-                routes.update(dict.fromkeys(unseen, (source, hops + 1)))
-                queue += unseen
-        found = [dict(zip(_ROUTE, (group, *route))) for group, route in routes.items()]
-        return pa.Table.from_pylist(found, component.select(_ROUTE).schema)
-
-    return rows.groupBy("component").applyInArrow(search, rows.select(*_ROUTE).schema)
+    return _best(routes, "item")
+
+
+def _best(routes: DataFrame, key: str) -> DataFrame:
+    return routes.groupBy(key).agg(F.min(F.struct(*_ROUTE)).alias("route")).select(key, "route.*")
+
+
+def _along(links: DataFrame, routes: DataFrame) -> DataFrame:
+    further = F.col("hops") + F.col("length")
+    return links.join(routes, "group").select("to", further, "source").toDF("group", *_ROUTE)
+
+
+def _network(members: DataFrame) -> _Network:
+    """Items with two groups become links both ways. Those with a single group lead nowhere."""
+    ends = [F.min("group").alias("a"), F.max("group").alias("b"), F.count("*").alias("groups")]
+    items = materialize(members.groupBy("item").agg(*ends).where("groups > 1"))
+    pairs = items.where("groups = 2").select("a", "b").distinct()
+    links = pairs.union(pairs.select("b", "a")).toDF("group", "to").withColumn("length", F.lit(1))
+    hubs = members.join(items.where("groups > 2"), "item", "left_semi")
+    return _Network(materialize(links), materialize(hubs))
+
+
+def _passages(network: _Network, starts: DataFrame) -> DataFrame:
+    """The groups that a route can only pass through: two links, no hub and no source."""
+    ties = stack([network.links, network.hubs.select("group"), starts.select("group")])
+    only_two_links = (F.count("*") == 2) & (F.count("to") == 2)
+    return materialize(ties.groupBy("group").agg(only_two_links.alias("inner")).where("inner"))
+
+
+def _walks(links: DataFrame, passages: DataFrame) -> DataFrame:
+    """Each link followed to the first group that is no passage; `inner` if it starts in one.
+
+    An open walk takes over the whole walk that leads on from its end, which doubles its length.
+    A pass that finishes none leaves only closed rings of passages, which no route can enter.
+    """
+    walks = materialize(
+        links.join(passages, "group", "left")
+        .join(passages.toDF("to", "open"), "to", "left")
+        .fillna(False)
+        .withColumns({"first_step": F.col("to"), "came_from": F.col("group")})
+    )
+    finished = []
+    while not (newly := walks.where("NOT open")).isEmpty():
+        finished.append(newly)
+        unfinished = walks.where("open")
+        onward = stack([unfinished, *finished]).where("inner").select(F.struct("*").alias("next"))
+        leads_on = F.expr("next.group = to AND next.first_step != came_from")
+        extended = {name: F.col("next")[name] for name in ("to", "came_from", "open")}
+        extended["length"] = F.col("length") + F.col("next.length")
+        walks = materialize(unfinished.join(onward, leads_on).withColumns(extended).drop("next"))
+    return stack([*finished, newly]).select("group", "to", "length", "inner")
+
+
+def _search(network: _Network, starts: DataFrame) -> DataFrame:
+    """The best route to each group. A group passes its route on whenever that has improved."""
+    frontier, folded, recent = starts, [], []
+    while not frontier.isEmpty():
+        recent.append(frontier)
+        if len(recent) == _TABLES_PER_FOLD:
+            folded, recent = [*folded, materialize(stack(recent))], []
+        # Stored, so that Spark sees when the offers are few and leaves the rest unshuffled.
+        offers = materialize(network.offers(frontier))
+        known = stack(folded + recent).join(offers, "group", "left_semi")
+        rivals = stack([known, offers.withColumn("new", F.lit(True))])
+        winners = lookup(rivals, ["group"], F.min(F.struct(*_ROUTE, "new")).alias("route"))
+        frontier = materialize(winners.select("group", "route.*").where("new").drop("new"))
+    return materialize(_best(stack([*folded, *recent, frontier]), "group"))
