@@ -7,7 +7,7 @@ from wreckon.codes import ALCOHOL_NEGATIVE, ALCOHOL_POSITIVE
 from wreckon.functions.lookups import mapped
 from wreckon.functions.text import tidy_code, tidy_zip
 from wreckon.functions.vin import identifies_vehicle
-from wreckon.operators.counting import count_each
+from wreckon.operators.counting import stack
 from wreckon.plans.quality.identities import usual_makes
 from wreckon.plans.report.layout import analyze, as_one_table
 from wreckon.schemas import FEEDS
@@ -45,17 +45,30 @@ def clean_units(units: DataFrame) -> DataFrame:
 
 
 def cleaning_effects(tables: dict[str, DataFrame]) -> DataFrame:
-    """The report rows that are 'gained' or 'lost', as `change`, when the inputs are cleaned."""
-    cleaned = {
-        "primary_person": clean_persons(tables["primary_person"]),
-        "units": clean_units(tables["units"]),
-    }
-    before, after = as_one_table(analyze(tables)), as_one_table(analyze(tables | cleaned))
-    change = F.when(F.col("after") > F.col("before"), "gained").otherwise("lost")
+    """The report rows that are 'gained' or 'lost', as `change`, when the inputs are cleaned.
+
+    Each input is cleaned once and stored. The two states are then analysed together.
+    """
+    persons, units = tables["primary_person"], materialize(tables["units"].distinct())
+    cleaned = {"primary_person": clean_persons(persons), "units": clean_units(units).distinct()}
+    cleaned = {name: materialize(cleaned[name].select(*FEEDS[name].names)) for name in cleaned}
+    entered = tables | {"units": units}
+
+    def both_states(name: str) -> DataFrame:
+        if name not in cleaned:
+            return entered[name].withColumn("cleaned", F.explode(F.lit([False, True])))
+        states = {False: entered[name], True: cleaned[name]}
+        return stack(rows.withColumn("cleaned", F.lit(state)) for state, rows in states.items())
+
+    results = analyze(
+        {name: both_states(name) for name in FEEDS}, has_repeats=False, per=["cleaned"]
+    )
+    balance = F.sum(F.when(F.col("cleaned"), 1).otherwise(-1))
     return (
-        count_each({"before": before, "after": after}, before.columns)
-        .where(F.col("before") != F.col("after"))
-        .select(*before.columns, change.alias("change"))
+        as_one_table(results, per=["cleaned"])
+        .groupBy("analysis", "value_1", "value_2")
+        .agg(F.when(balance > 0, "gained").when(balance < 0, "lost").alias("change"))
+        .dropna(subset="change")
     )
 
 

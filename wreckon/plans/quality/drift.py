@@ -1,9 +1,13 @@
-"""Delivered files that are well formed but unlike the rest, as after a sender's change of codes."""
+"""Delivered files that are well formed but unlike the rest, as after a sender's change of codes.
 
-from pyspark.sql import DataFrame, SparkSession
+Each file is compared with the other files of its feed, code by code. The *surprise* at a code is
+the log likelihood ratio for its share being different there, which allows for the file's size.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wreckon.functions.aggregates import heaviest
+from wreckon.functions.aggregates import heaviest, sum_where
 from wreckon.operators.counting import count_rows_by
 from wreckon.operators.joins import lookup
 from wreckon.sources.deliveries import check_lines, named_values
@@ -12,36 +16,59 @@ from wreckon.sources.scratch import materialize
 
 _FEED_COLUMN = ["feed", "column_name"]
 _FILE_COLUMN = ["feed", "file_name", "column_name"]
+_FEED_CODE = [*_FEED_COLUMN, "value"]
+
 
+def code_drift(lines: DataFrame, false_alarms: float = 0.001) -> DataFrame:
+    """Per file and code column, the evidence that its good lines use other codes than the rest.
 
-def code_drift(lines: DataFrame) -> DataFrame:
-    """Per file and code column, how far its good lines differ from those of the whole feed.
+    `excess_code` is the code whose surplus is most surprising, and `drift` that surprise less the
+    logarithm of the file's number of codes. `new_codes` counts those that no other file has. They
+    are judged together, against how often other files have codes of their own, since typing errors
+    make new codes all the time in some columns and never in others.
 
-    `drift` is the share of them that would need another code to match the feed's mix, from 0 to
-    nearly 1. Small files drift by chance. `excess_code` is the one most in surplus.
+    Chance alone gets a column `flagged` in less than the share `false_alarms` of the files.
     """
     column = F.col("column_name")
     values = named_values(check_lines(lines).where(F.col("reason").isNull()))
     codes = values.where(column.endswith("_id") & (column != "crash_id"))
-    uses = materialize(count_rows_by(codes, [*_FILE_COLUMN, "value"], "uses"))
+    uses = count_rows_by(codes, [*_FILE_COLUMN, "value"], "uses")
+    in_feed = lookup(uses, _FEED_CODE, F.sum("uses").alias("feed_uses"))
+    uses = materialize(uses.join(in_feed, _FEED_CODE).withColumn("new", F.expr("uses = feed_uses")))
 
-    def total(keys: list[str], name: str) -> DataFrame:
-        return lookup(uses, keys, F.sum("uses").alias(name))
+    def totals(keys: list[str], scope: str) -> DataFrame:
+        new_lines = sum_where("uses", F.col("new")).alias(f"{scope}_new")
+        return lookup(uses, keys, F.sum("uses").alias(f"{scope}_lines"), new_lines)
 
-    code_key = [*_FEED_COLUMN, "value"]
-    usual = total(code_key, "feed_uses").join(total(_FEED_COLUMN, "feed_lines"), _FEED_COLUMN)
+    here = F.when(F.col("new"), F.col("good_new")).otherwise(F.col("uses"))
+    anywhere = F.when(F.col("new"), F.col("feed_new")).otherwise(F.col("feed_uses"))
+    drift = F.greatest(F.max("surprise") - F.log(F.count("*")), F.lit(0))
     return (
-        uses.join(usual, code_key)
-        .join(total(_FILE_COLUMN, "good_lines"), _FILE_COLUMN)
-        .withColumn("surplus", F.expr("uses / good_lines - feed_uses / feed_lines"))
+        uses.join(totals(_FEED_COLUMN, "feed"), _FEED_COLUMN)
+        .join(totals(_FILE_COLUMN, "good"), _FILE_COLUMN)
+        .withColumn("surprise", _surprise(here, F.col("good_lines"), anywhere, F.col("feed_lines")))
+        .withColumn("part", F.round(F.col("surprise") * F.col("uses") / here, 6))
         .groupBy(*_FILE_COLUMN, "good_lines")
         .agg(
-            F.sum(F.greatest("surplus", F.lit(0))).alias("drift"),
-            heaviest("value", "surplus").alias("excess_code"),
+            drift.alias("drift"),
+            (drift > -F.log(F.lit(false_alarms))).alias("flagged"),
+            F.when(F.max("part") > 0, heaviest("value", "part")).alias("excess_code"),
+            F.count_if("new").alias("new_codes"),
         )
     )
 
 
+def _surprise(here: Column, lines: Column, anywhere: Column, all_lines: Column) -> Column:
+    """The gain in log likelihood from giving the file a share of its own; 0 for a shortfall."""
+
+    def fit(hits: Column, tries: Column) -> Column:
+        parts = (hits, tries - hits)
+        return sum(F.when(part > 0, part * F.log(part / tries)).otherwise(0) for part in parts)
+
+    gain = fit(here, lines) + fit(anywhere - here, all_lines - lines) - fit(anywhere, all_lines)
+    return F.when(here / lines > anywhere / all_lines, gain).otherwise(0)
+
+
 def delivery_code_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual the mix of codes is in each column of each delivered file."""
+    """The delivered files whose codes differ from the other files' by more than chance explains."""
     return code_drift(read_table(spark, data_dir, "delivery_lines"))
