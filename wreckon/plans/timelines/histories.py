@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wreckon.functions import clock, crash
-from wreckon.operators.proximity import nearby_pairs
+from wreckon.operators.neighbours import Reach, earlier_neighbours
 from wreckon.operators.sequences import number_in_order
 from wreckon.schemas import CRASH_KEY
 from wreckon.sources.parquet import read_table, read_tables
 from wreckon.sources.scratch import materialize
 
-_SPOT = ["road_id", "time", "east_m", "north_m"]
+_SPOT = ["road_id", "time", "x", "y"]
 
 
 def crash_times(crashes: DataFrame) -> DataFrame:
@@ -52,58 +52,24 @@ def crashes_with_forerunner(
     """The crashes that followed others on their road, with how many and which was nearest.
 
     A forerunner is at most `radius_m` away, and earlier by at most `within` microseconds.
-    Forerunners with the same road, time and place are met as one spot, so a heap of them adds no
-    comparisons.
+    Crashes with the same road, time and place are one spot, so a heap of them adds no comparisons.
     """
     located = (
         crashes.where(crash.is_located())
         .dropna(subset=["road_id", "crash_ts"])
-        .withColumn("time", clock.micros("crash_ts"))
-        .select("crash_id", *_SPOT)
+        .select("crash_id", "road_id", clock.micros("crash_ts"), "east_m", "north_m")
+        .toDF("crash_id", *_SPOT)
         .distinct()
     )
-    heap = [F.count("*").alias("crashes"), F.min("crash_id").alias("crash_id")]
+    heap = [F.count("*").alias("weight"), F.min("crash_id").alias("id")]
     spots = materialize(located.groupBy(*_SPOT).agg(*heap))
-    around = (-radius_m, radius_m)
-    reach = {"time": (-within, -1), "east_m": around, "north_m": around}
-    east, north, lead = (
-        F.col(f"this.{axis}").cast("long") - F.col(f"other.{axis}")
-        for axis in ("east_m", "north_m", "time")
-    )
-    meetings = nearby_pairs(located, spots, ["road_id"], reach).select(
-        "this.crash_id",
-        F.col("other.crash_id").alias("primary_crash_id"),
-        F.col("other.crashes").alias("forerunners"),
-        (east * east + north * north).alias("squared_m"),
-        lead.alias("lead"),
-    )
-    return _nearest_within(meetings, radius_m).select(
+    found = earlier_neighbours(spots, ["road_id"], Reach(radius_m, within))
+    return located.join(spots.drop("weight").join(found, "id"), _SPOT).select(
         "crash_id",
-        "nearest.primary_crash_id",
-        "forerunners",
+        F.col("nearest.id").alias("primary_crash_id"),
+        F.col("weight").alias("forerunners"),
         clock.whole(F.col("nearest.lead"), clock.SECOND).alias("seconds_after"),
-        F.sqrt("nearest.squared_m").alias("distance_m"),
-    )
-
-
-def _nearest_within(meetings: DataFrame, radius_m: int) -> DataFrame:
-    """Per crash, its `forerunners` within the radius and the `nearest`; ties go to the smaller id.
-
-    To take the minimum of a struct, Spark would sort all meetings, whereas numbers are folded as
-    they come. So distance and the id's low bits are packed into one number. Ids that differ in
-    their high bits are kept apart until the second step, which sees only the winners.
-    """
-    low_bits = 62 - (radius_m**2).bit_length()
-    low_id = F.pmod("primary_crash_id", F.lit(2**low_bits))
-    order = F.shiftleft("squared_m", low_bits) + low_id
-    nearest = ["squared_m", "primary_crash_id", "lead"]
-    forerunners = F.sum("forerunners").alias("forerunners")
-    return (
-        meetings.where(F.col("squared_m") <= radius_m**2)
-        .groupBy("crash_id", F.shiftright("primary_crash_id", low_bits))
-        .agg(forerunners, *[F.min_by(name, order).alias(name) for name in nearest])
-        .groupBy("crash_id")
-        .agg(forerunners, F.min(F.struct(*nearest)).alias("nearest"))
+        F.sqrt("nearest.squared").alias("distance_m"),
     )
 
 
