@@ -50,10 +50,12 @@ def cube_casualties(persons: DataFrame) -> DataFrame:
     dimensions = ["drvr_lic_state_id", "prsn_gndr_id", "prsn_injry_sev_id"]
     return (
         persons.distinct()
+        .groupBy(*dimensions, "crash_id")
+        .count()
         .cube(*dimensions)
         .agg(
             F.grouping_id().cast("int").alias("total_level"),
-            F.count("*").alias("persons"),
+            F.sum("count").alias("persons"),
             F.count_distinct("crash_id").alias("crashes"),
         )
         .select("total_level", *dimensions, "persons", "crashes")
