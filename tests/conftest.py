@@ -7,10 +7,26 @@ from tests.odd_tables import odd_tables
 from tests.support import write_tables
 from wreckon.session import start_session
 
+# On a local disk, Hadoop starts several shell commands for each checkpoint file of a stream that
+# Spark writes in its default way. Such a disk renames atomically, and Hadoop checksums it already.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
+
+def samples(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
+    settings = LOCAL_DISK_SETTINGS | {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -28,12 +44,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return samples("sf0.1")
 
 
 @pytest.fixture(scope="session")

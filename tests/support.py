@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from wreckon.schemas import TABLES
 
+_SPARK_TYPES = {"integer": "int", "timestamp": "timestamp_ntz", "varchar": "string"}
+
 
 def frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """Tuples as a DataFrame with the columns 'name type, ...'."""
@@ -72,9 +74,11 @@ def duck(data_dir: str, sql: str) -> duckdb.DuckDBPyConnection:
 
 
 def assert_as_in_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    """`result` has the columns and the rows, repeats included, that DuckDB gives for `sql`."""
+    """`result` has the columns, types and rows, repeats included, that DuckDB gives for `sql`."""
     answer = duck(data_dir, sql)
-    assert result.columns == [column[0] for column in answer.description]
+    types = [(name, str(kind).lower()) for name, kind, *_ in answer.description]
+    expected_types = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in types]
+    assert result.dtypes == expected_types, set(result.dtypes) ^ set(expected_types)
     actual, expected = rows(result), in_order(answer.fetchall())
     for actual_row, expected_row in zip(actual, expected):
         if actual_row != expected_row:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wreckon.schemas import TABLES
-from wreckon.session import is_local
 from wreckon.sources.paths import child, qualified
 from wreckon.sources.stored import KeyedTable
 
@@ -22,16 +21,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# On a mounted disk, Hadoop starts several shell commands for each checkpoint file that Spark
-# writes in its default way. Such a disk renames atomically, and Hadoop checksums it already.
-_MOUNTED_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing"
-        ".FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
-
 # A stream borrows the session's settings while it starts, so only one may start at a time.
 _STARTING = Lock()
 
@@ -149,12 +138,8 @@ def run_streams(
 
 def _start(spark: SparkSession, pace: Pace, sink: AppendSink | UpsertSink) -> StreamingQuery:
     checkpoint = qualified(spark, child(sink.folder, "checkpoint"))
-    settings = _STATE_SETTINGS | (_MOUNTED_DISK_SETTINGS if checkpoint.startswith("file:") else {})
-    if is_local(spark):
-        # Every batch commits a store per partition; a single machine gains nothing from 200.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    with _STARTING, _defaults(spark, settings):
+    with _STARTING, _defaults(spark, _STATE_SETTINGS):
         return sink.writer().trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
