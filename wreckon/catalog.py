@@ -1,14 +1,22 @@
 """Every query by name. Each takes `(spark, data_dir)` and returns a DataFrame."""
 
-from wreckon.jobs import amendments, deliveries, exports, incremental, monthly_counts
+from wreckon.jobs import (
+    amendments,
+    case_files,
+    deliveries,
+    exports,
+    incremental,
+    monthly_counts,
+    public_release,
+)
 from wreckon.models import charge_classes, damage_topics, forecast, unit_risks, zip_segments
 from wreckon.plans.estimates import audit_sample, sketched
 from wreckon.plans.listings import records
 from wreckon.plans.networks import hotspots, linkage, rings
 from wreckon.plans.quality import cleaning, drift, identities, keys, profile
-from wreckon.plans.report import answers, background
+from wreckon.plans.report import answers, background, confidence, editions
 from wreckon.plans.statistics import casualties, patterns, risks, vehicles
-from wreckon.plans.timelines import backlog, histories, trends
+from wreckon.plans.timelines import backlog, histories, survival, trends
 from wreckon.streaming import bursts, counts, ingest, matches
 
 _ALL = (
@@ -27,6 +35,9 @@ _ALL = (
     background.injury_make_scorecard,
     background.speeding_make_funnel,
     background.heavy_damage_without_property_loss,
+    editions.crash_report_by_year,
+    editions.crash_report_as_of,
+    confidence.ranking_confidence,
     deliveries.delivery_schema_inference,
     deliveries.delivery_quarantine,
     deliveries.delivery_units_ingest,
@@ -38,6 +49,8 @@ _ALL = (
     monthly_counts.late_report_refresh,
     exports.charges_csv_export,
     exports.crash_summary_table,
+    case_files.crash_document_export,
+    public_release.person_public_release,
     records.distinct_unit_rows,
     records.person_unit_full_join,
     records.unit_damage_pairs,
@@ -70,6 +83,7 @@ _ALL = (
     backlog.report_backlog_nowcast,
     histories.vin_crash_history,
     histories.secondary_crashes,
+    survival.repeat_crash_survival,
     rings.vehicle_crash_components,
     rings.vehicle_hops_from_repeat_pairs,
     rings.collision_ring_core,
