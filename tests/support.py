@@ -64,12 +64,11 @@ def values(df: DataFrame, column: str) -> list:
 
 
 def duck(data_dir: str, sql: str) -> duckdb.DuckDBPyConnection:
-    """Run `sql` in DuckDB on the crash tables in a folder."""
+    """Run `sql` in DuckDB on the tables in a folder."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(name)
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection.execute(sql)
 
 
