@@ -55,16 +55,24 @@ def test_entropies_equal_the_textbook_formula_and_pruned_chances_add_up(spark):
 
 
 def test_known_languages_are_named_and_unknown_ones_rejected(spark):
-    records = [(lang, prose(i, 5 + i % 90, parts)) for lang, parts in SYLLABLES.items() for i in range(600)]
+    records = [
+        (lang, prose(i, 5 + i % 90, parts)) for lang, parts in SYLLABLES.items() for i in range(600)
+    ]
     records += [(None, "no label"), ("aa", None), ("dd", "1234"), records[0]]
     identifier = fit_languages(frame(spark, records, LABELLED), false_rejections=0.02)
 
-    known = [(lang, prose(-i, 20 + i, parts)) for lang, parts in SYLLABLES.items() for i in range(1000, 1060)]
+    known = [
+        (lang, prose(-i, 20 + i, parts))
+        for lang, parts in SYLLABLES.items()
+        for i in range(1000, 1060)
+    ]
     known.append(("bb", prose(1, 50, SYLLABLES["aa"]) + " " + prose(2, 200_000, SYLLABLES["bb"])))
     foreign = [prose(i, 30, "the ing qua zo wy ter") for i in range(20)]
     texts = [None, "", "12 + 3 = 15 🙂 ́", *foreign, *(text for _, text in known)]
     result = by_id(identify_languages(documents(spark, texts), identifier))
-    assert [(row.lang_pred, row.score, row.rejected) for row in result[:3]] == [("und", 0, True)] * 3
+    assert [
+        (row.lang_pred, row.score, row.rejected) for row in result[:3]
+    ] == [("und", 0, True)] * 3
     assert all(row.rejected and row.lang_pred in SYLLABLES for row in result[3:23])
     assert [row.lang_pred for row in result[23:]] == [lang for lang, _ in known]
     assert sum(row.rejected for row in result[23:]) <= 0.05 * len(known)

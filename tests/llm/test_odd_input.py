@@ -46,7 +46,9 @@ OPERATORS = {
     "near_groups": near_duplicate_groups,
     "near_dedup": drop_near_duplicates,
     "licenses": scan_licenses,
-    "language": lambda docs: identify_languages(docs, fit_languages(docs)).drop("cross_entropy", "score"),
+    "language": lambda docs: identify_languages(docs, fit_languages(docs)).drop(
+        "cross_entropy", "score"
+    ),
     "mixing": lambda docs: mix_sources(docs, tempered_weights(docs)),
     "tokens": lambda docs: count_tokens(docs, tokenizer_file()),
 }

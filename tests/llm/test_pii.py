@@ -64,7 +64,9 @@ def test_the_rules_cope_with_endless_words_and_numbers():
 def test_the_gradient_equals_finite_differences():
     rng = np.random.default_rng(0)
     weights = Tagger(*(array.astype(np.float64) for array in Tagger.untrained(2, 3, 4, rng)))
-    symbols, tags = rng.integers(5, size=(6, 2)), np.array([[0, 1, 2, 2, 0, 3], [4, 0, 0, 3, 4, 1]]).T
+    symbols, tags = rng.integers(5, size=(6, 2)), np.array(
+        [[0, 1, 2, 2, 0, 3], [4, 0, 0, 3, 4, 1]]
+    ).T
     _, slopes = loss_and_gradient(weights, symbols, tags)
     for name, slope in slopes._asdict().items():
         nudge = 1e-6 * rng.normal(size=slope.shape)
@@ -77,7 +79,9 @@ def test_viterbi_finds_the_best_of_all_paths():
     rng = np.random.default_rng(1)
     scores, moves = rng.normal(size=(5, 3, 20)), rng.normal(size=(3, 3))
     paths = np.array(list(np.ndindex(*[3] * 5)))
-    totals = scores[np.arange(5), paths].sum(axis=1).T + moves[paths[:, :-1], paths[:, 1:]].sum(axis=1)
+    totals = scores[np.arange(5), paths].sum(axis=1).T + moves[
+        paths[:, :-1], paths[:, 1:]
+    ].sum(axis=1)
     assert (best_paths(scores, moves).T == paths[totals.argmax(axis=1)]).all()
 
 
@@ -110,13 +114,17 @@ def test_masking_replaces_spans_and_leaves_the_rest(spark, tagger):
 
 
 def test_labels_outside_their_text_are_refused(spark):
-    labelled = spark.createDataFrame([("abc", [("ip", 1, 9)])], f"text string, spans {LABELLED_SPANS}")
+    labelled = spark.createDataFrame(
+        [("abc", [("ip", 1, 9)])], f"text string, spans {LABELLED_SPANS}"
+    )
     with pytest.raises(ValueError, match="within their text"):
         fit_tagger(labelled)
 
 
 def test_report_equals_the_patterns_and_leaves_plain_documents_alone(spark, sample_dir):
-    for row, doc in zip(by_id(personal_data_report(spark, sample_dir)), stored(sample_dir), strict=True):
+    for row, doc in zip(
+        by_id(personal_data_report(spark, sample_dir)), stored(sample_dir), strict=True
+    ):
         spans = plain_matches(doc["text"] or "")
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in PATTERNS]

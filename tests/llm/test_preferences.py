@@ -40,7 +40,9 @@ def test_random_pairs_equal_brute_force(spark, part_turns):
         fork = next((i for i, (a, b) in enumerate(zip(*pair)) if a != b), min(map(len, pair)))
         assert "".join(row.prompt for row in parts) == rendered(pair[0][:fork])
         assert sum(row.n_prompt_turns for row in parts) == fork
-        replies = [[f"{t}<|im_end|>\n" for r, t in turns[fork:] if r == "assistant"] for turns in pair]
+        replies = [
+            [f"{t}<|im_end|>\n" for r, t in turns[fork:] if r == "assistant"] for turns in pair
+        ]
         assert all(row.usable == all(replies) for row in parts)
         for side, turns, expected in zip(("chosen", "rejected"), pair, replies):
             assert "".join(row[side] for row in parts) == rendered(turns[fork:])
@@ -48,7 +50,12 @@ def test_random_pairs_equal_brute_force(spark, part_turns):
 
 
 def test_nulls_ties_and_repeated_rows(spark):
-    shared = [(1, 0, None, None), (1, 5, "user", "b"), (1, 5, "user", "a"), (None, 0, "user", "lost")]
+    shared = [
+        (1, 0, None, None),
+        (1, 5, "user", "b"),
+        (1, 5, "user", "a"),
+        (None, 0, "user", "lost"),
+    ]
     chosen = [*shared, *shared, (1, None, "assistant", "yes")]
     rejected = [*shared[::-1], (1, 7, "assistant", "no"), (2, 0, "assistant", "alone")]
     result = formatted(spark, chosen, rejected, template=SHORT)
@@ -62,7 +69,9 @@ def test_nulls_ties_and_repeated_rows(spark):
 def test_empty_tables_and_clashing_columns_without_python(spark):
     assert formatted(spark, [], []).isEmpty()
     turns = frame(spark, [(1, 0, "user", "hi")], TURNS)
-    turns = turns.withColumns(dict.fromkeys(["side", "part", "fork", "chosen", "prompt"], F.lit("x")))
+    turns = turns.withColumns(
+        dict.fromkeys(["side", "part", "fork", "chosen", "prompt"], F.lit("x"))
+    )
     result = format_preferences(turns, turns, SHORT)
     assert rows(result, "prompt", "chosen", "usable") == [("<user:hi>", "", False)]
     plan = result._jdf.queryExecution().executedPlan().toString()

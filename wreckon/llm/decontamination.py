@@ -31,7 +31,9 @@ from wreckon.sources.scratch import materialize
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _HITS = ("word_spans", "removed_spans", "item_ids")
-_COLUMNS = f"n_words long, word_spans {spans.SPANS}, removed_spans {spans.SPANS}, item_ids array<string>"
+_COLUMNS = (
+    f"n_words long, word_spans {spans.SPANS}, removed_spans {spans.SPANS}, item_ids array<string>"
+)
 
 # The symbol of a text's end and of all words that the benchmark lacks. No phrase holds it.
 _OTHER = 1
@@ -66,7 +68,9 @@ def decontaminate(
     earlier, latest = [], None
     for phrases in _blocks(benchmark, window, block_bytes):
         if latest is not None:
-            earlier.append(materialize(latest.select(*row_key(), *_HITS).where(F.size(_HITS[0]) > 0)))
+            earlier.append(
+                materialize(latest.select(*row_key(), *_HITS).where(F.size(_HITS[0]) > 0))
+            )
         latest = _searched(docs, phrases, shard_words)
     found = _with_earlier_hits(latest, earlier) if earlier else latest
     rest = spans.without(text_bytes(), F.col("removed_spans")).cast("string")
@@ -159,7 +163,9 @@ def _search(texts: list[bytes], phrases: _Phrases, shard_words: int) -> dict:
 
     def by_text(starts: np.ndarray, ends: np.ndarray, origins: np.ndarray) -> pa.ListArray:
         edges = [starts - origins[owners], ends - origins[owners]]
-        return lists_by_owner(pa.StructArray.from_arrays(edges, ["start", "end"]), owners, len(texts))
+        return lists_by_owner(
+            pa.StructArray.from_arrays(edges, ["start", "end"]), owners, len(texts)
+        )
 
     first_bytes, end_bytes = words.starts[starts - owners], words.ends[ends - owners - 1]
     return {

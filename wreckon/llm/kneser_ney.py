@@ -152,13 +152,17 @@ def estimate(counts: DataFrame, discount: float, max_grams: int) -> LanguageMode
     for order in range(ORDER - 1, 0, -1):
         shorter = F.col("gram").bitwiseAND((1 << (_BITS * order)) - 1).alias("gram")
         levels.append(levels[-1].groupBy("lang", shorter).count())
-    grams = reduce(DataFrame.union, levels).withColumn("context", F.shiftrightunsigned("gram", _BITS))
+    grams = reduce(DataFrame.union, levels).withColumn(
+        "context", F.shiftrightunsigned("gram", _BITS)
+    )
     totals = lookup(grams, ["lang", "context"], F.sum("count").alias("total"))
     stored = (
         grams.join(totals, ["lang", "context"])
         .orderBy(F.desc("count"), "gram", "lang")
         .limit(max_grams)
-        .select("lang", "gram", "context", ((F.col("count") - discount) / F.col("total")).alias("share"))
+        .select(
+            "lang", "gram", "context", ((F.col("count") - discount) / F.col("total")).alias("share")
+        )
         .toArrow()
     )
     models = LanguageModels(sorted(stored["lang"].unique().to_pylist()), [], [])

@@ -51,7 +51,8 @@ def fit_languages(
     trial = estimate(counts.where("NOT spare"), discount, max_grams)
     scored = _scored(known.where("spare"), trial).where("lang_pred = lang AND n_scored > 0")
     scored = materialize(scored.select("lang_pred", "cross_entropy", "n_scored"))
-    usual = dict(scored.groupBy("lang_pred").agg(F.percentile_approx("cross_entropy", 0.5)).collect())
+    medians = scored.groupBy("lang_pred").agg(F.percentile_approx("cross_entropy", 0.5))
+    usual = dict(medians.collect())
     [limit] = scored.agg(F.percentile_approx(_excess(usual), 1.0 - false_rejections)).first()
 
     whole = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))

@@ -131,7 +131,9 @@ def known_texts() -> Iterator[tuple[str, str]]:
             yield license_id, f"Licensed under the {name} License."
     for license_id, text in FULL_TEXTS.items():
         names = _NAMES.get(license_id, [])
-        titles = [f"{name} License" for name in names] + [f"The {name} License ({name})" for name in names]
+        titles = [f"{name} License" for name in names] + [
+            f"The {name} License ({name})" for name in names
+        ]
         for title in ("", *titles):
             yield license_id, f"{title}\n\n{text}"
             yield license_id, f"{title}\n\nAll rights reserved.\n\n{text}"

@@ -70,7 +70,9 @@ def scan_licenses(docs: DataFrame, licenses: DataFrame | None = None) -> DataFra
         known = F.broadcast(known)
 
     texts = docs.select("doc_id", *row_key(), _canonical_lines(F.col("text")).alias("lines"))
-    parts = texts.select("doc_id", *ROW_KEY, F.posexplode(_parts(F.col("lines"))).alias("at", "part"))
+    parts = texts.select(
+        "doc_id", *ROW_KEY, F.posexplode(_parts(F.col("lines"))).alias("at", "part")
+    )
     matched = parts.withColumn("part", _digest(F.col("part"))).join(known, "part", "left")
     is_entire = F.col("at") == 0
     return (

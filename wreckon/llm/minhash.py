@@ -49,7 +49,7 @@ class Likeness:
 
     @cached_property
     def fewest_matches(self) -> list[int]:
-        """After each batch, the matches that a pair needs to stay (Satuluri and Parthasarathy, 2012).
+        """After each batch, the matches that a pair needs (Satuluri and Parthasarathy, 2012).
 
         With fewer, the posterior chance that its similarity reaches the limit is too small. Under
         a flat prior, m matches in n give a Beta(m + 1, n - m + 1) posterior. Its mass above p is

@@ -13,7 +13,7 @@ import pyarrow as pa
 from wreckon.llm.arrays import GOLDEN, bounds_of, changes, mix, numbered, owner_at, ranges
 from wreckon.llm.documents import ROW_KEY
 from wreckon.llm.suffixes import common_prefixes, suffix_array
-from wreckon.llm.texts import Batches, as_bytes, in_chunks, slices
+from wreckon.llm.texts import Batches, as_bytes, as_rows, in_chunks, slices
 
 # Texts are read in sections of this many windows, which also bounds pieces and stretches.
 SECTION = 1 << 16
@@ -29,7 +29,9 @@ _RUNS = pa.schema(
 
 # A run is an array of these entries in the order of their fingerprints. The entry of a window
 # that is already known to repeat is *settled*: it names no place and only vouches for others.
-_ENTRY = np.dtype([("fingerprint", "<u8"), ("row_id", "<i8"), ("row_hash", "<i8"), ("start", "<i8")])
+_ENTRY = np.dtype(
+    [("fingerprint", "<u8"), ("row_id", "<i8"), ("row_hash", "<i8"), ("start", "<i8")]
+)
 _SETTLED = -1
 _SLICE_WINDOWS = 1 << 17
 
@@ -88,16 +90,10 @@ def _section_pieces(row: int, base: int, data: bytes, length: int) -> tuple[np.n
     return np.full(len(starts), row), base + starts, windows, anchors, recurs
 
 
-def _rows(batches: Batches, at_once: int = 256) -> Iterator[dict]:
-    for batch in batches:
-        for first in range(0, len(batch), at_once):
-            yield from batch.slice(first, at_once).to_pylist()
-
-
 def search_shards(batches: Batches, length: int, shard_bytes: int) -> Batches:
     """Fill shards with stretches and return their `FINDINGS`: each row is a repeat or a run."""
     schema = pa.unify_schemas([_REPEATS, _RUNS])
-    for stretches in in_chunks(_rows(batches), shard_bytes, lambda stretch: len(stretch["data"])):
+    for stretches in in_chunks(as_rows(batches), shard_bytes, lambda stretch: len(stretch["data"])):
         shard = _Shard(stretches, length)
         for found in (shard.repeats(), shard.runs()):
             present = dict(zip(found.schema.names, found.columns))
@@ -182,7 +178,7 @@ def merge_runs(batches: Batches, length: int) -> Batches:
     """The `REPEATS` among runs of different shards, which arrive by anchor and slice."""
     matches = (
         matched
-        for _, rows in groupby(_rows(batches), itemgetter("anchor", "slice"))
+        for _, rows in groupby(as_rows(batches), itemgetter("anchor", "slice"))
         for matched in _matches(np.frombuffer(row["run"], _ENTRY) for row in rows)
     )
     for chunk in in_chunks(matches, 1 << 22, lambda entries: entries.nbytes):

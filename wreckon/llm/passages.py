@@ -101,7 +101,7 @@ def _dealt(stretches: DataFrame, texts: DataFrame, length: int, shard_bytes: int
         "start",
         "pieces",
         F.col("text").substr(F.col("start") + 1, size).alias("data"),
-        (F.col("home.anchor").bitwiseXOR(F.pmod(F.xxhash64(*ROW_KEY, "start"), spread))).alias("to"),
+        F.col("home.anchor").bitwiseXOR(F.pmod(F.xxhash64(*ROW_KEY, "start"), spread)).alias("to"),
     )
     return filled.repartition("to").sortWithinPartitions("to").drop("to")
 

@@ -17,15 +17,17 @@ _COLUMNS = f"rule_spans {LABELLED_SPANS}, pii_spans {LABELLED_SPANS}, masked_tex
 _LONGEST_VALUE = 320
 
 
-def fit_tagger(labelled: DataFrame, max_examples: int = 4000, plan: Training | None = None) -> Tagger:
+def fit_tagger(
+    labelled: DataFrame, max_examples: int = 4000, plan: Training | None = None
+) -> Tagger:
     """Train on at most `max_examples` short texts, drawn by hash from rows of `text` and `spans`.
 
     A span has a `kind` out of `KINDS`, a `start` and an `end` in code points. Null texts and null
     lists count as empty. A span of another kind or outside its text is refused.
     """
-    sample = labelled.select("text", "spans").orderBy(F.xxhash64("text", "spans")).limit(max_examples)
+    shuffled = labelled.select("text", "spans").orderBy(F.xxhash64("text", "spans"))
     examples = []
-    for text, spans in sample.fillna({"text": ""}).collect():
+    for text, spans in shuffled.limit(max_examples).fillna({"text": ""}).collect():
         if not all(s.kind in KINDS and 0 <= s.start < s.end <= len(text) for s in spans or []):
             raise ValueError(f"spans must lie within their text and have a kind out of {KINDS}")
         examples.append((text, [(KINDS.index(s.kind), s.start, s.end) for s in spans or []]))

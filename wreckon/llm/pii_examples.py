@@ -25,8 +25,19 @@ _EXCERPT_CHARS = 80
 _SPELLINGS = {
     "email": ["M@W.T", "M@W#.W.T", "M [at] W [dot] T", "M(at)W(dot)T", "M[at]W.T", "M (at) W.T"],
     "ip": ["N.N.N.N", "N.N.N.N", "H:H:H:H:H:H:H:H", "H:H::H:H"],
-    "card": ["################", "#### #### #### ####", "####-####-####-####", "####.####.####.####"],
-    "phone": ["+# (###) ###-####", "+## ### #######", "(###) ###-####", "###-###-####", "###.###.####"],
+    "card": [
+        "################",
+        "#### #### #### ####",
+        "####-####-####-####",
+        "####.####.####.####",
+    ],
+    "phone": [
+        "+# (###) ###-####",
+        "+## ### #######",
+        "(###) ###-####",
+        "###-###-####",
+        "###.###.####",
+    ],
     None: [
         *["####", "##", "#.#", "#.##.#", "#,###.##", "##%", "$###", "(####)", "####-####"],
         *["####-##-##", "##/##/####", "##.##.####", "##:##", "##:##:##", "########"],
@@ -44,14 +55,18 @@ def planted_examples(docs: DataFrame, size: int = 4000, seed: int = 0) -> DataFr
     text = F.col("text").cast("string")
     draw = F.xxhash64(F.lit(seed), text)
     first = F.pmod(draw, F.greatest(F.length(text) - _EXCERPT_CHARS, F.lit(1))) + 1
-    excerpts = docs.select(draw.alias("draw"), text.substr(first, F.lit(_EXCERPT_CHARS)).alias("text"))
+    excerpts = docs.select(
+        draw.alias("draw"), text.substr(first, F.lit(_EXCERPT_CHARS)).alias("text")
+    )
     blank = docs.sparkSession.range(1).select("id", F.lit(""))
     sample = excerpts.union(blank).orderBy("draw").limit(size)
     return map_batches(sample, _plant, f"text string, spans {LABELLED_SPANS}", size=size, seed=seed)
 
 
 def _plant(batches: Batches, size: int, seed: int) -> Batches:
-    excerpts = {text.decode(errors="replace") for batch in batches for text in as_bytes(batch["text"])}
+    excerpts = {
+        text.decode(errors="replace") for batch in batches for text in as_bytes(batch["text"])
+    }
     plain = sorted(text for text in excerpts if not rule_spans(text)) or [""]
     draw = random.Random(seed)
     texts, spans = zip(*(_example(text, draw) for text in islice(cycle(plain), size)))
@@ -88,9 +103,13 @@ def _filled(mark: str, draw: random.Random) -> str:
         case "H":
             return f"{draw.randrange(1 << 16):x}"
         case "W":
-            return "".join(draw.choices(string.ascii_lowercase + "aeeiontrsh", k=draw.randint(2, 8)))
+            return "".join(
+                draw.choices(string.ascii_lowercase + "aeeiontrsh", k=draw.randint(2, 8))
+            )
         case "M":
-            return "".join(_filled(m, draw) for m in draw.choice(["W", "W.W", "W_W", "W##", "W.##"]))
+            return "".join(
+                _filled(m, draw) for m in draw.choice(["W", "W.W", "W_W", "W##", "W.##"])
+            )
         case "T":
             return draw.choice(_DOMAINS)
     return mark

@@ -30,7 +30,10 @@ class ChatTemplate:
 
 
 def format_preferences(
-    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate | None = None, part_turns: int = 128
+    chosen: DataFrame,
+    rejected: DataFrame,
+    template: ChatTemplate | None = None,
+    part_turns: int = 128,
 ) -> DataFrame:
     """Render the turns that both conversations begin with once, and the rest of each apart.
 
@@ -62,11 +65,12 @@ def format_preferences(
     def before_fork(turn: Column) -> Column:
         return F.col("fork").isNull() | (turn["turn"] < F.col("fork"))
 
-    parts = turns.repartition("conv_id", "part").groupBy("conv_id", "part").agg(*map(in_order, _SIDES))
+    key = ["conv_id", "part"]
+    parts = turns.repartition(*key).groupBy(*key).agg(*map(in_order, _SIDES))
     forks = _forks(turns, template).hint("shuffle_hash")
     prompt = F.filter("chosen", before_fork)
     rests = {side: F.filter(side, lambda turn: ~before_fork(turn)) for side in _SIDES}
-    return parts.join(forks, ["conv_id", "part"]).select(
+    return parts.join(forks, key).select(
         "conv_id",
         "part",
         F.size(prompt).cast("long").alias("n_prompt_turns"),

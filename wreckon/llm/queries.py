@@ -87,7 +87,9 @@ def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     third = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
     docs = read_text_table(spark, data_dir).withColumn("held_out", third.eqNullSafe(1))
     identified = identify_languages(docs, fit_languages(docs.where("NOT held_out")))
-    return identified.select("doc_id", "held_out", "lang_pred", "score", "cross_entropy", "rejected")
+    return identified.select(
+        "doc_id", "held_out", "lang_pred", "score", "cross_entropy", "rejected"
+    )
 
 
 def mixing_schedule(spark: SparkSession, data_dir: str) -> DataFrame:

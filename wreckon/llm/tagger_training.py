@@ -30,7 +30,9 @@ def train(examples: Sequence[Example], n_kinds: int, plan: Training) -> Tagger:
     symbols, tags = _stream([*examples, ("\n" * plan.window, [])])
     means, squares = ([np.zeros_like(weights) for weights in tagger] for _ in range(2))
     for step in range(1, plan.steps + 1):
-        at = np.arange(plan.window)[:, None] + rng.integers(len(tags) - plan.window, size=plan.batch)
+        at = np.arange(plan.window)[:, None] + rng.integers(
+            len(tags) - plan.window, size=plan.batch
+        )
         _, slopes = loss_and_gradient(tagger, symbols[at], tags[at])
         rate = plan.learning_rate * min(1, 3 * (1 - step / (plan.steps + 1)))
         rate *= (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
@@ -54,14 +56,18 @@ def _stream(examples: Sequence[Example]) -> tuple[np.ndarray, np.ndarray]:
     return symbols_of("".join(f"{text}\n" for text, _ in examples)), np.concatenate(paths)
 
 
-def loss_and_gradient(tagger: Tagger, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, Tagger]:
+def loss_and_gradient(
+    tagger: Tagger, symbols: np.ndarray, tags: np.ndarray
+) -> tuple[float, Tagger]:
     """The negative log likelihood of the windows' tags, and its slope in each weight."""
     trace = []
     states = hidden_states(tagger, symbols, trace)
     loss, by_score, by_transition = _crf(emissions(tagger, states), tagger.transitions, tags)
     by_score_as_read = np.stack([by_score, by_score[::-1]], axis=1)
     by_output = (by_score_as_read @ states.swapaxes(2, 3)).sum(axis=0)
-    by_input, by_gate = _through_time(tagger, trace, tagger.outputs.swapaxes(1, 2) @ by_score_as_read)
+    by_input, by_gate = _through_time(
+        tagger, trace, tagger.outputs.swapaxes(1, 2) @ by_score_as_read
+    )
 
     by_embedded = (by_input[:, 0] + by_input[::-1, 1]).swapaxes(0, 1)
     n_symbols = len(tagger.embeddings)
@@ -93,7 +99,9 @@ def _crf(
     return loss, (forward * backward - truth).astype(scores.dtype), expected_moves - true_moves
 
 
-def _through_time(tagger: Tagger, trace: list, by_state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _through_time(
+    tagger: Tagger, trace: list, by_state: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The slopes in the embedded inputs and in the gates' weights."""
     width = tagger.embeddings.shape[1]
     by_inputs, by_gates = [], np.zeros_like(tagger.gates)

@@ -49,6 +49,13 @@ def as_bytes(texts: pa.Array) -> Iterator[bytes]:
     return (text.as_py() or b"" for text in texts.cast(pa.large_binary()))
 
 
+def as_rows(batches: Batches, at_once: int = 256) -> Iterator[dict]:
+    """Each row as a dictionary. Only a few exist at a time."""
+    for batch in batches:
+        for first in range(0, len(batch), at_once):
+            yield from batch.slice(first, at_once).to_pylist()
+
+
 def share_library(spark: SparkSession) -> None:
     """Let a local session's workers import this library. A cluster gets it from `--py-files`."""
     environment, root = spark.sparkContext.environment, str(Path(__file__).parents[2])
