@@ -1,35 +1,31 @@
 """Groups of near copies, by MinHash bands, Bayesian pruning and an exact check of what survives.
 
 Documents with equal shingle sets become one *node*, and nodes that agree in a band share a
-*bucket*. The pairs of a bucket are never listed. Candidates are taken in two sweeps:
+*bucket*. Pairs are compared inside *tiles* of bounded size, where some nodes, the *probes*, meet
+others, and only links leave a tile. There are two sweeps:
 
-1. Each node is paired with the first node of each of its buckets. That is linear work, and it
-   connects most of any group, however large.
-2. Buckets that still hold several components are cut into tiles of bounded size. These compare
-   the nodes outside the bucket's largest component with all the others, so no link is lost.
-
-In both, signatures are compared batch by batch, and only survivors meet their full texts.
+1. The first node of each bucket probes the others. That is linear work, and it connects most of
+   any group, however large.
+2. In buckets that still hold several components, the nodes outside the largest one probe the
+   whole bucket, so no link is lost.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from wreckon.llm.arrays import bounds_of, owners_of, ranges
+from wreckon.llm import minhash_tiles
 from wreckon.llm.documents import ROW_KEY, keyed, row_key, store, text_bytes
-from wreckon.llm.minhash import Likeness, are_alike, shingle_sets, sketches, survivors
-from wreckon.llm.texts import Batches, as_bytes, in_chunks, map_batches, with_measures
+from wreckon.llm.minhash import Likeness, shingle_sets, sketches
+from wreckon.llm.texts import map_batches, with_measures
 from wreckon.operators.graph import connected_components, with_component
 from wreckon.operators.joins import lookup
 
 _SKETCH = "n_shingles long, digest binary, signature binary, buckets array<long>"
-_PAIR = "a long, b long"
-_PAIRS_AT_ONCE = 1 << 18
 
 
 def near_duplicate_groups(
@@ -108,106 +104,59 @@ def _components(nodes: DataFrame, texts: DataFrame, likeness: Likeness, tile: in
     shared = lookup(placed, ["bucket"], F.min("node").alias("head"), F.count("*").alias("size"))
     members = store(placed.join(shared.where("size > 1").hint("shuffle_hash"), "bucket"))
     involved = nodes.join(members.select("node").distinct().hint("shuffle_hash"), "node")
-    involved = involved.select(*ROW_KEY, "node", "signature").hint("shuffle_hash")
+    involved = involved.select(*ROW_KEY, "node", "signature", "buckets").hint("shuffle_hash")
     contents = store(texts.join(involved, ROW_KEY).dropDuplicates(["node"]).drop(*ROW_KEY))
 
-    spokes = members.where("node != head").select("head", "node").toDF("a", "b").distinct()
-    signed = _with_both(spokes, contents, "signature")
-    plausible = map_batches(signed, _prune_pairs, _PAIR, likeness=likeness)
-    labels = connected_components(_confirmed(plausible, contents, likeness))
-
-    tiles = _tiles(with_component(members, labels), contents, tile)
-    plausible = map_batches(tiles, _prune_tiles, _PAIR, likeness=likeness).distinct()
-    bridges = store(_confirmed(plausible, contents, likeness))
+    labels = connected_components(_links(_head_seats(members, tile), contents, likeness))
+    seats = _outsider_seats(with_component(members, labels), tile)
+    bridges = store(_links(seats, contents, likeness))
     return labels if bridges.isEmpty() else connected_components(bridges.union(labels))
 
 
-def _with_both(pairs: DataFrame, contents: DataFrame, column: str) -> DataFrame:
-    """The pairs with that column of both their nodes, as `of_a` and `of_b`."""
-    for end in ("a", "b"):
-        pairs = pairs.join(contents.select("node", column).toDF(end, f"of_{end}"), end)
-    return pairs
+def _seat(row: Column, column: Column, probes: bool, node: str = "node") -> Column:
+    """A node's place in the tile at `row` and `column`."""
+    fields = {"row": row, "column": column, "probes": F.lit(probes), "node": F.col(node)}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def _confirmed(pairs: DataFrame, contents: DataFrame, likeness: Likeness) -> DataFrame:
-    return map_batches(_with_both(pairs, contents, "text"), _confirm, _PAIR, likeness=likeness)
+def _head_seats(members: DataFrame, tile: int) -> DataFrame:
+    """Tiles in which a head probes the nodes of all its buckets, each of them once."""
+    spokes = members.where("node != head").select("head", "node").distinct()
+    widths = lookup(spokes, ["head"], F.ceil(F.count("*") / tile).alias("n_columns"))
+    row, column = F.col("head"), F.pmod(F.xxhash64("node"), "n_columns")
+    both = F.array(_seat(row, column, True, "head"), _seat(row, column, False))
+    seats = spokes.join(widths, "head").select(F.inline(both)).distinct()
+    alone = {"component": F.col("node"), "outside": F.lit(False)}
+    return seats.withColumns({"bucket": F.lit(None).cast("long"), **alone})
 
 
-def _tiles(members: DataFrame, contents: DataFrame, tile: int) -> DataFrame:
-    """Lists of `outsiders` and `others`, such that each outsider meets its whole bucket once."""
+def _outsider_seats(members: DataFrame, tile: int) -> DataFrame:
+    """Tiles in which each node outside its bucket's largest component probes the whole bucket."""
     parts = members.groupBy("bucket", "size", "component").count().where("count < size")
     largest = lookup(parts, ["bucket"], F.max(F.struct("count", "component")).alias("largest"))
-    mixed = members.join(largest, "bucket").join(contents.select("node", "signature"), "node")
-
     n_rows = F.ceil((F.col("size") - F.col("largest.count")) / tile)
     n_columns = F.ceil(F.col("size") / tile)
     row, column = (F.pmod(F.xxhash64("node"), n) for n in (n_rows, n_columns))
+    down = F.transform(F.sequence(F.lit(0), n_rows - 1), lambda r: _seat(r, column, False))
+    across = F.transform(F.sequence(F.lit(0), n_columns - 1), lambda c: _seat(row, c, True))
     outside = F.col("component") != F.col("largest.component")
+    seats = F.inline(F.when(outside, F.concat(down, across)).otherwise(down))
+    mixed = members.join(largest, "bucket")
+    return mixed.select("bucket", "component", outside.alias("outside"), seats)
 
-    def cell(row, column, probes: bool):
-        return F.struct(row.alias("row"), column.alias("column"), F.lit(probes).alias("probes"))
 
-    down = F.transform(F.sequence(F.lit(0), n_rows - 1), lambda r: cell(r, column, False))
-    across = F.transform(F.sequence(F.lit(0), n_columns - 1), lambda c: cell(row, c, True))
-    entry = F.struct("node", "component", outside.alias("outside"), "signature").alias("entry")
-    cells = F.when(outside, F.concat(down, across)).otherwise(down)
-    return (
-        mixed.select("bucket", entry, F.inline(cells))
-        .groupBy("bucket", "row", "column")
+def _links(seats: DataFrame, contents: DataFrame, likeness: Likeness) -> DataFrame:
+    """Prune each tile's pairs by their signatures, then check the survivors on their texts."""
+    entry = F.struct("node", "component", "outside", "signature", "buckets")
+    tiles = (
+        seats.join(contents, "node")
+        .groupBy("bucket", F.xxhash64("bucket", "row", "column").alias("tile"))
         .agg(
-            F.collect_list(F.when(F.col("probes"), F.col("entry"))).alias("outsiders"),
-            F.collect_list(F.when(~F.col("probes"), F.col("entry"))).alias("others"),
+            F.collect_list(F.when(F.col("probes"), entry)).alias("probes"),
+            F.collect_list(F.when(~F.col("probes"), entry)).alias("others"),
         )
-        .select("outsiders", "others")
     )
-
-
-def _matrix(signatures: list[pa.Array], likeness: Likeness) -> np.ndarray:
-    data = b"".join(row for part in signatures for row in part.to_numpy(zero_copy_only=False))
-    return np.frombuffer(data, np.uint8).reshape(-1, likeness.n_hashes)
-
-
-def _prune_pairs(batches: Batches, likeness: Likeness) -> Batches:
-    for batch in batches:
-        signatures, left = _matrix([batch["of_a"], batch["of_b"]], likeness), np.arange(len(batch))
-        yield batch.select(["a", "b"]).take(survivors(signatures, left, left + len(batch), likeness))
-
-
-def _prune_tiles(batches: Batches, likeness: Likeness) -> Batches:
-    for tiles in _few_tiles(batches):
-        heights, widths = (lists.value_lengths().to_numpy() for lists in tiles.columns)
-        entries = pa.concat_arrays([lists.flatten() for lists in tiles.columns])
-        node, component, outside = (
-            entries.field(name).to_numpy(zero_copy_only=False)
-            for name in ("node", "component", "outside")
-        )
-        owners = owners_of(bounds_of(heights))
-        left = np.repeat(np.arange(len(owners)), widths[owners])
-        right = ranges(len(owners) + bounds_of(widths)[owners], widths[owners])
-        open_pairs = (component[left] != component[right]) & (
-            ~outside[right] | (node[left] < node[right])
-        )
-        left, right = left[open_pairs], right[open_pairs]
-        kept = survivors(_matrix([entries.field("signature")], likeness), left, right, likeness)
-        ends = np.sort([node[left[kept]], node[right[kept]]], axis=0)
-        yield pa.record_batch(list(ends), names=["a", "b"])
-
-
-def _few_tiles(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Consecutive tiles with a bounded number of pairs."""
-    for batch in batches:
-        heights, widths = (lists.value_lengths().to_numpy() for lists in batch.columns)
-        pairs = (heights * widths).tolist()
-        for numbers in in_chunks(range(len(batch)), _PAIRS_AT_ONCE, pairs.__getitem__):
-            yield batch.slice(numbers[0], len(numbers))
-
-
-def _confirm(batches: Batches, likeness: Likeness) -> Batches:
-    for batch in batches:
-        linked = []
-        texts = zip(as_bytes(batch["of_a"]), as_bytes(batch["of_b"]))
-        for pairs in in_chunks(texts, size=lambda pair: sum(map(len, pair))):
-            distinct = list({text for pair in pairs for text in pair})
-            sets = dict(zip(distinct, shingle_sets(distinct, likeness.shingle_words)))
-            linked += [are_alike(sets[a], sets[b], likeness.percent) for a, b in pairs]
-        yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+    left = map_batches(tiles, minhash_tiles.prune, minhash_tiles.SURVIVORS, likeness=likeness)
+    with_texts = left.join(contents.select("node", "text"), "node")
+    in_order = with_texts.repartition("tile").sortWithinPartitions("tile", F.size("partners"))
+    return map_batches(in_order, minhash_tiles.confirm, minhash_tiles.LINKS, likeness=likeness)
