@@ -33,7 +33,7 @@ def format_preferences(
     chosen: DataFrame,
     rejected: DataFrame,
     template: ChatTemplate | None = None,
-    part_turns: int = 128,
+    part_turns: int = 1024,
 ) -> DataFrame:
     """Render the turns that both conversations begin with once, and the rest of each apart.
 
