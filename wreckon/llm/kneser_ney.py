@@ -23,6 +23,7 @@ from wreckon.operators.joins import lookup
 ORDER = 4
 
 _BITS = 16
+_TALLY_BYTES = 1 << 23
 _SPACE = ord(" ")
 # Letters beyond 16 bits are folded into the surrogate range, which holds no characters.
 _SURROGATES = range(0xD800, 0xE000)
@@ -85,11 +86,20 @@ def _count(batches: Batches, keys: list[str]) -> Batches:
         for row, key in enumerate(zip(*(batch[name].to_pylist() for name in keys))):
             groups[key].append(row)
         for rows in groups.values():
-            for texts in in_chunks(as_bytes(batch["text"].take(rows)), 1 << 21):
-                ids, grams = numbered(character_grams(texts)[0])
+            texts = (text for row in rows for text in as_bytes(batch["text"].slice(row, 1)))
+            tallies = map(_tally, in_chunks(texts))
+            for some in in_chunks(tallies, _TALLY_BYTES, lambda tally: tally.nbytes):
+                grams, counts = np.concatenate(some, axis=1)
+                ids, grams = numbered(grams)
                 labels = batch.select(keys).take(np.full(len(grams), rows[0]))
-                counts = pa.array(np.bincount(ids))
-                yield labels.append_column("gram", grams).append_column("count", counts)
+                totals = pa.array(np.bincount(ids, counts).astype(np.int64))
+                yield labels.append_column("gram", grams).append_column("count", totals)
+
+
+def _tally(texts: list[bytes]) -> np.ndarray:
+    """A row of the texts' distinct n-grams and one of their counts."""
+    ids, grams = numbered(character_grams(texts)[0])
+    return np.stack([grams.to_numpy(), np.bincount(ids)])
 
 
 @dataclass(frozen=True)

@@ -84,7 +84,7 @@ def _excess(usual: Mapping[str, float]) -> Column:
 
 def _scored(docs: DataFrame, models: LanguageModels) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(models)
-    return with_measures(docs, lambda texts: _score(texts, shared.value), _COLUMNS, 1 << 20)
+    return with_measures(docs, lambda texts: _score(texts, shared.value), _COLUMNS)
 
 
 def _score(texts: list[bytes], models: LanguageModels) -> dict:
