@@ -1,10 +1,13 @@
-"""The listings spread a crowded unit over all tasks, even if its rows look equal in them."""
+"""The listings spread a crowded key over all tasks, even if its rows look equal in them."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import table, values
+from tests.support import assert_as_in_sql, table, values
+from wreckon.plain_sql import statement
 from wreckon.plans.listings.records import charges_in_context, persons_beside_units
+from wreckon.plans.timelines.histories import vin_histories
+from wreckon.sources.parquet import read_tables
 
 TASKS, PERSONS = 16, 60_000
 UNIT = {"crash_id": 1, "unit_nbr": 1}
@@ -37,3 +40,8 @@ def test_no_task_makes_twice_its_share(spark, configure, with_charges, key, rows
     per_task = values(listing.groupBy(F.spark_partition_id()).count(), "count")
     assert sum(per_task) // PERSONS == rows_per_person
     assert max(per_task) < 2 * sum(per_task) / TASKS
+
+
+def test_histories_are_the_same_when_some_vehicle_numbers_are_crowded(spark, odd_dir):
+    found = vin_histories(*read_tables(spark, odd_dir, "units", "crashes"), crowd=10)
+    assert_as_in_sql(found, odd_dir, statement("vin_crash_history"))

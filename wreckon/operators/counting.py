@@ -26,6 +26,13 @@ def has_crowded_key(df: DataFrame, keys: Sequence[str], rows: int = CROWDED_ROWS
     return not count_rows_by(df, keys, "_rows").where(F.col("_rows") > rows).isEmpty()
 
 
+def probably_crowded(df: DataFrame, keys: Sequence[str], rows: int = CROWDED_ROWS) -> DataFrame:
+    """The keys with more than about `rows` rows, by a sample. Good for choosing a plan only."""
+    share = min(1.0, 100 / rows)
+    counts = count_rows_by(df.select(*keys).sample(share, seed=0), keys, "_rows")
+    return counts.where(F.col("_rows") > rows * share).select(*keys)
+
+
 def count_distinct_by(
     df: DataFrame, keys: Sequence[str], entity: Sequence[str], name: str, count_null: bool = False
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wreckon.functions import clock, crash
+from wreckon.operators.counting import CROWDED_ROWS, probably_crowded, stack
 from wreckon.operators.neighbours import Reach, earlier_neighbours
 from wreckon.operators.sequences import number_in_order
 from wreckon.schemas import CRASH_KEY
@@ -23,13 +24,21 @@ def timed_vin_crashes(units: DataFrame, crashes: DataFrame) -> DataFrame:
     return units.select("vin", "crash_id").dropna().distinct().join(crash_times(crashes), CRASH_KEY)
 
 
-def vin_histories(units: DataFrame, crashes: DataFrame) -> DataFrame:
+def vin_histories(units: DataFrame, crashes: DataFrame, crowd: int = CROWDED_ROWS) -> DataFrame:
     """Each vehicle number's crashes, numbered by time and linked to the one before.
 
-    The stand-in number has a history like any other. It is spread over many tasks.
+    The stand-in number has a history like any other. Numbers with more than about `crowd` rows are
+    spread over many tasks, and only their rows are sliced and stored for that.
     """
     order = ["crash_ts", "crash_id"]
-    numbered = number_in_order(timed_vin_crashes(units, crashes), ["vin"], order, remember=order)
+    crowded = materialize(probably_crowded(units.dropna(subset="vin"), ["vin"], crowd))
+    parts = {False: units.join(crowded, "vin", "left_anti")}
+    if not crowded.isEmpty():
+        parts[True] = units.join(crowded, "vin", "left_semi")
+    numbered = stack(
+        number_in_order(timed_vin_crashes(part, crashes), ["vin"], order, order, split)
+        for split, part in parts.items()
+    )
     days = F.datediff(clock.day_of("crash_ts"), clock.day_of("previous.crash_ts"))
     return numbered.select(
         "vin",
