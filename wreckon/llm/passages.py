@@ -24,10 +24,10 @@ from wreckon.llm import spans
 from wreckon.llm.documents import ROW_KEY, attach, row_key, store, text_bytes
 from wreckon.llm.suffixes import MAX_SYMBOLS
 from wreckon.llm.texts import map_batches
+from wreckon.operators.joins import lookup
 
 # One anchor in so many starts a new stretch. Near copies are thus cut at the same places.
 _PIECES_PER_STRETCH = 23
-_SHARDS_PER_HOME = 2
 
 
 def remove_repeated_passages(
@@ -61,7 +61,9 @@ def remove_repeated_passages(
 
 def _suspects(pieces: DataFrame) -> DataFrame:
     """The pieces whose anchor occurs twice, with its number of `copies` and `total` of windows."""
-    anchors = pieces.groupBy("anchor").agg(
+    anchors = lookup(
+        pieces,
+        ["anchor"],
         F.count("*").alias("copies"),
         F.sum("windows").alias("total"),
         F.max("recurs").alias("loops"),
@@ -95,7 +97,7 @@ def _stretches(suspects: DataFrame) -> DataFrame:
 def _dealt(stretches: DataFrame, texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     """The stretches with their bytes, those of one home side by side unless they are too many."""
     size = F.col("windows") + length - 1
-    spread = F.ceil(F.col("home.copies") * size / (_SHARDS_PER_HOME * shard_bytes))
+    spread = F.ceil(F.col("home.copies") * size / shard_bytes)
     filled = texts.join(stretches.hint("shuffle_hash"), ROW_KEY).select(
         *ROW_KEY,
         "start",
