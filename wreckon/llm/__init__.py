@@ -3,7 +3,8 @@
 The operators take a DataFrame of documents with an integer `doc_id` and a `text`. Unless one says
 otherwise, it returns every input row with all its columns and adds its results, which replace
 input columns of the same name. A null text counts as empty, a null `doc_id` is carried along,
-repeated rows stay repeated, and an empty table gives an empty result.
+repeated rows stay repeated, and an empty table gives an empty result. Texts are never cut short;
+a task needs memory in proportion to its longest one.
 
 Nothing else in the library imports this package.
 """

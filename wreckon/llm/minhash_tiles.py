@@ -80,7 +80,7 @@ def confirm(batches: Batches, likeness: Likeness) -> Batches:
 
 
 def _tile_links(rows: Iterable[dict], percent: int) -> Iterator[tuple[int, int]]:
-    """Links that connect all that can be. A pair that is connected already needs no check."""
+    """The links between components. A pair that is connected already needs no check."""
     probes, merged_into = {}, {}
 
     def root(row: dict) -> int:
@@ -93,5 +93,5 @@ def _tile_links(rows: Iterable[dict], percent: int) -> Iterator[tuple[int, int]]
             probes[row["node"]] = row
         for probe in map(probes.get, row["partners"]):
             if root(probe) != root(row) and are_alike(probe["set"], row["set"], percent):
+                yield root(probe), root(row)
                 merged_into[root(row)] = root(probe)
-                yield probe["node"], row["node"]

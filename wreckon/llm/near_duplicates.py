@@ -78,9 +78,10 @@ def _grouped(docs: DataFrame, likeness: Likeness, tile: int) -> DataFrame:
         .agg(F.min("node").alias("node"), F.min(identity).alias("first"))
     )
     nodes = rows.join(sets.select("node").hint("shuffle_hash"), "node")
-    labelled = with_component(sets, _components(nodes, texts, likeness, tile))
-    firsts = lookup(labelled, ["component"], F.min("first").alias("first"))
-    groups = labelled.select("digest", "component").join(firsts, "component")
+    for labels in _sweeps(nodes, texts, likeness, tile):
+        sets = with_component(sets, labels).withColumn("node", F.col("component")).drop("component")
+    firsts = lookup(sets, ["node"], F.min("first").alias("first"))
+    groups = sets.select("digest", "node").join(firsts, "node")
     return rows.join(groups, "digest", "left").select(
         "doc_id", *ROW_KEY, "n_shingles", F.coalesce("first", identity).alias("first")
     )
@@ -98,8 +99,8 @@ def _sketch(texts: list[bytes], likeness: Likeness) -> dict:
     }
 
 
-def _components(nodes: DataFrame, texts: DataFrame, likeness: Likeness, tile: int) -> DataFrame:
-    """The `component` of each `node` that has a link."""
+def _sweeps(nodes: DataFrame, texts: DataFrame, likeness: Likeness, tile: int) -> list[DataFrame]:
+    """The components into which the first sweep merges nodes, and the second those components."""
     placed = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = lookup(placed, ["bucket"], F.min("node").alias("head"), F.count("*").alias("size"))
     members = store(placed.join(shared.where("size > 1").hint("shuffle_hash"), "bucket"))
@@ -109,8 +110,7 @@ def _components(nodes: DataFrame, texts: DataFrame, likeness: Likeness, tile: in
 
     labels = connected_components(_links(_head_seats(members, tile), contents, likeness))
     seats = _outsider_seats(with_component(members, labels), tile)
-    bridges = store(_links(seats, contents, likeness))
-    return labels if bridges.isEmpty() else connected_components(bridges.union(labels))
+    return [labels, connected_components(_links(seats, contents, likeness))]
 
 
 def _seat(row: Column, column: Column, probes: bool, node: str = "node") -> Column:
