@@ -1,6 +1,6 @@
 """CSV source and sink in the dialect of RFC 4180, so that any text reads back as written."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,8 +49,9 @@ def parse_csv(
     type. In the columns `lenient`, such a value becomes null instead and is kept in `UNREADABLE`.
     """
     names, records = read_records(spark, require_path(path), header)
+    fields = F.transform(split_fields("record"), lambda text: F.when(text != "", text))
     # As a generator's output, the fields are split once and not again for every column.
-    records = records.withColumn("fields", F.explode(F.array(split_fields("record"))))
+    records = records.withColumn("fields", F.explode(F.array(fields)))
     if not header or not names:
         names = [""] * len(names) if schema is None else schema.names
     layout = _in_file_order(schema or StructType(), names)
@@ -60,18 +61,26 @@ def parse_csv(
     values = {field.name: _typed(texts[field.name], field.dataType) for field in layout}
     typed = [f.name for f in schema or layout if f.name in texts and f.dataType != StringType()]
     misfits = {name: texts[name].isNotNull() & values[name].isNull() for name in typed}
-    reason = F.when(F.col("fields").isNull(), "quoting")
-    reason = reason.when(F.size("fields") != len(layout), "field_count")
-    for name in (name for name in typed if name not in lenient):
-        reason = reason.when(misfits[name], name)
     notes = [F.when(misfits[n], F.concat(F.lit(f"{n}="), texts[n])) for n in typed if n in lenient]
     values[UNREADABLE] = F.nullif(F.concat_ws("; ", *notes), F.lit(""))
+    judged = _judged(records, layout, {n: misfits[n] for n in typed if n not in lenient})
+    return judged.select(*[value.alias(name) for name, value in values.items()], REJECT)
+
+
+def _judged(records: DataFrame, layout: StructType, misfits: Mapping[str, Column]) -> DataFrame:
+    """Each record's `fields` if it is good, and else its `REJECT`.
 
+    As a step of its own, this keeps Spark's generated methods small enough to be compiled.
+    """
+    reason = F.when(F.col("fields").isNull(), "quoting")
+    reason = reason.when(F.size("fields") != len(layout), "field_count")
+    for name, misfit in misfits.items():
+        reason = reason.when(misfit, name)
     is_good = F.col("reason").isNull()
     position = F.array_position(F.lit(layout.names).cast("array<string>"), F.col("reason"))
     culprit = F.get("fields", position.cast("int") - 1).alias("value")
     return records.withColumn("reason", reason).select(
-        *[F.when(is_good, value).alias(name) for name, value in values.items()],
+        F.when(is_good, F.col("fields")).alias("fields"),
         F.when(~is_good, F.struct("file", "reason", culprit, "record")).alias(REJECT),
     )
 
@@ -100,7 +109,7 @@ def complaint() -> Column:
 
 
 def _field(index: int) -> Column:
-    return F.nullif(F.get("fields", index), F.lit(""))
+    return F.get("fields", index)
 
 
 def _typed(text: Column, kind: DataType) -> Column:
