@@ -47,22 +47,23 @@ def clean_units(units: DataFrame) -> DataFrame:
 def cleaning_effects(tables: dict[str, DataFrame]) -> DataFrame:
     """The report rows that are 'gained' or 'lost', as `change`, when the inputs are cleaned.
 
-    Each input is cleaned once and stored. The two states are then analysed together.
+    Each input is cleaned once and stored in both states, which are then analysed in one pass.
     """
-    persons, units = tables["primary_person"], materialize(tables["units"].distinct())
-    cleaned = {"primary_person": clean_persons(persons), "units": clean_units(units).distinct()}
-    cleaned = {name: materialize(cleaned[name].select(*FEEDS[name].names)) for name in cleaned}
-    entered = tables | {"units": units}
+    tables = tables | {"units": tables["units"].distinct()}
+    cleaned = {
+        "primary_person": clean_persons(tables["primary_person"]),
+        "units": clean_units(tables["units"]).distinct(),
+    }
 
     def both_states(name: str) -> DataFrame:
         if name not in cleaned:
-            return entered[name].withColumn("cleaned", F.explode(F.lit([False, True])))
-        states = {False: entered[name], True: cleaned[name]}
-        return stack(rows.withColumn("cleaned", F.lit(state)) for state, rows in states.items())
+            return tables[name].withColumn("cleaned", F.explode(F.lit([False, True])))
+        states = {False: tables[name], True: cleaned[name]}
+        both = stack(rows.withColumn("cleaned", F.lit(state)) for state, rows in states.items())
+        return materialize(both.select("cleaned", *FEEDS[name].names))
 
-    results = analyze(
-        {name: both_states(name) for name in FEEDS}, has_repeats=False, per=["cleaned"]
-    )
+    inputs = {name: both_states(name) for name in FEEDS}
+    results = analyze(inputs, has_repeats=False, per=["cleaned"])
     balance = F.sum(F.when(F.col("cleaned"), 1).otherwise(-1))
     return (
         as_one_table(results, per=["cleaned"])
