@@ -51,17 +51,16 @@ def test_random_pairs_equal_brute_force(spark, part_turns):
 
 def test_nulls_ties_and_repeated_rows(spark):
     shared = [
-        (1, 0, None, None),
+        (1, None, None, None),
         (1, 5, "user", "b"),
         (1, 5, "user", "a"),
         (None, 0, "user", "lost"),
     ]
-    chosen = [*shared, *shared, (1, None, "assistant", "yes")]
+    chosen = [*shared, *shared, (1, 6, "assistant", "yes")]
     rejected = [*shared[::-1], (1, 7, "assistant", "no"), (2, 0, "assistant", "alone")]
     result = formatted(spark, chosen, rejected, template=SHORT)
     assert rows(result, "conv_id", "prompt", "chosen", "rejected", "usable") == [
-        (1, "", "<assistant:yes>", "", True),
-        (1, "<unknown:><user:a><user:b>", "", "<assistant:no>", True),
+        (1, "<unknown:><user:a><user:b>", "<assistant:yes>", "<assistant:no>", True),
         (2, "", "", "<assistant:alone>", False),
     ]
 

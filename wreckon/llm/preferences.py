@@ -12,7 +12,7 @@ from wreckon.llm.spans import SPANS
 from wreckon.operators.joins import lookup
 
 _SIDES = ("chosen", "rejected")
-_LAST_TURN = (1 << 63) - 1
+_BEFORE_ALL_TURNS = -(1 << 63)
 
 
 @dataclass(frozen=True)
@@ -49,14 +49,14 @@ def format_preferences(
     numbered `part`. Usually there is only part 0; otherwise, join each text column in that order.
 
     Repeated rows count once, and different rows with one number go by role and text. A null turn
-    comes last, a null role is `unknown_role` and a null text is empty. Rows without a `conv_id`
+    comes first, a null role is `unknown_role` and a null text is empty. Rows without a `conv_id`
     belong to no conversation and are left out. Other columns are ignored.
     """
     if part_turns < 1:
         raise ValueError("part_turns must be positive")
     template = template or ChatTemplate()
     turns = _turns(chosen, "chosen", template).union(_turns(rejected, "rejected", template))
-    turns = turns.withColumn("part", F.expr(f"turn div {part_turns:d}"))
+    turns = turns.withColumn("part", F.expr(f"greatest(turn, 0) div {part_turns:d}"))
 
     def in_order(side: str) -> Column:
         own = F.when(F.col("side") == side, F.struct("turn", "role", "text"))
@@ -84,7 +84,7 @@ def format_preferences(
 def _turns(conversations: DataFrame, side: str, template: ChatTemplate) -> DataFrame:
     return conversations.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("turn"),
+        F.coalesce(F.col("turn").cast("long"), F.lit(_BEFORE_ALL_TURNS)).alias("turn"),
         F.coalesce(F.col("role").cast("string"), F.lit(template.unknown_role)).alias("role"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
         F.lit(side).alias("side"),
