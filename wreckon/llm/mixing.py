@@ -49,13 +49,14 @@ def tempered_weights(
 ) -> dict[Source, int]:
     """Weights that grow as a source's number of documents to the power `exponent`.
 
-    Below 1, this keeps a dominant source in check. No small one is raised to much more than
-    `max_boost` times its share. The weights are whole numbers from 1 up, about `resolution` in all.
+    Below 1, this keeps a dominant source in check, while no small one is raised to more than about
+    `max_boost` times its share. The weights are rounded to whole parts of `resolution`, so a minute
+    source gets none rather than being repeated without end.
     """
     sizes = _sizes(docs)
     total, tempered = sum(sizes.values()), sum(size**exponent for size in sizes.values())
     return {
-        source: max(1, round(resolution * min(size**exponent / tempered, max_boost * size / total)))
+        source: round(resolution * min(size**exponent / tempered, max_boost * size / total))
         for source, size in sizes.items()
     }
 
