@@ -3,6 +3,7 @@
 from bisect import bisect_left
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,7 +63,7 @@ def find_personal_data(
     return marked.withColumn("masked_text", F.coalesce("masked_text", F.col("text").cast("string")))
 
 
-def _with_tagged(text: str, by_rule: list[Span], tags) -> list[Span]:
+def _with_tagged(text: str, by_rule: list[Span], tags: np.ndarray) -> list[Span]:
     starts = [span.start for span in by_rule]
     reach = [0, *accumulate((span.end for span in by_rule), max)]
     added = [

@@ -31,7 +31,7 @@ from wreckon.llm.texts import (
 
 _CACHE_SLOTS = 1 << 21
 _CHUNK_BYTES = 1 << 21
-_SURVEY_TASKS = 4
+_SAMPLE_TASKS = 4
 
 _IS_BLANK = bytes(byte in BLANKS for byte in range(256))
 # The last two bytes of each white-space character outside ASCII.
@@ -154,15 +154,15 @@ def _frequent_lengths(
     """A fixed number of tasks each report at most `table_size` pre-tokens of the sample."""
     share = min(1.0, sample_docs / max(docs.count(), 1))
     sample = docs.select(text_bytes().alias("text")).sample(share, seed=0)
-    dealt = sample.repartition(_SURVEY_TASKS)
-    reports = map_batches(dealt, _survey, "word binary, uses long", table_size=table_size)
+    dealt = sample.repartition(_SAMPLE_TASKS)
+    reports = map_batches(dealt, _leading_words, "word binary, uses long", table_size=table_size)
     commonest = _commonest(reports.toArrow(), table_size)["word"].combine_chunks()
     table = _LengthTable.empty(4 * table_size + 1)
     table.put(content_hashes(commonest), _encoded_lengths(_tokenizer(definition), commonest))
     return table
 
 
-def _survey(batches: Batches, table_size: int, max_word_bytes: int = 64) -> Batches:
+def _leading_words(batches: Batches, table_size: int, max_word_bytes: int = 64) -> Batches:
     leaders = pa.schema({"word": pa.binary(), "uses": pa.int64()}).empty_table()
     texts = (text for batch in batches for text in as_bytes(batch["text"]))
     for chunk in in_chunks(texts, _CHUNK_BYTES):
