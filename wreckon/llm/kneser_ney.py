@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from wreckon.llm.arrays import bounds_of, mix, numbered, ranges
 from wreckon.llm.texts import Batches, as_bytes, in_chunks, map_batches
 from wreckon.operators.joins import lookup
+from wreckon.sources.scratch import materialize
 
 ORDER = 4
 
@@ -162,17 +163,16 @@ def estimate(counts: DataFrame, discount: float, max_grams: int) -> LanguageMode
     for order in range(ORDER - 1, 0, -1):
         shorter = F.col("gram").bitwiseAND((1 << (_BITS * order)) - 1).alias("gram")
         levels.append(levels[-1].groupBy("lang", shorter).count())
-    grams = reduce(DataFrame.union, levels).withColumn(
-        "context", F.shiftrightunsigned("gram", _BITS)
-    )
+    context = F.shiftrightunsigned("gram", _BITS)
+    grams = materialize(reduce(DataFrame.union, levels).withColumn("context", context))
     totals = lookup(grams, ["lang", "context"], F.sum("count").alias("total"))
+    share = (F.col("count") - discount) / F.col("total")
     stored = (
-        grams.join(totals, ["lang", "context"])
+        grams.where(F.col("count") >= _count_floor(grams, max_grams))
+        .join(totals, ["lang", "context"])
         .orderBy(F.desc("count"), "gram", "lang")
         .limit(max_grams)
-        .select(
-            "lang", "gram", "context", ((F.col("count") - discount) / F.col("total")).alias("share")
-        )
+        .select("lang", "gram", "context", share.alias("share"))
         .toArrow()
     )
     models = LanguageModels(sorted(stored["lang"].unique().to_pylist()), [], [])
@@ -183,3 +183,14 @@ def estimate(counts: DataFrame, discount: float, max_grams: int) -> LanguageMode
         models.shares.append(_SortedTable.of(own["gram"].to_numpy(), shares))
         models.leftovers.append(_SortedTable.of(contexts.to_numpy(), 1 - np.bincount(ids, shares)))
     return models
+
+
+def _count_floor(grams: DataFrame, max_grams: int) -> int:
+    """The highest power of two that `max_grams` counts reach. Rarer n-grams need no ranking."""
+    digits = F.length(F.bin("count")).alias("digits")
+    reached = 0
+    for length, number in sorted(grams.groupBy(digits).count().collect(), reverse=True):
+        reached += number
+        if reached >= max_grams:
+            return 1 << (length - 1)
+    return 1
