@@ -55,9 +55,10 @@ def planted_examples(docs: DataFrame, size: int = 4000, seed: int = 0) -> DataFr
     text = F.col("text").cast("string")
     draw = F.xxhash64(F.lit(seed), text)
     first = F.pmod(draw, F.greatest(F.length(text) - _EXCERPT_CHARS, F.lit(1))) + 1
-    excerpts = docs.select(
-        draw.alias("draw"), text.substr(first, F.lit(_EXCERPT_CHARS)).alias("text")
-    )
+    excerpt = text.substr(first, F.lit(_EXCERPT_CHARS))
+    # Thinned first, so that the final draw is among few rows however large the corpus is.
+    thinned = docs.where(draw % (docs.count() // (2 * size) + 1) == 0)
+    excerpts = thinned.select(draw.alias("draw"), excerpt.alias("text"))
     blank = docs.sparkSession.range(1).select("id", F.lit(""))
     sample = excerpts.union(blank).orderBy("draw").limit(size)
     return map_batches(sample, _plant, f"text string, spans {LABELLED_SPANS}", size=size, seed=seed)
