@@ -27,7 +27,7 @@ UNDATED = "undated"
 
 
 def needed_part(name: str, table: DataFrame) -> DataFrame:
-    """The rows of an input that the report can tell from none; for units, each row once."""
+    """An input without repeated unit rows, and without charges or notes that lack the keyword."""
     if name == "units":
         return table.distinct()
     keywords = {"charges": crash.is_speeding_charge(), "damages": crash.says_no_damage()}
