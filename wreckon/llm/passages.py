@@ -96,16 +96,17 @@ def _stretches(suspects: DataFrame) -> DataFrame:
 
 def _dealt(stretches: DataFrame, texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     """The stretches with their bytes, those of one home side by side unless they are too many."""
-    size = F.col("windows") + length - 1
-    spread = F.ceil(F.col("home.copies") * size / shard_bytes)
-    filled = texts.join(stretches.hint("shuffle_hash"), ROW_KEY).select(
-        *ROW_KEY,
-        "start",
-        "pieces",
-        F.col("text").substr(F.col("start") + 1, size).alias("data"),
-        F.col("home.anchor").bitwiseXOR(F.pmod(F.xxhash64(*ROW_KEY, "start"), spread)).alias("to"),
-    )
-    return filled.repartition("to").sortWithinPartitions("to").drop("to")
+    end = (F.col("start") + F.col("windows") + length - 1).alias("end")
+    of_text = F.collect_list(F.struct("start", end, "home", "pieces")).alias("stretch")
+    by_text = stretches.groupBy(*ROW_KEY).agg(of_text).hint("shuffle_hash")
+    data = spans.contents(F.col("text"), F.col("stretch")).alias("data")
+    filled = texts.join(by_text, ROW_KEY).select(*ROW_KEY, F.inline(F.arrays_zip("stretch", data)))
+
+    home = F.col("stretch.home")
+    spread = F.ceil(home["copies"] * F.length("data") / shard_bytes)
+    to = home["anchor"].bitwiseXOR(F.pmod(F.xxhash64(*ROW_KEY, "stretch.start"), spread))
+    dealt = filled.select(*ROW_KEY, "stretch.start", "stretch.pieces", "data", to.alias("to"))
+    return dealt.repartition("to").sortWithinPartitions("to").drop("to")
 
 
 def _between_shards(findings: DataFrame, length: int) -> DataFrame:

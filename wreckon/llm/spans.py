@@ -36,13 +36,20 @@ def covered(spans: Column) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
 
 
-def without(data: Column, spans: Column) -> Column:
-    """The bytes of `data` outside the merged `spans`, concatenated."""
+def contents(data: Column, spans: Column) -> Column:
+    """The bytes of `data` in each span. A long value is fetched once, not once per span."""
 
     def cut(row: Column) -> Column:
-        starts = F.array_prepend(row["spans"]["end"], 0)
-        ends = F.array_append(row["spans"]["start"], F.length(row["data"]).cast("long"))
-        gaps = F.zip_with(starts, ends, lambda a, b: row["data"].substr(a + 1, b - a))
-        return F.array_join(gaps.cast("array<string>"), "").cast("binary")
+        part = row["data"].substr
+        return F.transform(row["spans"], lambda s: part(s["start"] + 1, s["end"] - s["start"]))
+
+    return _using(cut, data=data, spans=spans)
 
-    return F.when(F.size(spans) > 0, _using(cut, data=data, spans=spans)).otherwise(data)
+
+def without(data: Column, spans: Column) -> Column:
+    """The bytes of `data` outside the merged `spans`, concatenated."""
+    starts = F.array_prepend(spans["end"], 0)
+    ends = F.array_append(spans["start"], F.length(data).cast("long"))
+    gaps = contents(data, F.arrays_zip(starts, ends).cast(SPANS))
+    rest = F.array_join(gaps.cast("array<string>"), "").cast("binary")
+    return F.when(F.size(spans) > 0, rest).otherwise(data)
