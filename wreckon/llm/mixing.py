@@ -130,9 +130,11 @@ def _quotas(weights: Sequence[Weight]) -> list[int]:
 
 
 def _plan(
-    spark: SparkSession, sizes: Mapping[Source, int], quotas: list[
-        int
-    ], n_blocks: int, block_docs: int
+    spark: SparkSession,
+    sizes: Mapping[Source, int],
+    quotas: list[int],
+    n_blocks: int,
+    block_docs: int,
 ) -> tuple[DataFrame, DataFrame]:
     """The documents `wanted` of each source, and the `offset` of each of its turns in a period."""
     offsets = [[] for _ in quotas]
