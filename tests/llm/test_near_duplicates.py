@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from tests.support import frame, rows
 from wreckon.llm.minhash import Likeness, sketches, survivors
 from wreckon.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from wreckon.llm.queries import near_duplicate_report
+from wreckon.llm.rare_shingles import rare_shingle_buckets
 
 
 def shingles(text: str | None) -> set[tuple]:
@@ -56,6 +58,41 @@ def test_crowded_buckets_lose_no_link(spark):
     assert rows(near_duplicate_groups(documents(spark, texts), tile=16)) == expected
 
 
+def test_a_crowd_around_one_footer_loses_no_link(spark):
+    footer = prose(0, 150)
+    texts = [f"{prose(seed, 10 + seed % 90)} {footer}" for seed in range(1, 400)]
+    for seed in range(400, 420):
+        body = prose(seed, 160).split()
+        texts += [" ".join([*body[at : at + 100], footer]) for at in (0, 20, 40, 60)]
+    expected = brute_force(texts)
+    assert 200 < sum(kept for *_, kept in expected) < 350
+    assert rows(near_duplicate_groups(documents(spark, texts), tile=16)) == expected
+
+
+def rare_buckets(spark, texts: list) -> dict[int, set]:
+    crowd = documents(spark, texts).withColumnRenamed("doc_id", "node")
+    buckets = defaultdict(set)
+    for row in rare_shingle_buckets(crowd, Likeness()).collect():
+        buckets[row.node].add(row.bucket)
+    return buckets
+
+
+def test_texts_that_share_only_a_footer_need_no_comparison(spark):
+    texts = [f"{prose(seed, 30 + seed % 90)} {prose(0, 150)}" for seed in range(1, 500)]
+    assert set(rare_buckets(spark, [*texts, texts[70] + " more", None, ""])) == {70, len(texts)}
+
+
+def test_every_linked_pair_shares_the_bucket_of_a_rare_shingle(spark):
+    draw, words = random.Random(0), prose(0, 80).split()
+    texts = [" ".join(words[draw.randrange(40) :][: draw.randint(3, 44)]) for _ in range(300)]
+    for seed in range(1, 20):
+        texts += [" ".join(prose(seed, 44).split()[:size]) for size in (34, 44)]
+    sets, buckets = [shingles(text) for text in texts], rare_buckets(spark, texts)
+    pairs = combinations(range(len(texts)), 2)
+    linked = [(a, b) for a, b in pairs if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    assert len(linked) > 500 and all(buckets[a] & buckets[b] for a, b in linked)
+
+
 def test_pruning_keeps_pairs_at_the_limit_and_drops_distant_ones():
     likeness, pairs = Likeness(miss_probability=0.01), 3000
     values = np.random.default_rng(0).integers(1 << 63, size=(pairs, 120), dtype=np.uint64)

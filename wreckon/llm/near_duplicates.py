@@ -8,6 +8,10 @@ others, and only links leave a tile. There are two sweeps:
    any group, however large.
 2. In buckets that still hold several components, the nodes outside the largest one probe the
    whole bucket, so no link is lost.
+
+The second sweep would be quadratic in a *crowded* bucket, one with many such outsiders, as shared
+boilerplate makes them. Those buckets are first parted into *circles*, between which
+`rare_shingles` rules out every link.
 """
 
 from functools import partial
@@ -21,11 +25,15 @@ from xxhash import xxh3_128_digest
 from wreckon.llm import minhash_tiles
 from wreckon.llm.documents import ROW_KEY, keyed, row_key, store, text_bytes
 from wreckon.llm.minhash import Likeness, shingle_sets, sketches
+from wreckon.llm.rare_shingles import rare_shingle_buckets
 from wreckon.llm.texts import map_batches, with_measures
 from wreckon.operators.graph import connected_components, with_component
-from wreckon.operators.joins import lookup
+from wreckon.operators.joins import lookup, semi_join
 
 _SKETCH = "n_shingles long, digest binary, signature binary, buckets array<long>"
+_CELL = ["bucket", "circle"]
+# A bucket is crowded if its outsiders take more than this share of a tile's side.
+_CROWDED_SHARE = 0.25
 
 
 def near_duplicate_groups(
@@ -109,8 +117,38 @@ def _sweeps(nodes: DataFrame, texts: DataFrame, likeness: Likeness, tile: int) -
     contents = store(texts.join(involved, ROW_KEY).dropDuplicates(["node"]).drop(*ROW_KEY))
 
     labels = connected_components(_links(_head_seats(members, tile), contents, likeness))
-    seats = _outsider_seats(with_component(members, labels), tile)
-    return [labels, connected_components(_links(seats, contents, likeness))]
+    mixed = _mixed(members.withColumn("circle", F.lit(0).cast("long")), labels)
+    is_crowded = F.col("outsiders") > _CROWDED_SHARE * tile
+    if not (crowded := mixed.where(is_crowded)).isEmpty():
+        rare = rare_shingle_buckets(semi_join(contents, crowded, ["node"]), likeness)
+        links = _links(_head_seats(rare, tile), contents, likeness)
+        labels = connected_components(links.union(labels.select("node", "component")))
+        parted = crowded.drop("circle").join(_circles(rare, labels), "node")
+        mixed = _mixed(mixed.where(~is_crowded).unionByName(parted), labels)
+    return [labels, connected_components(_links(_outsider_seats(mixed, tile), contents, likeness))]
+
+
+def _mixed(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of the cells, each one circle's part of a bucket, that hold several components.
+
+    Of a cell's `size` nodes, `outsiders` lie `outside` its largest component.
+    """
+    members = with_component(members.select(*_CELL, "node"), labels)
+    parts = members.groupBy(*_CELL, "component").count()
+    largest = F.max(F.struct("count", "component")).alias("largest")
+    cells = lookup(parts, _CELL, F.sum("count").alias("size"), largest)
+    mixed = members.join(cells.where("largest.count < size"), _CELL)
+    outsiders = F.col("size") - F.col("largest.count")
+    outside = F.col("component") != F.col("largest.component")
+    return store(mixed.withColumns({"outsiders": outsiders, "outside": outside}).drop("largest"))
+
+
+def _circles(rare: DataFrame, labels: DataFrame) -> DataFrame:
+    """The `circle` of each `node` that shares a rare shingle's bucket with another component."""
+    several = (F.min("component") < F.max("component")).alias("several")
+    undecided = lookup(with_component(rare, labels), ["bucket"], several).where("several")
+    ties = rare.join(undecided, "bucket").select("node", "head").toDF("a", "b")
+    return connected_components(ties).withColumnRenamed("component", "circle")
 
 
 def _seat(row: Column, column: Column, probes: bool, node: str = "node") -> Column:
@@ -127,22 +165,17 @@ def _head_seats(members: DataFrame, tile: int) -> DataFrame:
     both = F.array(_seat(row, column, True, "head"), _seat(row, column, False))
     seats = spokes.join(widths, "head").select(F.inline(both)).distinct()
     alone = {"component": F.col("node"), "outside": F.lit(False)}
-    return seats.withColumns({"bucket": F.lit(None).cast("long"), **alone})
+    return seats.withColumns(dict.fromkeys(_CELL, F.lit(None).cast("long")) | alone)
 
 
-def _outsider_seats(members: DataFrame, tile: int) -> DataFrame:
-    """Tiles in which each node outside its bucket's largest component probes the whole bucket."""
-    parts = members.groupBy("bucket", "size", "component").count().where("count < size")
-    largest = lookup(parts, ["bucket"], F.max(F.struct("count", "component")).alias("largest"))
-    n_rows = F.ceil((F.col("size") - F.col("largest.count")) / tile)
-    n_columns = F.ceil(F.col("size") / tile)
+def _outsider_seats(mixed: DataFrame, tile: int) -> DataFrame:
+    """Tiles in which each node outside its cell's largest component probes the whole cell."""
+    n_rows, n_columns = (F.ceil(F.col(name) / tile) for name in ("outsiders", "size"))
     row, column = (F.pmod(F.xxhash64("node"), n) for n in (n_rows, n_columns))
     down = F.transform(F.sequence(F.lit(0), n_rows - 1), lambda r: _seat(r, column, False))
     across = F.transform(F.sequence(F.lit(0), n_columns - 1), lambda c: _seat(row, c, True))
-    outside = F.col("component") != F.col("largest.component")
-    seats = F.inline(F.when(outside, F.concat(down, across)).otherwise(down))
-    mixed = members.join(largest, "bucket")
-    return mixed.select("bucket", "component", outside.alias("outside"), seats)
+    seats = F.inline(F.when(F.col("outside"), F.concat(down, across)).otherwise(down))
+    return mixed.select(*_CELL, "component", "outside", seats)
 
 
 def _links(seats: DataFrame, contents: DataFrame, likeness: Likeness) -> DataFrame:
@@ -150,7 +183,7 @@ def _links(seats: DataFrame, contents: DataFrame, likeness: Likeness) -> DataFra
     entry = F.struct("node", "component", "outside", "signature", "buckets")
     tiles = (
         seats.join(contents, "node")
-        .groupBy("bucket", F.xxhash64("bucket", "row", "column").alias("tile"))
+        .groupBy("bucket", F.xxhash64(*_CELL, "row", "column").alias("tile"))
         .agg(
             F.collect_list(F.when(F.col("probes"), entry)).alias("probes"),
             F.collect_list(F.when(~F.col("probes"), entry)).alias("others"),
