@@ -1,7 +1,11 @@
 import os
 import random
+from base64 import b64decode
+from pathlib import Path
 
 import pytest
+from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer, models
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored
@@ -9,6 +13,9 @@ from tests.support import rows
 from wreckon.llm.queries import token_count_report
 from wreckon.llm.token_counts import count_tokens
 
+# How the byte-level vocabularies split a text before they merge its bytes.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -30,6 +37,35 @@ def test_counts_equal_the_library_whatever_the_table_holds(spark, name, table_si
     assert [row.n_tokens for row in by_id(counted)] == library_counts(tokenizer_file(name), texts)
 
 
+def awkward_texts() -> list:
+    draw = random.Random(1)
+    parts = [*"  \n\t\r\v\x85\xa0\u3000▁';sAé9.東", "  ", "the", "<s>", "<|endoftext|>"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(1500)]
+    return [*texts, *ODD_TEXTS, " ", " " * 100, prose(1, 30_000)]
+
+
+def test_sentencepiece_counts_equal_its_library(spark):
+    path, texts = tokenizer_file("piece_bpe_32k.model"), awkward_texts()
+    library = SentencePieceProcessor(model_file=path)
+    counted = by_id(count_tokens(documents(spark, texts), path))
+    assert [row.n_tokens for row in counted] == [len(library.encode(text or "")) for text in texts]
+
+
+def test_tiktoken_counts_equal_its_library(spark):
+    path, texts = tokenizer_file("byte_bpe_multi_50k.tiktoken"), awkward_texts()
+    entries = map(bytes.split, Path(path).read_bytes().splitlines())
+    ranks = {b64decode(token): int(rank) for token, rank in entries}
+    library = Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    counted = by_id(count_tokens(documents(spark, texts), path, split_pattern=SPLIT_PATTERN))
+    assert [row.n_tokens for row in counted] == [len(library.encode(text or "")) for text in texts]
+
+
+@pytest.mark.parametrize("name", ["vocabulary.txt", "byte_bpe_multi_50k.tiktoken"])
+def test_unknown_files_and_ranks_without_a_pattern_are_refused(spark, name):
+    with pytest.raises(ValueError, match="tiktoken"):
+        count_tokens(documents(spark, ["a"]), tokenizer_file(name))
+
+
 def test_a_tokenizer_that_joins_words_is_refused(spark, tmp_path):
     path = str(tmp_path / "joining.json")
     Tokenizer(models.BPE({"e": 0, " ": 1, "e ": 2}, [("e", " ")])).save(path)

@@ -8,18 +8,16 @@ then from the tokenizer. The tables change the speed, never the counts.
 
 from dataclasses import dataclass
 from functools import lru_cache
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from wreckon.llm.arrays import bounds_of, numbered
 from wreckon.llm.documents import text_bytes
+from wreckon.llm.encoders import SPACE_MARK, Encoder, Vocabulary, encoder_of
 from wreckon.llm.texts import (
-    BLANKS,
     Batches,
     as_bytes,
     content_hashes,
@@ -33,32 +31,37 @@ _CACHE_SLOTS = 1 << 21
 _CHUNK_BYTES = 1 << 21
 _SAMPLE_TASKS = 4
 
-_IS_BLANK = bytes(byte in BLANKS for byte in range(256))
-# The last two bytes of each white-space character outside ASCII.
+# The last two bytes of each character outside ASCII that is or stands for white space.
 _WIDE_BLANK_ENDS = [
     int.from_bytes(chr(point).encode()[-2:], "big")
     for point in range(0x80, 0x3001)
-    if chr(point).isspace()
+    if chr(point).isspace() or chr(point) == SPACE_MARK
 ]
-_PROBE = "It's one of the  tests,\n\n in 2 or\t30 parts: été   (ok) \n".encode()
+_PROBE = "It's one of the  tests,\n\n in 2 or\t30 parts: été   (ok) \nend.\n{\n}\r\nso ".encode()
 
 
 def count_tokens(
-    docs: DataFrame, tokenizer_file: str, table_size: int = 1 << 17, sample_docs: int = 8000
+    docs: DataFrame,
+    tokenizer_file: str,
+    table_size: int = 1 << 17,
+    sample_docs: int = 8000,
+    split_pattern: str | None = None,
 ) -> DataFrame:
-    """Add `n_tokens`: the length of each whole text under a `tokenizers` JSON file.
+    """Add `n_tokens`: the length of each whole text, as the tokenizer's own library gives it.
 
-    No special tokens are added, and nothing is truncated or padded. The strings of special tokens
-    inside a text count as those tokens. Null and empty texts have none; each row is counted alone.
-    A tokenizer whose tokens reach across words is refused.
+    `tokenizer_file` is a `.json` of `tokenizers`, a `.model` of `sentencepiece`, or `.tiktoken`
+    ranks with their `split_pattern`. No special tokens are added, and nothing is truncated or
+    padded. The strings of special tokens inside a text count as those tokens only with `.json`.
+    Null and empty texts have none; each row is counted alone. A tokenizer whose tokens reach
+    across the words of a probe text is refused.
 
-    `tokenizer_file` is read where the application starts and is broadcast, together with the
-    lengths of the `table_size` commonest pre-tokens in a sample of about `sample_docs` texts.
+    The file is read where the application starts and is broadcast, together with the lengths of
+    the `table_size` commonest pre-tokens in a sample of about `sample_docs` texts.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    _require_separate_words(_tokenizer(definition))
-    frequent = _frequent_lengths(docs, definition, table_size, sample_docs)
-    shared = docs.sparkSession.sparkContext.broadcast((definition, frequent))
+    vocabulary = Vocabulary.read(tokenizer_file, split_pattern)
+    _require_separate_words(encoder_of(vocabulary))
+    frequent = _frequent_lengths(docs, vocabulary, table_size, sample_docs)
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, frequent))
 
     def count(texts: list[bytes]) -> dict[str, np.ndarray]:
         return {"n_tokens": _count(texts, *shared.value)}
@@ -89,24 +92,17 @@ class _LengthTable:
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-@lru_cache(maxsize=2)
-def _worker_cache(definition: str) -> _LengthTable:
+def _worker_cache(vocabulary: Vocabulary) -> _LengthTable:
     """One table per tokenizer and worker process, which outlives the task."""
     return _LengthTable.empty(_CACHE_SLOTS)
 
 
-def _pre_tokens(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut wherever ASCII white space follows a word, and each one's first pre-token."""
+def _pre_tokens(texts: list[bytes], encoder: Encoder) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut wherever a blank follows a word, and each one's first pre-token."""
+    texts = [text and encoder.opening + text for text in texts]
     joined = b"".join(texts)
     data = np.frombuffer(joined, np.uint8)
-    blank = np.frombuffer(joined.translate(_IS_BLANK), bool)
+    blank = np.frombuffer(joined.translate(bytes(b in encoder.blanks for b in range(256))), bool)
     at = np.flatnonzero(blank[1:] & ~blank[:-1]) + 1
     last_two = (data[at - 2].astype(np.uint16) << 8) | data[at - 1]
     text_bounds = bounds_of([len(text) for text in texts])
@@ -117,56 +113,57 @@ def _pre_tokens(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     return slices(joined, cuts), np.searchsorted(cuts, text_bounds)
 
 
-def _encoded_lengths(tokenizer: Tokenizer, pre_tokens: pa.Array) -> np.ndarray:
+def _encoded_lengths(encoder: Encoder, pre_tokens: pa.Array) -> np.ndarray:
     lengths = [np.zeros(0, dtype=np.int64)]
     for chunk in in_chunks(pre_tokens.to_numpy(zero_copy_only=False), 1 << 16):
-        words = [word.decode(errors="replace") for word in chunk]
-        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words)))
+        lengths.append(encoder.lengths([word.decode(errors="replace") for word in chunk]))
     return np.concatenate(lengths)
 
 
-def _require_separate_words(tokenizer: Tokenizer) -> None:
-    whole = tokenizer.encode(_PROBE.decode(), add_special_tokens=False)
-    words = [word.decode() for word in _pre_tokens([_PROBE])[0].to_pylist()]
-    if tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False).ids != whole.ids:
+def _require_separate_words(encoder: Encoder) -> None:
+    words = [word.decode() for word in _pre_tokens([_PROBE], encoder)[0].to_pylist()]
+    apart = [token for word in words for token in encoder.encode_part(word)]
+    if apart != encoder.encode(_PROBE.decode()):
         raise ValueError("this tokenizer does not encode the words of a text independently")
 
 
-def _count(texts: list[bytes], definition: str, frequent: _LengthTable) -> np.ndarray:
-    pre_tokens, bounds = _pre_tokens(texts)
+def _count(texts: list[bytes], vocabulary: Vocabulary, frequent: _LengthTable) -> np.ndarray:
+    pre_tokens, bounds = _pre_tokens(texts, encoder_of(vocabulary))
     ids, distinct = numbered(pre_tokens)
     hashes = content_hashes(distinct)
-    cache = _worker_cache(definition)
+    cache = _worker_cache(vocabulary)
 
     lengths = frequent.get(hashes)
     rare = np.flatnonzero(lengths < 0)
     lengths[rare] = cache.get(hashes[rare])
     unseen = np.flatnonzero(lengths < 0)
-    lengths[unseen] = _encoded_lengths(_tokenizer(definition), distinct.take(unseen))
+    lengths[unseen] = _encoded_lengths(encoder_of(vocabulary), distinct.take(unseen))
     cache.put(hashes[unseen], lengths[unseen])
     return np.diff(bounds_of(lengths[ids])[bounds])
 
 
 def _frequent_lengths(
-    docs: DataFrame, definition: str, table_size: int, sample_docs: int
+    docs: DataFrame, vocabulary: Vocabulary, table_size: int, sample_docs: int
 ) -> _LengthTable:
     """A fixed number of tasks each report at most `table_size` pre-tokens of the sample."""
     share = min(1.0, sample_docs / max(docs.count(), 1))
     sample = docs.select(text_bytes().alias("text")).sample(share, seed=0)
     dealt = sample.repartition(_SAMPLE_TASKS)
-    reports = map_batches(dealt, _leading_words, "word binary, uses long", table_size=table_size)
+    settings = {"vocabulary": vocabulary, "table_size": table_size}
+    reports = map_batches(dealt, _leading_words, "word binary, uses long", **settings)
     commonest = _commonest(reports.toArrow(), table_size)["word"].combine_chunks()
     table = _LengthTable.empty(4 * table_size + 1)
-    table.put(content_hashes(commonest), _encoded_lengths(_tokenizer(definition), commonest))
+    table.put(content_hashes(commonest), _encoded_lengths(encoder_of(vocabulary), commonest))
     return table
 
 
-def _leading_words(batches: Batches, table_size: int, max_word_bytes: int = 64) -> Batches:
+def _leading_words(
+    batches: Batches, vocabulary: Vocabulary, table_size: int, max_word_bytes: int = 64
+) -> Batches:
     leaders = pa.schema({"word": pa.binary(), "uses": pa.int64()}).empty_table()
     texts = (text for batch in batches for text in as_bytes(batch["text"]))
     for chunk in in_chunks(texts, _CHUNK_BYTES):
-        ids, words = numbered(_pre_tokens(chunk)[0])
+        ids, words = numbered(_pre_tokens(chunk, encoder_of(vocabulary))[0])
         seen = pa.table([words.cast(pa.binary()), np.bincount(ids)], schema=leaders.schema)
         seen = seen.filter(pc.binary_length(words).to_numpy() <= max_word_bytes)
         leaders = _commonest(pa.concat_tables([leaders, seen]), table_size)
