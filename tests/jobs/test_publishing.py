@@ -1,6 +1,7 @@
 """The nested documents and the public release, on made-up rows."""
 
 import json
+from collections import Counter
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -24,6 +25,21 @@ def test_a_document_keeps_every_value_and_rows_without_a_crash_are_set_aside(spa
     assert spark.read.parquet(f"{tmp_path}/rows_without_crash/charges.parquet").count() == 1
 
 
+def test_an_oversized_crash_continues_in_parts_and_reads_back_the_same(spark, tmp_path):
+    charges = [{"crash_id": 1, "unit_nbr": n % 7 or None, "charge": f"C{n}"} for n in range(300)]
+    charges += charges[:50] + [{"crash_id": 2, "unit_nbr": 1, "charge": "SAME"}] * 200
+    damages = [{"crash_id": 1 + n % 2 * 2, "damaged_property": f"D{n}"} for n in range(200)]
+    tables = write_tables(tmp_path / "in", {"charges": charges, "damages": damages})
+    whole = crash_document_export(spark, tables)
+    parted = crash_document_export(spark, tables, str(tmp_path), part_rows=40)
+    assert (parted.dtypes, rows(parted)) == (whole.dtypes, rows(whole))
+    files = data_files(tmp_path / "crash_documents")
+    lines = [json.loads(line) for path in files for line in path.read_text().splitlines()]
+    assert Counter(line["crash_id"] for line in lines) == {1: 10, 2: 1, 3: 3}
+    for line in lines:
+        assert len(line["damages"]) + sum(len(entry["charges"]) for entry in line["entries"]) < 60
+
+
 def test_persons_are_coarsened_only_as_far_as_needed(spark):
     crowds = [("11111", 25_000, 30), ("11122", 3, 30), ("11133-1", 2, 39), ("22222", 4, 30)]
     crowds += [("3", 1, 30), ("11111", 4, 90)]

@@ -1,7 +1,8 @@
 """Each crash as one nested JSON document, for systems that handle whole cases.
 
 The tables are stacked and gathered, never joined, so no table's rows multiply another's. A
-document is one line, and so must fit into the memory of whoever writes or reads it.
+document is one line, and so must fit into the memory of whoever writes or reads it. A crash too
+large for that, such as a stand-in id, continues over several lines with a `part` number each.
 """
 
 from collections.abc import Mapping
@@ -11,20 +12,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from wreckon.operators.counting import stack
+from wreckon.operators.joins import distinct_after_join, lookup, semi_join
+from wreckon.operators.sequences import number_in_order
 from wreckon.schemas import FEEDS, TABLES, UNIT_KEY
 from wreckon.session import run_together
 from wreckon.sources.parquet import read_table, table_path, write_parquet
-from wreckon.sources.scratch import output_folder
+from wreckon.sources.scratch import materialize, output_folder
+
+# Rows in one line of JSON, which at their usual size make about 75 MB.
+PART_ROWS = 250_000
 
 _UNIT_TABLES = {"units": "unit_rows", "primary_person": "person_rows", "charges": "charge_rows"}
 _JSON = {"ignoreNullFields": False, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def case_documents(tables: Mapping[str, DataFrame]) -> DataFrame:
+def case_documents(tables: Mapping[str, DataFrame], part_rows: int = PART_ROWS) -> DataFrame:
     """One row per `crash_id`: its `crash` row or null, its `damages`, and its `entries` in order.
 
     An entry has a `unit_nbr`, null first, and lists of `units`, `primary_person` and `charges`.
     Repeated rows count once, and rows without a crash id are left out.
+
+    The rows of a crash that has more than `part_rows` are dealt over documents of about that size.
+    Only if there is such a crash, the column `part` numbers them from 0, and is null for others.
     """
 
     def tagged(name: str) -> DataFrame:
@@ -32,14 +41,18 @@ def case_documents(tables: Mapping[str, DataFrame]) -> DataFrame:
         row = F.struct(*tables[name].drop(*keys).columns).alias(name)
         return tables[name].select(*keys, F.lit(name in _UNIT_TABLES).alias("is_entry"), row)
 
+    rows, key = stack(map(tagged, tables)).dropna(subset="crash_id"), ["crash_id"]
+    lot = F.xxhash64(*rows.columns)
+    if not (oversized := _oversized(rows, lot, part_rows)).isEmpty():
+        rows = rows.join(oversized, key, "left").withColumn("part", F.pmod(lot, "parts"))
+        key = [*key, "part"]
+
     lists = [F.sort_array(F.collect_set(name)).alias(name) for name in tables]
     entry = F.when(F.col("is_entry"), F.struct("unit_nbr", *_UNIT_TABLES))
     return (
-        stack(map(tagged, tables))
-        .dropna(subset="crash_id")
-        .groupBy(*UNIT_KEY, "is_entry")
+        rows.groupBy(*key, "unit_nbr", "is_entry")
         .agg(*lists)
-        .groupBy("crash_id")
+        .groupBy(*key)
         .agg(
             F.get(F.flatten(F.collect_list("crashes")), 0).alias("crash"),
             F.flatten(F.collect_list("damages")).alias("damages"),
@@ -48,9 +61,46 @@ def case_documents(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _oversized(rows: DataFrame, lot: Column, part_rows: int) -> DataFrame:
+    """The crashes that need several `parts`. Only those with many rows are checked for repeats."""
+
+    def needing_parts(df: DataFrame) -> DataFrame:
+        parts = F.ceil(F.count("*") / part_rows).alias("parts")
+        return materialize(df.groupBy("crash_id").agg(parts).where("parts > 1"))
+
+    if (suspects := needing_parts(rows)).isEmpty():
+        return suspects
+    lots = rows.select("crash_id", lot.alias("lot"))
+    return needing_parts(distinct_after_join(semi_join(lots, suspects, ["crash_id"])))
+
+
 def describe_entries(documents: DataFrame) -> DataFrame:
-    """One row per entry with its sizes, or one with `entry_nbr` 0 for a document that has none."""
+    """One row per entry with its sizes, or one with `entry_nbr` 0 for a crash that has none."""
+    if "part" not in documents.columns:
+        return _entry_sizes(documents)
+    of_parts = materialize(_entry_sizes(documents.where("part IS NOT NULL")))
+    return _entry_sizes(documents.where("part IS NULL")).unionByName(_added_up(of_parts))
+
+
+def _added_up(of_parts: DataFrame) -> DataFrame:
+    """The sizes that the parts of each crash would have as one document."""
+    sums = [F.sum(name).alias(name) for name in [*_UNIT_TABLES.values(), "text_chars"]]
+    entries = of_parts.where("entry_nbr > 0").groupBy(*UNIT_KEY).agg(*sums)
+    numbered = number_in_order(entries, ["crash_id"], ["unit_nbr"], ["unit_nbr"])
+    numbered = numbered.withColumn("entry_nbr", F.col("position").cast("int"))
+    empty = of_parts.where("entry_nbr = 0").drop("crash_ts", "damage_rows").distinct()
+    crashes = lookup(
+        of_parts.where("entry_nbr <= 1"),
+        ["crash_id"],
+        F.max("crash_ts").alias("crash_ts"),
+        F.sum("damage_rows").alias("damage_rows"),
+        F.max("entry_nbr").alias("first_nbr"),
+    )
+    described = stack([numbered, empty]).join(crashes, "crash_id")
+    return described.where("entry_nbr >= first_nbr").select(of_parts.columns)
+
 
+def _entry_sizes(documents: DataFrame) -> DataFrame:
     def chars(name: str) -> Column:
         texts = [field.name for field in TABLES[name] if field.dataType == StringType()]
         return F.length(
@@ -72,7 +122,7 @@ def describe_entries(documents: DataFrame) -> DataFrame:
 
 
 def crash_document_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, part_rows: int = PART_ROWS
 ) -> DataFrame:
     """Write one JSON line per crash, set rows without a crash aside, and describe the documents."""
     tables = {name: read_table(spark, data_dir, name) for name in [*FEEDS, "crashes"]}
@@ -82,7 +132,8 @@ def crash_document_export(
         write_parquet(tables[name].where("crash_id IS NULL").distinct(), table_path(aside, name))
 
     run_together(spark, set_aside, FEEDS)
-    documents, path = case_documents(tables), output_folder(spark, output_dir, "crash_documents")
+    documents = case_documents(tables, part_rows)
+    path = output_folder(spark, output_dir, "crash_documents")
     documents.write.options(**_JSON).json(path, mode="overwrite")
     return describe_entries(
         spark.read.options(**_JSON).json(path, documents.schema, mode="FAILFAST")
