@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -66,7 +67,11 @@ def test_a_crowd_around_one_footer_loses_no_link(spark):
         texts += [" ".join([*body[at : at + 100], footer]) for at in (0, 20, 40, 60)]
     expected = brute_force(texts)
     assert 200 < sum(kept for *_, kept in expected) < 350
-    assert rows(near_duplicate_groups(documents(spark, texts), tile=16)) == expected
+    parting = "wreckon.llm.near_duplicates.rare_shingle_buckets"
+    with patch(parting, wraps=rare_shingle_buckets) as spy:
+        for tile, parted in [(256, False), (4, True)]:
+            assert rows(near_duplicate_groups(documents(spark, texts), tile=tile)) == expected
+            assert spy.called == parted
 
 
 def rare_buckets(spark, texts: list) -> dict[int, set]:

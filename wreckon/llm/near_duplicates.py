@@ -32,8 +32,8 @@ from wreckon.operators.joins import lookup, semi_join
 
 _SKETCH = "n_shingles long, digest binary, signature binary, buckets array<long>"
 _CELL = ["bucket", "circle"]
-# A bucket is crowded if its outsiders take more than this share of a tile's side.
-_CROWDED_SHARE = 0.25
+# Up to this many rows of tiles, comparing a bucket's nodes costs less than ranking their shingles.
+_CROWDED_ROWS = 4
 
 
 def near_duplicate_groups(
@@ -118,7 +118,7 @@ def _sweeps(nodes: DataFrame, texts: DataFrame, likeness: Likeness, tile: int) -
 
     labels = connected_components(_links(_head_seats(members, tile), contents, likeness))
     mixed = _mixed(members.withColumn("circle", F.lit(0).cast("long")), labels)
-    is_crowded = F.col("outsiders") > _CROWDED_SHARE * tile
+    is_crowded = F.col("outsiders") > _CROWDED_ROWS * tile
     if not (crowded := mixed.where(is_crowded)).isEmpty():
         rare = rare_shingle_buckets(semi_join(contents, crowded, ["node"]), likeness)
         links = _links(_head_seats(rare, tile), contents, likeness)
