@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import frame, rows
+from wreckon.llm import mixing
 from wreckon.llm.mixing import mix_sources, pfair_period, tempered_weights
 from wreckon.llm.queries import mixing_schedule
 
@@ -59,6 +60,39 @@ def test_tempering_lowers_large_sources_and_lifts_small_ones_within_bounds(spark
     assert weights == {"web": 665, "books": 186, None: 100, "code": 12}
 
 
+def test_a_minute_source_keeps_its_place_in_a_large_corpus(spark):
+    docs = spark.range(200_000).selectExpr("id AS doc_id", "IF(id < 2, 'rare', 'web') AS source")
+    stream = mix_sources(docs, tempered_weights(docs)).toArrow()
+    assert sorted(stream["position"].to_pylist()) == list(range(200_000))
+    uses = Counter(stream["doc_id"].to_pylist())
+    assert 4 <= uses[0] == uses[1] <= 6
+
+
+@pytest.mark.parametrize(("n_web", "length"), [(1, 44), (38, 48)])
+def test_every_source_has_a_block_where_blocks_are_scarce(spark, n_web, length):
+    sources = [*"abcdefghij", *["web"] * n_web]
+    docs = frame(spark, enumerate(sources), "doc_id long, source string")
+    stream = mix_sources(docs, tempered_weights(docs)).collect()
+    assert {row.source for row in stream} == set(sources)
+    assert sorted(row.position for row in stream) == list(range(length))
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.integers(1, 3) | st.integers(1, 90), min_size=1, max_size=9), st.integers(1, 50))
+def test_skipping_ahead_equals_taking_every_turn(quotas, length):
+    schedule, served = pfair_period(quotas), [0] * len(quotas)
+    for end in range(length, len(schedule) + 1, length):
+        served = mixing._served_by(quotas, served, end)
+        assert served == [schedule[:end].count(source) for source in range(len(quotas))]
+
+
+def test_scheduling_in_stretches_changes_nothing(spark, monkeypatch):
+    weights = tempered_weights(corpus(spark))
+    at_once = rows(mix_sources(corpus(spark), weights))
+    monkeypatch.setattr(mixing, "_STRETCH", 67)
+    assert rows(mix_sources(corpus(spark), weights)) == at_once
+
+
 @pytest.mark.parametrize("weights", [{"web": -1}, {"web": 1, "books": 2**0.5}])
 def test_unusable_weights_are_refused(spark, weights):
     with pytest.raises(ValueError):

@@ -1,27 +1,33 @@
 """Interleaving sources so that every beginning of the stream has the target mix.
 
 Each source's documents are shuffled and cut into blocks, and the blocks are given slots by Pfair
-scheduling (Baruah et al., 1996). The schedule repeats after one period, so a small table and
-arithmetic give every document its position; nothing is sorted as a whole.
+scheduling (Baruah et al., 1996). A table of those slots and arithmetic give every document its
+position; nothing is sorted as a whole. A long table is made in stretches, side by side.
 """
 
 import heapq
 import math
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from fractions import Fraction
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wreckon.llm.arrays import bounds_of, owners_of
+from wreckon.llm.texts import Batches, as_rows, map_batches
+
 Source = str | None
 Weight = int | float | Fraction
 
 MAX_SOURCES = 10_000
-MAX_PERIOD = 1_000_000
+# A period times the slots of a stretch must fit into 63 bits.
+MAX_PERIOD = 1 << 44
 
 _ADDED = ("epoch", "slot", "position")
+_PARTS_PER_BLOCK = 1000
+_STRETCH = 1 << 18
 
 
 def pfair_period(quotas: Sequence[int]) -> list[int]:
@@ -31,34 +37,33 @@ def pfair_period(quotas: Sequence[int]) -> list[int]:
     slot takes the released block that is due first, on a tie that of the first source. No deadline
     is then missed, so after t slots each source is less than one block away from w * t.
     """
-    period = sum(quotas)
-    releases = defaultdict(list)
-    for source, quota in enumerate(quotas):
-        for block in range(quota):
-            releases[block * period // quota].append((-(-(block + 1) * period // quota), source))
-    ready, schedule = [], []
-    for slot in range(period):
-        for block in releases.pop(slot, []):
-            heapq.heappush(ready, block)
-        schedule.append(heapq.heappop(ready)[1])
-    return schedule
+    return list(_turns(quotas, [0] * len(quotas), sum(quotas)))
 
 
 def tempered_weights(
-    docs: DataFrame, exponent: float = 0.5, max_boost: float = 4, resolution: int = 10_000
+    docs: DataFrame,
+    exponent: float = 0.5,
+    max_boost: float = 4,
+    resolution: int | None = None,
+    block_docs: int = 4,
 ) -> dict[Source, int]:
     """Weights that grow as a source's number of documents to the power `exponent`.
 
     Below 1, this keeps a dominant source in check, while no small one is raised to more than about
-    `max_boost` times its share. The weights are rounded to whole parts of `resolution`, so a minute
-    source gets none rather than being repeated without end.
+    `max_boost` times its share. The weights are rounded to whole parts of `resolution`, by default
+    to thousandths of one of the stream's blocks. However minute a source is, it weighs enough for
+    a block in the stream that `mix_sources` makes by default with the same `block_docs`.
     """
     sizes = _sizes(docs)
+    n_blocks = _stream_blocks(sizes, block_docs)
+    resolution = resolution or min(n_blocks * _PARTS_PER_BLOCK, MAX_PERIOD // 2)
     total, tempered = sum(sizes.values()), sum(size**exponent for size in sizes.values())
-    return {
+    weights = {
         source: round(resolution * min(size**exponent / tempered, max_boost * size / total))
         for source, size in sizes.items()
     }
+    least = _one_block(weights.values(), n_blocks)
+    return {source: max(weight, least) for source, weight in weights.items()}
 
 
 def mix_sources(
@@ -72,8 +77,9 @@ def mix_sources(
 
     Returns one row per place in the stream: the document's columns, its `position` from 0, the
     `slot` of its block, and its `epoch`, the number of earlier uses. By default the stream is as
-    long as the input. A source above its weight gives a random part of its documents; one below
-    starts again only when all of them are used. Sort by `position` to read the stream.
+    long as the input, but has no fewer blocks than sources. A source above its weight gives a
+    random part of its documents; one below starts again only when all of them are used. Sort by
+    `position` to read the stream.
 
     Weights count by their exact ratios, floats as they are written. Null is a source like any
     other. Sources without weight or without documents are left out; with none left, so is
@@ -84,8 +90,9 @@ def mix_sources(
     sizes = {source: size for source, size in _sizes(docs).items() if weights.get(source)}
     quotas = _quotas([weights[source] for source in sizes])
     if n_blocks is None:
-        n_blocks = -(-sum(sizes.values()) // block_docs)
-    sources, slots = _plan(docs.sparkSession, sizes, quotas, n_blocks, block_docs)
+        n_blocks = _stream_blocks(sizes, block_docs)
+    sources = _sources(docs.sparkSession, sizes, quotas, n_blocks, block_docs)
+    slots = _slots(docs.sparkSession, quotas, min(sum(quotas), n_blocks))
 
     rows = docs.drop(*_ADDED).select(
         F.struct("*").alias("document"),
@@ -99,10 +106,10 @@ def mix_sources(
         ranked.where("rank < wanted")
         .withColumn("use", F.explode(uses))
         .withColumns({"block": block, "turn": block % F.col("quota")})
-        .join(F.broadcast(slots), ["number", "turn"])
+        .join(slots, ["number", "turn"])
     )
     slot = F.expr("block div quota") * sum(quotas) + F.col("offset")
-    return placed.select(
+    return placed.where(slot < n_blocks).select(
         "document.*",
         F.expr("use div size").alias("epoch"),
         slot.alias("slot"),
@@ -119,6 +126,22 @@ def _sizes(docs: DataFrame) -> dict[Source, int]:
     return dict(found)
 
 
+def _stream_blocks(sizes: Mapping[Source, int], block_docs: int) -> int:
+    """The blocks that all documents fill, and at least one for each source."""
+    return max(-(-sum(sizes.values()) // block_docs), len(sizes))
+
+
+def _one_block(weights: Collection[int], n_blocks: int) -> int:
+    """The least weight that is worth one of `n_blocks` once all lower ones are raised to it."""
+    rest = sum(weights)
+    for raised, weight in enumerate(sorted(weights)):
+        least = -(-rest // (n_blocks - raised))
+        if 0 < least <= weight:
+            return least
+        rest -= weight
+    return 1
+
+
 def _quotas(weights: Sequence[Weight]) -> list[int]:
     """The smallest whole numbers in the ratio of the weights."""
     exact = [Fraction(str(weight)) for weight in weights]
@@ -129,30 +152,110 @@ def _quotas(weights: Sequence[Weight]) -> list[int]:
     return [int(weight / total * period) for weight in exact]
 
 
-def _plan(
+def _released(quotas: Sequence[int], end: int) -> list[int]:
+    """How many blocks of each source are released before the slot `end`."""
+    period = sum(quotas)
+    return [-(-quota * end // period) for quota in quotas]
+
+
+def _turns(quotas: Sequence[int], served: Sequence[int], end: int) -> Iterator[int]:
+    """The source of each further slot before `end`, when each has been `served` so many blocks."""
+    period, ready = sum(quotas), []
+    coming = sorted(
+        (block * period // quotas[source], source, block) for source, block in enumerate(served)
+    )
+    for slot in range(sum(served), end):
+        while coming and coming[0][0] <= slot:
+            _, source, block = heapq.heappop(coming)
+            heapq.heappush(ready, (-(-(block + 1) * period // quotas[source]), source, block))
+        _, source, block = heapq.heappop(ready)
+        heapq.heappush(coming, ((block + 1) * period // quotas[source], source, block + 1))
+        yield source
+
+
+def _served_by(quotas: Sequence[int], served: Sequence[int], end: int) -> list[int]:
+    """What `served` has become at the slot `end`, without taking the turns in between.
+
+    How many blocks wait after a slot follows from the releases alone. Those due after `end`, one
+    per source at most, yield to all others, so they leave only when that number forces them to.
+    """
+    period, start, released = sum(quotas), sum(served), _released(quotas, end)
+    bounds = bounds_of(np.subtract(released, served))
+    owners = owners_of(bounds)
+    firsts, rests = np.array([divmod(n * period, quota) for n, quota in zip(served, quotas)]).T
+    later = rests[owners] + (np.arange(len(owners)) - bounds[owners]) * period
+    releases = np.maximum(firsts[owners] + later // np.take(quotas, owners) - start, 0)
+    backlog = np.cumsum(np.bincount(releases, minlength=end - start) - 1)
+
+    patient = sorted(
+        (releases[bounds[source + 1] - 1], -(-released[source] * period // quota), source)
+        for source, quota in enumerate(quotas)
+        if released[source] > served[source] and quota * end % period
+    )
+    rooms = np.minimum.reduceat(backlog, [release for release, _, _ in patient])
+    waiting = []
+    for (_, due, source), room in zip(patient, rooms):
+        heapq.heappush(waiting, (due, source))
+        while len(waiting) > room:
+            heapq.heappop(waiting)
+    for _, source in waiting:
+        released[source] -= 1
+    return released
+
+
+def _sources(
     spark: SparkSession,
     sizes: Mapping[Source, int],
     quotas: list[int],
     n_blocks: int,
     block_docs: int,
-) -> tuple[DataFrame, DataFrame]:
-    """The documents `wanted` of each source, and the `offset` of each of its turns in a period."""
-    offsets = [[] for _ in quotas]
-    for slot, number in enumerate(pfair_period(quotas)):
-        offsets[number].append(slot)
-    periods, rest = divmod(n_blocks, max(sum(quotas), 1))
-    wanted = [block_docs * sum(periods + (slot < rest) for slot in own) for own in offsets]
+) -> DataFrame:
+    """The documents `wanted` of each source. Its last block may fall behind the stream's end."""
+    wanted = [block_docs * blocks for blocks in _released(quotas, n_blocks)]
     table = pa.table(
-        [range(len(quotas)), list(sizes), list(sizes.values()), quotas, wanted, offsets],
+        [range(len(quotas)), list(sizes), list(sizes.values()), quotas, wanted],
         schema=pa.schema(
             {"number": "int64", "source": "string", "size": "int64", "quota": "int64"}
-            | {"wanted": "int64", "offsets": pa.list_(pa.int64())}
+            | {"wanted": "int64"}
         ),
     )
-    plan = spark.createDataFrame(table)
-    return plan.drop("offsets"), plan.select(
-        "number", F.posexplode("offsets").alias("turn", "offset")
-    )
+    return spark.createDataFrame(table)
+
+
+def _slots(spark: SparkSession, quotas: list[int], n_slots: int) -> DataFrame:
+    """The `offset` of each `turn` of each source among the first `n_slots` of a period."""
+    if n_slots <= _STRETCH:
+        only = pa.Table.from_batches([_stretch(quotas, [0] * len(quotas), n_slots)])
+        stretches, join = spark.createDataFrame(only), "broadcast"
+    else:
+        plan = {"quotas": quotas, "n_slots": n_slots, "length": _STRETCH}
+        starts = map_batches(spark.range(1, numPartitions=1), _starts, "served array<long>", **plan)
+        starts = starts.repartition(-(-n_slots // _STRETCH))
+        columns = "number long, served long, offsets array<long>"
+        stretches, join = map_batches(starts, _stretches, columns, **plan), "shuffle_hash"
+    slots = stretches.select("number", "served", F.posexplode("offsets").alias("at", "offset"))
+    return slots.select("number", F.expr("served + at").alias("turn"), "offset").hint(join)
+
+
+def _starts(_: Batches, quotas: list[int], n_slots: int, length: int) -> Batches:
+    served = [0] * len(quotas)
+    for start in range(0, n_slots, length):
+        served = _served_by(quotas, served, start) if start else served
+        yield pa.record_batch({"served": [served]})
+
+
+def _stretches(starts: Batches, quotas: list[int], n_slots: int, length: int) -> Batches:
+    for row in as_rows(starts):
+        yield _stretch(quotas, row["served"], min(sum(row["served"]) + length, n_slots))
+
+
+def _stretch(quotas: list[int], served: list[int], end: int) -> pa.RecordBatch:
+    """Per source, the blocks it has been `served` and the `offsets` of its further slots."""
+    offsets = [[] for _ in quotas]
+    for slot, number in enumerate(_turns(quotas, served, end), sum(served)):
+        offsets[number].append(slot)
+    schema = pa.schema({"number": "int64", "served": "int64", "offsets": pa.list_(pa.int64())})
+    return pa.record_batch([range(len(quotas)), served, offsets], schema=schema)
 
 
 def _draw(docs: DataFrame, seed: int) -> Column:
