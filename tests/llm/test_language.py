@@ -41,17 +41,30 @@ def textbook_entropy(training: list[str], text: str, discount: float) -> float:
     return -sum(math.log2(chance(gram)) for gram in grams(text)) / len(grams(text))
 
 
-def test_entropies_equal_the_textbook_formula_and_pruned_chances_add_up(spark):
+def test_entropies_equal_the_textbook_formula_and_chances_add_up(spark):
     training = [prose(1, 80), "Ünïcode, 2 東京 and 힣힣힣힣!"]
     counts = count_grams(frame(spark, [("x", text) for text in training], LABELLED), ["lang"])
     texts = [prose(2, 15), "  ünïcode?? 힣힣힣힣 qq", "a"]
     entropies, _ = estimate(counts, 0.6, 10_000).cross_entropies([text.encode() for text in texts])
     assert entropies[0] == pytest.approx([textbook_entropy(training, text, 0.6) for text in texts])
 
-    pruned = estimate(counts, 0.6, 50)
-    assert len(pruned.shares[0].hashes) == 50
+    parted = estimate(counts, 0.6, 50)
+    assert max(size for _, _, size in parted.shares[0].pieces) == 50
+    assert (parted.cross_entropies([text.encode() for text in texts])[0] == entropies).all()
     context = character_grams([b"kalo"])[0][3] & ~0xFFFF
-    assert pruned.probabilities(context + np.arange(1 << 16)).sum() == pytest.approx(1)
+    assert parted.probabilities(context + np.arange(1 << 16)).sum() == pytest.approx(1)
+
+
+def test_a_small_language_stays_whole_beside_one_with_over_a_million_grams(spark):
+    # The large language is made up: all four-letter words of 32 letters, each seen 100 times.
+    letters = " + ".join(f"shiftleft(1072 + (id >> {5 * i}) % 32, {16 * i})" for i in range(ORDER))
+    large = spark.range(32**ORDER).selectExpr("'large' AS lang", f"{letters} AS gram", "100 count")
+    training, text = prose(1, 60), prose(2, 15)
+    small = count_grams(frame(spark, [("small", training)], LABELLED), ["lang"])
+    models = estimate(large.union(small), 0.75, 1_000_000)
+    assert models.languages == ["large", "small"]
+    entropies, _ = models.cross_entropies([text.encode()])
+    assert entropies[1, 0] == pytest.approx(textbook_entropy([training], text, 0.75))
 
 
 def test_known_languages_are_named_and_unknown_ones_rejected(spark):

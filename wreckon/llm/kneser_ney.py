@@ -12,13 +12,12 @@ from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wreckon.llm.arrays import bounds_of, mix, numbered, ranges
+from wreckon.llm.arrays import bounds_of, numbered, ranges
+from wreckon.llm.blocks import read_block, share_blocks
 from wreckon.llm.texts import Batches, as_bytes, in_chunks, map_batches
-from wreckon.operators.joins import lookup
 from wreckon.sources.scratch import materialize
 
 ORDER = 4
@@ -105,20 +104,23 @@ def _tally(texts: list[bytes]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _SortedTable:
-    """Numbers by n-gram, found by binary search among sorted hashes."""
+    """Numbers by n-gram, found by binary search in sorted pieces of shared blocks."""
 
-    hashes: np.ndarray
-    values: np.ndarray
+    firsts: list[int]
+    pieces: list[tuple[str, int, int]]
 
-    @classmethod
-    def of(cls, grams: np.ndarray, values: np.ndarray) -> "_SortedTable":
-        hashes = mix(grams)
-        order = hashes.argsort()
-        return cls(hashes[order], values[order])
-
-    def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
-        at = np.minimum(self.hashes.searchsorted(hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, self.values[at], default)
+    def get(self, keys: np.ndarray, default: float) -> np.ndarray:
+        """The number of each of the ascending `keys`."""
+        values = np.full(len(keys), default, dtype=float)
+        bounds = [*keys.searchsorted(self.firsts), len(keys)]
+        for (block, offset, size), start, end in zip(self.pieces, bounds, bounds[1:]):
+            if start < end:
+                piece = read_block(block).slice(offset, size)
+                known, sought = piece["key"].to_numpy(), keys[start:end]
+                at = known.searchsorted(sought, side="right") - 1
+                found = piece["value"].to_numpy()[at]
+                values[start:end] = np.where(known[at] == sought, found, default)
+        return values
 
 
 @dataclass(frozen=True)
@@ -134,8 +136,8 @@ class LanguageModels:
         chances = np.full((len(self.languages), len(grams)), 1 / (1 << _BITS))
         for order in range(1, ORDER + 1):
             short = grams.view(np.uint64) & np.uint64((1 << (_BITS * order)) - 1)
-            own, own_at = np.unique(mix(short), return_inverse=True)
-            context, context_at = np.unique(mix(short >> _BITS), return_inverse=True)
+            own, own_at = np.unique(short.view(np.int64), return_inverse=True)
+            context, context_at = np.unique((short >> _BITS).view(np.int64), return_inverse=True)
             for row, shares, leftovers in zip(chances, self.shares, self.leftovers):
                 row *= leftovers.get(context, 1)[context_at]
                 row += shares.get(own, 0)[own_at]
@@ -152,45 +154,42 @@ class LanguageModels:
         return bits / np.maximum(sizes, 1), sizes
 
 
-def estimate(counts: DataFrame, discount: float, max_grams: int) -> LanguageModels:
+def estimate(counts: DataFrame, discount: float, block_grams: int) -> LanguageModels:
     """Models from one row per `lang` and full-order `gram` with its `count`.
 
-    Below the full order, an n-gram counts the different symbols seen before it. All shares are
-    computed from the whole counts. The `max_grams` n-grams with the highest counts are then
-    stored; the shares of any others go to the next lower order, so chances still add up to 1.
+    Below the full order, an n-gram counts the different symbols seen before it. Every n-gram is
+    kept, in shared blocks of at most `block_grams`. Only where they lie is collected.
     """
     levels = [counts.select("lang", "gram", "count")]
     for order in range(ORDER - 1, 0, -1):
         shorter = F.col("gram").bitwiseAND((1 << (_BITS * order)) - 1).alias("gram")
         levels.append(levels[-1].groupBy("lang", shorter).count())
     context = F.shiftrightunsigned("gram", _BITS)
-    grams = materialize(reduce(DataFrame.union, levels).withColumn("context", context))
-    totals = lookup(grams, ["lang", "context"], F.sum("count").alias("total"))
-    share = (F.col("count") - discount) / F.col("total")
-    stored = (
-        grams.where(F.col("count") >= _count_floor(grams, max_grams))
-        .join(totals, ["lang", "context"])
-        .orderBy(F.desc("count"), "gram", "lang")
-        .limit(max_grams)
-        .select("lang", "gram", "context", share.alias("share"))
-        .toArrow()
+    grams = reduce(DataFrame.union, levels).withColumn("context", context)
+    # A context has no more rows than there are symbols.
+    alike = Window.partitionBy("lang", "context")
+    grams = materialize(
+        grams.select(
+            "lang",
+            "gram",
+            F.when(F.col("gram") == F.min("gram").over(alike), F.col("context")).alias("context"),
+            ((F.col("count") - discount) / F.sum("count").over(alike)).alias("share"),
+            (discount * F.count("*").over(alike) / F.sum("count").over(alike)).alias("leftover"),
+        )
+    )
+    shares = grams.selectExpr("lang", "'share' AS kind", "gram AS key", "share AS value")
+    leftovers = grams.dropna(subset="context").selectExpr("lang", "'rest'", "context", "leftover")
+    stored = share_blocks(shares.union(leftovers).orderBy("lang", "kind", "key"), block_grams)
+    pieces = stored.groupBy("lang", "kind", "block").agg(
+        F.min("key").alias("first"), F.min("at"), F.count("*")
+    )
+    tables = defaultdict(lambda: _SortedTable([], []))
+    for lang, kind, block, first, at, size in sorted(pieces.collect(), key=lambda row: row.first):
+        tables[lang, kind].firsts.append(first)
+        tables[lang, kind].pieces.append((block, at, size))
+    languages = sorted({lang for lang, _ in tables})
+    return LanguageModels(
+        languages,
+        [tables[lang, "share"] for lang in languages],
+        [tables[lang, "rest"] for lang in languages],
     )
-    models = LanguageModels(sorted(stored["lang"].unique().to_pylist()), [], [])
-    for language in models.languages:
-        own = stored.filter(pc.field("lang") == language)
-        ids, contexts = numbered(own["context"].to_numpy())
-        shares = own["share"].to_numpy()
-        models.shares.append(_SortedTable.of(own["gram"].to_numpy(), shares))
-        models.leftovers.append(_SortedTable.of(contexts.to_numpy(), 1 - np.bincount(ids, shares)))
-    return models
-
-
-def _count_floor(grams: DataFrame, max_grams: int) -> int:
-    """The highest power of two that `max_grams` counts reach. Rarer n-grams need no ranking."""
-    digits = F.length(F.bin("count")).alias("digits")
-    reached = 0
-    for length, number in sorted(grams.groupBy(digits).count().collect(), reverse=True):
-        reached += number
-        if reached >= max_grams:
-            return 1 << (length - 1)
-    return 1

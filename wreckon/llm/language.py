@@ -34,13 +34,14 @@ def fit_languages(
     labelled: DataFrame,
     false_rejections: float = 0.002,
     discount: float = 0.75,
-    max_grams: int = 1_000_000,
+    block_grams: int = 1_000_000,
 ) -> LanguageIdentifier:
     """Learn from every whole `text` that has a `lang`. Repeated rows count each time.
 
     Rejection is calibrated on an eighth of the texts, scored by models that haven't seen them, so
     that the share `false_rejections` of them would be rejected. The final models use all counts.
-    At most `max_grams` n-grams, of up to 32 bytes each, are collected and broadcast.
+    They keep every n-gram, on the executors' disks and for as long as the application runs.
+    `block_grams` is the most that one of their files holds, and changes no result.
     """
     if not (0 < discount < 1 and 0 <= false_rejections < 1):
         raise ValueError("discount must lie in (0, 1) and false_rejections in [0, 1)")
@@ -48,7 +49,7 @@ def fit_languages(
     known = known.withColumn("spare", F.pmod(F.xxhash64("text"), _FOLDS) == 0)
     counts = materialize(count_grams(known, ["lang", "spare"]))
 
-    trial = estimate(counts.where("NOT spare"), discount, max_grams)
+    trial = estimate(counts.where("NOT spare"), discount, block_grams)
     scored = _scored(known.where("spare"), trial).where("lang_pred = lang AND n_scored > 0")
     scored = materialize(scored.select("lang_pred", "cross_entropy", "n_scored"))
     medians = scored.groupBy("lang_pred").agg(F.percentile_approx("cross_entropy", 0.5))
@@ -56,7 +57,7 @@ def fit_languages(
     [limit] = scored.agg(F.percentile_approx(_excess(usual), 1.0 - false_rejections)).first()
 
     whole = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-    return LanguageIdentifier(estimate(whole, discount, max_grams), usual, limit or math.inf)
+    return LanguageIdentifier(estimate(whole, discount, block_grams), usual, limit or math.inf)
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
