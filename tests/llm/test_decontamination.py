@@ -53,6 +53,21 @@ def test_shards_and_blocks_change_nothing(spark, options):
         assert row.n_hit or row.clean_text == row.text
 
 
+def test_the_corpus_is_read_once_however_many_blocks_there_are(spark):
+    texts = [prose(i, 30) for i in range(6)]
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, texts).mapInArrow(counted, "doc_id long, text string")
+    found = by_id(decontaminate(docs, frame(spark, enumerate(texts), ITEMS), block_bytes=400))
+    assert [(row.n_hit, row.item_ids) for row in found] == [(30, [str(i)]) for i in range(6)]
+    assert n_read.value == len(texts)
+
+
 def test_overlapping_occurrences_become_one_span(spark):
     benchmark = frame(spark, [(1, "b c d"), (2, "c d e")], ITEMS)
     [row] = decontaminate(documents(spark, ["é: B, c d E! f"]), benchmark).collect()

@@ -4,9 +4,8 @@ Each task indexes its texts shard by shard and searches the phrases in that inde
 stays where it is. The benchmark travels instead, in blocks of bounded size.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,18 +23,29 @@ from wreckon.llm.arrays import (
     ranges,
     sorted_distinct,
 )
-from wreckon.llm.documents import ROW_KEY, attach, row_key, text_bytes
+from wreckon.llm.blocks import read_block, share_blocks
+from wreckon.llm.documents import text_bytes
 from wreckon.llm.fm_index import NO_SYMBOL, FMIndex
-from wreckon.llm.texts import Words, in_chunks, split_words, with_measures
-from wreckon.sources.scratch import materialize
+from wreckon.llm.texts import (
+    Batches,
+    Words,
+    as_rows,
+    in_chunks,
+    map_batches,
+    split_words,
+    with_measures,
+)
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
-_HITS = ("word_spans", "removed_spans", "item_ids")
+_BLOCK = (
+    "vocabulary array<binary>, symbols array<int>, item_bounds array<long>, items array<long>, "
+    "item_ids array<string>"
+)
 _COLUMNS = (
     f"n_words long, word_spans {spans.SPANS}, removed_spans {spans.SPANS}, item_ids array<string>"
 )
 
-# The symbol of a text's end and of all words that the benchmark lacks. No phrase holds it.
+# The symbol of a text's end and of all words that the texts lack. No phrase sought holds it.
 _OTHER = 1
 _FIRST_WORD = 2
 _BYTES_PER_WORD = 5
@@ -59,20 +69,18 @@ def decontaminate(
     - `item_ids`: the distinct ids of the items found, as sorted strings, leaving out null;
     - `clean_text`: the text without the spans. A null text has no words and stays null.
 
-    Each row is judged alone, and a long text fills several overlapping shards. About `block_bytes`
-    of the benchmark are broadcast at a time. Each further block costs a pass over the corpus, and
-    together they cost one join.
+    Each row is judged alone, and a long text fills several overlapping shards. Spark cuts the
+    benchmark into shared blocks of about `block_bytes` of text. However many there are, the corpus
+    is read once and each shard is indexed once.
     """
     if window < 1 or shard_words < 1:
         raise ValueError("window and shard_words must be positive")
-    earlier, latest = [], None
-    for phrases in _blocks(benchmark, window, block_bytes):
-        if latest is not None:
-            earlier.append(
-                materialize(latest.select(*row_key(), *_HITS).where(F.size(_HITS[0]) > 0))
-            )
-        latest = _searched(docs, phrases, shard_words)
-    found = _with_earlier_hits(latest, earlier) if earlier else latest
+    blocks = _shared_phrases(benchmark, window, block_bytes)
+
+    def search(texts: list[bytes]) -> dict:
+        return _search(texts, blocks, window, shard_words)
+
+    found = with_measures(docs, search, _COLUMNS, shard_words * _BYTES_PER_WORD)
     rest = spans.without(text_bytes(), F.col("removed_spans")).cast("string")
     return found.withColumns(
         {
@@ -83,17 +91,6 @@ def decontaminate(
     )
 
 
-def _with_earlier_hits(latest: DataFrame, earlier: Sequence[DataFrame]) -> DataFrame:
-    lists = [F.flatten(F.collect_set(name)).alias(name) for name in _HITS]
-    hits = reduce(DataFrame.union, earlier).groupBy(*ROW_KEY).agg(*lists)
-    both = attach(latest.select("doc_id", "text", F.struct("*").alias("latest")), hits)
-    row = F.col("latest")
-    for name in _HITS:
-        united = F.coalesce(F.concat(f"latest.{name}", name), f"latest.{name}")
-        row = row.withField(name, united if name == "item_ids" else spans.merged(united))
-    return both.select(row.alias("row")).select("row.*")
-
-
 @dataclass(frozen=True)
 class _Phrases:
     """The distinct windows of some items, as rows of word symbols, and the items of each."""
@@ -118,47 +115,80 @@ class _Phrases:
         item_ids = pa.array([item_id for item_id, _ in items], pa.string())
         return cls(vocabulary, symbols, bounds_of(copies), owners[numbers.argsort()], item_ids)
 
-    def items_by_text(self, texts: np.ndarray, numbers: np.ndarray, n_texts: int) -> pa.ListArray:
-        """Per text, the ids of the items behind the phrases `numbers` found in `texts`."""
+    @classmethod
+    def read(cls, block: str) -> "_Phrases":
+        vocabulary, *numbers, item_ids = (column.flatten() for column in read_block(block).columns)
+        symbols, bounds, items = (column.to_numpy() for column in numbers)
+        return cls(vocabulary, symbols.reshape(len(bounds) - 1, -1), bounds, items, item_ids)
+
+    def as_row(self) -> pa.RecordBatch:
+        vocabulary, symbols = self.vocabulary.cast(pa.binary()), self.symbols.ravel()
+        parts = vars(self) | {"vocabulary": vocabulary, "symbols": symbols.astype(np.int32)}
+        return pa.record_batch(
+            {name: pa.ListArray.from_arrays([0, len(part)], part) for name, part in parts.items()}
+        )
+
+    def spelled_in(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the phrases that another vocabulary can spell, and their symbols in it."""
+        ids = pc.index_in(self.vocabulary.cast(vocabulary.type), vocabulary)
+        theirs = ids.fill_null(_OTHER - _FIRST_WORD).to_numpy() + _FIRST_WORD
+        renamed = theirs.take(self.symbols - _FIRST_WORD, mode="clip")
+        rows = np.where(self.symbols == NO_SYMBOL, NO_SYMBOL, renamed)
+        numbers = np.flatnonzero((rows != _OTHER).all(axis=1))
+        return numbers, rows[numbers]
+
+    def items_in(self, texts: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """Pairs of a text and the id of an item behind the phrases `numbers` found in `texts`."""
         texts, numbers = np.divmod(sorted_distinct((texts << 32) | numbers), 1 << 32)
         copies = self.item_bounds[numbers + 1] - self.item_bounds[numbers]
         items = self.items[ranges(self.item_bounds[numbers], copies)]
         texts, items = np.divmod(sorted_distinct((np.repeat(texts, copies) << 32) | items), 1 << 32)
-        return lists_by_owner(self.item_ids.take(items), texts, n_texts)
+        return texts, self.item_ids.take(items)
 
 
 def _words(texts: Sequence[bytes]) -> Words:
     return split_words([text.lower() for text in texts], _SEPARATORS)
 
 
-def _blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[_Phrases]:
-    """The phrases of one block of items after another; an empty benchmark is one empty block."""
-    items = benchmark.select(F.col("item_id").cast("string"), text_bytes()).toLocalIterator()
-    blocks = in_chunks(items, block_bytes, lambda item: len(item[1]))
-    yield _Phrases.of(next(blocks, []), window)
-    for block in blocks:
-        yield _Phrases.of(block, window)
-
-
-def _searched(docs: DataFrame, phrases: _Phrases, shard_words: int) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(phrases)
+def _shared_phrases(benchmark: DataFrame, window: int, block_bytes: int) -> list[str]:
+    """The names of the shared blocks that hold the benchmark's phrases."""
+    items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("text"))
+    [n_bytes] = items.agg(F.sum(F.length("text"))).first()
+    items = items.repartition((n_bytes or 0) // block_bytes + 1, "item_id", "text").distinct()
+    phrases = map_batches(items, _cut, _BLOCK, window=window, block_bytes=block_bytes)
+    return [row.block for row in share_blocks(phrases, 1).select("block").collect()]
 
-    def search(texts: list[bytes]) -> dict:
-        return _search(texts, shared.value, shard_words)
 
-    return with_measures(docs, search, _COLUMNS, shard_words * _BYTES_PER_WORD)
+def _cut(batches: Batches, window: int, block_bytes: int) -> Batches:
+    items = ((row["item_id"], row["text"]) for row in as_rows(batches))
+    for block in in_chunks(items, block_bytes, lambda item: len(item[1])):
+        phrases = _Phrases.of(block, window)
+        if len(phrases.symbols):
+            yield phrases.as_row()
 
 
-def _search(texts: list[bytes], phrases: _Phrases, shard_words: int) -> dict:
+def _search(texts: list[bytes], blocks: list[str], window: int, shard_words: int) -> dict:
     words = _words(texts)
-    ids = pc.index_in(words.values, phrases.vocabulary).fill_null(_OTHER - _FIRST_WORD)
-    symbols = np.insert(ids.to_numpy() + _FIRST_WORD, words.bounds[1:], _OTHER)
+    ids, vocabulary = numbered(words.values)
+    symbols = np.insert(ids + _FIRST_WORD, words.bounds[1:], _OTHER)
     bounds = words.bounds + np.arange(len(texts) + 1)
-    numbers, starts = _occurrences(symbols, phrases, shard_words)
-    item_ids = phrases.items_by_text(owner_at(bounds, starts), numbers, len(texts))
+    alphabet = len(vocabulary) + _FIRST_WORD
+    shards = {
+        first: FMIndex(symbols[first : first + shard_words + window - 1], alphabet)
+        for first in range(0, len(symbols), shard_words)
+    }
 
-    sizes = (phrases.symbols[numbers] != NO_SYMBOL).sum(axis=1)
-    starts, ends = merge_intervals(starts, starts + sizes)
+    starts = ends = np.empty(0, dtype=np.int64)
+    items = [(starts, pa.array([], pa.string()))]
+    for phrases in map(_Phrases.read, blocks):
+        numbers, sought = phrases.spelled_in(vocabulary)
+        for first, index in shards.items():
+            found, at = index.find(sought)
+            at, sizes = first + at, (sought != NO_SYMBOL).sum(axis=1)[found]
+            items.append(phrases.items_in(owner_at(bounds, at), numbers[found]))
+            starts, ends = merge_intervals(np.append(starts, at), np.append(ends, at + sizes))
+    holders = np.concatenate([holders for holders, _ in items])
+    item_ids = pa.concat_arrays([ids for _, ids in items]).take(holders.argsort())
     owners = owner_at(bounds, starts)
 
     def by_text(starts: np.ndarray, ends: np.ndarray, origins: np.ndarray) -> pa.ListArray:
@@ -172,16 +202,5 @@ def _search(texts: list[bytes], phrases: _Phrases, shard_words: int) -> dict:
         "n_words": np.diff(words.bounds),
         "word_spans": by_text(starts, ends, bounds),
         "removed_spans": by_text(first_bytes, end_bytes, words.text_bounds),
-        "item_ids": item_ids,
+        "item_ids": lists_by_owner(item_ids, np.sort(holders), len(texts)),
     }
-
-
-def _occurrences(symbols: np.ndarray, phrases: _Phrases, shard_words: int) -> np.ndarray:
-    """Phrase numbers and starts. Shards overlap, so an occurrence may be listed twice."""
-    alphabet, overlap = len(phrases.vocabulary) + _FIRST_WORD, phrases.symbols.shape[1] - 1
-    found = []
-    for first in range(0, len(symbols), shard_words):
-        index = FMIndex(symbols[first : first + shard_words + overlap], alphabet)
-        numbers, starts = index.find(phrases.symbols)
-        found.append((numbers, first + starts))
-    return np.concatenate(found, axis=1)
