@@ -2,7 +2,7 @@ import textwrap
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored
 from tests.support import frame, rows
-from wreckon.llm.license_texts import FULL_TEXTS, RESERVED, known_texts
+from wreckon.llm.license_texts import FULL_TEXTS, RESERVED, entire_texts, known_texts
 from wreckon.llm.licenses import read_licenses, scan_licenses
 from wreckon.llm.queries import license_report
 
@@ -56,6 +56,25 @@ def test_own_licences_with_equal_and_empty_texts(spark, tmp_path):
     assert found == [("A", ["A", "B"]), (None, [])]
 
 
+def test_long_licences_are_known_by_their_entire_text(spark):
+    entire = entire_texts()
+    ids = ["Apache-2.0", "CC-BY-SA-4.0", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "Unlicense"]
+    texts = [textwrap.indent(entire[name], "# ") for name in ids]
+    texts += [entire["Apache-2.0"].split("APPENDIX")[0], entire["MPL-2.0"].replace("not ", "")]
+    assert [found for found, _ in scanned(spark, texts)] == [*ids, "Apache-2.0", None]
+
+
+def test_report_adds_a_folder_of_licences_to_the_standard_ones(spark, tmp_path):
+    # The licence is made up.
+    own = tmp_path / "licenses"
+    own.mkdir()
+    (own / "Own.txt").write_text("Use it freely.")
+    docs = documents(spark, ["use it freely", FULL_TEXTS["MIT"]])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    report = license_report(spark, str(tmp_path), str(own))
+    assert [row.license_id for row in by_id(report)] == ["Own", "MIT"]
+
+
 def test_repeated_rows_give_one_row(spark):
     records = [(1, "All rights reserved")] * 2 + [(1, "other"), (None, None)]
     result = scan_licenses(frame(spark, records, "doc_id long, text string"))

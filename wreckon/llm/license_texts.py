@@ -1,6 +1,7 @@
 """The licence texts and notices that are known without being given, by SPDX identifier."""
 
 from collections.abc import Iterator
+from importlib.resources import files
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
@@ -80,6 +81,10 @@ FULL_TEXTS = {
     "MIT": _MIT,
 }
 
+# Copies often leave out the advice that follows the terms.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+_FURTHER_READING = "For more information, please refer to"
+
 # What notices call each licence.
 _NAMES = {
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0"],
@@ -121,6 +126,15 @@ def _names() -> Iterator[tuple[str, list[str]]]:
             yield f"CC-{short}-{version}", [f"CC {short} {version}", long, f"{long} {scope}"]
 
 
+def entire_texts() -> dict[str, str]:
+    """The longer licences. A GNU text counts as '-only', as only a notice grants later versions."""
+    folder = files("wreckon.llm") / "entire_licenses"
+    return {
+        file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+        for file in sorted(folder.iterdir(), key=lambda file: file.name)
+    }
+
+
 def known_texts() -> Iterator[tuple[str, str]]:
     """Pairs of an identifier and a text. Other openings of a notice equal 'Licensed under'."""
     yield RESERVED, "All rights reserved."
@@ -137,3 +151,7 @@ def known_texts() -> Iterator[tuple[str, str]]:
         for title in ("", *titles):
             yield license_id, f"{title}\n\n{text}"
             yield license_id, f"{title}\n\nAll rights reserved.\n\n{text}"
+    for license_id, text in entire_texts().items():
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        for form in dict.fromkeys([text, terms, terms + end, text.partition(_FURTHER_READING)[0]]):
+            yield license_id, form

@@ -42,7 +42,7 @@ _MAX_BROADCAST_DIGESTS = 200_000
 
 
 def standard_licenses(spark: SparkSession) -> DataFrame:
-    """Common short licences, file headers and one-line notices, as `license_id` and `text`."""
+    """Common licences, file headers and one-line notices, as `license_id` and `text`."""
     return spark.createDataFrame(list(known_texts()), "license_id string, text string")
 
 

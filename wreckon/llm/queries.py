@@ -9,7 +9,7 @@ from wreckon.llm import spans
 from wreckon.llm.decontamination import decontaminate
 from wreckon.llm.documents import read_text_table, text_bytes
 from wreckon.llm.language import fit_languages, identify_languages
-from wreckon.llm.licenses import scan_licenses
+from wreckon.llm.licenses import read_licenses, scan_licenses, standard_licenses
 from wreckon.llm.mixing import mix_sources, tempered_weights
 from wreckon.llm.near_duplicates import near_duplicate_groups
 from wreckon.llm.passages import remove_repeated_passages
@@ -77,9 +77,15 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(_texts(spark, data_dir))
 
 
-def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The known licence that each document is, and those whose text or notice it holds."""
-    return scan_licenses(_texts(spark, data_dir))
+def license_report(spark: SparkSession, data_dir: str, license_dir: str | None = None) -> DataFrame:
+    """The known licence that each document is, and those whose text or notice it holds.
+
+    The files `<license_id>.txt` in `license_dir` are known beside the standard licences.
+    """
+    licenses = standard_licenses(spark)
+    if license_dir is not None:
+        licenses = licenses.union(read_licenses(spark, license_dir))
+    return scan_licenses(_texts(spark, data_dir), licenses)
 
 
 def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
