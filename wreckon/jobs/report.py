@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 
 from wreckon.functions.aggregates import sum_where
 from wreckon.jobs.config import INPUT_KEYS, OUTPUT_KEYS, QUARANTINE_KEY, ReportConfig
-from wreckon.operators.counting import count_rows_by, stack
+from wreckon.operators.counting import stack
+from wreckon.operators.sieve import count_copies
 from wreckon.plans.report.layout import HEADLINES, SHEETS, analyze, inputs_of
 from wreckon.schemas import FEEDS, TABLES, UNIT_KEY
 from wreckon.session import run_together
 from wreckon.sources.csv import REJECT, UNREADABLE, complaint, parse_csv
 from wreckon.sources.parquet import table_path, write_parquet
 from wreckon.sources.paths import require_path
-from wreckon.sources.scratch import materialize
+from wreckon.sources.scratch import materialize, materialize_compact
 
 log = logging.getLogger(__name__)
 
@@ -101,8 +102,7 @@ def extract(
         missing = [column.upper() for column in FEEDS[name].names if column not in records.columns]
         if missing:
             raise ValueError(f"{INPUT_KEYS[name]}: the header lacks {', '.join(missing)}")
-        columns = [f"`{column}`" for column in records.columns]
-        counted = materialize(count_rows_by(records, columns, _COPIES))
+        counted = materialize_compact(count_copies(materialize_compact(records), _COPIES))
         _set_aside(counted.where(F.col(REJECT)["reason"].isNotNull()), name, config.quarantine)
         return counted
 
@@ -131,7 +131,7 @@ def transform(
     spark: SparkSession, tables: Mapping[str, DataFrame], only: Collection[int] = SHEETS
 ) -> dict[int, DataFrame]:
     """Compute the analyses `only` from inputs that have no repeated rows."""
-    plans = analyze(tables, only, has_repeats=False)
+    plans = analyze(tables, only, has_repeats=False, stored=True)
     return run_together(spark, lambda number: materialize(plans[number]), plans)
 
 

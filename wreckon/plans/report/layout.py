@@ -6,8 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wreckon.functions import crash
 from wreckon.operators.counting import count_each, stack
+from wreckon.operators.sieve import possible_matches
 from wreckon.plans.report import analyses
+from wreckon.schemas import UNIT_KEY
 from wreckon.sources.csv import write_csv
 
 
@@ -68,18 +71,28 @@ SHEETS = {
 # The analyses whose answer is their number of rows.
 HEADLINES = (1, 2, 7)
 
+# By analysis: an input of which only those units matter that have a certain row in another input.
+_SELECTIVE_JOINS = {
+    4: ("units", "primary_person", crash.is_injured),
+    6: ("units", "primary_person", crash.tested_positive),
+    8: ("primary_person", "charges", crash.is_speeding_charge),
+}
+
 
 def analyze(
     tables: Mapping[str, DataFrame],
     only: Collection[int] = SHEETS,
     *,
     has_repeats: bool = True,
+    stored: bool = False,
     per: Sequence[str] = (),
 ) -> dict[int, DataFrame]:
     """The lazy results of the analyses `only`, by number, from their inputs by name.
 
     Only the colour list of analysis 8 has to drop repeated rows, which shuffles all unit columns.
     `has_repeats=False` saves that for inputs that are distinct already. `per` is as in `analyses`.
+
+    `stored` inputs are cheap to read again, which is used to drop rows before a join would.
     """
 
     def speeding_makes(
@@ -99,10 +112,15 @@ def analyze(
         7: analyses.insured_wrecks_noted_harmless,
         8: speeding_makes,
     }
-    return {
-        number: plans[number](*[tables[name] for name in SHEETS[number].inputs], per=per)
-        for number in require_analyses(only)
-    }
+
+    def inputs(number: int) -> list[DataFrame]:
+        given = {name: tables[name] for name in SHEETS[number].inputs}
+        if stored and number in _SELECTIVE_JOINS:
+            name, partner, matters = _SELECTIVE_JOINS[number]
+            given[name] = possible_matches(given[name], given[partner].where(matters()), UNIT_KEY)
+        return list(given.values())
+
+    return {number: plans[number](*inputs(number), per=per) for number in require_analyses(only)}
 
 
 def require_analyses(numbers: Collection[int]) -> list[int]:

@@ -24,6 +24,8 @@ from wreckon.sources.paths import require_path
 REJECT = "_reject"
 UNREADABLE = "_unreadable"
 
+COMPRESSED_FILE_ROWS = 50_000
+
 # A quote is escaped by doubling it, so a backslash is an ordinary character.
 _DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 _TO_THE_MICROSECOND = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -153,6 +155,7 @@ def write_csv(
     trim: bool = True,
     folder_per: str | None = None,
     keep_other_folders: bool = False,
+    compression: str | None = None,
 ) -> None:
     """Write `columns` of `df` as a folder of at most `files` files, replacing earlier output.
 
@@ -162,6 +165,9 @@ def write_csv(
 
     With `folder_per`, each value of that column gets a subfolder `<column>=<value>`. Those of
     other values are replaced too, unless `keep_other_folders` is set.
+
+    A file with a `compression` such as 'gzip' is read by a single task. With `files=None`, it
+    therefore ends after `COMPRESSED_FILE_ROWS` rows.
     """
     require_path(path)
     if df is None:
@@ -170,8 +176,10 @@ def write_csv(
         raise ValueError(f"files must be at least 1, got {files}")
     folders = [folder_per] if folder_per else []
     rows = _into_files(df, files, order_by and [*folders, *order_by]).select(*folders, *columns)
+    limit = {"maxRecordsPerFile": COMPRESSED_FILE_ROWS} if compression and files is None else {}
     rows.write.options(
         **_DIALECT,
+        **limit,
         header=header,
         ignoreLeadingWhiteSpace=trim,
         ignoreTrailingWhiteSpace=trim,
@@ -179,7 +187,7 @@ def write_csv(
         # A lone null would make an empty line, which readers skip.
         nullValue='""' if len(rows.columns) == len(folders) + 1 else "",
         partitionOverwriteMode="dynamic" if keep_other_folders else "static",
-    ).partitionBy(folders).csv(path, mode="overwrite")
+    ).partitionBy(folders).csv(path, mode="overwrite", compression=compression)
 
 
 def _into_files(df: DataFrame, files: int | None, order_by: Sequence[str]) -> DataFrame:

@@ -6,11 +6,12 @@ of quotes precedes it in its file. Empty lines between records are skipped.
 
 import csv
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wreckon.functions.csv_lines import is_well_quoted
-from wreckon.sources.scratch import materialize
+from wreckon.operators.sieve import split_by_keys
+from wreckon.sources.scratch import materialize, materialize_compact
 
 # A longer record is taken for a quote that was never closed, and fails the read.
 LONGEST_RECORD_BYTES = 64 * 2**20
@@ -64,30 +65,67 @@ def _lines_are_records(lines: DataFrame, is_header: Column, header: bool) -> boo
 
 
 def _joined_lines(lines: DataFrame, names: list[str] | None) -> DataFrame:
-    """Count the lines with odd quotes within each split, then add those of the splits before."""
-    in_split = Window.partitionBy(*_SPLIT).orderBy("place")
-    so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = materialize(
-        lines.withColumn("odd", _has_odd_quotes().cast("int"))
-        .withColumns({"turns": F.sum("odd").over(so_far), "place": F.row_number().over(in_split)})
-    )
-    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = counted.groupBy(*_SPLIT).agg(F.max("turns").alias("turns"))
-    splits = splits.select(
-        *_SPLIT, F.coalesce(F.sum("turns").over(earlier), F.lit(0)).alias("before")
-    )
-    placed = counted.join(materialize(splits), _SPLIT)
-    placed = placed.withColumn("before", F.col("before") + F.col("turns") - F.col("odd"))
+    """The records of any files. A line that is a whole record is neither sorted nor shuffled."""
+    # Stored, because another scan might number the lines otherwise.
+    lines = materialize_compact(lines)
+    special = materialize(_special_lines(lines))
+    plain, doubtful = split_by_keys(lines, special, ["place"])
+    placed = doubtful.join(special, [*_SPLIT, "place"], "left")
     if names is not None:
-        starts_file = (F.col("split") == 0) & (F.col("place") == 1)
+        starts_file = F.col("starts_file").eqNullSafe(True)
         unquoted = F.replace(_without_return(), F.lit('"'))
         same = F.lower(unquoted) == F.lower(F.lit(",".join(names).replace('"', "")))
         refusal = _failure("the header differs from that of another file")
         placed = placed.where(F.when(~starts_file, True).when(same, False).otherwise(refusal))
 
-    stands_alone = (F.col("before") % 2 == 0) & (F.col("odd") == 0)
-    spanning = placed.where(~stands_alone).withColumn("number", F.shiftright("before", 1))
-    return placed.where(stands_alone).select("file", "record").union(_assembled(spanning))
+    whole = plain.union(placed.where("number IS NULL").select(plain.columns))
+    return whole.select("file", "record").union(_assembled(placed.where("number IS NOT NULL")))
+
+
+def _special_lines(lines: DataFrame) -> DataFrame:
+    """The place of each line that `starts_file`, or is only a part of the record `number`."""
+    places = _blocks(lines).withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+    before = F.col("before") + F.bit_count(F.expr("odd_lines & ~shiftleft(-1L, bit)"))
+    spans = (before % 2 == 1) | (F.getbit("odd_lines", "bit") == 1)
+    place = F.col("block") * 64 + F.col("bit")
+    return places.select(
+        *_SPLIT,
+        place.alias("place"),
+        place.eqNullSafe(F.col("start")).alias("starts_file"),
+        F.when(spans, F.shiftright(before, 1)).alias("number"),
+    ).where("starts_file OR number IS NOT NULL")
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """The blocks of 64 lines that hold the `start` of a file or a part of a longer record.
+
+    `odd_lines` has a bit for each line with odd quotes. Such lines `before` the block are counted
+    within its split, and then those of the earlier splits are added.
+    """
+    blocks = materialize(
+        lines.withColumn("odd", _has_odd_quotes().cast("long"))
+        .groupBy(*_SPLIT, F.shiftright("place", 6).alias("block"))
+        .agg(
+            F.bit_or(F.expr("shiftleft(odd, int(place % 64))")).alias("odd_lines"),
+            F.sum("odd").alias("turns"),
+            F.min("place").alias("first"),
+        )
+    )
+
+    def turns_before(order: WindowSpec) -> Column:
+        return F.sum("turns").over(order) - F.col("turns")
+
+    in_file = Window.partitionBy("file").orderBy("split")
+    in_split = Window.partitionBy(*_SPLIT).orderBy("block")
+    splits = blocks.groupBy(*_SPLIT).agg(F.sum("turns").alias("turns"))
+    splits = splits.select(*_SPLIT, turns_before(in_file).alias("earlier"))
+    comes_first = (F.col("split") == 0) & (F.row_number().over(in_split) == 1)
+    return (
+        blocks.join(splits, _SPLIT)
+        .withColumn("before", F.col("earlier") + turns_before(in_split))
+        .withColumn("start", F.when(comes_first, F.col("first")))
+        .where("turns > 0 OR before % 2 = 1 OR start IS NOT NULL")
+    )
 
 
 def _assembled(lines: DataFrame) -> DataFrame:
