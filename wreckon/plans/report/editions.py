@@ -14,13 +14,14 @@ from wreckon.functions import clock, crash
 from wreckon.operators.counting import stack
 from wreckon.operators.joins import anti_join, lookup
 from wreckon.operators.ranking import last_per_key
+from wreckon.operators.sieve import drop_repeats, split_by_keys
 from wreckon.plans.report.layout import SHEETS, analyze, as_one_table
 from wreckon.schemas import AMENDMENT_ORDER, CRASH_KEY, FEEDS, UNIT_KEY
 from wreckon.session import run_together
 from wreckon.sources.csv import write_csv
 from wreckon.sources.parquet import read_table
 from wreckon.sources.paths import child
-from wreckon.sources.scratch import materialize, output_folder
+from wreckon.sources.scratch import materialize, materialize_compact, output_folder
 
 EDITION = "edition"
 UNDATED = "undated"
@@ -29,7 +30,7 @@ UNDATED = "undated"
 def needed_part(name: str, table: DataFrame) -> DataFrame:
     """An input without repeated unit rows, and without charges or notes that lack the keyword."""
     if name == "units":
-        return table.distinct()
+        return drop_repeats(table)
     keywords = {"charges": crash.is_speeding_charge(), "damages": crash.says_no_damage()}
     return table.where(keywords.get(name, F.lit(True)))
 
@@ -37,14 +38,12 @@ def needed_part(name: str, table: DataFrame) -> DataFrame:
 def analyze_editions(tables: Mapping[str, DataFrame]) -> dict[int, DataFrame]:
     """The stored results by number, from inputs with an `edition` and no repeated unit rows.
 
-    Persons and units serve several analyses, so their needed columns are stored first.
+    The inputs are read several times, so their needed columns are stored first.
     """
     spark = tables["units"].sparkSession
     narrow = {name: tables[name].select(EDITION, *FEEDS[name].names) for name in FEEDS}
-    narrow |= run_together(
-        spark, lambda name: materialize(narrow[name]), ["primary_person", "units"]
-    )
-    plans = analyze(narrow, has_repeats=False, per=[EDITION])
+    stored = run_together(spark, lambda name: materialize_compact(narrow[name]), narrow)
+    plans = analyze(stored, has_repeats=False, stored=True, per=[EDITION])
     return run_together(spark, lambda number: materialize(plans[number]), plans)
 
 
@@ -69,6 +68,11 @@ def _editions_in(rows: DataFrame) -> list[str]:
     return rows.agg(F.collect_set(EDITION)).first()[0]
 
 
+def _per_crash(crashes: DataFrame, value: Column) -> DataFrame:
+    """One `value` for each crash. This table grows with the input, and is never broadcast."""
+    return materialize_compact(lookup(crashes, CRASH_KEY, value)).hint("merge")
+
+
 def crash_report_by_year(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -95,27 +99,27 @@ def known_on(tables: Mapping[str, DataFrame], days: Collection[date]) -> dict[st
     is also received. Each edition's units have the amendments known by then applied.
     """
     reported = F.min(clock.day_of("reported_ts")).alias("reported")
-    reports = materialize(lookup(tables["crashes"], CRASH_KEY, reported))
+    reports = _per_crash(tables["crashes"], reported)
+    needed = {name: needed_part(name, tables[name]) for name in FEEDS}
 
-    def known(name: str, since: Column = F.col("reported")) -> DataFrame:
+    def known(rows: DataFrame, since: Column = F.col("reported")) -> DataFrame:
         return (
-            needed_part(name, tables[name])
-            .join(reports, CRASH_KEY)
+            rows.join(reports, CRASH_KEY)
             .withColumn(EDITION, F.explode(F.array(*map(F.lit, set(days)))))
             .where(F.greatest("reported", since) <= F.col(EDITION))
             .withColumn(EDITION, F.col(EDITION).cast("string"))
         )
 
     key = [EDITION, *UNIT_KEY]
-    amendments = known("unit_amendments", clock.day_of("received_ts"))
+    amendments = known(tables["unit_amendments"], clock.day_of("received_ts"))
     in_force = materialize(last_per_key(amendments, key, AMENDMENT_ORDER))
+    untouched, touched = split_by_keys(needed["units"], in_force, UNIT_KEY)
+    not_yet_amended = anti_join(known(touched), in_force, key)
     return {
-        "primary_person": known("primary_person"),
-        "units": stack(
-            [anti_join(known("units"), in_force, key), in_force.where(~crash.is_deletion())]
-        ),
-        "charges": known("charges", clock.day_of("filed_ts")),
-        "damages": known("damages"),
+        "primary_person": known(needed["primary_person"]),
+        "units": stack([known(untouched), not_yet_amended, in_force.where(~crash.is_deletion())]),
+        "charges": known(needed["charges"], clock.day_of("filed_ts")),
+        "damages": known(needed["damages"]),
     }
 
 
