@@ -26,3 +26,18 @@ def test_units_are_shuffled_once_for_any_number_of_days(spark, tmp_path, configu
     vins = [(day.year, vin) for day, analysis, vin, _ in found if analysis == 2]
     assert vins == [(2022, "OLD"), (2024, "OLD"), (2025, "NEW"), (2025, "OLD")]
     assert times < 1.7
+
+
+def test_documents_are_gathered_by_one_shuffle(spark, tmp_path):
+    charges = wide_rows("charge", unit_nbr=1)
+    found, times = run(spark, tmp_path, "crash_document_export", charges=charges)
+    assert [row[:6] for row in found] == [(n, 1, 1, 0, 0, 1) for n in range(ROWS)]
+    assert times < 1.5
+
+
+def test_compressed_documents_read_back_the_same(spark, tmp_path):
+    tables = write_tables(tmp_path / "in", {"charges": wide_rows("charge", unit_nbr=1)})
+    export = QUERIES["crash_document_export"]
+    plain = sorted(export(spark, tables, str(tmp_path)).collect())
+    assert sorted(export(spark, tables, str(tmp_path), compression="gzip").collect()) == plain
+    assert {path.suffix for path in tmp_path.glob("crash_documents/part-*")} == {".gz"}

@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType
 from wreckon.operators.counting import stack
 from wreckon.operators.joins import distinct_after_join, lookup, semi_join
 from wreckon.operators.sequences import number_in_order
+from wreckon.operators.sieve import drop_repeats
 from wreckon.schemas import FEEDS, TABLES, UNIT_KEY
 from wreckon.session import run_together
 from wreckon.sources.parquet import read_table, table_path, write_parquet
@@ -22,6 +23,9 @@ from wreckon.sources.scratch import materialize, output_folder
 # Rows in one line of JSON, which at their usual size make about 75 MB.
 PART_ROWS = 250_000
 
+# Rows that one task gathers: few enough to be sorted in memory.
+_TASK_ROWS = 100_000
+
 _UNIT_TABLES = {"units": "unit_rows", "primary_person": "person_rows", "charges": "charge_rows"}
 _JSON = {"ignoreNullFields": False, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -43,14 +47,19 @@ def case_documents(tables: Mapping[str, DataFrame], part_rows: int = PART_ROWS)
 
     rows, key = stack(map(tagged, tables)).dropna(subset="crash_id"), ["crash_id"]
     lot = F.xxhash64(*rows.columns)
-    if not (oversized := _oversized(rows, lot, part_rows)).isEmpty():
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, rows.count() // _TASK_ROWS + 1)
+    oversized, rows = _oversized(rows, lot, part_rows), drop_repeats(rows)
+    if not oversized.isEmpty():
         rows = rows.join(oversized, key, "left").withColumn("part", F.pmod(lot, "parts"))
         key = [*key, "part"]
 
-    lists = [F.sort_array(F.collect_set(name)).alias(name) for name in tables]
+    lists = [F.sort_array(F.collect_list(name)).alias(name) for name in tables]
     entry = F.when(F.col("is_entry"), F.struct("unit_nbr", *_UNIT_TABLES))
+    # Entries and documents are both gathered after this one shuffle.
     return (
-        rows.groupBy(*key, "unit_nbr", "is_entry")
+        rows.repartition(tasks, *key)
+        .groupBy(*key, "unit_nbr", "is_entry")
         .agg(*lists)
         .groupBy(*key)
         .agg(
@@ -122,9 +131,18 @@ def _entry_sizes(documents: DataFrame) -> DataFrame:
 
 
 def crash_document_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, part_rows: int = PART_ROWS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    part_rows: int = PART_ROWS,
+    compression: str | None = None,
 ) -> DataFrame:
-    """Write one JSON line per crash, set rows without a crash aside, and describe the documents."""
+    """Write one JSON line per crash, set rows without a crash aside, and describe the documents.
+
+    Every row repeats its field names, so a `compression` such as 'gzip' saves most of the space.
+    Unless one is named, files in `output_dir` are plain text and those in scratch space gzipped.
+    """
+    compression = compression or ("gzip" if output_dir is None else "none")
     tables = {name: read_table(spark, data_dir, name) for name in [*FEEDS, "crashes"]}
     aside = output_folder(spark, output_dir, "rows_without_crash")
 
@@ -134,7 +152,7 @@ def crash_document_export(
     run_together(spark, set_aside, FEEDS)
     documents = case_documents(tables, part_rows)
     path = output_folder(spark, output_dir, "crash_documents")
-    documents.write.options(**_JSON).json(path, mode="overwrite")
+    documents.write.options(**_JSON).json(path, mode="overwrite", compression=compression)
     return describe_entries(
         spark.read.options(**_JSON).json(path, documents.schema, mode="FAILFAST")
     )
