@@ -41,3 +41,10 @@ def test_compressed_documents_read_back_the_same(spark, tmp_path):
     plain = sorted(export(spark, tables, str(tmp_path)).collect())
     assert sorted(export(spark, tables, str(tmp_path), compression="gzip").collect()) == plain
     assert {path.suffix for path in tmp_path.glob("crash_documents/part-*")} == {".gz"}
+
+
+def test_the_key_audit_compares_only_rows_that_may_be_copies(spark, tmp_path):
+    units = wide_rows("vin", unit_nbr=1)
+    found, times = run(spark, tmp_path, "orphan_key_audit", units=units, crashes=CRASHES[3:] * 2)
+    assert ("units", "crashes", ROWS, 0, 3, 3) in found
+    assert times < 0.3

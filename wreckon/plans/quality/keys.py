@@ -12,6 +12,7 @@ from wreckon.functions.vin import identifies_vehicle
 from wreckon.operators.counting import count_each, count_rows_by
 from wreckon.operators.joins import distinct_after_join
 from wreckon.operators.proximity import nearby_pairs
+from wreckon.operators.sieve import drop_repeats
 from wreckon.plans.timelines.histories import timed_vin_crashes
 from wreckon.schemas import CRASH_KEY, FEEDS, UNIT_KEY, VEHICLE_FIELDS
 from wreckon.sources.parquet import read_table, read_tables
@@ -32,10 +33,11 @@ def count_orphans(
 ) -> DataFrame:
     """Per (child, parent) link, the child's distinct rows whose key is null or unknown there.
 
-    All links share one count of rows per key and table, so nothing is joined.
+    All links share one count of rows per key and table, so no table is joined to another.
     """
     names = sorted({name for link in links for name in link})
-    rows_per_key = count_each({name: tables[name].distinct() for name in names}, keys)
+    children = {name: drop_repeats(tables[name]) for name in {child for child, _ in links}}
+    rows_per_key = count_each({name: children.get(name, tables[name]) for name in names}, keys)
     has_key = all_present(keys)
 
     def audit(child: str, parent: str) -> Column:
