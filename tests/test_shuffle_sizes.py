@@ -48,3 +48,10 @@ def test_the_key_audit_compares_only_rows_that_may_be_copies(spark, tmp_path):
     found, times = run(spark, tmp_path, "orphan_key_audit", units=units, crashes=CRASHES[3:] * 2)
     assert ("units", "crashes", ROWS, 0, 3, 3) in found
     assert times < 0.3
+
+
+def test_the_summary_compares_only_rows_that_may_be_copies(spark, tmp_path):
+    persons = wide_rows("drvr_zip", prsn_injry_sev_id="KILLED")
+    found, times = run(spark, tmp_path, "crash_summary_table", primary_person=persons)
+    assert found == [(n, None, None, 0, 1, 1, 1, 0, 0, False, False) for n in range(ROWS)]
+    assert times < 0.3

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wreckon.functions import crash
 from wreckon.operators.counting import stack
+from wreckon.operators.sieve import drop_repeats
 from wreckon.schemas import CRASH_KEY, FEEDS, TABLES, UNIT_KEY
 from wreckon.sources.csv import read_csv, write_csv
 from wreckon.sources.parquet import read_table, read_tables, write_parquet
@@ -36,7 +37,7 @@ def summarize_crashes(
 
     def marks(table: DataFrame, counted_as: str, **conditions: Column) -> DataFrame:
         named = [condition.alias(name) for name, condition in conditions.items()]
-        return table.distinct().select("crash_id", F.lit(True).alias(counted_as), *named)
+        return drop_repeats(table).select("crash_id", F.lit(True).alias(counted_as), *named)
 
     of_person = {
         "injured": crash.is_injured(),
