@@ -55,3 +55,13 @@ def test_the_summary_compares_only_rows_that_may_be_copies(spark, tmp_path):
     found, times = run(spark, tmp_path, "crash_summary_table", primary_person=persons)
     assert found == [(n, None, None, 0, 1, 1, 1, 0, 0, False, False) for n in range(ROWS)]
     assert times < 0.3
+
+
+def test_linkage_shuffles_each_vehicle_once(spark, tmp_path, configure):
+    configure(NO_BROADCASTS)
+    units = wide_rows("veh_color_id", unit_nbr=1, vin="A" * 17)
+    persons = [{"crash_id": n, "unit_nbr": 1, "prsn_nbr": 1, "drvr_zip": "11111"} for n in (0, 1)]
+    tables = {"units": units, "primary_person": persons, "crashes": CRASHES}
+    found, times = run(spark, tmp_path, "driver_record_linkage", **tables)
+    assert [row[:5] for row in found] == [(n, 1, 1, "0-1-1", 2) for n in (0, 1)]
+    assert times < 1.5

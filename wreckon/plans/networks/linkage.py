@@ -18,10 +18,11 @@ from wreckon.functions.vin import identifies_vehicle, vin_status
 from wreckon.operators.graph import item_components
 from wreckon.operators.joins import flag_matches, lookup
 from wreckon.operators.overlap import keep_frequent
+from wreckon.operators.sieve import possible_matches, split_repeats
 from wreckon.plans.timelines.histories import crash_times
 from wreckon.schemas import CRASH_KEY, UNIT_KEY
 from wreckon.sources.parquet import read_tables
-from wreckon.sources.scratch import materialize
+from wreckon.sources.scratch import materialize, materialize_compact
 
 _PERSON_KEY = [*UNIT_KEY, "prsn_nbr"]
 _LICENSE = ("drvr_lic_state_id", "drvr_lic_type_id")
@@ -41,10 +42,12 @@ def link_persons(persons: DataFrame, units: DataFrame, crashes: DataFrame) -> Da
     count that person's crashes. `offence_crashes` are those in which they drove, and either tested
     positive or had a contributing factor. A `repeat_offender` has more than one of these.
     """
-    evidence = materialize(_evidence(persons, units, crashes))
+    evidence = materialize_compact(_evidence(persons, units, crashes))
     kinds = ["alcohol", "offence"]
-    records = evidence.groupBy("item").agg(*[any_row(F.col(kind)).alias(kind) for kind in kinds])
-    linked = materialize(item_components(_shared_keys(evidence)).join(records, "item"))
+    flags = [any_row(F.col(kind)).alias(kind) for kind in kinds]
+    records, shared = evidence.groupBy("item").agg(*flags), _shared_keys(evidence)
+    candidates = possible_matches(evidence, shared, ["item"]).groupBy("item").agg(*flags)
+    linked = materialize(item_components(shared).join(candidates, "item"))
     per_crash = linked.groupBy("component", "item.crash_id").agg(
         F.min("item").alias("first"), *[F.bool_or(kind).alias(kind) for kind in kinds]
     )
@@ -78,8 +81,7 @@ def _evidence(persons: DataFrame, units: DataFrame, crashes: DataFrame) -> DataF
     of birth is `birth_year` or the year before.
     """
     people = persons.dropna(subset=UNIT_KEY).select(
-        *UNIT_KEY,
-        F.struct(*_PERSON_KEY).alias("item"),
+        *_PERSON_KEY,
         *map(_known_code, ("prsn_gndr_id", *_LICENSE)),
         tidy_zip("drvr_zip").alias("home_zip"),
         crash.known_age().alias("age"),
@@ -91,16 +93,22 @@ def _evidence(persons: DataFrame, units: DataFrame, crashes: DataFrame) -> DataF
         crash.known_model_year().alias("veh_mod_year"),
         *map(_known_code, _LOOKS),
     )
-    tidied = units.withColumn("vin", tidy_code("vin"))
-    blamed = any_row(crash.is_known("contrib_factr_id")).alias("blamed")
-    vehicles = lookup(tidied, UNIT_KEY, F.max(vehicle).alias("vehicle"), blamed)
+    blamed = crash.is_known("contrib_factr_id").eqNullSafe(True)
+    single, several = (
+        rows.withColumn("vin", tidy_code("vin")).select(
+            *UNIT_KEY, vehicle.alias("vehicle"), blamed.alias("blamed")
+        )
+        for rows in split_repeats(units, UNIT_KEY)
+    )
+    vehicles = single.union(lookup(several, UNIT_KEY, F.max("vehicle"), F.max("blamed")))
+    days = crash_times(crashes).select(*CRASH_KEY, clock.day_of("crash_ts").alias("day"))
     return (
-        people.join(vehicles.select(*UNIT_KEY, "vehicle.*", "blamed"), UNIT_KEY, "left")
-        .join(crash_times(crashes), CRASH_KEY, "left")
-        .withColumn("day", clock.day_of("crash_ts"))
+        people.join(days, CRASH_KEY, "left")
+        .join(vehicles.select(*UNIT_KEY, "vehicle.*", "blamed"), UNIT_KEY, "left")
+        .withColumn("item", F.struct(*_PERSON_KEY))
         .withColumn("birth_year", F.year("day") - F.col("age"))
         .withColumn("offence", F.col("drove") & (F.col("alcohol") | F.col("blamed")))
-        .drop(*UNIT_KEY, "age", "crash_ts", "drove", "blamed")
+        .drop(*_PERSON_KEY, "age", "drove", "blamed")
     )
 
 
@@ -121,9 +129,10 @@ def _shared_keys(evidence: DataFrame) -> DataFrame:
 
     Nobody is in one crash twice, so records that share a key and a crash don't count under it.
     """
-    keyed = evidence.withColumn("group", F.explode(_match_keys()))
+    keyed = evidence.withColumn("group", F.explode(_match_keys())).dropna(subset="group")
     keyed = keyed.select("item", "group", "vin", "prsn_gndr_id", "birth_year", "home_zip", "day")
-    repeated = materialize(keep_frequent(keyed, "group", 2))
+    _, suspects = split_repeats(keyed, ["group"])
+    repeated = materialize_compact(keep_frequent(suspects, "group", 2))
     parted = repeated.join(_doubts(repeated, evidence), "group")
     telling = [F.when(F.col(f"{name}_differs"), trait) for name, trait in _traits().items()]
     group = F.xxhash64("group", *[F.coalesce(trait, F.lit(0)) for trait in telling])
@@ -154,7 +163,8 @@ def _doubts(keyed: DataFrame, evidence: DataFrame) -> DataFrame:
     traits = _traits()
     home = traits.pop("home")
     homes = F.count_distinct(home)
-    of_vehicle = lookup(evidence, ["vin"], homes.alias("vehicle_homes")).where("vehicle_homes > 2")
+    seen = possible_matches(evidence, keyed, ["vin"])
+    of_vehicle = lookup(seen, ["vin"], homes.alias("vehicle_homes")).where("vehicle_homes > 2")
     by_day = keyed.dropna(subset="day").groupBy("group", "day").agg(homes.alias("homes"))
 
     differs = {name: F.min(trait) != F.max(trait) for name, trait in traits.items()}
