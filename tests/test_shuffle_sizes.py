@@ -65,3 +65,13 @@ def test_linkage_shuffles_each_vehicle_once(spark, tmp_path, configure):
     found, times = run(spark, tmp_path, "driver_record_linkage", **tables)
     assert [row[:5] for row in found] == [(n, 1, 1, "0-1-1", 2) for n in (0, 1)]
     assert times < 1.5
+
+
+def test_the_cube_carries_crashes_that_are_alike_through_its_levels_once(spark, tmp_path):
+    genders = ("MALE", "FEMALE")
+    persons = [{"crash_id": n, "prsn_gndr_id": one} for n in range(10_000) for one in genders]
+    found, times = run(spark, tmp_path, "casualty_cube", primary_person=[*persons, {}])
+    assert (0, None, None, None, 1, 0) in found
+    assert (5, None, "MALE", None, 10_000, 10_000) in found
+    assert (7, None, None, None, 20_001, 10_000) in found
+    assert times < 0.6

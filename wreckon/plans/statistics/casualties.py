@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from wreckon import codes
 from wreckon.functions import crash
-from wreckon.operators.counting import count_distinct_by
+from wreckon.operators.counting import count_distinct_by, count_rows_by, stack
 from wreckon.operators.joins import flag_matches
+from wreckon.operators.sieve import drop_repeats
 from wreckon.schemas import CRASH_KEY, UNIT_KEY
 from wreckon.sources.parquet import read_table, read_tables
 
@@ -46,19 +47,31 @@ def cube_casualties(persons: DataFrame) -> DataFrame:
 
     `total_level` adds 4, 2 and 1 for the columns totalled over, in that order. It tells a
     subtotal from a stored null.
+
+    Crashes whose persons fall into the same cells count alike at every level. So only one
+    `example` of them is carried through the levels, with their number.
     """
     dimensions = ["drvr_lic_state_id", "prsn_gndr_id", "prsn_injry_sev_id"]
+    crashes = (
+        persons.dropna(subset=CRASH_KEY)
+        .groupBy("crash_id")
+        .agg(F.sort_array(F.collect_set(F.struct(*dimensions))).alias("cells"))
+        .groupBy("cells")
+        .agg(F.min("crash_id").alias("example"), F.count("*").alias("crashes"))
+        .select("example", "crashes", F.inline("cells"))
+    )
+    at_level = {
+        name: F.when(F.col("total_level").bitwiseAND(bit) == 0, F.col(name))
+        for name, bit in zip(dimensions, (4, 2, 1))
+    }
     return (
-        persons.distinct()
-        .groupBy(*dimensions, "crash_id")
-        .count()
-        .cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("total_level"),
-            F.sum("count").alias("persons"),
-            F.count_distinct("crash_id").alias("crashes"),
-        )
-        .select("total_level", *dimensions, "persons", "crashes")
+        stack([count_rows_by(drop_repeats(persons), dimensions, "persons"), crashes])
+        .withColumn("total_level", F.explode(F.sequence(F.lit(0), F.lit(7))))
+        .withColumns(at_level)
+        .groupBy("total_level", *dimensions, "example")
+        .agg(F.sum("persons").alias("persons"), F.max("crashes").alias("crashes"))
+        .groupBy("total_level", *dimensions)
+        .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("persons", "crashes")])
     )
 
 
