@@ -75,3 +75,11 @@ def test_the_cube_carries_crashes_that_are_alike_through_its_levels_once(spark,
     assert (5, None, "MALE", None, 10_000, 10_000) in found
     assert (7, None, None, None, 20_001, 10_000) in found
     assert times < 0.6
+
+
+def test_units_are_shuffled_once_to_learn_their_year(spark, tmp_path, configure):
+    configure(NO_BROADCASTS)
+    units = wide_rows("fin_resp_type_id", **MOTORCYCLE)
+    found, times = run(spark, tmp_path, "crash_report_by_year", units=units, crashes=CRASHES[1:])
+    assert [row for row in found if row[1] == 2] == [(None, 2, "OLD", None), (2022, 2, "OLD", None)]
+    assert times < 1.5

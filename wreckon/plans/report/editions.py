@@ -78,7 +78,7 @@ def crash_report_by_year(
 ) -> DataFrame:
     """The eight analyses for each year in which crashes happened, and for the rows without one."""
     year = F.min(F.year(clock.day_of("crash_ts"))).alias("year")
-    years = materialize(lookup(read_table(spark, data_dir, "crashes"), CRASH_KEY, year))
+    years = _per_crash(read_table(spark, data_dir, "crashes"), year)
 
     def dated(rows: DataFrame) -> DataFrame:
         edition = F.coalesce(F.col("year").cast("string"), F.lit(UNDATED))
