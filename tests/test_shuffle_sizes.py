@@ -83,3 +83,10 @@ def test_units_are_shuffled_once_to_learn_their_year(spark, tmp_path, configure)
     found, times = run(spark, tmp_path, "crash_report_by_year", units=units, crashes=CRASHES[1:])
     assert [row for row in found if row[1] == 2] == [(None, 2, "OLD", None), (2022, 2, "OLD", None)]
     assert times < 1.5
+
+
+def test_cleaning_compares_only_rows_that_may_be_copies(spark, tmp_path):
+    units = wide_rows("contrib_factr_id", **MOTORCYCLE)
+    found, times = run(spark, tmp_path, "report_changes_after_cleaning", units=units)
+    assert found == [(2, "OLD", None, "lost")]
+    assert times < 0.3

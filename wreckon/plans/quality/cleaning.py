@@ -8,11 +8,12 @@ from wreckon.functions.lookups import mapped
 from wreckon.functions.text import tidy_code, tidy_zip
 from wreckon.functions.vin import identifies_vehicle
 from wreckon.operators.counting import stack
+from wreckon.operators.sieve import drop_repeats
 from wreckon.plans.quality.identities import usual_makes
 from wreckon.plans.report.layout import analyze, as_one_table
 from wreckon.schemas import FEEDS
 from wreckon.sources.parquet import read_table
-from wreckon.sources.scratch import materialize
+from wreckon.sources.scratch import materialize, materialize_compact
 
 
 def _with_tidy_codes(table: DataFrame, *exempt: str) -> DataFrame:
@@ -49,10 +50,10 @@ def cleaning_effects(tables: dict[str, DataFrame]) -> DataFrame:
 
     Each input is cleaned once and stored in both states, which are then analysed in one pass.
     """
-    tables = tables | {"units": tables["units"].distinct()}
+    tables = tables | {"units": materialize_compact(drop_repeats(tables["units"]))}
     cleaned = {
         "primary_person": clean_persons(tables["primary_person"]),
-        "units": clean_units(tables["units"]).distinct(),
+        "units": drop_repeats(materialize_compact(clean_units(tables["units"]))),
     }
 
     def both_states(name: str) -> DataFrame:
@@ -60,10 +61,10 @@ def cleaning_effects(tables: dict[str, DataFrame]) -> DataFrame:
             return tables[name].withColumn("cleaned", F.explode(F.lit([False, True])))
         states = {False: tables[name], True: cleaned[name]}
         both = stack(rows.withColumn("cleaned", F.lit(state)) for state, rows in states.items())
-        return materialize(both.select("cleaned", *FEEDS[name].names))
+        return materialize_compact(both.select("cleaned", *FEEDS[name].names))
 
     inputs = {name: both_states(name) for name in FEEDS}
-    results = analyze(inputs, has_repeats=False, per=["cleaned"])
+    results = analyze(inputs, has_repeats=False, stored=True, per=["cleaned"])
     balance = F.sum(F.when(F.col("cleaned"), 1).otherwise(-1))
     return (
         as_one_table(results, per=["cleaned"])
