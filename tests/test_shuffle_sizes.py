@@ -90,3 +90,11 @@ def test_cleaning_compares_only_rows_that_may_be_copies(spark, tmp_path):
     found, times = run(spark, tmp_path, "report_changes_after_cleaning", units=units)
     assert found == [(2, "OLD", None, "lost")]
     assert times < 0.3
+
+
+def test_one_record_that_spans_lines_sends_no_other_through_a_shuffle(spark, tmp_path):
+    charges = [*wide_rows("charge"), {"crash_id": -1, "charge": "A\n" * 200 + "B"}]
+    found, times = run(spark, tmp_path, "charges_csv_export", charges=charges)
+    expected = {(row["crash_id"], None, row["charge"], None, None) for row in charges}
+    assert found == sorted(expected)
+    assert times < 0.3

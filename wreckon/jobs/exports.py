@@ -23,7 +23,7 @@ def charges_csv_export(
     Unless `files` limits their number, it grows with the table, and no extra shuffle is needed.
     """
     path = output_folder(spark, output_dir, "charges_csv")
-    write_csv(read_table(spark, data_dir, "charges").distinct(), path, files=files)
+    write_csv(drop_repeats(read_table(spark, data_dir, "charges")), path, files=files)
     return read_csv(spark, path, TABLES["charges"])
 
 
