@@ -5,15 +5,15 @@ With `per`, columns without nulls that all inputs have, each is answered for eve
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wreckon.codes import NOT_AVAILABLE
 from wreckon.functions import crash
 from wreckon.functions.predicates import other_than
-from wreckon.operators.counting import count_distinct_by, count_rows_by
+from wreckon.operators.counting import count_distinct_by, count_rows_by, stack
 from wreckon.operators.joins import distinct_after_join, lookup, semi_join
-from wreckon.operators.ranking import keep_listed, rank_band, top_k, top_per_group
+from wreckon.operators.ranking import flag_listed, keep_listed, rank_band, top_k, top_per_group
 from wreckon.schemas import CRASH_KEY, UNIT_KEY
 
 Per = Sequence[str]
@@ -64,12 +64,46 @@ def occupied_styles(persons: DataFrame, units: DataFrame, per: Per = ()) -> Data
     return units.where(crash.is_known("veh_body_styl_id")).join(occupants, key, "left")
 
 
-def leading_ethnicities(persons: DataFrame, units: DataFrame, per: Per = ()) -> DataFrame:
-    """Analysis 5. Units without a person count as the null group, which can win. Ties all stay."""
+def _occupied_styles_by_crash(persons: DataFrame, units: DataFrame, per: Per) -> DataFrame:
+    """The keys, styles and groups of `occupied_styles`, with each crash's rows in one task."""
+    key, style, group = [*per, *UNIT_KEY], "veh_body_styl_id", "prsn_ethnicity_id"
+    vehicles = units.where(crash.is_known(style)).select(*key, style)
+    rows = stack([vehicles, persons.select(*key, group).dropna(subset=key)])
+    is_person = F.col(style).isNull()
+    occupants = F.collect_set(F.when(is_person, F.struct(group))).over(Window.partitionBy(*key))
+    return (
+        rows.repartition(*per, *CRASH_KEY)
+        .withColumn("occupants", occupants)
+        .where(~is_person)
+        .select(*key, style, F.explode_outer(F.col("occupants")[group]).alias(group))
+    )
+
+
+def leading_ethnicities(
+    persons: DataFrame, units: DataFrame, per: Per = (), crowded: DataFrame | None = None
+) -> DataFrame:
+    """Analysis 5. Units without a person count as the null group, which can win. Ties all stay.
+
+    `crowded` is a short stored list of the crash ids with too many rows for one task. With it, all
+    other crashes are matched and counted after a single shuffle. It never changes the result.
+    """
     style = [*per, "veh_body_styl_id"]
-    occupied = occupied_styles(persons, units, per)
-    counts = count_distinct_by(occupied, [*style, "prsn_ethnicity_id"], CRASH_KEY, "crash_count")
-    return top_per_group(counts, style, "crash_count")
+    pair = [*style, "prsn_ethnicity_id"]
+
+    def crashes(df: DataFrame, large: bool) -> DataFrame:
+        flagged = flag_listed(df, crowded, "crash_id", "_crowded")
+        return flagged.where((F.col("_crowded") | F.col("crash_id").isNull()) == large)
+
+    if crowded is None:
+        parts = [occupied_styles(persons, units, per)]
+    else:
+        parts = [
+            occupied_styles(crashes(persons, True), crashes(units, True), per),
+            _occupied_styles_by_crash(crashes(persons, False), crashes(units, False), per),
+        ]
+    counts = stack(count_distinct_by(part, pair, CRASH_KEY, "crash_count") for part in parts)
+    totals = counts.groupBy(*pair).agg(F.sum("crash_count").alias("crash_count"))
+    return top_per_group(totals, style, "crash_count")
 
 
 def drinkers_with_zip(persons: DataFrame, per: Per = ()) -> DataFrame:

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wreckon.functions import crash
-from wreckon.operators.counting import count_each, stack
+from wreckon.operators.counting import count_each, probably_crowded, stack
 from wreckon.operators.sieve import possible_matches
 from wreckon.plans.report import analyses
-from wreckon.schemas import UNIT_KEY
+from wreckon.schemas import CRASH_KEY, UNIT_KEY
 from wreckon.sources.csv import write_csv
+from wreckon.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -92,14 +93,24 @@ def analyze(
     Only the colour list of analysis 8 has to drop repeated rows, which shuffles all unit columns.
     `has_repeats=False` saves that for inputs that are distinct already. `per` is as in `analyses`.
 
-    `stored` inputs are cheap to read again, which is used to drop rows before a join would.
+    `stored` inputs are cheap to read again, which is used to drop rows before a join would. For
+    analysis 5, their crash ids are also scanned right away, to find the crowded ones.
     """
 
+    def ethnicities(persons: DataFrame, units: DataFrame, per: Sequence[str]) -> DataFrame:
+        crowded = None
+        if stored:
+            ids = stack(table.select(CRASH_KEY) for table in (persons, units))
+            crowded = materialize(probably_crowded(ids, CRASH_KEY))
+        return analyses.leading_ethnicities(persons, units, per, crowded)
+
     def speeding_makes(
         persons: DataFrame, units: DataFrame, charges: DataFrame, per: Sequence[str]
     ) -> DataFrame:
         colors = analyses.common_colors(units.distinct() if has_repeats else units, per=per)
         states = analyses.leading_plate_states(units, per=per)
+        if stored:
+            units = possible_matches(units, charges.where(crash.is_speeding_charge()), UNIT_KEY)
         return analyses.makes_by_speeding_units(persons, units, charges, colors, states, per=per)
 
     plans = {
@@ -107,7 +118,7 @@ def analyze(
         2: analyses.crashed_two_wheelers,
         3: analyses.states_by_female_crashes,
         4: analyses.makes_by_injury_crashes,
-        5: analyses.leading_ethnicities,
+        5: ethnicities,
         6: analyses.zips_by_alcohol_crashes,
         7: analyses.insured_wrecks_noted_harmless,
         8: speeding_makes,
