@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.shuffles import ROWS, TEXT_BYTES, wide_rows
 from tests.support import data_files, file_contents, rows
 from wreckon import cli
 from wreckon.jobs import report
@@ -226,3 +227,16 @@ def test_a_missing_result_is_rejected_before_any_is_written(spark, tmp_path):
     with pytest.raises(ValueError, match="no result to write to ANALYSIS_2"):
         report.load(spark, {1: spark.range(1).toDF("crash_id")}, outputs)
     assert not data_files(tmp_path)
+
+
+def test_the_extract_stores_an_input_only_once(spark, tmp_path, settings):
+    def stored() -> set[Path]:
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).rglob("part-*"))
+
+    lines = [f"{row['crash_id']},1,{row['charge']}" for row in wide_rows("charge")]
+    (tmp_path / "in" / "charges").write_text("\n".join(["CRASH_ID,UNIT_NBR,CHARGE", *lines]))
+    earlier = stored()
+    account = report.extract(spark, ReportConfig.from_dict(settings), names=["charges"]).account()
+    found = rows(account, "rows_read", "rows_kept", "crashes", "text_chars")
+    assert found == [(ROWS + 1, ROWS, ROWS, ROWS * TEXT_BYTES)]
+    assert sum(path.stat().st_size for path in stored() - earlier) < ROWS * TEXT_BYTES

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tests.shuffles import ROWS, TEXT_BYTES, times_shuffled
 from tests.support import frame, rows
 from wreckon.operators import counting
 
@@ -37,3 +38,17 @@ def test_frames_counted_together_do_not_multiply(visits):
     frames = {"all": visits, "high": visits.where("score = 9"), "none": visits.limit(0)}
     assert rows(counting.count_each(frames)) == [(6, 2, 0)]
     assert ("a", 4, 1, 0) in rows(counting.count_each(frames, ["key"]))
+
+
+def test_neighbouring_ids_are_counted_without_shuffling_each(spark):
+    df = spark.range(400_000, numPartitions=4)
+    found, times = times_shuffled(spark, lambda: counting.count_distinct_ids(df, "id", "ids"))
+    assert found == [(400_000,)]
+    assert times * ROWS * TEXT_BYTES < 400_000
+
+
+def test_ids_of_any_sign_and_distance_are_counted_exactly(spark):
+    ids = [*range(-130, 130), *(number << 32 for number in range(1, 9)), -(2**63), 2**63 - 1]
+    df = frame(spark, zip([*ids, *ids, None]), "id long")
+    for given, expected in ((df, len(ids)), (df.where("id IS NULL"), 0), (df.limit(0), 0)):
+        assert rows(counting.count_distinct_ids(given, "id", "ids")) == [(expected,)]

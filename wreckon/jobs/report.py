@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wreckon.functions.aggregates import sum_where
 from wreckon.jobs.config import INPUT_KEYS, OUTPUT_KEYS, QUARANTINE_KEY, ReportConfig
-from wreckon.operators.counting import stack
+from wreckon.operators.counting import count_distinct_by, count_distinct_ids, stack
 from wreckon.operators.sieve import count_copies
 from wreckon.plans.report.layout import HEADLINES, SHEETS, analyze, inputs_of
 from wreckon.schemas import FEEDS, TABLES, UNIT_KEY
@@ -28,12 +28,28 @@ from wreckon.sources.scratch import materialize, materialize_compact
 log = logging.getLogger(__name__)
 
 _COPIES = "_copies"
+_FIGURES = (
+    "rows_read",
+    "wrong_field_rows",
+    "bad_id_rows",
+    "bad_ids",
+    "other_bad_rows",
+    "rows_kept",
+    "repeated_rows",
+    "crashes",
+    "text_chars",
+    "partly_read_rows",
+)
 
 
 @dataclass(frozen=True)
 class Extract:
-    """The inputs by name: each different record, good or bad, with the number of its copies."""
+    """The inputs by name. `parsed` has every record, good or bad, and is the only stored form.
 
+    `counted` derives from it each different record with the number of its copies.
+    """
+
+    parsed: Mapping[str, DataFrame]
     counted: Mapping[str, DataFrame]
 
     @property
@@ -51,25 +67,33 @@ class Extract:
         reason = F.col(REJECT)["reason"]
         is_good = reason.isNull()
 
-        def totals(name: str, records: DataFrame) -> DataFrame:
+        def totals(records: DataFrame) -> DataFrame:
             columns = _good_rows(records).dtypes
             texts = [f"`{column}`" for column, data_type in columns if data_type == "string"]
-            bad_id = F.when(reason == "crash_id", F.col(REJECT)["value"])
             return records.agg(
-                F.lit(name).alias("table_name"),
                 F.sum(_COPIES).alias("rows_read"),
                 sum_where(_COPIES, reason == "field_count").alias("wrong_field_rows"),
                 sum_where(_COPIES, reason == "crash_id").alias("bad_id_rows"),
-                F.count_distinct(bad_id).alias("bad_ids"),
                 sum_where(_COPIES, ~reason.isin("field_count", "crash_id")).alias("other_bad_rows"),
                 F.count_if(is_good).alias("rows_kept"),
                 (sum_where(_COPIES, is_good) - F.count_if(is_good)).alias("repeated_rows"),
-                F.count_distinct("crash_id").alias("crashes"),
                 F.sum(F.length(F.concat_ws("", *texts))).alias("text_chars"),
                 F.count(UNREADABLE).alias("partly_read_rows"),
             )
 
-        return stack(totals(name, records) for name, records in self.counted.items()).fillna(0)
+        def figures(name: str) -> DataFrame:
+            # Copies change no distinct count, so these read just one stored column each.
+            parsed = self.parsed[name]
+            bad_ids = parsed.where(reason == "crash_id").select(f"{REJECT}.value")
+            parts = [
+                totals(self.counted[name]),
+                count_distinct_by(bad_ids, [], ["value"], "bad_ids"),
+                count_distinct_ids(parsed, "crash_id", "crashes"),
+            ]
+            merged = [F.max(figure).alias(figure) for figure in _FIGURES]
+            return stack(parts).agg(F.lit(name).alias("table_name"), *merged)
+
+        return stack(map(figures, self.counted)).fillna(0)
 
 
 def _good_rows(counted: DataFrame) -> DataFrame:
@@ -96,17 +120,22 @@ def extract(
     targets = {f"{kind} {name}": table_path(given[kind], name) for kind in given for name in names}
     config.check_paths(spark, targets)
 
-    def load_table(name: str) -> DataFrame:
+    def load_table(name: str) -> tuple[DataFrame, DataFrame]:
         lenient = set(TABLES[name].names) - set(UNIT_KEY)
         records = parse_csv(spark, config.inputs[name], TABLES[name], lenient=lenient)
         missing = [column.upper() for column in FEEDS[name].names if column not in records.columns]
         if missing:
             raise ValueError(f"{INPUT_KEYS[name]}: the header lacks {', '.join(missing)}")
-        counted = materialize_compact(count_copies(materialize_compact(records), _COPIES))
+        parsed = materialize_compact(records)
+        counted = count_copies(parsed, _COPIES)
         _set_aside(counted.where(F.col(REJECT)["reason"].isNotNull()), name, config.quarantine)
-        return counted
+        return parsed, counted
 
-    extracted = Extract(run_together(spark, load_table, names))
+    loaded = run_together(spark, load_table, names)
+    extracted = Extract(
+        parsed={name: parsed for name, (parsed, _) in loaded.items()},
+        counted={name: counted for name, (_, counted) in loaded.items()},
+    )
     if data_dir is not None:
         tables = extracted.tables
         run_together(
@@ -157,7 +186,11 @@ def load(
 def run(spark: SparkSession, config: ReportConfig) -> dict[int, DataFrame]:
     """Extract, transform and load. Returns the results by analysis number."""
     with _stage("extract"):
-        tables = extract(spark, config, names=inputs_of(config.outputs)).tables
+        whole = extract(spark, config, names=inputs_of(config.outputs)).tables
+        # The analyses read each table several times, but only these columns of it.
+        tables = run_together(
+            spark, lambda name: materialize_compact(whole[name].select(FEEDS[name].names)), whole
+        )
     with _stage("transform"):
         results = transform(spark, tables, config.outputs)
         for number in sorted(results.keys() & HEADLINES):

@@ -45,6 +45,17 @@ def count_distinct_by(
     return df.select(*keys, *entity).distinct().groupBy(*keys).agg(counted.alias(name))
 
 
+def count_distinct_ids(df: DataFrame, column: str, name: str) -> DataFrame:
+    """One row with the exact number of distinct non-null integers in `column`, as `name`.
+
+    Each id is a bit of a 64-bit word, so neighbouring ids are held and shuffled as one row.
+    """
+    ids = F.col(column).cast("long")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), ids.bitwiseAND(63).cast("int"))
+    words = df.groupBy(F.shiftright(ids, 6)).agg(F.bit_or(bit).alias("_bits"))
+    return words.agg(F.coalesce(F.sum(F.bit_count("_bits")), F.lit(0)).alias(name))
+
+
 def count_distinct_where(
     df: DataFrame, keys: Sequence[str], entity: Sequence[str], conditions: Mapping[str, Column]
 ) -> DataFrame:
