@@ -1,7 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import frame, rows, values
 from wreckon.operators import sieve
+from wreckon.operators.counting import count_rows_by
 
 
 @pytest.mark.parametrize("words", [1, sieve.FILTER_WORDS])
@@ -25,3 +27,20 @@ def test_rows_are_split_without_loss_and_few_pass_in_vain(spark):
 def test_keys_of_another_type_lose_no_match(spark):
     others = frame(spark, [(3,)], "id int")
     assert 3 in values(sieve.possible_matches(spark.range(5), others, ["id"]), "id")
+
+
+def test_no_task_counts_a_whole_split_or_all_copies_of_a_frequent_row(spark, monkeypatch):
+    largest = []
+
+    def watched(df, keys, name):
+        if keys == ["_print"]:
+            per_task = df.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+            largest.append(max(values(per_task, "count")))
+        return count_rows_by(df, keys, name)
+
+    monkeypatch.setattr(sieve, "count_rows_by", watched)
+    value = F.when(F.col("id") < 1_200_000, F.col("id") % 1_199_000)
+    df = spark.range(2_000_000, numPartitions=1).select(value.alias("value"))
+    counted = sieve.count_copies(df, "copies")
+    assert rows(counted.groupBy("copies").count()) == [(1, 1_198_000), (2, 1_000), (800_000, 1)]
+    assert max(largest) < 550_000

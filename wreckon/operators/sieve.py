@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wreckon.operators.counting import count_rows_by
+from wreckon.operators.counting import count_rows_by, probably_crowded
 from wreckon.sources.scratch import materialize
 
 FILTER_WORDS = 2**20
+FINGERPRINTS_PER_TASK = 500_000
 
 
 def split_by_keys(
@@ -33,8 +34,7 @@ def possible_matches(df: DataFrame, others: DataFrame, keys: Sequence[str]) -> D
 
 def split_repeats(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows whose key certainly occurs only once, and the rest. Shuffles only fingerprints."""
-    counts = count_rows_by(df.select(_fingerprint(keys)), ["_print"], "_rows")
-    return _split(df, keys, materialize(_filter_of(counts.where("_rows > 1"))))
+    return _split(df, keys, materialize(_filter_of(_repeated(df.select(_fingerprint(keys))))))
 
 
 def count_copies(df: DataFrame, name: str) -> DataFrame:
@@ -55,6 +55,25 @@ def _fingerprint(keys: Sequence[str]) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*keys), 24).alias("_print")
 
 
+def _repeated(fingerprints: DataFrame) -> DataFrame:
+    """All fingerprints that occur more than once. No task counts much over `FINGERPRINTS_PER_TASK`.
+
+    Most are unique, so counting before the shuffle would fill a task's memory and save nothing.
+    Very frequent ones would crowd one task after it, but a sample proves those repeated anyway.
+    """
+
+    def counted(prints: DataFrame) -> DataFrame:
+        return count_rows_by(prints, ["_print"], "_rows").where("_rows > 1").select("_print")
+
+    tasks = fingerprints.count() // FINGERPRINTS_PER_TASK + 1
+    if tasks == 1:
+        return counted(fingerprints)
+    tasks = max(tasks, fingerprints.sparkSession.sparkContext.defaultParallelism)
+    crowded = materialize(probably_crowded(fingerprints, ["_print"]))
+    others = fingerprints.join(F.broadcast(crowded), "_print", "left_anti")
+    return counted(others.repartition(tasks, "_print")).union(crowded)
+
+
 def _word_and_bits(fingerprint: Column) -> tuple[Column, Column]:
     """The word of the filter that a fingerprint falls into, and the two bits that it sets there."""
     first, second = (
