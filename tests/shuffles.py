@@ -9,7 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tests.support import rows
+from tests.support import in_order
 
 ROWS, TEXT_BYTES = 500, 2_000
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -35,11 +35,16 @@ def times_shuffled(spark: SparkSession, job: Callable[[], DataFrame]) -> tuple[l
                 found[path] = path.stat().st_size
         return found
 
+    def run() -> tuple[list[tuple], DataFrame]:
+        """Returns the frame too: once it is garbage, Spark may remove its files uncounted."""
+        executed = job().select("*")
+        return in_order(executed.collect()), executed
+
     # Spark may remove a step's files as soon as it has ended, so they are watched meanwhile.
     earlier, seen = sizes(), {}
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(lambda: rows(job()))
+        running = pool.submit(run)
         while wait([running], timeout=0.25).not_done:
             seen |= sizes()
     shuffled = sum(size for path, size in (seen | sizes()).items() if path not in earlier)
-    return running.result(), shuffled / (ROWS * TEXT_BYTES)
+    return running.result()[0], shuffled / (ROWS * TEXT_BYTES)
